@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from tests.made_up import write_tables
 from tillhouse import Settings
 from tillhouse.session import start_session
 
@@ -33,6 +35,12 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def tables(spark, tmp_path):
+    """Writes raw tables from made-up rows, and returns their folder."""
+    return partial(write_tables, tmp_path / "raw")
+
+
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     """Settings with an output folder of the test's own."""

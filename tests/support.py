@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -52,6 +54,17 @@ def executed_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_scales(plan: str) -> None:
+    """No product of two tables, no window over a whole table, no Python call per row."""
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def at(text: str) -> datetime:
+    """A time from ISO text."""
+    return datetime.fromisoformat(text)
+
+
 @contextmanager
 def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

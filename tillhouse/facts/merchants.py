@@ -111,14 +111,26 @@ def describe_merchants(run: Run) -> DataFrame:
 
 
 def merchant_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the facts per install, and publish ``merchant_facts_by_shop`` with each shop's latest."""
+    """Store the facts per install, and publish each shop's latest row beside them."""
     run = Run(spark, data_dir, settings)
     facts = run.store("merchant_facts", describe_merchants(run))
-    latest = first_per_key(facts, ["uuid"], [F.desc("installed_at_pt"), F.desc("merchant_id")])
-    run.publish("merchant_facts_by_shop", latest)
+    _publish_latest(run, facts)
     return facts
 
 
+def merchant_facts_by_shop(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Report the facts of each shop's latest install."""
+    run = Run(spark, data_dir, settings)
+    return _publish_latest(run, describe_merchants(run))
+
+
+def _publish_latest(run: Run, facts: DataFrame) -> DataFrame:
+    latest = first_per_key(facts, ["uuid"], [F.desc("installed_at_pt"), F.desc("merchant_id")])
+    return run.publish("merchant_facts_by_shop", latest)
+
+
 def _per_window(
     name: str, time: str, total: Callable[[Column], Column], settings: Settings
 ) -> list[Column]:

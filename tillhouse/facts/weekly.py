@@ -14,7 +14,7 @@ from tillhouse.operators.columns import named, stack
 from tillhouse.relations import Run
 from tillhouse.revenue.ledger import ARR_DAYS, ARR_FACTOR, current_ledger
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.table import by_day
+from tillhouse.sinks.table import by_period
 from tillhouse.sources.lookups import STAFF, without_staff
 from tillhouse.sources.tables import EVENTS, INSTALLS, PROFILES, TASKS, WORKFLOWS, live
 from tillhouse.staging.installs import newest_installs
@@ -46,9 +46,9 @@ def weekly_funnel_snapshot(
 ) -> DataFrame:
     """Add the day's figures to the stored snapshots, in place of any it has, and return them."""
     run = Run(spark, data_dir, settings)
-    table, day = run.table("weekly_funnel_snapshot", by_day("dt")), [settings.day.isoformat()]
-    table.replace_partitions(day, weekly_figures(run))
-    return table.read(day)
+    table = run.table("weekly_funnel_snapshot", by_period("dt", "day"))
+    table.replace_partitions([settings.day], weekly_figures(run))
+    return table.read([settings.day])
 
 
 def _activity(run: Run) -> DataFrame:

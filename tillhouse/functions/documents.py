@@ -1,7 +1,7 @@
 """Fields of JSON documents whose paths are known, such as ``plan.id`` or ``parents[0].task_id``.
 
 Fields are read as text, because a number may or may not be quoted. A missing field, a JSON null
-and any field of a document that is cut off are null. The case of keys matters.
+and any field of text that is not valid JSON are null. The case of keys matters.
 """
 
 from __future__ import annotations
@@ -19,9 +19,12 @@ _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
 def parse(document: Column, paths: Iterable[str], leaf_type: str = "string") -> Column:
-    """A struct of just those paths. The parser skips over everything else."""
-    schema = _type_holding([_steps(path) for path in paths], leaf_type)
-    return F.from_json(document, schema, _STRICT_JSON)
+    """A struct of just those paths. The parser skips over everything else.
+
+    Left alone it would stop at the closing brace. Inside a list, text after that is an error.
+    """
+    schema = _type_holding([[0, *_steps(path)] for path in paths], leaf_type)
+    return F.get(F.from_json(F.concat(F.lit("["), document, F.lit("]")), schema, _STRICT_JSON), 0)
 
 
 def at(parsed: Column, path: str) -> Column:

@@ -6,8 +6,8 @@ returns its result as a DataFrame.
 
 from __future__ import annotations
 
+from tillhouse.facts import customers, merchants, suite, weekly
 from tillhouse.facts import installs as install_facts
-from tillhouse.facts import merchants, suite, weekly
 from tillhouse.growth import attribution, cohorts, lifecycle, visitors
 from tillhouse.learning import scores, segments
 from tillhouse.marts import charges, shop_onboarding, shop_store, shop_workflows
@@ -58,6 +58,7 @@ JOBS_BY_SUBJECT = {
         shop_store.shop_support_terms,
         shop_onboarding.shop_activation,
         shop_onboarding.shop_funnel_progress,
+        shop_onboarding.shop_funnel_steps,
         shop_workflows.shop_workflow_counts,
         shop_workflows.shop_integration_apps,
         shop_workflows.shop_first_workflow,
@@ -65,13 +66,20 @@ JOBS_BY_SUBJECT = {
     ),
     "Facts": (
         merchants.merchant_facts,
+        merchants.merchant_facts_by_shop,
         weekly.weekly_funnel_snapshot,
         suite.suite_facts,
         install_facts.install_billing_wide,
+        install_facts.install_analytics_wide,
+        install_facts.install_entitlements,
+        install_facts.install_notes,
         install_facts.launch_sessions,
         install_facts.mixed_time_parse,
         install_facts.groomed_install_export,
         install_facts.json_flatten_columns,
+        customers.customer_workflows,
+        customers.customer_steps,
+        customers.customer_charges,
     ),
     "Usage": (
         tasks.task_billing_flags,
@@ -83,6 +91,7 @@ JOBS_BY_SUBJECT = {
         workflow_stats.workflow_run_stats,
         workflow_stats.step_run_stats,
         workflow_stats.workflow_engagement,
+        workflow_stats.workflow_activity,
         templates.top_app_chains,
         lineage.task_run_trees,
         lineage.task_replay_chains,
@@ -95,6 +104,7 @@ JOBS_BY_SUBJECT = {
         booking.revenue_ledger_repair,
         ledger_audits.ledger_gaps,
         ledger_audits.usage_reconciliation,
+        ledger_audits.duplicate_charges,
         trends.daily_arr_series,
         trends.monthly_revenue_movements,
         payout_values.payout_ltv,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.flags import or_false
 from tillhouse.functions.text import pair
-from tillhouse.functions.times import days_crossed, to_local
+from tillhouse.functions.times import days_crossed, hours_crossed, to_local
 from tillhouse.operators.columns import project
 from tillhouse.operators.picking import first_per_key
 from tillhouse.relations import Run
@@ -107,6 +107,26 @@ def shop_activation(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return run.publish("shop_activation", activation)
 
 
+def shop_funnel_steps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """List when each shop first did each onboarding step, to see where onboarding stalls."""
+    run = Run(spark, data_dir, settings)
+    shops = run.read(STG_SHOPS).select("shop_subdomain", "first_installed_at_pt")
+    achieved = achieved_steps(shops, run.read(EVENTS), run.read(FUNNEL_STEPS), settings)
+    steps = project(
+        achieved.join(shops, "shop_subdomain"),
+        "shop_subdomain",
+        "step_order",
+        "step_name",
+        "event",
+        "source",
+        "achieved_at_pt",
+        hours_since_install=hours_crossed("first_installed_at_pt", "achieved_at_pt"),
+    )
+    return run.publish("shop_funnel_steps", steps)
+
+
 def shop_funnel_progress(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

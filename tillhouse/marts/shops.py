@@ -18,12 +18,12 @@ from tillhouse.sources.lookups import FUNNEL_STEPS
 from tillhouse.sources.tables import EVENTS, PROFILES
 from tillhouse.staging.billing import STG_BILLING_ACCOUNTS
 from tillhouse.staging.rates import CONVERSION_RATES
-from tillhouse.staging.shops import BY_FIRST_INSTALL, MIN_SHOPS, STG_SHOPS
+from tillhouse.staging.shops import DOCUMENTS, MIN_SHOPS, STG_SHOPS
 from tillhouse.staging.steps import STG_STEPS
 from tillhouse.staging.suite_users import STG_SUITE_USERS
 
 # Staged columns that only serve to derive others.
-_WORKING_COLUMNS = ("shopify", "billing", "analytics", "wizard", "entitlements", "has_other_notes")
+_WORKING_COLUMNS = (*DOCUMENTS, "has_other_notes")
 
 # Profile columns for which the shop's own record is the better source.
 _SUPERSEDED_PROFILE_COLUMNS = ("updated_at", "analytics_gmv_usd", "analytics_orders")
@@ -84,7 +84,7 @@ SHOPS_MART = Model(
         PROFILES,
         EVENTS,
     ),
-    cluster_by=BY_FIRST_INSTALL,
+    cluster_by=STG_SHOPS.cluster_by,
 )
 
 # Columns that dashboards group and filter by, where a null would silently drop shops.

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.slices import SLICE, SLICE_ROWS, carried_in, slice_hot_groups, sort_key
+from tillhouse.operators.slices import SLICE, SLICE_ROWS, slice_hot_groups, sort_key
 
 # An aggregate function that can merge its own results (sum, min, max), and what it is applied to.
 Total = tuple[Callable[[Column], Column], Column]
 
+# A whole table is always a hot group, so it is cut from a much smaller size on.
+_TABLE_SLICE_ROWS = 100
+
 
 def number_rows(
     rows: DataFrame,
@@ -30,13 +33,13 @@ def number_rows(
 ) -> DataFrame:
     """Number the rows of each key from 1 without gaps; without keys, those of the whole table."""
     sorting = [column.desc() for column in order] if descending else order
-    slices = slice_hot_groups(rows, keys, order, slice_rows)
+    slices = slice_hot_groups(rows, keys, order, slice_rows if keys else _TABLE_SLICE_ROWS)
     if slices is None:
         whole = Window.partitionBy(*keys).orderBy(*sorting)
         return rows.withColumn(name, F.row_number().over(whole).cast("bigint"))
-    skipped = carried_in(rows, keys, slices, F.count("*"), operator.add, descending=descending)
+    skipped = slices.carried_in(rows, F.count("*"), operator.add, descending=descending)
     within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*sorting))
-    return rows.withColumn(SLICE, slices).withColumn(name, or_zero(skipped) + within).drop(SLICE)
+    return slices.assign(rows).withColumn(name, or_zero(skipped) + within).drop(SLICE)
 
 
 def match_next_end(
@@ -60,9 +63,9 @@ def match_next_end(
     slices = slice_hot_groups(marks, keys, [F.col("ts")], slice_rows)
     if slices is None:
         return moments.withColumn("next_end", earliest_end_ahead(*keys))
-    in_later_slices = carried_in(marks, keys, slices, F.min(end), min, descending=True)
+    in_later_slices = slices.carried_in(marks, F.min(end), min, descending=True)
     next_end = F.least(earliest_end_ahead(*keys, SLICE), in_later_slices)
-    return moments.withColumn(SLICE, slices).withColumn("next_end", next_end).drop(SLICE)
+    return slices.assign(moments).withColumn("next_end", next_end).drop(SLICE)
 
 
 def join_in_order(
@@ -83,8 +86,7 @@ def join_in_order(
     totals = totals or {}
     slices = slice_hot_groups(rows, keys, order, slice_rows)
     if slices is not None:
-        sliced = rows.withColumn(SLICE, slices)
-        rows = _join_texts(sliced, [*keys, SLICE], order, texts, separator, totals)
+        rows = _join_texts(slices.assign(rows), [*keys, SLICE], order, texts, separator, totals)
         order = [F.col(SLICE)]
         texts = {name: F.col(name) for name in texts}
         totals = {name: (merge, F.col(name)) for name, (merge, _) in totals.items()}

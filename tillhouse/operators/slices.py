@@ -11,28 +11,32 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
+
+from tillhouse.functions.flags import or_false
 
 SLICE = "_slice"
 
 # Groups of fewer rows than this are not worth cutting.
 SLICE_ROWS = 50_000
 
-# Slices grow with the table so that there are about this many cuts at most. That bounds the
-# sample, the list of cuts and the slice totals, whatever the size of the input.
-_MAX_CUTS = 4096
+# Slices grow with the table, so that there are only a few per shuffle partition. That bounds the
+# sample, the list of cuts and the slice totals by a setting, whatever the size of the input.
+_SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 20
 
+_PLACE = "_place"
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def nulls_last(name: str) -> list[Column]:
     """Plain ascending sort keys that put the nulls of a column last."""
-    return [F.col(name).isNull(), F.col(name)]
+    return [F.isnull(name), F.col(name)]
 
 
 def sort_key(order: Sequence[Column]) -> Column:
@@ -40,75 +44,81 @@ def sort_key(order: Sequence[Column]) -> Column:
     return F.struct(*[column.alias(f"key_{at}") for at, column in enumerate(order)])
 
 
+@dataclass(frozen=True)
+class Slices:
+    """Where the hot groups are cut. ``cuts`` are values of ``place``, sorted and in JSON."""
+
+    place: Column
+    place_type: DataType
+    cuts: list[str]
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``, which is null in the groups that stay whole.
+
+        The rows from cut ``n`` on are slice ``2n + 1``. If that is the first cut of its group, the
+        rows before it are slice ``2n``. So numbers rise with the order, and no groups share one.
+        """
+        place, passed = F.col(_PLACE), F.col(SLICE)
+        rows = rows.withColumns({_PLACE: self.place, SLICE: F.lit(0)})
+        # A binary search for the number of cuts up to the row, one bit per projection. Written as
+        # a higher-order function it would not be compiled, and would take ten times as long.
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            pivots = _constant_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], self.place_type)
+            is_beyond = or_false(F.get(pivots, passed) <= place)
+            rows = rows.withColumn(SLICE, 2 * passed + is_beyond.cast("int"))
+        cut_groups = _constant_array(self.cuts, self.place_type)["group"]
+        after_own_cut = F.get(cut_groups, passed - 1) == place["group"]
+        before_own_cut = F.get(cut_groups, passed) == place["group"]
+        number = F.when(after_own_cut, 2 * passed - 1).when(before_own_cut, 2 * passed)
+        return rows.withColumn(SLICE, number).drop(_PLACE)
+
+    def carried_in(
+        self, rows: DataFrame, total: Column, merge: Callable[[Any, Any], Any], *, descending: bool
+    ) -> Column:
+        """For assigned rows, the aggregate ``total`` over the slices that precede their own.
+
+        ``merge`` combines the totals of two slices. One value per slice is collected.
+        """
+        totals = self.assign(rows).groupBy(SLICE).agg(total)
+        sliced = [row for row in totals.collect() if row[SLICE] is not None]
+        so_far, carried = {}, [None] * (2 * len(self.cuts))
+        for number, value in sorted(sliced, reverse=descending):
+            group = str(json.loads(self.cuts[number // 2])["group"])
+            carried[number] = so_far.get(group)
+            if value is not None:
+                so_far[group] = merge(so_far[group], value) if group in so_far else value
+        texts = [json.dumps(value, default=lambda time: time.isoformat()) for value in carried]
+        return F.get(_constant_array(texts, totals.schema[-1].dataType), SLICE)
+
+
 def slice_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_rows: int = SLICE_ROWS
-) -> Column | None:
-    """An expression for the slice of a row, or None if no group is large enough to be cut.
+) -> Slices | None:
+    """Decide where to cut, or return None if no group is large enough.
 
-    It is null in groups that stay whole. In the others it rises with ``order``, and no two groups
-    share a number. Only the key and order columns are read to find the cuts.
+    Only the key and order columns are read for this.
     """
     total = rows.count()
     if total <= slice_rows:
         return None
-    fraction = min(1.0, _SAMPLED_PER_SLICE / max(slice_rows, total / _MAX_CUTS))
-    group = F.struct(*keys)
-    place = F.struct(group.alias("group"), sort_key(order).alias("order"))
-    sample = rows.select(place.alias("place")).sample(fraction, seed=0)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(slice_rows, total // (_SLICES_PER_PARTITION * partitions))
+    place = F.struct(F.struct(*keys).alias("group"), sort_key(order).alias("order"))
+    sample = rows.select(place.alias(_PLACE)).sample(min(1.0, _SAMPLED_PER_SLICE / slice_rows), 0)
     cuts_of_group = F.filter(
-        F.sort_array(F.collect_list("place")), lambda _, at: (at + 1) % _SAMPLED_PER_SLICE == 0
+        F.sort_array(F.collect_list(_PLACE)), lambda _, at: (at + 1) % _SAMPLED_PER_SLICE == 0
     )
-    count, listed = (
-        sample.groupBy("place.group")
+    all_cuts = F.sort_array(F.collect_list("cut"))
+    (cuts,) = (
+        sample.groupBy(F.col(_PLACE)["group"])
         .agg(cuts_of_group.alias("cuts"))
         .select(F.explode("cuts").alias("cut"))
-        .agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("cut")), _MICROSECONDS))
+        .agg(F.transform(all_cuts, lambda cut: F.to_json(cut, _MICROSECONDS)))
         .first()
     )
-    if count == 0:
-        return None
-    cuts = F.from_json(F.lit(listed), ArrayType(sample.schema["place"].dataType), _MICROSECONDS)
-    return _find_slice(cuts, count, place, group)
-
-
-def carried_in(
-    rows: DataFrame,
-    keys: Sequence[str],
-    slices: Column,
-    total: Column,
-    merge: Callable[[Any, Any], Any],
-    *,
-    descending: bool = False,
-) -> Column:
-    """An expression for the aggregate ``total`` over the slices that precede a row's own.
-
-    ``merge`` combines the totals of two slices. One number per slice is collected.
-    """
-    totals = (
-        rows.where(slices.isNotNull())
-        .groupBy(slices.alias(SLICE), F.struct(*keys).alias("group"))
-        .agg(total.alias("total"))
-    )
-    so_far, before = {}, {}
-    for number, group, value in sorted(totals.collect(), reverse=descending):
-        before[number] = so_far.get(group)
-        if value is not None:
-            so_far[group] = merge(so_far[group], value) if group in so_far else value
-    by_slice = [before.get(number) for number in range(max(before, default=0) + 1)]
-    listed = json.dumps(by_slice, default=lambda moment: moment.isoformat())
-    return F.get(F.from_json(F.lit(listed), ArrayType(totals.schema["total"].dataType)), SLICE)
-
-
-def _find_slice(cuts: Column, count: int, place: Column, group: Column) -> Column:
-    """Search the sorted cuts by halving. A group is hot if a cut next to its row is its own."""
-    strides = F.array(*[F.lit(2**power) for power in reversed(range(count.bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
+    return Slices(place, sample.schema[_PLACE].dataType, cuts) if cuts else None
 
-    def number(passed: Column) -> Column:
-        after_own_cut = F.get(cuts, passed - 1)["group"] == group
-        before_own_cut = F.get(cuts, passed)["group"] == group
-        return F.when(after_own_cut, 2 * passed).when(before_own_cut, 2 * passed + 1)
 
-    return F.aggregate(strides, F.lit(0), advance, number)
+def _constant_array(json_texts: Sequence[str], element_type: DataType) -> Column:
+    """An array of any type in one call to Spark, which folds it into a literal."""
+    return F.from_json(F.lit(f"[{','.join(json_texts)}]"), ArrayType(element_type))

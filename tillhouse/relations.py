@@ -37,13 +37,13 @@ class Model:
     """A table derived from others.
 
     ``build`` gets one DataFrame per input, and ``spark`` or ``settings`` if it names them.
-    The stored files are ordered by ``cluster_by``, so that filters on it skip most of them.
+    Rows that share a value of ``cluster_by`` are stored together, so filters on it skip the rest.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[Source | Model, ...] = ()
-    cluster_by: tuple[str, ...] = ()
+    cluster_by: str | None = None
 
     def depends_on(self, names: Collection[str]) -> bool:
         """Whether any of the named relations feeds this model, directly or not."""
@@ -108,8 +108,8 @@ class Run:
         """Replace the model's stored table. Models built after it read that table."""
         rows = self._derive(model)
         if model.cluster_by:
-            rows = rows.repartitionByRange(*model.cluster_by)
-            rows = rows.sortWithinPartitions(*model.cluster_by)
+            # Unlike range partitioning, this needs no first pass over the rows to find the ranges.
+            rows = rows.hint("rebalance", model.cluster_by).sortWithinPartitions(model.cluster_by)
         self._frames[model.name] = self.store(model.name, rows, notes)
         self._stored.add(model.name)
         return self._frames[model.name]

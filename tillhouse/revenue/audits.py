@@ -1,4 +1,4 @@
-"""Reports that show where the ledger is wrong. They change nothing."""
+"""Reports that show where the ledger or the charges are wrong. They change nothing."""
 
 from __future__ import annotations
 
@@ -73,6 +73,29 @@ def reconcile_usage(ledger: DataFrame, charges: DataFrame) -> DataFrame:
     )
 
 
+def twin_charges(charges: DataFrame) -> DataFrame:
+    """One row per positive charge that was recorded under several ids, with what is to refund."""
+    totals = named(
+        first_charge_id=F.min("_id"),
+        copies=F.count("*"),
+        overcharged=cents(F.col("billed_amount") * (F.count("*") - 1)),
+    )
+    return (
+        charges.where(F.col("billed_amount") > 0)
+        .groupBy("uuid", "merchant_id", "subscription_id", "created_at", "billed_amount")
+        .agg(*totals)
+        .where(F.col("copies") > 1)
+    )
+
+
+def duplicate_charges(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the usage charges that a shop was billed more than once."""
+    run = Run(spark, data_dir, settings)
+    return run.publish("duplicate_charges", twin_charges(run.read(CHARGES)))
+
+
 def ledger_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Find the stretches of days on which an install was booked never or more than once."""
     run = Run(spark, data_dir, settings)

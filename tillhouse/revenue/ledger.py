@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import cents, or_zero
 from tillhouse.functions.times import timestamp
 from tillhouse.relations import Run
-from tillhouse.sinks.table import Table, by_day
+from tillhouse.sinks.scratch import materialize_and_measure
+from tillhouse.sinks.table import Table, by_period
 from tillhouse.sources.tables import LEDGER
 
 AMOUNTS = ("daily_plan_revenue", "daily_usage_revenue", "inc_amount")
@@ -59,9 +60,12 @@ def complete_bookings(plans: DataFrame, usage: DataFrame) -> DataFrame:
 
 def open_ledger(run: Run) -> Table:
     """The stored ledger, partitioned by day. The first use copies the raw ledger into it."""
-    table = run.table(LEDGER.name, by_day("dt"))
+    table = run.table(LEDGER.name, by_period("dt", "day"))
     if not table.exists:
-        table.replace(run.read(LEDGER))
+        rows = run.read(LEDGER)
+        (last_id,) = rows.agg(or_zero(F.max("id"))).first()
+        by_days = rows.repartitionByRange(run.spark.sparkContext.defaultParallelism, "dt", "id")
+        table.replace(by_days, {"last_id": last_id}, arranged=True)
     return table
 
 
@@ -75,8 +79,11 @@ def current_ledger(run: Run) -> DataFrame:
 def rewrite_days(table: Table, days: Collection[date], kept: DataFrame, new: DataFrame) -> None:
     """Make ``kept`` and ``new`` the only rows of those days, in one step.
 
-    New rows get ids above all stored ones, so the lowest id is always the earliest booking.
+    New rows get ids above all stored ones, so the lowest id is always the earliest booking. The
+    ids are written down before the rows are shuffled, since a repeated task could deal them anew.
     """
-    last_id = table.read().agg(or_zero(F.max("id"))).scalar()
-    numbered = new.withColumn("id", last_id + 1 + F.monotonically_increasing_id())
-    table.replace_partitions([day.isoformat() for day in days], kept.unionByName(numbered))
+    last_id = table.notes["last_id"]
+    numbered = new.withColumn("id", F.monotonically_increasing_id() + (last_id + 1))
+    numbered, dealt = materialize_and_measure(numbered, last_id=F.max("id"))
+    notes = {"last_id": dealt["last_id"] or last_id}
+    table.replace_partitions(days, kept.unionByName(numbered), notes)

@@ -13,6 +13,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One shop can own a third of a table, so splitting its partition is worth another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A warehouse build compiles several hundred classes, and streams need theirs for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each expression dominates the planning of wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

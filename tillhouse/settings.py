@@ -63,6 +63,8 @@ class Settings:
         activation_tasks: How many billable tasks make a shop an activated one.
         buckets: How many partitions a table gets that is updated by key. Only the partitions
             that hold a changed key are rewritten, so raise it with the size of the tables.
+        period: The partitions of a table that a stream updates by time: 'month', 'week' or 'day'.
+            A batch reads only the periods that it touches, so shorten it as the feeds grow.
         stream_interval: How often a streaming job looks for new files, such as '1 minute'.
             Without one, it works off what has arrived and ends.
         admin_url, recordings_url: Links shown per shop; ``{shop}`` stands for its subdomain.
@@ -73,6 +75,7 @@ class Settings:
     out_dir: str | None = None
     activation_tasks: int = 50
     buckets: int = 8
+    period: str = "month"
     stream_interval: str | None = None
     sibling_apps: tuple[str, ...] = SIBLING_APPS
     pro_apps: tuple[str, ...] = PRO_APPS

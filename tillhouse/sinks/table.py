@@ -9,6 +9,7 @@ A job that is stopped leaves the previous state readable, and may read the table
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
@@ -20,19 +21,18 @@ from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.journal import Journal
 
 Notes = Mapping[str, Any]
+Partitions = Collection[str | date]
 
 _PARTITION = "partition"
 _WHOLE_TABLE = "all"
 
 
-def by_day(column: str) -> str:
-    """Partition by the day of a date or time column."""
-    return f"cast({column} as date)"
-
-
-def by_month(column: str) -> str:
-    """Partition by the month of a date or time column."""
-    return f"trunc(cast({column} as date), 'month')"
+def by_period(column: str, period: str) -> str:
+    """Partition by the 'day', 'week' or 'month' of a column. A partition is named by its first day."""
+    if period not in ("day", "week", "month"):
+        raise ValueError(f"cannot partition by {period!r}")
+    day = f"cast({column} as date)"
+    return day if period == "day" else f"trunc({day}, '{period}')"
 
 
 def by_bucket(column: str, buckets: int) -> str:
@@ -43,7 +43,7 @@ def by_bucket(column: str, buckets: int) -> str:
 class Table:
     """A stored table, as of the moment it was opened plus the changes made through this object.
 
-    ``partition_by`` comes from ``by_day``, ``by_month`` or ``by_bucket``. It applies when the
+    ``partition_by`` comes from ``by_period`` or ``by_bucket``. It applies when the
     table is created or replaced; other changes keep to the partitioning of the stored rows.
     The ``notes`` of a change are committed together with it, which is how jobs remember what they
     have already done.
@@ -63,28 +63,33 @@ class Table:
     def notes(self) -> Notes:
         return self._commits.latest.get("notes", {})
 
-    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+    def folders(self, partitions: Partitions | None = None) -> list[str]:
         """The plain Parquet folders that hold the table, or some of its partitions."""
-        names = self._layout if partitions is None else set(partitions)
+        names = self._layout if partitions is None else set(map(str, partitions))
         return sorted(f"{self.path}/{part}" for n in names for part in self._layout.get(n, ()))
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        schema = StructType.fromJson(self._commits.latest["schema"])
-        return self.spark.read.schema(schema).parquet(*self.folders(partitions))
+        return self.spark.read.schema(self._schema).parquet(*self.folders(partitions))
+
+    def partition_name(self) -> Column:
+        """An expression for the partition that a row belongs in."""
+        return _partition_name(self._partition_by) if self._partition_by else F.lit(_WHOLE_TABLE)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions these rows belong in: one name per day, month or bucket."""
-        if self._partition_by is None:
-            return [_WHOLE_TABLE]
-        names = rows.select(_partition_name(self._partition_by)).distinct()
-        return [name for (name,) in names.collect()]
-
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        """The partitions these rows belong in: one name per period or bucket."""
+        return [name for (name,) in rows.select(self.partition_name()).distinct().collect()]
+
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, *, arranged: bool = False
+    ) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
+
+        ``arranged`` says that the rows are already grouped by partition, which saves a shuffle.
+        """
         partition_by = self._wanted_partition_by or self._partition_by
-        self._write(rows, partition_by, {}, notes or {})
+        self._write(rows, partition_by, {}, notes or {}, arranged)
         return self.read()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
@@ -92,12 +97,14 @@ class Table:
         self.replace_partitions([], rows, notes)
 
     def replace_partitions(
-        self, partitions: Collection[str], rows: DataFrame, notes: Notes | None = None
+        self, partitions: Partitions, rows: DataFrame, notes: Notes | None = None
     ) -> None:
         """Drop the named partitions and add ``rows``. Other partitions keep their files."""
         if self.exists:
-            rows = rows.to(self.read([]).schema)
-        dropped = set(partitions)
+            if set(rows.columns) != set(self._schema.names):
+                raise ValueError(f"{self.path} has the columns {self._schema.names}")
+            rows = rows.to(self._schema)
+        dropped = set(map(str, partitions))
         kept = {name: parts for name, parts in self._layout.items() if name not in dropped}
         self._write(rows, self._partition_by, kept, {**self.notes, **(notes or {})})
 
@@ -122,6 +129,10 @@ class Table:
                 unused += [path] if used.isdisjoint(parts) else sorted(set(parts) - used)
         return unused
 
+    @property
+    def _schema(self) -> StructType:
+        return StructType.fromJson(self._commits.latest["schema"]).toNullable()
+
     @property
     def _layout(self) -> dict[str, list[str]]:
         return self._commits.latest.get("layout", {})
@@ -131,7 +142,12 @@ class Table:
         return self._commits.latest.get("partition_by", self._wanted_partition_by)
 
     def _write(
-        self, rows: DataFrame, partition_by: str | None, kept: dict[str, list[str]], notes: Notes
+        self,
+        rows: DataFrame,
+        partition_by: str | None,
+        kept: dict[str, list[str]],
+        notes: Notes,
+        arranged: bool = False,
     ) -> None:
         folder = f"data/{uuid4().hex}"
         path = f"{self.path}/{folder}"
@@ -139,9 +155,11 @@ class Table:
             rows.write.parquet(path)
             written = {_WHOLE_TABLE: folder}
         else:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
             named = rows.withColumn(_PARTITION, _partition_name(partition_by))
-            named.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(path)
+            if not arranged:
+                # This gives a small partition one file, and splits a large one over many tasks.
+                named = named.hint("rebalance", _PARTITION)
+            named.write.partitionBy(_PARTITION).parquet(path)
             written = {
                 entry.removeprefix(f"{_PARTITION}="): f"{folder}/{entry}"
                 for entry in Folder(self.spark, path).names()

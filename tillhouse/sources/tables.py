@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.relations import Source
 
 # Columns that the loader adds: the soft-delete flag, and the load time in epoch milliseconds.
+LOADER_PREFIX = "__hevo"
 DELETED = "__hevo__marked_deleted"
 LOADED_AT = "__hevo__loaded_at"
 

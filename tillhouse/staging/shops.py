@@ -25,9 +25,6 @@ DEVELOPMENT_PLANS = ("affiliate", "partner_test", "plus_partner_sandbox")
 # Fewer shops than this means that the installs were not loaded completely.
 MIN_SHOPS = 4000
 
-# Shop tables are stored in this order. The shop lets a day with many installs span several files.
-BY_FIRST_INSTALL = ("first_installed_on_pt", "shop_subdomain")
-
 # Column names and their paths in the install's store document.
 _STORE_FIELDS = {
     "store_plan": "plan_name",
@@ -38,20 +35,8 @@ _STORE_FIELDS = {
 }
 
 # What a shop takes over from its record without change.
-_RECORD_DETAILS = (
-    "shopify_id",
-    "shop_name",
-    "provider",
-    "utm_source",
-    "utm_campaign",
-    "utm_medium",
-    "referer",
-    "shopify",
-    "billing",
-    "analytics",
-    "wizard",
-    "entitlements",
-)
+_ORIGIN = ("provider", "utm_source", "utm_campaign", "utm_medium", "referer")
+DOCUMENTS = ("shopify", "billing", "analytics", "wizard", "entitlements")
 
 
 def stage_shops(
@@ -90,7 +75,10 @@ def stage_shops(
         "is_custom_app",
         "first_installed_at_utc",
         "latest_installed_at_utc",
-        *_RECORD_DETAILS,
+        "shopify_id",
+        "shop_name",
+        *_ORIGIN,
+        *DOCUMENTS,
         "meta",
         "latest_launch_date",
         has_other_notes=or_false("has_other_notes"),
@@ -112,7 +100,10 @@ def stage_shops(
 
 
 STG_SHOPS = Model(
-    "stg_shops", stage_shops, (INSTALLS, PROFILES, STAFF, CUSTOM_APPS), cluster_by=BY_FIRST_INSTALL
+    "stg_shops",
+    stage_shops,
+    (INSTALLS, PROFILES, STAFF, CUSTOM_APPS),
+    cluster_by="first_installed_on_pt",
 )
 SHOP_TESTS = (
     unique(STG_SHOPS, "shop_subdomain"),
@@ -152,13 +143,12 @@ def _valid_installs(installs: DataFrame, settings: Settings) -> DataFrame:
 def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) -> DataFrame:
     """Installs and custom apps meet in one grouping, which needs neither window nor outer join.
 
-    Each column of the record is an aggregate of its own, so the ones nobody reads are pruned.
+    Each document of the record is an aggregate of its own, so the ones nobody reads are pruned.
     """
     installs = installs.withColumnRenamed("uuid", "shop_subdomain")
     mentions = stack([flag_in(installs, staff, "shop_subdomain", "is_staff"), custom_apps])
     can_be_record = or_false(~F.col("is_staff") & ~F.col("store_plan").isin(*DEVELOPMENT_PLANS))
     recency = F.when(can_be_record, F.struct("_created_at", "_id"))
-    record = dict.fromkeys(["_id", "status", *_STORE_FIELDS, *_RECORD_DETAILS])
     custom_start = F.col("first_dt").cast("timestamp_ntz")
     summary = named(
         has_record=F.max(can_be_record),
@@ -166,7 +156,8 @@ def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) ->
         first_installed_at_utc=F.coalesce(F.min("_created_at"), F.min(custom_start)),
         latest_installed_at_utc=F.coalesce(F.max("_created_at"), F.max(custom_start)),
         custom_app_ended_on=F.max("last_dt"),
-        **{name: F.max_by(name, recency) for name in record},
+        record=F.max_by(F.struct("_id", "status", *_STORE_FIELDS, *_ORIGIN), recency),
+        **{name: F.max_by(name, recency) for name in DOCUMENTS},
     )
     shops = mentions.where(F.isnotnull("shop_subdomain")).groupBy("shop_subdomain").agg(*summary)
-    return shops.where(F.col("has_record") | F.col("is_custom_app"))
+    return shops.where(F.col("has_record") | F.col("is_custom_app")).select("*", "record.*")

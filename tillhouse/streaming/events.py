@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import minutes_crossed, to_local
 from tillhouse.growth.lifecycle import lifecycle_marks
 from tillhouse.marts.shop_onboarding import match_funnel_steps
-from tillhouse.operators.columns import named, project
+from tillhouse.operators.columns import named, project, stack
 from tillhouse.operators.ordered import match_next_end
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import cached, merge_into
-from tillhouse.sinks.table import Notes, Table, by_bucket, by_month
+from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
 from tillhouse.sources.lookups import FUNNEL_STEPS
 from tillhouse.sources.tables import EVENTS
 from tillhouse.streaming.runner import follow
 
 # An install that is undone within this time, its end included, is a quick uninstall.
-QUICK_UNINSTALL = "INTERVAL 24 HOURS"
+QUICK_UNINSTALL = timedelta(hours=24)
 
 
 def fold_events(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str) -> None:
     """Append the events that the table lacks. Deliveries of one event differ only in arrival.
 
-    They share their time, so only the stored months that the batch touches are searched.
+    They share their time, so only the stored periods that the batch touches are searched.
     """
     events = batch.drop("received_at").distinct()
     events = events.withColumn("event_date_pt", F.to_date(to_local("ts", time_zone)))
@@ -53,15 +54,25 @@ def fold_funnel(batch: DataFrame, table: Table, notes: Notes, *, funnel_steps: D
 
 
 def fold_lifecycle(batch: DataFrame, table: Table, notes: Notes) -> None:
-    """Keep every distinct install and uninstall, each with the next uninstall from then on.
+    """Keep every distinct install and uninstall, and with each install its quick uninstall.
 
-    Either event of a pair may come first, so the matches in the touched buckets are made anew.
+    Either event of a pair may come first. A new event can only change matches up to a day before
+    it, so just those periods are matched anew, with the following ones in view.
     """
+    a_day, time = F.lit(QUICK_UNINSTALL), F.col("ts")
+
+    def periods(marks: DataFrame, *times: Column) -> list[str]:
+        return table.partitions_of(marks.select(F.explode(F.array(*times)).alias("ts")))
+
     with cached(lifecycle_marks(batch)) as marks:
-        touched = table.partitions_of(marks) if table.exists else []
-        if touched:
-            marks = marks.unionByName(table.read(touched).drop("next_end"))
-        table.replace_partitions(touched, match_next_end(marks, ["user_id", "handle"]), notes)
+        changed = periods(marks, time - a_day, time)
+        if table.exists:
+            in_view = periods(stack([marks, table.read(changed)]), time, time + a_day)
+            marks = stack([marks, table.read(in_view)])
+        moments = match_next_end(marks, ["user_id", "handle"])
+        is_quick = F.col("is_start") & (F.col("next_end") <= time + a_day)
+        matches = moments.withColumn("next_end", F.when(is_quick, F.col("next_end")))
+        table.replace_partitions(changed, matches.where(table.partition_name().isin(changed)), notes)
 
 
 def stream_event_ingest(
@@ -69,7 +80,7 @@ def stream_event_ingest(
 ) -> DataFrame:
     """Land tracked events once each, however late and however often they are delivered."""
     run = Run(spark, data_dir, settings)
-    table = run.table("events", by_month("event_date_pt"))
+    table = run.table("events", by_period("event_date_pt", settings.period))
     fold = partial(fold_events, time_zone=settings.time_zone)
     return follow(run, EVENTS, "received_at", table, fold)
 
@@ -90,11 +101,10 @@ def stream_quick_uninstalls(
 ) -> DataFrame:
     """Flag the installs that are undone within a day, as lifecycle events arrive."""
     run = Run(spark, data_dir, settings)
-    table = run.table("install_matches", by_bucket("user_id", settings.buckets))
+    table = run.table("install_matches", by_period("ts", settings.period))
     matches = follow(run, EVENTS, "received_at", table, fold_lifecycle)
-    is_quick = F.col("next_end") <= F.col("ts") + F.expr(QUICK_UNINSTALL)
     return project(
-        matches.where(F.col("is_start") & is_quick),
+        matches.where(F.isnotnull("next_end")),
         "user_id",
         "handle",
         installed_at="ts",

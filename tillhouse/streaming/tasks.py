@@ -15,7 +15,7 @@ from tillhouse.operators.picking import top_per_key
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import cached, merge_into
-from tillhouse.sinks.table import Notes, Table, by_bucket, by_month
+from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
 from tillhouse.sources.tables import LOADED_AT, TASKS, live
 from tillhouse.streaming.runner import follow
 from tillhouse.usage import tasks
@@ -79,7 +79,7 @@ def stream_daily_usage(
 ) -> DataFrame:
     """Meter each shop's tasks, failures, billable runs and execution time per local day."""
     run = Run(spark, data_dir, settings)
-    table = run.table("daily_usage", by_month("day_pt"))
+    table = run.table("daily_usage", by_period("day_pt", settings.period))
     return follow(run, TASKS, LOADED_AT, table, partial(fold_usage, time_zone=settings.time_zone))
 
 

@@ -47,15 +47,10 @@ SCALAR_FIELDS = {name: name for name in _TOP_LEVEL_FIELDS} | {
     "automation_key": "automation.automation_key",
 }
 
-# All tasks are numbered as one group and parsed slice by slice, so even a small table is cut.
-_SLICE_ROWS = 500
-
 
 def flatten_metadata(tasks: DataFrame) -> DataFrame:
     """One text column per known field, and a gapless ``row_id`` that counts from the newest task."""
-    numbered = number_rows(
-        tasks, [], [F.col("_id")], "row_id", descending=True, slice_rows=_SLICE_ROWS
-    )
+    numbered = number_rows(tasks, [], [F.col("_id")], "row_id", descending=True)
     metadata, paths = F.col("metadata"), SCALAR_FIELDS.values()
     parsed = project(
         numbered,

@@ -1,15 +1,4 @@
--- uses: parsed_tasks
-WITH starts AS (
-    SELECT metadata ->> '$.automation._id' AS workflow_id, _created_at, status = 'success' AS ok,
-        (metadata ->> '$.is_test') IS DISTINCT FROM 'true' AS is_run,
-        _created_at > TIMESTAMP '2025-05-31' AS recent,
-        status = 'stop' OR _id IN (
-            SELECT metadata ->> '$.parents[0].task_id' FROM parsed_tasks
-            WHERE NOT __hevo__marked_deleted AND status = 'stop'
-        ) AS stopped
-    FROM parsed_tasks
-    WHERE NOT __hevo__marked_deleted AND (metadata ->> '$.trigger.step_type') = 'input'
-)
+-- uses: run_starts
 SELECT _id AS workflow_id, count(*) FILTER (is_run) AS run_count,
     count(*) FILTER (is_run AND ok) AS run_success_count,
     run_success_count / nullif(run_count, 0) AS run_success_rate,
@@ -20,5 +9,5 @@ SELECT _id AS workflow_id, count(*) FILTER (is_run) AS run_count,
     count(*) FILTER (is_run AND recent AND ok) AS thirty_day_success_count,
     timezone('America/Los_Angeles', timezone('UTC', min(_created_at) FILTER (is_run)))
         AS first_run_at_pt
-FROM workflows LEFT JOIN starts s ON s.workflow_id = _id
+FROM workflows LEFT JOIN run_starts s ON s.workflow_id = _id
 GROUP BY _id

@@ -6,19 +6,20 @@ workflow costs no more in a join than an idle one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.facts.customers import owned_workflows
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import timestamp, to_local
+from tillhouse.marts.workflows import WORKFLOWS_FROM_SOURCES
 from tillhouse.operators.columns import named, project, stack
 from tillhouse.operators.expanding import repeat_rows
-from tillhouse.operators.joins import flag_in, look_up, with_totals
+from tillhouse.operators.joins import flag_in, with_totals
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import EVENTS, INSTALLS, PAGE_VIEWS, STEPS, TASKS, WORKFLOWS, live
-from tillhouse.staging.installs import newest_installs
+from tillhouse.sources.tables import EVENTS, PAGE_VIEWS, STEPS, TASKS, WORKFLOWS, live
 from tillhouse.usage.tasks import billable_tasks, is_executed, run_starts, with_metadata
 
 SAVE_EVENTS = ("builder_store",)
@@ -40,18 +41,35 @@ def with_run_stats(workflows: DataFrame, tasks: DataFrame, settings: Settings) -
     )
     is_test, succeeded = F.col("is_test").eqNullSafe("true"), F.col("status") == "success"
     is_recent = F.col("_created_at") > timestamp(settings.days_ago(30))
+    was_stopped = is_stop | F.col("was_stopped_later")
+
+    def first_time(condition: Column) -> Column:
+        return to_local(F.min(F.when(condition, F.col("_created_at"))), settings.time_zone)
+
     totals = named(
         run_count=F.count_if(~is_test),
         run_success_count=F.count_if(~is_test & succeeded),
-        run_stopped_count=F.count_if(~is_test & (is_stop | F.col("was_stopped_later"))),
+        run_stopped_count=F.count_if(~is_test & was_stopped),
         test_count=F.count_if(is_test),
         test_success_count=F.count_if(is_test & succeeded),
         thirty_day_run_count=F.count_if(~is_test & is_recent),
         thirty_day_success_count=F.count_if(~is_test & is_recent & succeeded),
-        first_run_at_pt=to_local(F.min(F.when(~is_test, F.col("_created_at"))), settings.time_zone),
+        thirty_day_stopped_count=F.count_if(~is_test & is_recent & was_stopped),
+        first_run_at_pt=first_time(~is_test),
+        first_successful_run_at_pt=first_time(~is_test & succeeded),
+        first_test_at_pt=first_time(is_test),
+        first_successful_test_at_pt=first_time(is_test & succeeded),
     )
     stats = with_totals(workflows, starts.groupBy("workflow_id").agg(*totals), "workflow_id")
-    return stats.withColumn("run_success_rate", ratio("run_success_count", "run_count"))
+    return stats.withColumns(
+        {
+            "run_success_rate": ratio("run_success_count", "run_count"),
+            "run_stopped_rate": ratio("run_stopped_count", "run_count"),
+            "test_success_rate": ratio("test_success_count", "test_count"),
+            "thirty_day_success_rate": ratio("thirty_day_success_count", "thirty_day_run_count"),
+            "thirty_day_stopped_rate": ratio("thirty_day_stopped_count", "thirty_day_run_count"),
+        }
+    )
 
 
 def with_engagement(workflows: DataFrame, events: DataFrame, views: DataFrame) -> DataFrame:
@@ -115,6 +133,25 @@ def workflow_engagement(
     return run.publish("workflow_engagement", engagement)
 
 
+def workflow_activity(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Show what each staged workflow connects beside how it is run, tested, viewed and edited."""
+    run = Run(spark, data_dir, settings)
+    workflows = run.read(WORKFLOWS_FROM_SOURCES).select(
+        "workflow_id",
+        "shop_subdomain",
+        "template_name",
+        "is_enabled",
+        "is_deleted",
+        "step_count",
+        "source_destination_pair",
+    )
+    activity = with_run_stats(workflows, run.read(TASKS), settings)
+    activity = with_engagement(activity, run.read(EVENTS), run.read(PAGE_VIEWS))
+    return run.publish("workflow_activity", activity)
+
+
 def step_run_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report how often each workflow step ran, succeeded and failed."""
     run = Run(spark, data_dir, settings)
@@ -139,10 +176,9 @@ def workflow_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     counted per app, and those rows are only written out at the very end.
     """
     run = Run(spark, data_dir, settings)
-    staff, steps = run.read(STAFF), run.read(STEPS).withColumnRenamed("automation", "workflow_id")
-    workflows = project(without_staff(live(run.read(WORKFLOWS)), staff), "uuid", workflow_id="_id")
+    steps = run.read(STEPS).withColumnRenamed("automation", "workflow_id")
     ran_at, succeeded = to_local("_created_at", settings.time_zone), F.col("status") == "success"
-    runs = billable_tasks(without_staff(run.read(TASKS), staff), "workflow_id")
+    runs = billable_tasks(without_staff(run.read(TASKS), run.read(STAFF)), "workflow_id")
     run_totals = runs.groupBy("workflow_id").agg(
         F.min(ran_at).alias("first_run_at_pt"),
         F.min(F.when(succeeded, ran_at)).alias("first_successful_run_at_pt"),
@@ -154,7 +190,7 @@ def workflow_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     lasts = steps.where((F.col("trigger_type") == "output") & F.isnotnull("weight"))
     copies = F.coalesce("first_ties", F.lit(1)) * F.coalesce("last_ties", F.lit(1))
     facts = (
-        look_up(workflows, newest_installs(run.read(INSTALLS)), "uuid")
+        project(owned_workflows(run), "merchant_id", workflow_id="_id")
         .transform(with_totals, step_totals, "workflow_id")
         .transform(with_totals, run_totals, "workflow_id")
         .join(_heaviest_apps(firsts, "first"), "workflow_id", "left")
