@@ -50,7 +50,9 @@ class OddTables:
             workflow_tasks=[self.task(number) for number in range(1, 1001)],
             usage_charges=charges + charges[:20] + charges[:5],
             revenue_ledger=[self.booking() for _ in range(300)],
-            app_users=[self.profile(shop) for shop in (*filter(None, self.SHOPS), "hot", *"tuvwxyz")],
+            app_users=[
+                self.profile(shop) for shop in (*filter(None, self.SHOPS), "hot", *"tuvwxyz")
+            ],
             app_events=events + [{**event, "received_at": self.time()} for event in events[:80]],
             page_views=views + views[:30],
             currency_rates=[self.rate() for _ in range(40)],
@@ -101,14 +103,18 @@ class OddTables:
 
     def some(self, **fields):
         """An object in which any field may be missing or null."""
-        return {k: self.mostly(v, v, None) for k, v in fields.items() if self.random.random() < 0.93}
+        return {
+            k: self.mostly(v, v, None) for k, v in fields.items() if self.random.random() < 0.93
+        }
 
     def document(self, **fields):
         text = json.dumps(self.some(**fields), separators=(",", ":"))
         return self.mostly(text, text, None, text[:-1], text[: len(text) // 2], "", "[1]", "{}")
 
     def several(self, make):
-        return self.mostly([self.mostly(make(), None) for _ in range(self.one_of(0, 1, 1, 4))], None)
+        return self.mostly(
+            [self.mostly(make(), None) for _ in range(self.one_of(0, 1, 1, 4))], None
+        )
 
     def loaded(self) -> dict:
         loaded_at = (self.time() - datetime(1970, 1, 1)) // timedelta(milliseconds=1)
@@ -146,7 +152,9 @@ class OddTables:
             "meta": self.several(
                 lambda: {
                     "name": self.mostly("launchsessiondate", "note", None),
-                    "value": self.mostly(str(self.time().date()), "tbd", "2025-01-02T03:04:05", None),
+                    "value": self.mostly(
+                        str(self.time().date()), "tbd", "2025-01-02T03:04:05", None
+                    ),
                 }
             ),
             "utm_source": self.one_of("News", " news ", "", None),
@@ -192,7 +200,9 @@ class OddTables:
 
     def step(self) -> dict:
         return self.loaded() | {
-            "automation": self.mostly(self.one_of("0001", self.id_below(90), self.id_below(90)), None),
+            "automation": self.mostly(
+                self.one_of("0001", self.id_below(90), self.id_below(90)), None
+            ),
             "trigger_type": self.mostly(self.one_of("input", "output"), "Input", "", None),
             "weight": self.one_of(0, 0, 1, 2, 10, -1, None),
             "app": self.mostly(self.one_of("sms", "filter", "Slack", "shop"), "SMS", "", None),
@@ -208,7 +218,9 @@ class OddTables:
 
     def task(self, number: int) -> dict:
         def other_task() -> str:
-            return self.one_of(f"{number - 1:04d}", f"{number - 1:04d}", "0002", self.id_below(1100))
+            return self.one_of(
+                f"{number - 1:04d}", f"{number - 1:04d}", "0002", self.id_below(1100)
+            )
 
         reason = self.mostly(None, "unbilled_automation_entitlement", "trial")
         return self.loaded() | {
@@ -242,7 +254,9 @@ class OddTables:
         }
 
     def booking(self) -> dict:
-        first = self.one_of(date(2025, 2, 25), date(2025, 3, 28), date(2025, 5, 28), date(2025, 6, 27))
+        first = self.one_of(
+            date(2025, 2, 25), date(2025, 3, 28), date(2025, 5, 28), date(2025, 6, 27)
+        )
         return {
             "dt": first + timedelta(days=self.random.randrange(4)),
             "user_id": self.mostly(self.id_below(14), "custom-app-custom"),
@@ -263,7 +277,9 @@ class OddTables:
             "analytics_currency": self.one_of("USD", "EUR", "eur", None),
             "shopify_planname": self.one_of("basic", "unlimited", None),
             "apps_main_activatedat": self.one_of(self.time().date(), None),
-            "apps_main_appsused": self.one_of("sms,filter,sms,filter", "loop", "b,,A, loop", "", None),
+            "apps_main_appsused": self.one_of(
+                "sms,filter,sms,filter", "loop", "b,,A, loop", "", None
+            ),
             **{name: self.one_of(self.time(), None) for name in times},
             **{f"apps_{app}_isactive": self.flag() for app in Settings().apps},
         }

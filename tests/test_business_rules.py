@@ -40,7 +40,12 @@ def test_a_development_install_dates_a_shop_but_is_not_its_record(job):
 def test_the_latest_rate_counts_even_if_it_is_null(job):
     quotes = [("EUR", 1, 0.9), ("EUR", 2, None), ("GBP", 2, None), ("GBP", 2, 0.7), ("USD", 2, 1.1)]
     rates = [
-        {"base_currency_id": "USD", "quote_currency_id": c, "rate_date": date(2025, 6, d), "rate": r}
+        {
+            "base_currency_id": "USD",
+            "quote_currency_id": c,
+            "rate_date": date(2025, 6, d),
+            "rate": r,
+        }
         for c, d, r in quotes
     ]
     latest = job("currency_conversion_rates", currency_rates=rates)
@@ -51,15 +56,26 @@ def test_sales_are_multiplied_by_the_rate_and_custom_apps_have_none(job):
     volumes = job(
         "shop_gmv_vs_cohort",
         shop_installs=[
-            {"shopify": {"plan_name": "basic", "currency": "EUR"}, "analytics": {"orders": {"gmv": 49.5}}}
+            {
+                "shopify": {"plan_name": "basic", "currency": "EUR"},
+                "analytics": {"orders": {"gmv": 49.5}},
+            }
         ],
         currency_rates=[
-            {"base_currency_id": "USD", "quote_currency_id": "EUR", "rate_date": "2025-06-01", "rate": 2}
+            {
+                "base_currency_id": "USD",
+                "quote_currency_id": "EUR",
+                "rate_date": "2025-06-01",
+                "rate": 2,
+            }
         ],
         lookup_lines=csv_files(custom_apps=["custom, 1, 2024-01-01,"]),
     )
     columns = ("shop_subdomain", "gmv_current_usd", "gmv_tier", "currency_not_supported")
-    assert rows_of(volumes, *columns) == [("custom", None, None, True), ("shop", 100.0, 1000, False)]
+    assert rows_of(volumes, *columns) == [
+        ("custom", None, None, True),
+        ("shop", 100.0, 1000, False),
+    ]
 
 
 def test_staging_rounds_the_price_and_the_ledger_does_not(job):
@@ -76,7 +92,11 @@ def test_a_lead_with_low_sales_and_no_plan_is_undecided(job):
         {"uuid": "basic", "shopify_planname": "basic"},
     ]
     leads = job("stg_suite_users", app_users=profiles)
-    assert rows_of(leads, "shop_subdomain", "is_mql") == [("basic", False), ("big", True), ("small", None)]
+    assert rows_of(leads, "shop_subdomain", "is_mql") == [
+        ("basic", False),
+        ("big", True),
+        ("small", None),
+    ]
 
 
 def test_the_first_app_goes_by_the_order_of_the_list(job):
@@ -150,7 +170,9 @@ def test_of_two_ways_to_a_funnel_step_the_earlier_counts(job):
         {"source": "flow", "event": "switch_on", "ts": "2025-02-03"},
     ]
     lines = csv_files(funnel_steps=FUNNEL_FILE)
-    shop = job("shop_funnel_progress", shop_installs=[{}], app_events=events, lookup_lines=lines).first()
+    shop = job(
+        "shop_funnel_progress", shop_installs=[{}], app_events=events, lookup_lines=lines
+    ).first()
     assert shop[1:] == (3, "3-Drafted", at("2025-01-31 16:00"), True, False, False)
 
 
@@ -174,10 +196,18 @@ def test_usage_belongs_to_the_newest_install_and_revenue_to_its_own(spark, job):
         "merchant_facts",
         Settings(activation_tasks=2),
         shop_installs=[{"billing": {"plan_name": "basic"}}] * 2,
-        workflow_tasks=[{"_created_at": f"2025-01-{day}", "metadata": start} for day in (14, 17, 20)],
+        workflow_tasks=[
+            {"_created_at": f"2025-01-{day}", "metadata": start} for day in (14, 17, 20)
+        ],
         revenue_ledger=[{"user_id": "0001", "dt": "2025-05-31", "inc_amount": 2.5}],
     )
-    columns = ("automations_all_time", "activated_at", "days_to_first_task", "ltv_last_30", "ltv_last_90")
+    columns = (
+        "automations_all_time",
+        "activated_at",
+        "days_to_first_task",
+        "ltv_last_30",
+        "ltv_last_90",
+    )
     assert rows_of(facts, "merchant_id", *columns) == [
         ("0001", 0, None, None, 0, 2.5),
         ("0002", 1, at("2025-01-17"), 2, 0, 0),
@@ -194,11 +224,16 @@ def test_flat_metadata_keeps_numbers_as_written_and_long_text_whole(job):
 
 
 def test_any_document_column_can_be_flattened(spark, job, tables):
-    wide = job("install_analytics_wide", shop_installs=[{"analytics": {"orders": {"gmv": 1.5}}}, {}])
+    wide = job(
+        "install_analytics_wide", shop_installs=[{"analytics": {"orders": {"gmv": 1.5}}}, {}]
+    )
     assert rows_of(wide, "install_id", "orders_gmv") == [("0001", "1.5"), ("0002", None)]
     data_dir = tables(workflow_steps=[{"metadata": {"Fields": ["to"]}}])
     JOBS["json_flatten_columns"](spark, data_dir, source=STEPS, document="metadata", key="step_id")
-    assert spark.table("workflow_steps_metadata").first().asDict() == {"step_id": "0001", "fields_0": "to"}
+    assert spark.table("workflow_steps_metadata").first().asDict() == {
+        "step_id": "0001",
+        "fields_0": "to",
+    }
 
 
 def test_a_new_source_column_reaches_the_export(spark, tables):
@@ -209,7 +244,13 @@ def test_a_new_source_column_reaches_the_export(spark, tables):
 
 
 def test_rejected_payout_lines_are_kept_with_their_place(spark, job):
-    lines = [",,a,,2025-01-31 09:30:00 UTC,,,-4.50", "", "a,b", ",,a,,soon,,,n/a", ',,a,,,,,"1,204.00"']
+    lines = [
+        ",,a,,2025-01-31 09:30:00 UTC,,,-4.50",
+        "",
+        "a,b",
+        ",,a,,soon,,,n/a",
+        ',,a,,,,,"1,204.00"',
+    ]
     job("payout_export_load", payout_lines=csv_files(january=lines))
     assert rows_of(spark.table("payouts"), "shop", "sale") == [("a", -4.5)]
     assert rows_of(spark.table("payout_rejects"), "file_name", "line_no", "reject_reason") == [
@@ -221,6 +262,10 @@ def test_rejected_payout_lines_are_kept_with_their_place(spark, job):
 
 def test_a_published_report_can_be_read_by_a_later_session(spark, job, settings):
     in_tokyo = replace(settings, time_zone="Asia/Tokyo")
-    job("workflow_runs", in_tokyo, workflow_tasks=[{"metadata": {"trigger": {"step_type": "input"}}}])
+    job(
+        "workflow_runs",
+        in_tokyo,
+        workflow_tasks=[{"metadata": {"trigger": {"step_type": "input"}}}],
+    )
     later = Run(spark.newSession(), "unused", settings)
     assert later.table("workflow_runs").read().first().created_at_pt == at("2025-01-15 21:00")

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import at, rows_of
 from tillhouse import Run
-from tillhouse.cli import DATA_PROBLEM, main
+from tillhouse.cli import BAD_REQUEST, DATA_PROBLEM, main
 from tillhouse.jobs import JOBS
 
 
@@ -42,3 +42,24 @@ def test_a_job_stores_its_result(spark, samples, settings, command):
 def test_stale_sources_fail_the_freshness_check(samples, command):
     assert command(samples / "sf0.01", "freshness", "--as-of", "2025-06-30") == 0
     assert command(samples / "sf0.01", "freshness", "--as-of", "2026-06-30") == DATA_PROBLEM
+
+
+def test_a_resumed_build_keeps_its_cut_off(spark, tables, settings, command):
+    data_dir, build = tables(), ["build", "--select", "currency_conversion_rates"]
+    assert command(data_dir, *build, "--as-of", "2020-02-02") == 0
+    assert command(data_dir, *build, "--resume") == 0
+    rates = Run(spark, data_dir, settings).table("currency_conversion_rates")
+    assert (rates.read().first().exchange_rate_at.year, rates.notes["attempt"]) == (2020, 1)
+
+
+@pytest.mark.parametrize(
+    ("arguments", "complaint"),
+    [
+        (["test"], "no warehouse has been built"),
+        (["compact", "typo"], "no table has been stored"),
+        (["build", "--select", "typo+"], "unknown models: typo"),
+    ],
+)
+def test_mistakes_are_named_without_a_traceback(tables, command, capsys, arguments, complaint):
+    assert command(tables(), *arguments) == BAD_REQUEST
+    assert complaint in capsys.readouterr().err

@@ -47,7 +47,8 @@ def test_local_time_follows_daylight_saving(check):
 def test_differences_count_boundaries(spark, start, end, weeks_days_hours_minutes):
     units = (times.weeks_crossed, times.days_crossed, times.hours_crossed, times.minutes_crossed)
     ends = times.timestamp(at(start)), times.timestamp(at(end))
-    assert spark.range(1).select(*[unit(*ends) for unit in units]).first() == weeks_days_hours_minutes
+    differences = spark.range(1).select(*[unit(*ends) for unit in units])
+    assert differences.first() == weeks_days_hours_minutes
 
 
 @pytest.mark.parametrize("session_zone", ["UTC", "America/New_York"])
@@ -80,7 +81,17 @@ def test_the_size_of_an_epoch_tells_its_unit(check):
 
 
 def test_unreadable_times_are_null(check):
-    junk = ("", "never", "now", "1.5", "2025-02-30T00:00:00", "2025-1-1", "10:30", "9" * 24, "9" * 50)
+    junk = (
+        "",
+        "never",
+        "now",
+        "1.5",
+        "2025-02-30T00:00:00",
+        "2025-1-1",
+        "10:30",
+        "9" * 24,
+        "9" * 50,
+    )
     check(times.parse_epoch_or_instant, dict.fromkeys(junk))
     check(times.from_epoch_millis, {"1500": at("1970-01-01 00:00:01.5"), "9" * 18: None, "": None})
     check(times.parse_date, {"2024-02-29": date(2024, 2, 29), "2025-02-29": None, "2024": None})
@@ -136,7 +147,9 @@ def test_url_values(check):
         urls.decode_value,
         {"a%2Bb+c%20d": "a b c d", "%2520": "%20", "caf%C3%A9": "café", "": "", "undefined": None},
     )
-    malformed = dict.fromkeys(["%zz", "100%", "%-1", "%FF", "%C3", "%ED%A0%80", "%EF%BF%BD%FF"], True)
+    malformed = dict.fromkeys(
+        ["%zz", "100%", "%-1", "%FF", "%C3", "%ED%A0%80", "%EF%BF%BD%FF"], True
+    )
     check(urls.is_malformed, malformed | {"%EF%BF%BD": False, "é": False, "undefined": False})
 
 
@@ -147,7 +160,13 @@ def test_strict_decoding_fails_on_a_malformed_value(check):
 
 def test_document_fields(check):
     found = {'{"a":{"b":[{"c":7}]}}': "7", '{"x":[{}],"a":{"b":[{"c":"7"},{"c":8}]}}': "7"}
-    absent = ['{"a":{"b":[{"c":null}]}}', '{"A":{"b":[{"c":7}]}}', '{"a":{"b":[]}}', '{"a":"b"}', ""]
+    absent = [
+        '{"a":{"b":[{"c":null}]}}',
+        '{"A":{"b":[{"c":7}]}}',
+        '{"a":{"b":[]}}',
+        '{"a":"b"}',
+        "",
+    ]
     invalid = [
         '{"a":{"b":[{"c":7}]}',
         '{"a":{"b":[{"c":7}]},"x":"cut',
@@ -177,7 +196,8 @@ def test_quoting_numbers_leaves_strings_alone(check):
     check(
         documents.with_numbers_quoted,
         {
-            r'{"a":1.50,"b":"x\":2.0","c":[-1e3,true]}': r'{"a":"1.50","b":"x\":2.0","c":["-1e3",true]}',
+            r'{"a":1.50,"b":"x\":2.0"}': r'{"a":"1.50","b":"x\":2.0"}',
+            '{"a":-1e3,"b":[true,7]}': '{"a":"-1e3","b":[true,"7"]}',
             '{"a":15}': None,
         },
     )

@@ -37,7 +37,8 @@ def altered(spark, samples, tmp_path):
         file, copy = f"{table}.parquet", tmp_path / "altered"
         shutil.copytree(samples / "sf0.1", copy, ignore=shutil.ignore_patterns(file))
         copy.chmod(0o755)
-        pq.write_table(change(spark.read.parquet(str(samples / "sf0.1" / file))).toArrow(), copy / file)
+        rows = spark.read.parquet(str(samples / "sf0.1" / file))
+        pq.write_table(change(rows).toArrow(), copy / file)
         return str(copy)
 
     return write
@@ -51,7 +52,10 @@ def area_under_curve(scores, label: str) -> float:
 @pytest.mark.parametrize("job", KNOWN_PARTS)
 def test_rows_and_outcomes_agree_with_sql(spark, samples, tmp_path, learnt, job):
     odd = OddTables(seed=5).write(tmp_path)
-    for data_dir, result in ((samples / "sf0.1", learnt[job]), (odd, JOBS[job](spark, odd).toArrow())):
+    for data_dir, result in (
+        (samples / "sf0.1", learnt[job]),
+        (odd, JOBS[job](spark, odd).toArrow()),
+    ):
         expected = run_sql(definitions.statement(KNOWN_PARTS[job], SQL_FILES), data_dir)
         assert_same_rows(result.select(expected.column_names), expected)
         assert result.num_rows > 0 and result.columns[-1].null_count == 0
@@ -96,7 +100,9 @@ def test_events_from_the_scored_period_do_not_reach_earlier_scores(spark, sample
     def early_values(scores, column):
         return [row for row in rows_of(scores, "install_id", column) if row[0] in early_installs]
 
-    blind, seeing = JOBS["install_churn_risk"](spark, data_dir).toArrow(), learnt["install_churn_risk"]
+    blind, seeing = JOBS["install_churn_risk"](spark, data_dir).toArrow(), learnt[
+        "install_churn_risk"
+    ]
     assert early_values(blind, "churned") != early_values(seeing, "churned")
     assert early_values(blind, "probability") == early_values(seeing, "probability")
 
@@ -119,7 +125,8 @@ def test_few_distinct_shops_each_get_a_segment(spark, tables, distinct):
         workflows=[{"uuid": shop} for shop, _ in shops],
         workflow_tasks=[{"uuid": shop} for shop, size in shops for _ in range(size)],
     )
-    assert rows_of(JOBS["shop_usage_segments"](spark, data_dir), "shop_subdomain", "segment") == shops
+    segments = JOBS["shop_usage_segments"](spark, data_dir)
+    assert rows_of(segments, "shop_subdomain", "segment") == shops
 
 
 def test_without_older_shops_every_score_is_even(spark, tables):

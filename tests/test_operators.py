@@ -117,10 +117,16 @@ def test_joins_never_match_nulls(spark):
     rows = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "key string")
     others = spark.createDataFrame([("a", 1), (None, 2)], "key string, value int")
     twice = others.union(others)
-    assert rows_of(joins.look_up(rows, others, "key")) == [(None, None), ("a", 1), ("a", 1), ("b", None)]
+    assert rows_of(joins.look_up(rows, others, "key")) == [
+        (None, None),
+        ("a", 1),
+        ("a", 1),
+        ("b", None),
+    ]
     assert rows_of(joins.only_in(rows, twice, "key")) == [("a",), ("a",)]
     assert rows_of(joins.not_in(rows, twice, "key")) == [("b",)]
-    assert rows_of(joins.flag_in(rows, twice, "key", "known"), "known") == [(False,)] * 2 + [(True,)] * 2
+    flagged = joins.flag_in(rows, twice, "key", "known")
+    assert rows_of(flagged) == [(None, False), ("a", True), ("a", True), ("b", False)]
 
 
 def test_rows_are_repeated_across_chunks(spark):
@@ -132,10 +138,14 @@ def test_rows_are_repeated_across_chunks(spark):
 def test_roots_of_deep_wide_and_broken_trees(spark):
     draw = random.Random(3)
     parents = {0: None} | {node: node - 1 for node in range(1, 70)}
-    parents |= {100: 999} | {node: draw.choice([100, draw.randrange(100, node)]) for node in range(101, 300)}
+    parents |= {100: 999} | {
+        node: draw.choice([100, draw.randrange(100, node)]) for node in range(101, 300)
+    }
     cycles = {400: 400, 401: 402, 402: 403, 403: 401, 404: 401}
     nodes = [(node, parent, node % 7) for node, parent in (parents | cycles).items()]
-    traced = graphs.trace_to_roots(spark.createDataFrame(nodes, "node int, parent int, weight bigint"))
+    traced = graphs.trace_to_roots(
+        spark.createDataFrame(nodes, "node int, parent int, weight bigint")
+    )
 
     def path(node):
         return [node, *path(parents[node])] if node in parents else []
@@ -159,12 +169,16 @@ def test_components_of_a_long_path_a_hub_and_strays(spark):
 
 
 def test_grooming_is_literal(spark):
-    rows = spark.range(1).select(*[F.lit(1).alias(c) for c in ("utm_a", "utmXa", "UTM_b", "Skip", "a.b")])
+    rows = spark.range(1).select(
+        *[F.lit(1).alias(c) for c in ("utm_a", "utmXa", "UTM_b", "Skip", "a.b")]
+    )
     assert columns.groom(rows, ["sKIP", "absent"], ["utm_"]).columns == ["utmXa", "UTM_b", "a.b"]
 
 
 def test_prefixed_columns_keep_their_types(spark):
-    rows = spark.createDataFrame([("k", at("2025-01-01"), "", " ", 0, 1)], "k t Empty blank n id".split())
+    rows = spark.createDataFrame(
+        [("k", at("2025-01-01"), "", " ", 0, 1)], "k t Empty blank n id".split()
+    )
     prefixed = columns.prefix_columns(rows, "p", key="k", local_time="t", exclude=["ID"])
     expected = {"k": "k", "p_at_pt": at("2025-01-01"), "p_empty": None, "p_blank": " ", "p_n": 0}
     assert prefixed.first().asDict() == expected

@@ -29,8 +29,14 @@ def stored(spark, settings):
 def test_the_two_daily_bookings_replace_only_their_own_rows(spark, tables, settings, stored):
     data_dir = tables(
         shop_installs=[{"billing": {"plan_price": 60}}],
-        usage_charges=[{"merchant_id": "0001", "created_at": "2025-06-30 23:59", "billed_amount": 0.5}],
-        revenue_ledger=[ledger_row("0001", 29), ledger_row("gone", 30), ledger_row("custom-app-c", 30)],
+        usage_charges=[
+            {"merchant_id": "0001", "created_at": "2025-06-30 23:59", "billed_amount": 0.5}
+        ],
+        revenue_ledger=[
+            ledger_row("0001", 29),
+            ledger_row("gone", 30),
+            ledger_row("custom-app-c", 30),
+        ],
         lookup_lines=csv_files(custom_apps=["c, 5, 2025-01-01,", "c, 7, 2025-06-30, 2025-06-30"]),
     )
 
@@ -64,11 +70,16 @@ def test_a_repaired_ledger_is_sound_and_stays_as_it_is(spark, tables, settings,
 
 
 def test_weekly_snapshots_keep_earlier_weeks_and_one_row_a_day(spark, tables, settings, stored):
-    data_dir = tables(revenue_ledger=[ledger_row("a", 22), ledger_row("a", 29), ledger_row("a", 30)])
+    data_dir = tables(
+        revenue_ledger=[ledger_row("a", 22), ledger_row("a", 29), ledger_row("a", 30)]
+    )
     for day in ("2025-06-23", "2025-06-30", "2025-06-30"):
         weekly_funnel_snapshot(spark, data_dir, replace(settings, as_of=at(day)))
     snapshots = stored("weekly_funnel_snapshot").read()
-    assert rows_of(snapshots, "dt", "arr") == [(date(2025, 6, 23), 12.17), (date(2025, 6, 30), 24.33)]
+    assert rows_of(snapshots, "dt", "arr") == [
+        (date(2025, 6, 23), 12.17),
+        (date(2025, 6, 30), 24.33),
+    ]
 
 
 def test_an_old_task_that_is_loaded_late_is_appended(spark, tables, settings, stored):

@@ -44,7 +44,9 @@ def test_a_table_can_be_replaced_by_a_query_of_itself(open_table, amounts):
 
 def test_a_failed_write_leaves_rows_and_notes_as_they_were(open_table, amounts):
     open_table().replace(amounts((MAY, 1)), {"runs": 1})
-    failing = amounts((MAY, 2), (JUNE, 0)).where(F.isnull(F.assert_true(F.col("amount") > 0, "lost")))
+    failing = amounts((MAY, 2), (JUNE, 0)).where(
+        F.isnull(F.assert_true(F.col("amount") > 0, "lost"))
+    )
     for change in (open_table().replace, open_table().append):
         with pytest.raises(Exception, match="lost"):
             change(failing, {"runs": 2})
@@ -87,7 +89,9 @@ def test_compacting_keeps_the_rows_and_deletes_nothing(open_table, amounts):
     assert (len(table.folders()), table.notes) == (2, {"runs": 2})
     unused = [Path(folder) for folder in table.unused_folders()]
     assert all(any(Path(old).is_relative_to(folder) for folder in unused) for old in scattered)
-    assert not any(Path(used).is_relative_to(folder) for used in table.folders() for folder in unused)
+    assert not any(
+        Path(used).is_relative_to(folder) for used in table.folders() for folder in unused
+    )
     assert all(folder.exists() for folder in unused)
 
 

@@ -44,7 +44,9 @@ def land(spark, tmp_path):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_arrivals_over_two_runs_give_the_batch_result(spark, tmp_path, settings, land, job):
+def test_shuffled_arrivals_over_two_runs_give_the_batch_result(
+    spark, tmp_path, settings, land, job
+):
     source, whole = STREAMS[job], Path(OddTables(seed=3).write(tmp_path / "whole"))
     rows = pq.read_table(whole / f"{source.name}.parquet")
     shuffled = random.Random(0).sample(range(rows.num_rows), rows.num_rows)

@@ -58,7 +58,11 @@ def test_selecting_models():
         return [model.name for model in warehouse.select_models(selection)]
 
     assert names("stg_workflows") == ["stg_workflows"]
-    assert names("stg_charges+", "calendar_days") == ["calendar_days", "stg_charges", "charges_mart"]
+    assert names("stg_charges+", "calendar_days") == [
+        "calendar_days",
+        "stg_charges",
+        "charges_mart",
+    ]
     with pytest.raises(ValueError, match="stg_shop"):
         names("stg_shop+")
 
@@ -149,7 +153,9 @@ def test_a_model_is_not_built_on_inputs_that_were_never_stored(built, settings):
 
 def test_a_stopped_build_is_resumed_without_trusting_older_tables(built, copy):
     older = folders(copy)
-    failing = copy.read(STEPS).withColumn("metadata", F.concat("metadata", F.raise_error("stopped")))
+    failing = copy.read(STEPS).withColumn(
+        "metadata", F.concat("metadata", F.raise_error("stopped"))
+    )
     with pytest.raises(Exception, match="stopped"):
         warehouse.build_models(Run(copy.spark, copy.data_dir, copy.settings, {STEPS.name: failing}))
     unfinished = {"stg_workflow_steps", *MARTS}
@@ -169,8 +175,12 @@ def test_a_stopped_build_is_resumed_without_trusting_older_tables(built, copy):
 
 
 def test_models_downstream_of_a_failed_test_can_be_skipped(built, settings):
-    counts = warehouse.warehouse_build(built.spark, built.data_dir, settings, skip_after_failure=True)
-    failed = {row.model for row in built.table(warehouse.TEST_RESULTS).read().collect() if row.failures}
+    counts = warehouse.warehouse_build(
+        built.spark, built.data_dir, settings, skip_after_failure=True
+    )
+    failed = {
+        row.model for row in built.table(warehouse.TEST_RESULTS).read().collect() if row.failures
+    }
     sound = [model for model in warehouse.MODELS if not model.depends_on(failed)]
     assert "stg_shops" in failed
     assert {row.model for row in counts.collect()} == {model.name for model in sound}

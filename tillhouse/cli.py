@@ -5,9 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException, DateTimeException
+
 from tillhouse.jobs import JOBS, JOBS_BY_SUBJECT
 from tillhouse.plans import warehouse
 from tillhouse.quality.freshness import source_freshness
@@ -15,7 +19,8 @@ from tillhouse.relations import Run
 from tillhouse.session import start_session
 from tillhouse.settings import DEFAULTS, Settings
 
-# The exit code when the work was done, but the data failed a test or is stale.
+# Exit codes: the command cannot be carried out; it was, but the data failed a test or is stale.
+BAD_REQUEST = 2
 DATA_PROBLEM = 3
 
 
@@ -26,14 +31,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return _list_jobs()
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(message)s")
     settings = Settings(
-        as_of=options.as_of,
+        as_of=options.as_of or datetime.now(UTC).replace(tzinfo=None, microsecond=0),
         time_zone=options.time_zone,
         out_dir=options.out_dir,
         buckets=options.buckets,
         period=options.period,
         stream_interval=getattr(options, "every", None),
     )
-    return options.command(Run(start_session(), options.data_dir, settings), options)
+    try:
+        return options.command(Run(start_session(), options.data_dir, settings), options)
+    except (ValueError, FileNotFoundError, AnalysisException, DateTimeException) as error:
+        print(f"tillhouse: error: {error}", file=sys.stderr)
+        return BAD_REQUEST
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,7 +52,6 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument(
         "--as-of",
         type=_utc_time,
-        default=datetime.now(UTC).isoformat(timespec="seconds"),
         help="cut-off and run date, as an ISO date or time in UTC (default: now)",
     )
     common.add_argument("--time-zone", default=DEFAULTS.time_zone, help="zone of the local times")
@@ -92,10 +100,13 @@ def _list_jobs() -> int:
 
 def _build(run: Run, options: argparse.Namespace) -> int:
     """Build the warehouse and run its data tests."""
+    settings = run.settings
+    if options.resume and options.as_of is None:
+        settings = replace(settings, as_of=warehouse.last_cut_off(run) or settings.as_of)
     warehouse.warehouse_build(
         run.spark,
         run.data_dir,
-        run.settings,
+        settings,
         select=options.select,
         resume=options.resume,
         skip_after_failure=options.skip_after_failure,
@@ -105,7 +116,9 @@ def _build(run: Run, options: argparse.Namespace) -> int:
 
 def _test(run: Run, _: argparse.Namespace) -> int:
     """Run the data tests against the stored warehouse."""
-    warehouse.warehouse_data_tests(run.spark, run.data_dir, run.settings)
+    if not any(run.table(model.name).exists for model in warehouse.MODELS):
+        raise FileNotFoundError(f"no warehouse has been built in {run.out_dir}")
+    warehouse.run_data_tests(run)
     return _verdict(run)
 
 
@@ -128,7 +141,8 @@ def _compact(run: Run, options: argparse.Namespace) -> int:
     """Merge a table's small files, and list the folders that it no longer uses."""
     table = run.table(options.table)
     table.compact()
-    print(*table.unused_folders(), sep="\n")
+    for folder in table.unused_folders():
+        print(folder)
     return 0
 
 

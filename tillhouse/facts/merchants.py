@@ -83,9 +83,9 @@ def describe_merchants(run: Run) -> DataFrame:
     settings = run.settings
     installs, tasks, workflows = run.read(INSTALLS), run.read(TASKS), run.read(WORKFLOWS)
     owners = newest_installs(installs)
-    billable = materialize(
-        billable_tasks(tasks, "first_parent_id").select("_id", "uuid", "_created_at", "first_parent_id")
-    )
+    # Two aggregates read these few columns, which are far cheaper to store than to parse again.
+    billable = billable_tasks(tasks, "first_parent_id")
+    billable = materialize(billable.select("_id", "uuid", "_created_at", "first_parent_id"))
     usage = (
         owners.join(automation_counts(billable, settings), "uuid", "left")
         .join(activation_times(billable, settings), "uuid", "left")

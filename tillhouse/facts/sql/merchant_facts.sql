@@ -3,10 +3,13 @@ WITH installed AS (
     SELECT _id AS merchant_id, _created_at AS installed_at FROM shop_installs
 ), used AS (
     SELECT merchant_id,
-        count(DISTINCT automation_id) FILTER (is_billable AND _created_at > '2025-05-31') AS last_30,
-        count(DISTINCT automation_id) FILTER (is_billable AND _created_at > '2025-04-01') AS last_90,
+        count(DISTINCT automation_id) FILTER (is_billable AND _created_at > '2025-05-31')
+            AS last_30,
+        count(DISTINCT automation_id) FILTER (is_billable AND _created_at > '2025-04-01')
+            AS last_90,
         count(DISTINCT automation_id) FILTER (is_billable) AS total,
-        (list(_created_at ORDER BY _created_at NULLS LAST) FILTER (is_billable))[50] AS activated_at,
+        (list(_created_at ORDER BY _created_at NULLS LAST) FILTER (is_billable))[50]
+            AS activated_at,
         min(_created_at) FILTER (_created_at > installed_at) AS first_at
     FROM task_billing_flags JOIN workflow_tasks ON _id = task_id JOIN installed USING (merchant_id)
     GROUP BY merchant_id
@@ -38,5 +41,6 @@ LEFT JOIN install_sources USING (uuid)
 LEFT JOIN used u ON u.merchant_id = _id
 LEFT JOIN built b ON b.merchant_id = _id
 LEFT JOIN paid p ON p.merchant_id = _id
-WHERE uuid IS NOT NULL AND uuid NOT IN (FROM staff_shops) AND (billing ->> '$.plan_name') IS NOT NULL
+WHERE uuid IS NOT NULL AND uuid NOT IN (FROM staff_shops)
+    AND (billing ->> '$.plan_name') IS NOT NULL
     AND (shopify ->> '$.plan_name') NOT IN ('affiliate', 'partner_test', 'plus_partner_sandbox')

@@ -63,6 +63,7 @@ def _activity(run: Run) -> DataFrame:
     billable = billable_tasks(run.read(TASKS), "first_parent_id")
     is_own = ~F.col("template").eqNullSafe(AUTOMATIC_TEMPLATE)
     enabled = live(run.read(WORKFLOWS)).where("enabled")
+    builders = enabled.groupBy("uuid").agg(F.count_if(is_own).alias("own_workflows"))
     is_merchant = F.isnotnull("merchant_id")
     figures = named(
         active_users=F.count("*"),
@@ -76,7 +77,7 @@ def _activity(run: Run) -> DataFrame:
         .distinct()
         .join(owners, "uuid", "left")
         .join(automation_counts(billable, run.settings), "uuid", "left")
-        .join(enabled.groupBy("uuid").agg(F.count_if(is_own).alias("own_workflows")), "uuid", "left")
+        .join(builders, "uuid", "left")
         .agg(*figures)
     )
 

@@ -48,7 +48,9 @@ def first_touches(views: DataFrame) -> DataFrame:
         landing_url=F.when(url.contains(APP_HOST), "").otherwise(url),
     )
     installs = views.where(F.isnotnull("user_id") & F.lower(url).contains(INSTALL_PATH))
-    installs = project(installs, "id", uuid="user_id", installed_at="ts", anonymous_id="anonymous_id")
+    installs = project(
+        installs, "id", uuid="user_id", installed_at="ts", anonymous_id="anonymous_id"
+    )
     credited = look_up(installs, touches, "anonymous_id", "inner").where(
         F.col("touched_at") <= F.col("installed_at")
     )
@@ -99,7 +101,8 @@ def revenue_by_install_source(
     """Compare acquisition sources by the shops, activations and revenue that they brought."""
     run = Run(spark, data_dir, settings)
     installs = without_staff(run.read(INSTALLS), run.read(STAFF))
-    paid = single_bookings(current_ledger(run)).groupBy("uuid").agg(F.sum("inc_amount").alias("paid"))
+    bookings = single_bookings(current_ledger(run))
+    paid = bookings.groupBy("uuid").agg(F.sum("inc_amount").alias("paid"))
     activated = activation_dates(run.read(PROFILES)).withColumnRenamed("shop_subdomain", "uuid")
     source = F.coalesce(empty_to_null(F.lower(F.trim("combined_source"))), F.lit("unknown"))
     revenue = or_zero(F.sum("paid"))

@@ -22,11 +22,12 @@ INSTALL_STEP = 1
 def install_cohorts(installs: DataFrame, settings: Settings) -> DataFrame:
     """The local month of each shop's earliest live install. Installing again changes nothing."""
     month = month_start(to_local(F.min("_created_at"), settings.time_zone))
-    return live(installs).where(F.isnotnull("uuid")).groupBy("uuid").agg(month.alias("cohort_month"))
+    shops = live(installs).where(F.isnotnull("uuid")).groupBy("uuid")
+    return shops.agg(month.alias("cohort_month"))
 
 
 def funnel_conversion(cohorts: DataFrame, events: DataFrame, funnel_steps: DataFrame) -> DataFrame:
-    """Per cohort and step, the shops that got at least that far; a skipped step counts as passed."""
+    """Per cohort and step, the shops that got at least that far, be it by skipping the step."""
     furthest = (
         match_funnel_steps(events, funnel_steps)
         .groupBy(F.col("user_id").alias("uuid"))
@@ -83,7 +84,9 @@ def cohort_funnel_conversion(
     return run.publish("cohort_funnel_conversion", conversion)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cohort_retention(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Track which share of each install cohort runs workflows in each later month."""
     run = Run(spark, data_dir, settings)
     cohorts = install_cohorts(run.read(INSTALLS), settings)

@@ -73,7 +73,8 @@ def installed_base(events: DataFrame, first_day: date, last_day: date) -> DataFr
     marks = lifecycle_marks(events)
     last_start, last_end = (F.max(F.when(F.col(c), F.col("ts"))) for c in ("is_start", "is_end"))
     has_app = (last_end.isNull() | (last_start > last_end)).eqNullSafe(True).cast("int")
-    had_app = F.lag("has_app", default=0).over(Window.partitionBy("handle", "user_id").orderBy("day"))
+    by_day = Window.partitionBy("handle", "user_id").orderBy("day")
+    had_app = F.lag("has_app", default=0).over(by_day)
     # Changes from before the first day only set the level, so they are gathered on its eve.
     eve = F.lit(first_day - timedelta(days=1))
     changes = (
@@ -86,7 +87,8 @@ def installed_base(events: DataFrame, first_day: date, last_day: date) -> DataFr
             F.count_if(F.col("change") < 0).alias("lost"),
         )
     )
-    calendar = marks.select("handle").distinct().withColumn("day", each_between(eve, F.lit(last_day)))
+    apps = marks.select("handle").distinct()
+    calendar = apps.withColumn("day", each_between(eve, F.lit(last_day)))
     level = F.sum(F.col("gained") - F.col("lost")).over(Window.partitionBy("handle").orderBy("day"))
     return (
         with_totals(calendar, changes, ["handle", "day"])
@@ -95,7 +97,9 @@ def installed_base(events: DataFrame, first_day: date, last_day: date) -> DataFr
     )
 
 
-def install_sessions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def install_sessions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Pair every install with the next uninstall, and measure how long the app stayed so far."""
     run = Run(spark, data_dir, settings)
     end = F.coalesce("uninstalled_on", times.timestamp(settings.as_of))

@@ -12,6 +12,7 @@ WITH progress AS (
     FROM progress GROUP BY ALL
 )
 SELECT *, shops_reached / cohort_shops AS share_of_cohort,
-    shops_reached / nullif(lag(shops_reached) OVER (PARTITION BY cohort_month ORDER BY step_order), 0)
+    shops_reached
+        / nullif(lag(shops_reached) OVER (PARTITION BY cohort_month ORDER BY step_order), 0)
         AS share_of_previous
 FROM counted

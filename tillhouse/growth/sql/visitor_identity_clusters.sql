@@ -5,7 +5,8 @@ WITH RECURSIVE links AS MATERIALIZED (
 ), reach AS (
     SELECT user_id, user_id AS origin FROM links
     UNION
-    SELECT b.user_id, origin FROM reach JOIN links a USING (user_id) JOIN links b USING (anonymous_id)
+    SELECT b.user_id, origin
+    FROM reach JOIN links a USING (user_id) JOIN links b USING (anonymous_id)
     WHERE b.user_id > origin
 ), members AS (
     SELECT user_id, min(origin) AS cluster_id FROM reach GROUP BY user_id

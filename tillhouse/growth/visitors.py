@@ -91,7 +91,8 @@ def url_parameter_decode(
 ) -> DataFrame:
     """Count the decoded query parameters of viewed URLs. If ``strict``, a malformed one fails."""
     run = Run(spark, data_dir, settings)
-    return run.publish("url_parameter_decode", count_parameters(run.read(PAGE_VIEWS), strict=strict))
+    parameters = count_parameters(run.read(PAGE_VIEWS), strict=strict)
+    return run.publish("url_parameter_decode", parameters)
 
 
 def visitor_identity_clusters(

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,12 +43,19 @@ def predict_chance(
     if seen["positive"] in (0, seen["total"]):
         base_rate = (seen["positive"] + 1) / (seen["total"] + 2)
         return examples.where(apply_to).withColumn("probability", F.lit(base_rate))
-    hasher = FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=CATEGORY_SLOTS)
-    assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="_features")
-    encoded = assembler.transform(hasher.transform(examples))
-    regression = GeneralizedLinearRegression(
-        family="binomial", featuresCol="_features", labelCol="_outcome", regParam=_RIDGE_PENALTY
-    )
-    model = regression.fit(encoded.where(train_on).withColumn("_outcome", F.col(label).cast("double")))
-    scored = model.transform(encoded.where(apply_to))
+    training = examples.where(train_on).withColumn("_outcome", F.col(label).cast("double"))
+    scored = _regression(numbers, categories).fit(training).transform(examples.where(apply_to))
     return scored.select(*examples.columns, F.round("prediction", _DIGITS).alias("probability"))
+
+
+def _regression(numbers: Sequence[str], categories: Sequence[str]) -> Pipeline:
+    """Constant features, such as unused hash slots, are dropped: they make the fit singular."""
+    stages = [
+        FeatureHasher(inputCols=list(categories), outputCol="_hashed", numFeatures=CATEGORY_SLOTS),
+        VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol="_features"),
+        VarianceThresholdSelector(featuresCol="_features", outputCol="_varying"),
+        GeneralizedLinearRegression(
+            family="binomial", featuresCol="_varying", labelCol="_outcome", regParam=_RIDGE_PENALTY
+        ),
+    ]
+    return Pipeline(stages=stages)

@@ -35,7 +35,7 @@ _CATEGORIES = ("store_plan", "wizard_step", "source", "medium")
 
 
 def install_features(installs: DataFrame) -> DataFrame:
-    """What the store looked like at install, how far the wizard got and where the install came from."""
+    """The store's size and plan at install, how far the wizard got, and the install's source."""
     paths = {
         "orders": "initial.orders_count",
         "gmv": "initial.orders_gmv",
@@ -101,7 +101,8 @@ def churn_examples(installs: DataFrame, events: DataFrame) -> DataFrame:
     )
     had_before = {k: or_false(F.col(k) < F.col("_created_at")).cast("double") for k in firsts}
     examples = look_up(install_features(installs), history, "uuid").withColumns(had_before)
-    return look_up(examples.withColumn("moment", F.struct("uuid", "_created_at")), outcomes, "moment")
+    examples = examples.withColumn("moment", F.struct("uuid", "_created_at"))
+    return look_up(examples, outcomes, "moment").drop("moment")
 
 
 def activation_propensity(
@@ -111,7 +112,7 @@ def activation_propensity(
     *,
     score_from: date = SCORE_FROM,
 ) -> DataFrame:
-    """Score how likely each newer shop is to activate, as a lead score beside the rule-based flags."""
+    """Score how likely each newer shop is to activate, as a lead score for sales."""
     run = Run(spark, data_dir, settings)
     examples = activation_examples(run.read(INSTALLS), run.read(PROFILES), run.read(EVENTS))
     is_new = F.col("_created_at") >= timestamp(score_from)
@@ -147,7 +148,9 @@ def install_churn_risk(
 
 def _score(examples: DataFrame, label: str, *, train_on: Column, apply_to: Column) -> DataFrame:
     numbers = [name for name, kind in examples.dtypes if kind == "double"]
-    return predict_chance(examples, label, numbers, _CATEGORIES, train_on=train_on, apply_to=apply_to)
+    return predict_chance(
+        examples, label, numbers, _CATEGORIES, train_on=train_on, apply_to=apply_to
+    )
 
 
 def _log_size(size: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import named, project
+from tillhouse.operators.columns import project
 from tillhouse.operators.joins import with_totals
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
@@ -19,6 +19,7 @@ COUNTS = ("workflows", "steps", "tasks")
 
 # The random start of k-means depends on how the points are laid out, so the layout is made a
 # function of the points alone.
+_MIN_PARTITIONS = 8
 _POINTS_PER_PARTITION = 200_000
 
 # Starts that are tried until one leaves no segment empty.
@@ -27,7 +28,8 @@ _SEEDS = range(20)
 
 def usage_per_shop(workflows: DataFrame, steps: DataFrame, tasks: DataFrame) -> DataFrame:
     """Per shop with a live workflow, its live workflows, their live steps and its live tasks."""
-    step_counts = live(steps).groupBy(F.col("automation").alias("_id")).agg(*named(steps=F.count("*")))
+    by_workflow = live(steps).groupBy(F.col("automation").alias("_id"))
+    step_counts = by_workflow.agg(F.count("*").alias("steps"))
     task_counts = live(tasks).groupBy("uuid").agg(F.count("*").alias("tasks"))
     built = (
         with_totals(live(workflows).where(F.isnotnull("uuid")), step_counts, "_id")
@@ -48,7 +50,7 @@ def with_segments(usage: DataFrame, segments: int) -> DataFrame:
         distinct = points.count()
         if distinct < 2:
             return usage.withColumn("segment", F.lit(1))
-        laid_out = points.repartition(distinct // _POINTS_PER_PARTITION + 1, *COUNTS)
+        laid_out = points.repartition(_MIN_PARTITIONS + distinct // _POINTS_PER_PARTITION, *COUNTS)
         laid_out = laid_out.sortWithinPartitions(*COUNTS).withColumn("features", _point())
         model, ranking = _fit(laid_out, min(segments, distinct))
     clustered = model.transform(usage.withColumn("features", _point()))

@@ -1,4 +1,4 @@
-"""What each shop has built. ``workflows`` are rows of the workflow mart; deleted ones are ignored."""
+"""What each shop has built, from the rows of the workflow mart that are not deleted."""
 
 from __future__ import annotations
 
@@ -57,7 +57,7 @@ def with_integration_apps(shops: DataFrame, workflows: DataFrame, steps: DataFra
     """Add how many distinct apps, and pro apps, the enabled workflows use or once used."""
     enabled = _current(workflows).where("is_enabled").select("workflow_id", "shop_subdomain")
     apps = steps.where(F.isnotnull("integration_app"))
-    apps = apps.select("workflow_id", "integration_app", "is_pro_app")
+    apps = apps.select("workflow_id", "integration_app", "is_pro_app").distinct()
     counts = (
         look_up(apps, enabled, "workflow_id", "inner")
         .drop("workflow_id")

@@ -8,7 +8,8 @@ WITH notes AS (
     SELECT uuid AS shop_subdomain, max(launch) AS latest, count(launch) = count(*) AS only_launches
     FROM notes GROUP BY uuid
 ), activations AS (
-    SELECT uuid AS shop_subdomain, min(apps_main_activatedat) AS activated FROM app_users GROUP BY uuid
+    SELECT uuid AS shop_subdomain, min(apps_main_activatedat) AS activated
+    FROM app_users GROUP BY uuid
 )
 SELECT shop_subdomain, activated AS activation_date_pt, activated IS NOT NULL AS is_activated,
     if(is_activated, 'activated', 'onboarding') AS funnel_phase,
@@ -16,4 +17,5 @@ SELECT shop_subdomain, activated AS activation_date_pt, activated IS NOT NULL AS
     latest AS latest_launch_date, if(only_launches, latest, NULL) AS launch_session_date,
     launch_session_date IS NOT NULL AS has_had_launch_session,
     (activated - launch_session_date)::INT AS days_from_launch_to_activation
-FROM stg_shops LEFT JOIN launches USING (shop_subdomain) LEFT JOIN activations USING (shop_subdomain)
+FROM stg_shops
+LEFT JOIN launches USING (shop_subdomain) LEFT JOIN activations USING (shop_subdomain)

@@ -1,7 +1,8 @@
 -- uses: workflow_step_labels
 WITH steps AS (
     SELECT automation AS workflow_id, __hevo__marked_deleted AS deleted, app, step_name,
-        description, row_number() OVER (ORDER BY trigger_type NULLS LAST, weight NULLS LAST, _id) AS n
+        description,
+        row_number() OVER (ORDER BY trigger_type NULLS LAST, weight NULLS LAST, _id) AS n
     FROM workflow_steps JOIN workflow_step_labels ON workflow_step_id = _id
     WHERE created_at < TIMESTAMP '2025-06-30' AND automation IS NOT NULL
 ), chained AS (

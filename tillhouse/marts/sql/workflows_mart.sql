@@ -1,6 +1,7 @@
 -- uses: stg_workflows, stg_workflow_steps, workflow_chains
 WITH summary AS (
-    SELECT workflow_id, count(*) FILTER (NOT is_deleted) AS live, count(*) FILTER (is_deleted) AS gone,
+    SELECT workflow_id, count(*) FILTER (NOT is_deleted) AS live,
+        count(*) FILTER (is_deleted) AS gone,
         bool_or(is_pro_app) FILTER (NOT is_deleted) AS pro,
         first(s ORDER BY workflow_step_id) FILTER (NOT is_deleted AND step_type = 'input') AS t,
         last(s ORDER BY workflow_step_id) FILTER (NOT is_deleted AND step_type = 'output') AS d
@@ -19,4 +20,5 @@ SELECT workflow_id, shop_subdomain, title, template_name, created_at_pt, is_enab
     coalesce(
         regexp_matches(lower(app_chain), 'googlesheets|recharge|options|parcel|openai|slack'), false
     ) AS is_puc
-FROM stg_workflows LEFT JOIN summary USING (workflow_id) LEFT JOIN workflow_chains USING (workflow_id)
+FROM stg_workflows
+LEFT JOIN summary USING (workflow_id) LEFT JOIN workflow_chains USING (workflow_id)

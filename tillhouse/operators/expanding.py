@@ -9,7 +9,7 @@ _REPEATS_PER_CHUNK = 10_000
 
 
 def each_between(first: Column, last: Column) -> Column:
-    """A generator of the days or whole numbers from ``first`` through ``last``, if there are any."""
+    """A generator of the days or whole numbers, if any, from ``first`` through ``last``."""
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 

@@ -23,7 +23,7 @@ from tillhouse.functions.flags import or_false
 SLICE = "_slice"
 
 # Groups of fewer rows than this are not worth cutting.
-SLICE_ROWS = 50_000
+SLICE_ROWS = 10_000
 
 # Slices grow with the table, so that there are only a few per shuffle partition. That bounds the
 # sample, the list of cuts and the slice totals by a setting, whatever the size of the input.

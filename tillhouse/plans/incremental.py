@@ -55,7 +55,8 @@ def upsert_new(versions: DataFrame, target: Table, keys: Sequence[str], mark: st
         return merged.select(*keys, "newest.*", "inserted_run", "last_run").select(rows.columns)
 
     runs = {"inserted_run": F.lit(run_no), "last_run": F.lit(run_no)}
-    merge_into(target, beyond_mark(versions, target, mark).withColumns(runs), newest, {"runs": run_no})
+    changes = beyond_mark(versions, target, mark).withColumns(runs)
+    merge_into(target, changes, newest, {"runs": run_no})
     return target.read()
 
 

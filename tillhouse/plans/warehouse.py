@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import replace
+from dataclasses import asdict
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -177,6 +178,12 @@ def warehouse_data_tests(
     return run_data_tests(run)
 
 
+def last_cut_off(run: Run) -> datetime | None:
+    """The cut-off of the build that was begun last, which a resumed build must keep to."""
+    latest = _builds(run).latest
+    return datetime.fromisoformat(latest["request"]["as_of"]) if latest else None
+
+
 def _builds(run: Run) -> Journal:
     return Journal(run.spark, f"{run.out_dir}/_builds")
 
@@ -186,13 +193,14 @@ def _begin_build(run: Run, models: Collection[Model], resume: bool) -> Notes:
     builds = _builds(run)
     request = {
         "data_dir": run.data_dir,
-        "settings": repr(replace(run.settings, out_dir=None)),
         "models": sorted(model.name for model in models),
+        **{name: str(value) for name, value in asdict(run.settings).items() if name != "out_dir"},
     }
     notes = {"build": uuid4().hex, "attempt": 1}
     if resume and builds.latest:
-        if builds.latest["request"] != request:
-            raise ValueError("cannot resume: the last build had other inputs, settings or models")
+        stopped = builds.latest["request"]
+        if differing := [name for name, value in request.items() if stopped.get(name) != value]:
+            raise ValueError(f"cannot resume: the last build differs in {', '.join(differing)}")
         notes = {"build": builds.latest["build"], "attempt": builds.latest["attempt"] + 1}
     builds.add({**notes, "request": request})
     return notes

@@ -13,7 +13,15 @@ from tillhouse.functions.times import from_epoch_millis, timestamp
 from tillhouse.operators.columns import stack
 from tillhouse.relations import Run, Source
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.tables import CHARGES, EVENTS, INSTALLS, LOADED_AT, PROFILES, STEPS, WORKFLOWS
+from tillhouse.sources.tables import (
+    CHARGES,
+    EVENTS,
+    INSTALLS,
+    LOADED_AT,
+    PROFILES,
+    STEPS,
+    WORKFLOWS,
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +62,8 @@ def source_freshness(
     """
     run = Run(spark, data_dir, settings)
     check_times = check_times or [settings.as_of + delay for delay in CHECK_DELAYS]
-    age = (F.col("checked_at") - F.col("last_loaded_at")).cast("decimal(20,6)").cast("double") / 3600
+    seconds = (F.col("checked_at") - F.col("last_loaded_at")).cast("decimal(20,6)")
+    age = seconds.cast("double") / 3600
     status = (
         F.when(age.isNull() | (age > F.col("error_hours")), "error")
         .when(age > F.col("warn_hours"), "warn")

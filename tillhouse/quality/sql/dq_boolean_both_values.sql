@@ -8,15 +8,19 @@ WITH flags AS (
     )
     UNION ALL
     SELECT 'app_users', * FROM (
-        UNPIVOT (SELECT coalesce(list(COLUMNS('^apps_.*_isactive$')), []) FROM app_users) ON COLUMNS(*)
+        UNPIVOT (
+            SELECT coalesce(list(COLUMNS('^apps_.*_isactive$')), []) FROM app_users
+        ) ON COLUMNS(*)
     )
     UNION ALL
     SELECT 'workflow_tasks', 'metadata.is_test',
-        list(CASE (metadata -> '$.is_test')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END)
+        list(CASE (metadata -> '$.is_test')::VARCHAR
+            WHEN 'true' THEN true WHEN 'false' THEN false END)
     FROM parsed_tasks
     UNION ALL
     SELECT 'workflow_tasks', 'metadata.active',
-        list(CASE (metadata -> '$.active')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END)
+        list(CASE (metadata -> '$.active')::VARCHAR
+            WHEN 'true' THEN true WHEN 'false' THEN false END)
     FROM parsed_tasks
 )
 SELECT table_name, name AS column_name,

@@ -1,6 +1,7 @@
 -- uses: single_bookings, daily_charges
 WITH calendar AS (
-    SELECT unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY))::DATE AS day FROM revenue_ledger
+    SELECT unnest(generate_series(min(dt), max(dt), INTERVAL 1 DAY))::DATE AS day
+    FROM revenue_ledger
 ), missed AS (
     SELECT day, (SELECT max(dt) FROM revenue_ledger WHERE dt < day) AS model_day
     FROM calendar WHERE day NOT IN (SELECT dt FROM revenue_ledger)

@@ -93,7 +93,9 @@ def revenue_movements(ledger: DataFrame) -> DataFrame:
     )
 
 
-def daily_arr_series(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_arr_series(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Chart revenue, annualised revenue and paying shops for every day of the ledger."""
     run = Run(spark, data_dir, settings)
     return run.publish("daily_arr_series", arr_series(current_ledger(run)))
@@ -102,6 +104,6 @@ def daily_arr_series(spark: SparkSession, data_dir: str, settings: Settings = DE
 def monthly_revenue_movements(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Explain each month's change in plan revenue by new, returned, grown, shrunk and lost shops."""
+    """Explain each month's change in revenue by new, returned, grown, shrunk and lost shops."""
     run = Run(spark, data_dir, settings)
     return run.publish("monthly_revenue_movements", revenue_movements(current_ledger(run)))

@@ -28,7 +28,7 @@ _WHOLE_TABLE = "all"
 
 
 def by_period(column: str, period: str) -> str:
-    """Partition by the 'day', 'week' or 'month' of a column. A partition is named by its first day."""
+    """Partition by the 'day', 'week' or 'month' of a column, each named by its first day."""
     if period not in ("day", "week", "month"):
         raise ValueError(f"cannot partition by {period!r}")
     day = f"cast({column} as date)"
@@ -111,8 +111,9 @@ class Table:
     def compact(self) -> None:
         """Merge the many small files that appends leave in a partition."""
         scattered = [name for name, parts in self._layout.items() if len(parts) > 1]
+        rows = self.read(scattered)
         if scattered:
-            self.replace_partitions(scattered, self.read(scattered).hint("rebalance"))
+            self.replace_partitions(scattered, rows.hint("rebalance"))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced versions and unfinished writes.

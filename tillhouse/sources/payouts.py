@@ -16,6 +16,8 @@ from tillhouse.sources.tables import PAYOUT_LINES
 # The leading fields of a line, up to the last one that is needed.
 _FIELDS = ("period", "note", "shop", "country", "charged", "kind", "app", "sale")
 
+_PAYOUT_COLUMNS = ("line_id", "shop", "charge_creation_time", "sale")
+
 
 def parse_payouts(lines: DataFrame) -> DataFrame:
     """Add shop, charge time and sale to each line of data, or the reason for rejecting it.
@@ -48,7 +50,7 @@ def load_payouts(run: Run) -> tuple[DataFrame, DataFrame]:
     """Store and return the tables ``payouts`` and ``payout_rejects``."""
     is_accepted = F.col("reject_reason").isNull()
     with cached(parse_payouts(run.read(PAYOUT_LINES))) as lines:
-        accepted = lines.where(is_accepted).select("line_id", "shop", "charge_creation_time", "sale")
+        accepted = lines.where(is_accepted).select(*_PAYOUT_COLUMNS)
         rejected = lines.where(~is_accepted).select(
             "line_id", "file_name", "line_no", "line", "reject_reason"
         )
@@ -60,4 +62,4 @@ def payout_export_load(
 ) -> DataFrame:
     """Load the payout export, keeping bad lines apart, and return the outcome of every line."""
     outcomes = stack(load_payouts(Run(spark, data_dir, settings)))
-    return outcomes.select("line_id", "shop", "charge_creation_time", "sale", "reject_reason")
+    return outcomes.select(*_PAYOUT_COLUMNS, "reject_reason")

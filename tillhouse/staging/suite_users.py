@@ -131,7 +131,8 @@ def _app_flags(settings: Settings) -> dict[str, Column]:
 def _with_app_lists(profiles: DataFrame, settings: Settings) -> DataFrame:
     """Sorting makes lists comparable between shops. Pieces keep their spaces, case and repeats."""
     apps = F.col("_apps")
-    lists = {"apps_used": apps, "apps_used_without_glue": without_one_copy(apps, settings.glue_apps)}
+    without_glue = without_one_copy(apps, settings.glue_apps)
+    lists = {"apps_used": apps, "apps_used_without_glue": without_glue}
     return (
         profiles.withColumn("_apps", F.sort_array(F.split("apps_main_appsused", ",")))
         .withColumns({name: F.array_join(items, ",") for name, items in lists.items()})

@@ -30,7 +30,8 @@ def stage_workflows(workflows: DataFrame, shops: DataFrame, settings: Settings)
     """
     created_at = to_local("created_at", settings.time_zone)
     wanted = workflows.where(
-        (F.col("created_at") < timestamp(settings.as_of)) & (F.col("template") != AUTOMATIC_TEMPLATE)
+        (F.col("created_at") < timestamp(settings.as_of))
+        & (F.col("template") != AUTOMATIC_TEMPLATE)
     )
     staged = project(
         wanted,

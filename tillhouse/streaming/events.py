@@ -72,7 +72,8 @@ def fold_lifecycle(batch: DataFrame, table: Table, notes: Notes) -> None:
         moments = match_next_end(marks, ["user_id", "handle"])
         is_quick = F.col("is_start") & (F.col("next_end") <= time + a_day)
         matches = moments.withColumn("next_end", F.when(is_quick, F.col("next_end")))
-        table.replace_partitions(changed, matches.where(table.partition_name().isin(changed)), notes)
+        rewritten = matches.where(table.partition_name().isin(changed))
+        table.replace_partitions(changed, rewritten, notes)
 
 
 def stream_event_ingest(

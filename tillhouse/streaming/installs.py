@@ -16,7 +16,7 @@ from tillhouse.streaming.runner import follow
 
 
 def fold_installs(batch: DataFrame, table: Table, notes: Notes) -> None:
-    """Upsert by shop. A late, older install moves the count and the first time, and nothing else."""
+    """Upsert by shop. An older install that comes late moves only the count and the first time."""
     installs = project(
         live(batch).where(F.isnotnull("uuid")),
         shop_subdomain="uuid",

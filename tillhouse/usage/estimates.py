@@ -59,7 +59,8 @@ def approx_rolling_activity(
 ) -> DataFrame:
     """Estimate for every UTC day the distinct shops and automations of the trailing windows."""
     run = Run(spark, data_dir, settings)
-    tasks = with_metadata(live(run.read(TASKS)).where(F.isnotnull("_created_at")), "first_parent_id")
+    dated = live(run.read(TASKS)).where(F.isnotnull("_created_at"))
+    tasks = with_metadata(dated, "first_parent_id")
     activity = project(
         tasks, day=F.to_date("_created_at"), active_shops="uuid", automations=automation_id()
     )

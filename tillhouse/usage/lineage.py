@@ -45,7 +45,9 @@ def replay_chains(tasks: DataFrame) -> DataFrame:
     replays = look_up(claims, earlier, "replay_of", "inner").where(
         F.col("replayed_created_at") < F.col("_created_at")
     )
-    nodes = project(replays, "_created_at", "status", node="_id", parent="replay_of", weight=F.lit(0))
+    nodes = project(
+        replays, "_created_at", "status", node="_id", parent="replay_of", weight=F.lit(0)
+    )
     last = F.max(F.struct("_created_at", "node", "status"))
     totals = named(
         replays=F.count("*"),

@@ -49,7 +49,7 @@ SCALAR_FIELDS = {name: name for name in _TOP_LEVEL_FIELDS} | {
 
 
 def flatten_metadata(tasks: DataFrame) -> DataFrame:
-    """One text column per known field, and a gapless ``row_id`` that counts from the newest task."""
+    """One text column per known field, and a gapless ``row_id`` from the newest task on."""
     numbered = number_rows(tasks, [], [F.col("_id")], "row_id", descending=True)
     metadata, paths = F.col("metadata"), SCALAR_FIELDS.values()
     parsed = project(

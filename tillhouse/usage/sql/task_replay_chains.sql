@@ -2,7 +2,8 @@
 -- uses: parsed_tasks
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT r._id, o._id AS replayed FROM parsed_tasks r
-    JOIN workflow_tasks o ON o._id = (r.metadata ->> '$.replay_of') AND o._created_at < r._created_at
+    JOIN workflow_tasks o ON o._id = (r.metadata ->> '$.replay_of')
+        AND o._created_at < r._created_at
 ), walk AS (
     SELECT DISTINCT replayed AS original, replayed AS _id, 0 AS level FROM links
     WHERE replayed NOT IN (SELECT _id FROM links)

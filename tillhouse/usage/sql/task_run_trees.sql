@@ -9,7 +9,8 @@ WITH RECURSIVE nodes AS MATERIALIZED (
     SELECT _id AS root, _id, status, 0 AS level, ms FROM nodes n
     WHERE NOT EXISTS (FROM nodes p WHERE p._id = n.parent)
     UNION ALL
-    SELECT root, n._id, n.status, level + 1, w.ms + n.ms FROM walk w JOIN nodes n ON n.parent = w._id
+    SELECT root, n._id, n.status, level + 1, w.ms + n.ms
+    FROM walk w JOIN nodes n ON n.parent = w._id
 )
 SELECT root AS root_task_id, count(*) AS tasks, count(*) FILTER (status = 'fail') AS failed_tasks,
     max(level) AS depth, max(ms) AS slowest_path_ms

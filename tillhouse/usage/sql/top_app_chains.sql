@@ -13,7 +13,9 @@ WITH chains AS (
     FROM chains WHERE len(apps) >= 2 AND first_type = 'input' GROUP BY 1, 2
 )
 SELECT trigger_app,
-    (row_number() OVER (PARTITION BY trigger_app ORDER BY shops DESC, workflows DESC, app_chain))::INT
+    (
+        row_number() OVER (PARTITION BY trigger_app ORDER BY shops DESC, workflows DESC, app_chain)
+    )::INT
         AS rank,
     * EXCLUDE (trigger_app)
 FROM counted QUALIFY rank <= 10

@@ -9,7 +9,8 @@ WITH viewed AS (
         (SELECT count(DISTINCT id) FROM app_events e
             WHERE e.workflow_id = _id AND event = 'builder_store') AS save_count,
         (SELECT count(DISTINCT id) FROM app_events e
-            WHERE e.workflow_id = _id AND event IN ('switch_on', 'builder_switch_on')) AS enable_count
+            WHERE e.workflow_id = _id
+                AND event IN ('switch_on', 'builder_switch_on')) AS enable_count
     FROM workflows
 )
 SELECT *, page_view_count > 0 AS has_viewed, save_count > 0 AS has_saved,

@@ -95,7 +95,7 @@ def activation_times(billable: DataFrame, settings: Settings) -> DataFrame:
 def task_billing_flags(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Mark each live task as billable or not, and tie it to its automation, workflow and install."""
+    """Flag each live task as billable or not, with its automation, workflow and install."""
     run = Run(spark, data_dir, settings)
     tasks = without_staff(live(run.read(TASKS)), run.read(STAFF))
     tasks = with_metadata(tasks, *BILLING_FIELDS, "first_parent_id", "workflow_id", "child_fails")
