@@ -11,7 +11,7 @@ import pytest
 
 from tests.made_up import FUNNEL_FILE, csv_files
 from tests.support import at, by_key, rows_of
-from tillhouse import Run, Settings
+from tillhouse import Settings, attach
 from tillhouse.jobs import JOBS
 from tillhouse.sources.tables import DELETED, STEPS
 
@@ -267,5 +267,6 @@ def test_a_published_report_can_be_read_by_a_later_session(spark, job, settings)
         in_tokyo,
         workflow_tasks=[{"metadata": {"trigger": {"step_type": "input"}}}],
     )
-    later = Run(spark.newSession(), "unused", settings)
-    assert later.table("workflow_runs").read().first().created_at_pt == at("2025-01-15 21:00")
+    later = spark.newSession()
+    assert attach(later, settings.out_dir) == ["workflow_runs"]
+    assert later.table("workflow_runs").first().created_at_pt == at("2025-01-15 21:00")

@@ -28,8 +28,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 def test_a_build_takes_cut_off_and_zone_and_reports_failed_tests(spark, tables, settings, command):
     data_dir = tables(shop_installs=[{"_created_at": "2025-01-01"}, {"_created_at": "2025-01-02"}])
     options = ["--as-of", "2025-01-02T01:00+01:00", "--time-zone", "Europe/Berlin"]
-    models = ["staff_shops", "custom_apps", "stg_shops"]
-    assert command(data_dir, "build", "--select", *models, *options) == DATA_PROBLEM
+    assert command(data_dir, "build", "--select", "+stg_shops", *options) == DATA_PROBLEM
     shops = Run(spark, data_dir, settings).table("stg_shops").read()
     assert rows_of(shops, "latest_installed_at_pt") == [(at("2025-01-01 01:00"),)]
 
@@ -57,7 +56,7 @@ def test_a_resumed_build_keeps_its_cut_off(spark, tables, settings, command):
     [
         (["test"], "no warehouse has been built"),
         (["compact", "typo"], "no table has been stored"),
-        (["build", "--select", "typo+"], "unknown models: typo"),
+        (["build", "--select", "typo+"], "unknown model: typo"),
     ],
 )
 def test_mistakes_are_named_without_a_traceback(tables, command, capsys, arguments, complaint):

@@ -17,6 +17,10 @@ TESTS = (
     expectations.not_null_proportion(CHILD, "key", 0.9),
     expectations.unique(CHILD, "key"),
     expectations.relationships(CHILD, "key", PARENT),
+    expectations.orphan_percent(CHILD, "key", PARENT),
+    expectations.accepted_values(CHILD, "key", ["a", "b", "c", "x"]),
+    expectations.accepted_range(CHILD, "code", low=ord("a"), high=ord("c")),
+    expectations.both_values(PARENT, "is_a"),
     expectations.equal_rowcount(CHILD, PARENT),
     expectations.min_rows(PARENT, 3),
 )
@@ -24,7 +28,11 @@ TESTS = (
 
 @pytest.fixture
 def keys(spark):
-    return lambda *values: spark.createDataFrame([(value,) for value in values], "key string")
+    def table(*values):
+        rows = spark.createDataFrame([(value,) for value in values], "key string")
+        return rows.withColumns({"code": F.ascii("key"), "is_a": F.col("key") == "a"})
+
+    return table
 
 
 def test_clean_tables_pass(spark, settings, keys):
@@ -42,6 +50,10 @@ def test_every_defect_is_counted_stored_and_logged(spark, settings, keys, caplog
         "not_null_proportion": 1,
         "unique": 2,
         "relationships": 3,
+        "orphan_percent": 50,
+        "accepted_values": 1,
+        "accepted_range": 3,
+        "both_values": 1,
         "equal_rowcount": 1,
         "min_rows": 1,
     }

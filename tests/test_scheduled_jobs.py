@@ -106,5 +106,5 @@ def test_changed_workflows_are_upserted(spark, tables, settings, stored):
             ("c", False, 2, 2),
         ]
     raw = Run(spark, data_dir).read(WORKFLOWS)
-    new = incremental.beyond_mark(raw, stored("workflow_states"), "updated_at")
+    new, _ = incremental.next_load(raw, stored("workflow_states"), "updated_at")
     assert "GreaterThan(updated_at,2025-02-01" in executed_plan(new)

@@ -63,6 +63,7 @@ def test_selecting_models():
         "stg_charges",
         "charges_mart",
     ]
+    assert names("+stg_shops") == ["staff_shops", "custom_apps", "stg_shops"]
     with pytest.raises(ValueError, match="stg_shop"):
         names("stg_shop+")
 

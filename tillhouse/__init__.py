@@ -2,5 +2,6 @@
 
 from tillhouse.relations import Model, Run, Source
 from tillhouse.settings import Settings
+from tillhouse.sinks.table import attach
 
-__all__ = ["Model", "Run", "Settings", "Source"]
+__all__ = ["Model", "Run", "Settings", "Source", "attach"]

@@ -75,7 +75,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("list", _list_jobs)
     build = add("build", _build, common)
-    build.add_argument("--select", nargs="+", default=(), metavar="MODEL[+]", help="only these")
+    build.add_argument("--select", nargs="+", default=(), metavar="[+]MODEL[+]", help="only these")
     build.add_argument("--resume", action="store_true", help="finish a build that was stopped")
     build.add_argument(
         "--skip-after-failure", action="store_true", help="build nothing on top of a failed test"

@@ -6,7 +6,7 @@ beside the score. They use only what is known at, or shortly after, the install.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ from tillhouse.settings import DEFAULTS, MAIN_APP, Settings
 from tillhouse.sources.tables import EVENTS, INSTALLS, PROFILES, live
 from tillhouse.usage.workflow_stats import ENABLE_EVENTS, SAVE_EVENTS
 
-# Installs from this day on are scored, and never trained on.
-SCORE_FROM = date(2025, 1, 1)
+# The installs of this many days before the run are scored, and never trained on.
+SCORED_DAYS = 180
 
 FIRST_WEEK = timedelta(days=7)
 CHURN_WINDOW = timedelta(days=30)
@@ -110,12 +110,12 @@ def activation_propensity(
     data_dir: str,
     settings: Settings = DEFAULTS,
     *,
-    score_from: date = SCORE_FROM,
+    scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Score how likely each newer shop is to activate, as a lead score for sales."""
     run = Run(spark, data_dir, settings)
     examples = activation_examples(run.read(INSTALLS), run.read(PROFILES), run.read(EVENTS))
-    is_new = F.col("_created_at") >= timestamp(score_from)
+    is_new = F.col("_created_at") >= timestamp(settings.days_ago(scored_days))
     scored = _score(examples, "is_activated", train_on=~is_new, apply_to=is_new)
     scores = scored.select(F.col("uuid").alias("shop_subdomain"), "is_activated", "probability")
     return run.publish("activation_propensity", scores)
@@ -126,7 +126,7 @@ def install_churn_risk(
     data_dir: str,
     settings: Settings = DEFAULTS,
     *,
-    score_from: date = SCORE_FROM,
+    scored_days: int = SCORED_DAYS,
 ) -> DataFrame:
     """Score how likely each newer install was to be removed within 30 days.
 
@@ -134,7 +134,7 @@ def install_churn_risk(
     to have been known before the first scored install.
     """
     run = Run(spark, data_dir, settings)
-    created_at = F.col("_created_at")
+    created_at, score_from = F.col("_created_at"), settings.days_ago(scored_days)
     installs = run.read(INSTALLS).where(created_at < timestamp(settings.day - CHURN_WINDOW))
     scored = _score(
         churn_examples(installs, run.read(EVENTS)),

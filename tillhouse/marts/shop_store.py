@@ -33,8 +33,23 @@ OLDEST_BUCKET = "9-2nd Year+"
 # Upper bounds of the tiers of 30-day sales volume (GMV).
 GMV_TIERS = (
     100,
-    *(thousands * 1_000 for thousands in (1, 10, 50, 100, 250, 500, 750)),
-    *(millions * 1_000_000 for millions in (1, 2, 5, 10, 20, 50, 100, 200, 500, 1000)),
+    1_000,
+    10_000,
+    50_000,
+    100_000,
+    250_000,
+    500_000,
+    750_000,
+    1_000_000,
+    2_000_000,
+    5_000_000,
+    10_000_000,
+    20_000_000,
+    50_000_000,
+    100_000_000,
+    200_000_000,
+    500_000_000,
+    1_000_000_000,
 )
 
 

@@ -14,9 +14,12 @@ from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize_and_measure
 
+# The jumps of a pass share one shuffle of the paths, and together make a path four times as long.
+_JUMPS_PER_PASS = 3
+
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
-    """Follow parent links to the top, by pointer doubling.
+    """Follow parent links to the top, by pointer jumping.
 
     ``nodes`` has a unique ``node``, its ``parent``, a ``weight`` and any other columns. A node
     whose parent is null or unknown is a root. In the result, ``root``, ``root_parent`` (the
@@ -38,11 +41,11 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
             climbers, climbing=F.count("above"), arrived=F.count(F.when(has_arrived, True))
         )
         traced.append(climbers.where(has_arrived).drop("above", "is_reported"))
-        # Depths in a tree have no gaps, so a jump on which nothing arrives leaves only cycles.
+        # Depths in a tree have no gaps, so a pass in which nothing arrives leaves only cycles.
         only_cycles_left = len(traced) > 1 and not counts["arrived"]
         if only_cycles_left or not counts["climbing"]:
             return stack(traced)
-        climbers = _jump(climbers)
+        climbers = _climb(climbers)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,31 +65,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = _small_star(_large_star(edges))
 
 
-def _jump(climbers: DataFrame) -> DataFrame:
-    """Extend each unfinished path by the path of the node above it, which doubles its length.
+def _climb(climbers: DataFrame) -> DataFrame:
+    """One pass: extend each unfinished path by the paths of the nodes above it.
 
     Until a path is finished, ``root`` is the highest node on it. Finished nodes stay only while
     something points to them, so the working set shrinks with every pass.
     """
     climbing = climbers.where(F.col("above").isNotNull())
+    targets = climbing.select(F.col("above").alias("node")).distinct()
+    still_needed = climbers.where(F.col("above").isNull()).join(targets, "node", "left_semi")
     paths = climbers.select(
         F.col("node").alias("target"),
         F.struct("root", "root_parent", "above", "depth", "path_weight").alias("upper"),
     )
-    extended = look_up(climbing.withColumnRenamed("above", "target"), paths, "target").withColumns(
-        {
-            "root": F.coalesce("upper.root", "root"),
-            "root_parent": F.nvl2("upper.root", "upper.root_parent", "root_parent"),
-            "above": F.col("upper.above"),
-            "depth": F.col("depth") + or_zero(F.col("upper.depth") + 1),
-            "path_weight": F.col("path_weight") + or_zero("upper.path_weight"),
-        }
-    )
-    targets = climbing.select(F.col("above").alias("node")).distinct()
-    still_needed = climbers.where(F.col("above").isNull()).join(targets, "node", "left_semi")
-    return extended.drop("target", "upper").unionByName(
-        still_needed.withColumn("is_reported", F.lit(True))
-    )
+    # A path that is finished looks itself up and ignores the answer, or null would be a hot key.
+    target, upper = F.coalesce("above", "node"), F.when(F.isnotnull("above"), F.col("upper"))
+    extended = {
+        "root": F.coalesce(upper["root"], "root"),
+        "root_parent": F.nvl2(upper["root"], upper["root_parent"], "root_parent"),
+        "above": upper["above"],
+        "depth": F.col("depth") + or_zero(upper["depth"] + 1),
+        "path_weight": F.col("path_weight") + or_zero(upper["path_weight"]),
+    }
+    for _ in range(_JUMPS_PER_PASS):
+        joined = look_up(climbing.withColumn("target", target), paths, "target")
+        climbing = joined.withColumns(extended).drop("target", "upper")
+    return climbing.unionByName(still_needed.withColumn("is_reported", F.lit(True)))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -8,33 +8,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import project
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import merge_into
-from tillhouse.sinks.table import Table, by_bucket
+from tillhouse.sinks.table import Notes, Table, by_bucket
 from tillhouse.sources.tables import DELETED, LOADED_AT, TASKS, WORKFLOWS
 
 
-def beyond_mark(rows: DataFrame, target: Table, mark: str) -> DataFrame:
-    """The rows whose ``mark`` is strictly above the target's highest; all if it has none.
+def next_load(rows: DataFrame, target: Table, mark: str) -> tuple[DataFrame, Notes]:
+    """The rows whose ``mark`` is strictly above the target's highest, and the notes of their load.
 
-    The mark becomes a literal, so the filter reaches the source files and skips the old ones.
+    A target without a mark takes all rows. Marks are compared as literals, so files of older rows
+    are skipped: in the source by this run's mark, and in the target by that of the run before.
     """
-    highest = target.read().agg(F.max(mark).cast("string")).first()[0] if target.exists else None
-    if highest is None:
-        return rows
-    return rows.where(F.col(mark) > F.lit(highest).cast(rows.schema[mark].dataType))
+
+    def literal(text: str) -> Column:
+        return F.lit(text).cast(rows.schema[mark].dataType)
+
+    highest = None
+    if target.exists:
+        stored = target.read()
+        if earlier := target.notes.get("mark"):
+            stored = stored.where(F.col(mark) >= literal(earlier))
+        (highest,) = stored.agg(F.max(mark).cast("string")).first()
+    notes = {"run_no": target.notes.get("run_no", 0) + 1, "mark": highest}
+    return (rows if highest is None else rows.where(F.col(mark) > literal(highest))), notes
 
 
 def append_new(rows: DataFrame, target: Table, mark: str) -> DataFrame:
     """Append the rows beyond the mark, labelled with their ``run_no``, and return the target."""
-    run_no = target.notes.get("runs", 0) + 1
-    new = beyond_mark(rows, target, mark).withColumn("run_no", F.lit(run_no))
-    target.append(new, {"runs": run_no})
+    new, notes = next_load(rows, target, mark)
+    target.append(new.withColumn("run_no", F.lit(notes["run_no"])), notes)
     return target.read()
 
 
@@ -43,7 +51,6 @@ def upsert_new(versions: DataFrame, target: Table, keys: Sequence[str], mark: st
 
     ``inserted_run`` and ``last_run`` tell which run first stored a row and which last wrote it.
     """
-    run_no = target.notes.get("runs", 0) + 1
     values = [name for name in versions.columns if name not in (*keys, mark)]
 
     def newest(rows: DataFrame) -> DataFrame:
@@ -54,9 +61,9 @@ def upsert_new(versions: DataFrame, target: Table, keys: Sequence[str], mark: st
         )
         return merged.select(*keys, "newest.*", "inserted_run", "last_run").select(rows.columns)
 
-    runs = {"inserted_run": F.lit(run_no), "last_run": F.lit(run_no)}
-    changes = beyond_mark(versions, target, mark).withColumns(runs)
-    merge_into(target, changes, newest, {"runs": run_no})
+    changes, notes = next_load(versions, target, mark)
+    this_run = dict.fromkeys(["inserted_run", "last_run"], F.lit(notes["run_no"]))
+    merge_into(target, changes.withColumns(this_run), newest, notes)
     return target.read()
 
 

@@ -9,6 +9,7 @@ from dataclasses import asdict
 from datetime import datetime
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tillhouse.marts.shops import SHOPS_MART, SHOPS_MART_TESTS
 from tillhouse.marts.workflows import STEPS_MART, WORKFLOWS_MART
 from tillhouse.operators.columns import stack, tagged
 from tillhouse.quality import expectations
-from tillhouse.relations import Model, Run, Source
+from tillhouse.relations import Model, Relation, Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Notes
@@ -75,13 +76,18 @@ TEST_RESULTS = "warehouse_data_tests"
 
 
 def select_models(selection: Iterable[str]) -> list[Model]:
-    """The named tables. A name that ends in '+' brings along everything downstream of it."""
-    selection = list(selection)
-    names = {entry.removesuffix("+") for entry in selection}
-    if unknown := names - {model.name for model in TABLES}:
-        raise ValueError(f"unknown models: {', '.join(sorted(unknown))}")
-    upstream = {entry.removesuffix("+") for entry in selection if entry.endswith("+")}
-    return [model for model in TABLES if model.name in names or model.depends_on(upstream)]
+    """The named tables. A '+' after a name adds all that depend on it, before it all it needs."""
+    by_name, chosen = {model.name: model for model in TABLES}, set()
+    for entry in selection:
+        name = entry.strip("+")
+        if name not in by_name:
+            raise ValueError(f"unknown model: {name}")
+        chosen.add(by_name[name])
+        if entry.endswith("+"):
+            chosen.update(model for model in TABLES if model.depends_on({name}))
+        if entry.startswith("+"):
+            chosen.update(model for model in TABLES if by_name[name].depends_on({model.name}))
+    return [model for model in TABLES if model in chosen]
 
 
 def build_models(
@@ -108,10 +114,7 @@ def build_models(
                 log.warning("skipping %s, which is downstream of a failed test", model.name)
             if model not in due:
                 run.reuse(model)
-        with ThreadPoolExecutor(len(stage)) as pool:
-            writes = [pool.submit(run.build, model, notes) for model in due]
-        for write in writes:
-            write.result()
+        _build_side_by_side(run, due, notes)
         if skip_after_failure:
             failed |= _failing(run, sound)
 
@@ -206,7 +209,18 @@ def _begin_build(run: Run, models: Collection[Model], resume: bool) -> Notes:
     return notes
 
 
-def _failing(run: Run, tested: Collection[Source | Model]) -> set[str]:
+def _build_side_by_side(run: Run, models: Sequence[Model], notes: Notes) -> None:
+    """If one model fails, the others are still finished, so that a resumed build can keep them."""
+    with ThreadPoolExecutor() as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(run.spark)(run.build), model, notes)
+            for model in models
+        ]
+    for write in writes:
+        write.result()
+
+
+def _failing(run: Run, tested: Collection[Relation]) -> set[str]:
     """The names of those relations that fail a test. Tests that need a later table must wait."""
     tests = [
         test

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.flags import or_false
 from tillhouse.functions.numbers import or_zero, ratio
 from tillhouse.operators.columns import stack
-from tillhouse.quality.checks import orphan_values, repeated_values
+from tillhouse.quality import checks
 from tillhouse.relations import Model, Relation, Run
 
 log = logging.getLogger(__name__)
@@ -56,20 +56,51 @@ def min_rows(relation: Relation, count: int) -> Expectation:
     return Expectation((relation,), "min_rows", "*", lambda: F.count("*") < count)
 
 
+def accepted_values(relation: Relation, column: str, values: Sequence[object]) -> Expectation:
+    """Each row with a non-null value other than these is a failure."""
+
+    def failures() -> Column:
+        return F.count_if(checks.not_among(F.col(column), values))
+
+    return Expectation((relation,), "accepted_values", column, failures)
+
+
+def accepted_range(
+    relation: Relation, column: str, low: float | None = None, high: float | None = None
+) -> Expectation:
+    """Each row with a value beyond the given bounds is a failure."""
+
+    def failures() -> Column:
+        return F.count_if(checks.out_of_range(F.col(column), low, high))
+
+    return Expectation((relation,), "accepted_range", column, failures)
+
+
+def both_values(relation: Relation, flag: str) -> Expectation:
+    """One failure unless the flag is true in some row and false in another."""
+
+    def failures() -> Column:
+        return ~or_false(F.max(flag) & ~F.min(flag))
+
+    return Expectation((relation,), "both_values", flag, failures)
+
+
 def unique(relation: Relation, column: str) -> Expectation:
     """Each non-null value that repeats is a failure."""
 
     def prepare(rows: DataFrame) -> DataFrame:
-        return repeated_values(rows, column)
+        return checks.repeated_values(rows, column)
 
     return Expectation((relation,), "unique", column, lambda: F.count("*"), prepare)
 
 
-def relationships(relation: Relation, column: str, parent: Relation) -> Expectation:
-    """Each row whose non-null value is missing from the parent's same column is a failure."""
+def relationships(
+    relation: Relation, column: str, parent: Relation, key: str | None = None
+) -> Expectation:
+    """Each row whose non-null value no parent has in ``key``, or the same column, is a failure."""
 
     def prepare(rows: DataFrame, parents: DataFrame) -> DataFrame:
-        return orphan_values(rows, column, parents, column)
+        return checks.orphan_values(rows, column, parents, key or column)
 
     def failures() -> Column:
         return or_zero(F.sum("orphan_rows"))
@@ -77,6 +108,20 @@ def relationships(relation: Relation, column: str, parent: Relation) -> Expectat
     return Expectation((relation, parent), "relationships", column, failures, prepare)
 
 
+def orphan_percent(
+    relation: Relation, column: str, parent: Relation, key: str | None = None
+) -> Expectation:
+    """A lenient ``relationships``: each whole percent of rows without a parent is a failure."""
+
+    def prepare(rows: DataFrame, parents: DataFrame) -> DataFrame:
+        return checks.orphan_share(rows, column, parents, key or column)
+
+    def failures() -> Column:
+        return F.max("missing_percent")
+
+    return Expectation((relation, parent), "orphan_percent", column, failures, prepare)
+
+
 def equal_rowcount(relation: Relation, other: Relation) -> Expectation:
     """One failure if the two tables differ in size."""
 

@@ -108,9 +108,9 @@ class Table:
         kept = {name: parts for name, parts in self._layout.items() if name not in dropped}
         self._write(rows, self._partition_by, kept, {**self.notes, **(notes or {})})
 
-    def compact(self) -> None:
-        """Merge the many small files that appends leave in a partition."""
-        scattered = [name for name, parts in self._layout.items() if len(parts) > 1]
+    def compact(self, max_appends: int = 0) -> None:
+        """Merge the small files of each partition that has been appended to more than so often."""
+        scattered = [name for name, parts in self._layout.items() if len(parts) > 1 + max_appends]
         rows = self.read(scattered)
         if scattered:
             self.replace_partitions(scattered, rows.hint("rebalance"))
@@ -176,5 +176,14 @@ class Table:
         )
 
 
+def attach(spark: SparkSession, out_dir: str) -> list[str]:
+    """Make every table stored in a folder a view of the session, and return their names."""
+    tables = {name: Table(spark, f"{out_dir}/{name}") for name in Folder(spark, out_dir).names()}
+    names = [name for name, table in tables.items() if table.exists]
+    for name in names:
+        tables[name].read().createOrReplaceTempView(name)
+    return names
+
+
 def _partition_name(partition_by: str) -> Column:
     return F.coalesce(F.expr(partition_by).cast("string"), F.lit("none"))

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import documents, times
 from tillhouse.functions.flags import or_false
-from tillhouse.operators.columns import named, project, stack, with_fields
-from tillhouse.operators.joins import flag_in
+from tillhouse.operators.columns import named, project, stack, tagged, with_fields
 from tillhouse.quality.expectations import build_and_test, min_rows, not_null, unique
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
@@ -141,23 +140,30 @@ def _valid_installs(installs: DataFrame, settings: Settings) -> DataFrame:
 
 
 def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) -> DataFrame:
-    """Installs and custom apps meet in one grouping, which needs neither window nor outer join.
+    """Installs and both lists meet in one grouping, which needs neither a window nor a join.
 
     Each document of the record is an aggregate of its own, so the ones nobody reads are pruned.
     """
-    installs = installs.withColumnRenamed("uuid", "shop_subdomain")
-    mentions = stack([flag_in(installs, staff, "shop_subdomain", "is_staff"), custom_apps])
-    can_be_record = or_false(~F.col("is_staff") & ~F.col("store_plan").isin(*DEVELOPMENT_PLANS))
-    recency = F.when(can_be_record, F.struct("_created_at", "_id"))
+    mentions = stack(
+        [
+            installs.withColumnRenamed("uuid", "shop_subdomain"),
+            tagged(staff, is_staff=True),
+            tagged(custom_apps, is_custom_app=True),
+        ]
+    )
+    is_real = ~F.col("store_plan").isin(*DEVELOPMENT_PLANS)
+    has_record = or_false(F.max(is_real)) & ~or_false(F.max("is_staff"))
+    recency = F.when(is_real, F.struct("_created_at", "_id"))
+    parts = {name: F.col(name) for name in DOCUMENTS}
+    parts["record"] = F.struct("_id", "status", *_STORE_FIELDS, *_ORIGIN)
     custom_start = F.col("first_dt").cast("timestamp_ntz")
     summary = named(
-        has_record=F.max(can_be_record),
-        is_custom_app=F.max(F.isnotnull("line_id")),
+        has_record=has_record,
+        is_custom_app=or_false(F.max("is_custom_app")),
         first_installed_at_utc=F.coalesce(F.min("_created_at"), F.min(custom_start)),
         latest_installed_at_utc=F.coalesce(F.max("_created_at"), F.max(custom_start)),
         custom_app_ended_on=F.max("last_dt"),
-        record=F.max_by(F.struct("_id", "status", *_STORE_FIELDS, *_ORIGIN), recency),
-        **{name: F.max_by(name, recency) for name in DOCUMENTS},
+        **{name: F.when(has_record, F.max_by(part, recency)) for name, part in parts.items()},
     )
     shops = mentions.where(F.isnotnull("shop_subdomain")).groupBy("shop_subdomain").agg(*summary)
     return shops.where(F.col("has_record") | F.col("is_custom_app")).select("*", "record.*")

@@ -12,6 +12,7 @@ from tillhouse.functions.times import minutes_crossed, to_local
 from tillhouse.growth.lifecycle import lifecycle_marks
 from tillhouse.marts.shop_onboarding import match_funnel_steps
 from tillhouse.operators.columns import named, project, stack
+from tillhouse.operators.joins import only_in
 from tillhouse.operators.ordered import match_next_end
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
@@ -24,11 +25,15 @@ from tillhouse.streaming.runner import follow
 # An install that is undone within this time, its end included, is a quick uninstall.
 QUICK_UNINSTALL = timedelta(hours=24)
 
+# After this many batches the files of a period are merged, or searching them would get ever slower.
+MAX_APPENDS = 50
+
 
 def fold_events(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str) -> None:
     """Append the events that the table lacks. Deliveries of one event differ only in arrival.
 
-    They share their time, so only the stored periods that the batch touches are searched.
+    They share their time, so only the stored periods that the batch touches are searched. Those
+    are first narrowed to the batch's ids, which for a small batch takes a scan and no shuffle.
     """
     events = batch.drop("received_at").distinct()
     events = events.withColumn("event_date_pt", F.to_date(to_local("ts", time_zone)))
@@ -37,8 +42,10 @@ def fold_events(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str)
         return
     with cached(events):
         stored = table.read(table.partitions_of(events))
-        is_same = [events[name].eqNullSafe(stored[name]) for name in events.columns]
-        table.append(events.join(stored, is_same, "left_anti"), notes)
+        known = only_in(stored, events.select("id").distinct(), "id")
+        is_same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in events.columns]
+        table.append(events.alias("new").join(known.alias("known"), is_same, "left_anti"), notes)
+    table.compact(MAX_APPENDS)
 
 
 def fold_funnel(batch: DataFrame, table: Table, notes: Notes, *, funnel_steps: DataFrame) -> None:

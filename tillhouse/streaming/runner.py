@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.operators.spreading import count_files
 from tillhouse.relations import Run, Source
 from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.table import Notes, Table
@@ -41,7 +42,7 @@ def read_arrivals(run: Run, source: Source, arrival: str) -> DataFrame:
             replay.replace(rows.repartitionByRange(files, arrival, rows.columns[0]))
         (folder,) = replay.folders()
     schema = source.schema(run.settings)
-    backlog = len(run.spark.read.schema(schema).parquet(folder).inputFiles())
+    backlog = count_files(run.spark.read.schema(schema).parquet(folder))
     files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
     reader = run.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
