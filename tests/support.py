@@ -13,6 +13,15 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse import definitions
+
+SQL_FILES = definitions.sql_files(definitions.PACKAGE)
+
+
+def defined_rows(name: str, data_dir: Path | str) -> pa.Table:
+    """What the SQL file of that name returns for the tables of a folder."""
+    return run_sql(definitions.statement(name, SQL_FILES), data_dir)
+
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a query in DuckDB over the Parquet tables of a folder."""

@@ -10,12 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, configured, rows_of, run_sql
-from tillhouse import definitions
+from tests.support import assert_same_rows, configured, defined_rows, rows_of, run_sql
 from tillhouse.jobs import JOBS
 
-SQL_FILES = definitions.sql_files(definitions.PACKAGE)
-
 # Per job, the SQL that states its rows apart from the learnt column.
 KNOWN_PARTS = {
     "activation_propensity": "activation_outcomes",
@@ -56,7 +53,7 @@ def test_rows_and_outcomes_agree_with_sql(spark, samples, tmp_path, learnt, job)
         (samples / "sf0.1", learnt[job]),
         (odd, JOBS[job](spark, odd).toArrow()),
     ):
-        expected = run_sql(definitions.statement(KNOWN_PARTS[job], SQL_FILES), data_dir)
+        expected = defined_rows(KNOWN_PARTS[job], data_dir)
         assert_same_rows(result.select(expected.column_names), expected)
         assert result.num_rows > 0 and result.columns[-1].null_count == 0
 

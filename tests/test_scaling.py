@@ -16,6 +16,7 @@ from tillhouse.jobs import JOBS
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.picking import nth_per_key
 from tillhouse.operators.slices import SLICE, slice_hot_groups
+from tillhouse.operators.spreading import spread_if_compact
 from tillhouse.plans.warehouse import MODELS
 
 ROWS = 90_000
@@ -83,6 +84,14 @@ def test_task_metadata_is_parsed_once(spark, samples, job):
     assert executed_plan(JOBS[job](spark, samples / "sf0.001")).count("from_json(") == 1
 
 
+def test_only_a_table_of_few_files_is_spread_before_parsing(spark, tmp_path):
+    for files, is_shuffled in ((1, True), (8, False)):
+        folder = str(tmp_path / f"{files} files, 100%")
+        spark.range(100, numPartitions=files).write.parquet(folder)
+        plan = executed_plan(spread_if_compact(spark.read.parquet(folder)))
+        assert ("Exchange" in plan) == is_shuffled
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, samples):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(JOBS["cohort_retention"](spark, samples / "sf0.001"))

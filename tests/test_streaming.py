@@ -11,8 +11,8 @@ import pytest
 
 from tests.made_up import arrow_table
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, at, rows_of, run_sql
-from tillhouse import Run, Settings, definitions
+from tests.support import assert_same_rows, at, defined_rows, rows_of
+from tillhouse import Run, Settings
 from tillhouse.jobs import JOBS
 from tillhouse.sinks.table import by_bucket
 from tillhouse.sources.tables import EVENTS, INSTALLS, TASKS
@@ -55,8 +55,7 @@ def test_shuffled_arrivals_over_two_runs_give_the_batch_result(
     JOBS[job](spark, data_dir, settings)
     land(source, rows.take(shuffled[1::3]))
     land(source, rows.take(shuffled[2::3]))
-    statement = definitions.statement(job, definitions.sql_files(definitions.PACKAGE))
-    assert_same_rows(JOBS[job](spark, data_dir, settings), run_sql(statement, whole))
+    assert_same_rows(JOBS[job](spark, data_dir, settings), defined_rows(job, whole))
 
 
 @pytest.mark.parametrize("stop_after_commit", [False, True])

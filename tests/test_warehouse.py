@@ -10,13 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, at, rows_of, run_sql
-from tillhouse import Run, Settings, definitions
+from tests.support import assert_same_rows, at, defined_rows, rows_of
+from tillhouse import Run, Settings
 from tillhouse.marts.shops import shops_mart
 from tillhouse.plans import warehouse
 from tillhouse.sources.tables import CHARGES, INSTALLS, STEPS
 
-SQL_FILES = definitions.sql_files(definitions.PACKAGE)
 MARTS = {"charges_mart", "workflow_steps_mart", "workflows_mart", "shops_mart"}
 
 
@@ -86,11 +85,8 @@ def test_selecting_models():
     ],
 )
 def test_the_shop_mart_holds_each_part_once_per_shop(built, part):
-    shops, wanted = (definitions.statement(name, SQL_FILES) for name in ("stg_shops", part))
-    per_shop = f"""
-        WITH shops AS (SELECT shop_subdomain FROM ({shops})), wanted AS ({wanted})
-        FROM shops LEFT JOIN wanted USING (shop_subdomain)"""
-    expected = run_sql(per_shop, built.data_dir)
+    shops = defined_rows("stg_shops", built.data_dir).select(["shop_subdomain"])
+    expected = shops.join(defined_rows(part, built.data_dir), "shop_subdomain")
     assert_same_rows(built.table("shops_mart").read().select(expected.column_names), expected)
 
 

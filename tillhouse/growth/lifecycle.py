@@ -11,7 +11,7 @@ from tillhouse.functions import documents, times
 from tillhouse.functions.numbers import or_zero, parse_rounded
 from tillhouse.operators.columns import project
 from tillhouse.operators.expanding import each_between
-from tillhouse.operators.joins import with_totals
+from tillhouse.operators.joins import look_up, with_totals
 from tillhouse.operators.ordered import match_next_end
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, MAIN_APP, Settings
@@ -57,7 +57,7 @@ def churn_by_session(sessions: DataFrame, installs: DataFrame) -> DataFrame:
     ended = sessions.where(F.isnotnull("uninstalled_on"))
     ended = ended.withColumn("minute", times.epoch_minute("installed_on"))
     return project(
-        ended.join(records, ["uuid", "minute"], "left"),
+        look_up(ended, records, ["uuid", "minute"]),
         "uninstalled_on",
         churned_users=F.coalesce("records", F.lit(1)),
         churned_customers=or_zero("paying"),

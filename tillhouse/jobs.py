@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from tillhouse.facts import customers, merchants, suite, weekly
 from tillhouse.facts import installs as install_facts
+from tillhouse.facts import workflows as workflow_facts
 from tillhouse.growth import attribution, cohorts, lifecycle, visitors
 from tillhouse.learning import scores, segments
 from tillhouse.marts import charges, shop_onboarding, shop_store, shop_workflows
@@ -68,6 +69,7 @@ JOBS_BY_SUBJECT = {
         merchants.merchant_facts,
         merchants.merchant_facts_by_shop,
         weekly.weekly_funnel_snapshot,
+        workflow_facts.workflow_facts,
         suite.suite_facts,
         install_facts.install_billing_wide,
         install_facts.install_analytics_wide,
@@ -87,7 +89,6 @@ JOBS_BY_SUBJECT = {
         tasks.event_funnel_phase,
         metadata.task_metadata_flat,
         metadata.json_path_discovery,
-        workflow_stats.workflow_facts,
         workflow_stats.workflow_run_stats,
         workflow_stats.step_run_stats,
         workflow_stats.workflow_engagement,

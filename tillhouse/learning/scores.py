@@ -96,13 +96,13 @@ def churn_examples(installs: DataFrame, events: DataFrame) -> DataFrame:
     starts = project(installs, user_id="uuid", ts="_created_at", is_start=F.lit(True))
     outcomes = project(
         match_next_end(stack([starts, ends]), ["user_id"]).where("is_start"),
-        moment=F.struct(*named(uuid="user_id", _created_at="ts")),
+        uuid="user_id",
+        _created_at="ts",
         churned=or_false(F.col("next_end") <= F.col("ts") + F.lit(CHURN_WINDOW)),
     )
     had_before = {k: or_false(F.col(k) < F.col("_created_at")).cast("double") for k in firsts}
     examples = look_up(install_features(installs), history, "uuid").withColumns(had_before)
-    examples = examples.withColumn("moment", F.struct("uuid", "_created_at"))
-    return look_up(examples, outcomes, "moment").drop("moment")
+    return look_up(examples, outcomes, ["uuid", "_created_at"])
 
 
 def activation_propensity(

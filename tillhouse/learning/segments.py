@@ -11,8 +11,7 @@ from tillhouse.operators.columns import project
 from tillhouse.operators.joins import with_totals
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.merge import cached
-from tillhouse.sinks.scratch import materialize
+from tillhouse.sinks.scratch import cached, materialize
 from tillhouse.sources.tables import STEPS, TASKS, WORKFLOWS, live
 
 COUNTS = ("workflows", "steps", "tasks")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import tier
 from tillhouse.functions.text import pair
-from tillhouse.marts.workflows import WORKFLOWS_FROM_SOURCES
+from tillhouse.marts.workflows import WORKFLOW_SUMMARIES, WORKFLOWS_FROM_SOURCES
 from tillhouse.operators.columns import named, project
 from tillhouse.operators.joins import look_up, with_totals
 from tillhouse.operators.picking import first_per_key
@@ -118,7 +118,7 @@ def shop_workflow_counts(
     """Count each shop's workflows and templates, and derive the plan that its use calls for."""
     run = Run(spark, data_dir, settings)
     shops = run.read(STG_SHOPS).select("shop_subdomain")
-    counts = with_workflow_counts(shops, run.read(WORKFLOWS_FROM_SOURCES))
+    counts = with_workflow_counts(shops, run.read(WORKFLOW_SUMMARIES))
     counts = counts.drop("virtual_plan_by_steps", "virtual_plan_by_apps")
     return run.publish("shop_workflow_counts", counts)
 
@@ -145,7 +145,7 @@ def shop_first_workflow(
 def shop_app_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the distinct pairs of apps that each shop's workflows connect."""
     run = Run(spark, data_dir, settings)
-    return run.publish("shop_app_pairs", app_pairs(run.read(WORKFLOWS_FROM_SOURCES)))
+    return run.publish("shop_app_pairs", app_pairs(run.read(WORKFLOW_SUMMARIES)))
 
 
 def _current(rows: DataFrame) -> DataFrame:

@@ -76,35 +76,19 @@ def chain_steps(steps: DataFrame, totals: Mapping[str, Total] | None = None) ->
     )
 
 
-def describe_workflows(workflows: DataFrame, steps: DataFrame, settings: Settings) -> DataFrame:
-    """Add step counts, chains, trigger, destination and use-case flags, in one pass over steps.
+def summarize_workflows(workflows: DataFrame, steps: DataFrame, settings: Settings) -> DataFrame:
+    """Add step counts, trigger, destination and use-case flags.
 
     The trigger is the live input that was added first and the destination the live output that
     was added last, going by their ids and not by their positions.
     """
-    is_live, app = ~F.col("is_deleted"), F.col("integration_app")
-    step = F.struct("workflow_step_id", app.alias("app"), "step_name", "operation_id")
-    totals = {
-        "live_steps": (F.sum, is_live.cast("int")),
-        "deleted_steps": (F.sum, (~is_live).cast("int")),
-        "any_pro": (F.max, is_live & F.col("is_pro_app")),
-        "any_puc": (F.max, is_live & contains_any(app, settings.puc_keywords, ignore_case=True)),
-        "trigger": (F.min, F.when(is_live & (F.col("step_type") == "input"), step)),
-        "destination": (F.max, F.when(is_live & (F.col("step_type") == "output"), step)),
-    }
-    return project(
-        workflows.join(chain_steps(steps, totals), "workflow_id", "left"),
-        *workflows.columns,
-        *_CHAINS,
-        **_ENDS,
-        step_count=or_zero("live_steps"),
-        deleted_step_count=or_zero("deleted_steps"),
-        step_count_with_deleted=or_zero("live_steps") + or_zero("deleted_steps"),
-        has_pro_app=or_false("any_pro"),
-        source_destination_pair=pair("trigger.app", "destination.app"),
-        is_from_template=or_false(F.col("template_name") != ""),
-        is_puc=or_false("any_puc"),
-    )
+    totals = [merge(value).alias(name) for name, (merge, value) in _step_totals(settings).items()]
+    return _with_summary(workflows, steps.groupBy("workflow_id").agg(*totals))
+
+
+def describe_workflows(workflows: DataFrame, steps: DataFrame, settings: Settings) -> DataFrame:
+    """``summarize_workflows`` and the chains, in one pass over the steps."""
+    return _with_summary(workflows, chain_steps(steps, _step_totals(settings)), *_CHAINS)
 
 
 def steps_of_known_shops(steps: DataFrame, shops: DataFrame) -> DataFrame:
@@ -115,8 +99,12 @@ def steps_of_known_shops(steps: DataFrame, shops: DataFrame) -> DataFrame:
 STEPS_MART = Model("workflow_steps_mart", steps_of_known_shops, (STG_STEPS, STG_SHOPS))
 WORKFLOWS_MART = Model("workflows_mart", describe_workflows, (STG_WORKFLOWS, STG_STEPS))
 
-# The same rows for jobs that start from the raw tables and have no staged steps to read.
+# For jobs that start from the raw tables and have no staged steps to read: the same rows, and the
+# same without the chains, which are the costly part.
 WORKFLOWS_FROM_SOURCES = replace(WORKFLOWS_MART, inputs=(STG_WORKFLOWS, LABELLED_STEPS))
+WORKFLOW_SUMMARIES = Model(
+    "workflow_summaries", summarize_workflows, (STG_WORKFLOWS, LABELLED_STEPS)
+)
 
 
 def workflows_mart(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -153,3 +141,32 @@ def workflow_chains(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Spell out every workflow that has steps, known or not, as ordered chains."""
     run = Run(spark, data_dir, settings)
     return run.publish("workflow_chains", chain_steps(run.read(LABELLED_STEPS)))
+
+
+def _step_totals(settings: Settings) -> dict[str, Total]:
+    is_live, app = ~F.col("is_deleted"), F.col("integration_app")
+    step = F.struct("workflow_step_id", app.alias("app"), "step_name", "operation_id")
+    return {
+        "live_steps": (F.sum, is_live.cast("int")),
+        "deleted_steps": (F.sum, (~is_live).cast("int")),
+        "any_pro": (F.max, is_live & F.col("is_pro_app")),
+        "any_puc": (F.max, is_live & contains_any(app, settings.puc_keywords, ignore_case=True)),
+        "trigger": (F.min, F.when(is_live & (F.col("step_type") == "input"), step)),
+        "destination": (F.max, F.when(is_live & (F.col("step_type") == "output"), step)),
+    }
+
+
+def _with_summary(workflows: DataFrame, totals: DataFrame, *kept: str) -> DataFrame:
+    return project(
+        workflows.join(totals, "workflow_id", "left"),
+        *workflows.columns,
+        *kept,
+        **_ENDS,
+        step_count=or_zero("live_steps"),
+        deleted_step_count=or_zero("deleted_steps"),
+        step_count_with_deleted=or_zero("live_steps") + or_zero("deleted_steps"),
+        has_pro_app=or_false("any_pro"),
+        source_destination_pair=pair("trigger.app", "destination.app"),
+        is_from_template=or_false(F.col("template_name") != ""),
+        is_puc=or_false("any_puc"),
+    )

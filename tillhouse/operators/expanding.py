@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.spreading import shuffle_partitions
+
 _REPEATS_PER_CHUNK = 10_000
 
 
@@ -24,7 +26,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     count = F.col(copies)
     starts = F.sequence(F.lit(1), count, F.lit(_REPEATS_PER_CHUNK))
     chunks = rows.where(count > 0).withColumn("_start", F.explode(starts))
-    spread = chunks.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession))
     last = F.least(F.col("_start") + (_REPEATS_PER_CHUNK - 1), count)
     repeated = spread.withColumn("_copy", each_between(F.col("_start"), last))
     return repeated.drop(copies, "_start", "_copy")

@@ -9,19 +9,25 @@ hashes them differently and so gives the small side the shuffle it needs.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
-_OTHER_KEY = "_other_key"
-
 
-def look_up(rows: DataFrame, details: DataFrame, key: str, how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, details: DataFrame, keys: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join ``details``, which has one row per key, onto ``rows``. Null keys match nothing."""
-    details = details.where(F.col(key).isNotNull()).withColumnRenamed(key, _OTHER_KEY)
+    others = {key: f"_other_{key}" for key in _listed(keys)}
+    has_key = reduce(operator.and_, map(F.isnotnull, others))
     if how in ("inner", "left_semi"):
-        rows = rows.where(F.col(key).isNotNull())
-    return rows.join(details, F.col(key).eqNullSafe(F.col(_OTHER_KEY)), how).drop(_OTHER_KEY)
+        rows = rows.where(has_key)
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
+    joined = rows.join(details.where(has_key).withColumnsRenamed(others), matches, how)
+    return joined.drop(*others.values())
 
 
 def only_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -42,10 +48,14 @@ def flag_in(rows: DataFrame, others: DataFrame, key: str, name: str) -> DataFram
 
 def with_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str]) -> DataFrame:
     """Join aggregates one to one. Numbers and flags that are missing or null become 0 and false."""
-    key_names = {keys} if isinstance(keys, str) else set(keys)
+    key_names = _listed(keys)
     defaults = {
         column.name: False if isinstance(column.dataType, BooleanType) else 0
         for column in totals.schema
         if column.name not in key_names and isinstance(column.dataType, BooleanType | NumericType)
     }
     return rows.join(totals, keys, "left").fillna(defaults)
+
+
+def _listed(keys: str | list[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else keys

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tillhouse.functions.flags import or_false
+from tillhouse.operators.spreading import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -101,7 +102,7 @@ def slice_hot_groups(
     total = rows.count()
     if total <= slice_rows:
         return None
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     slice_rows = max(slice_rows, total // (_SLICES_PER_PARTITION * partitions))
     place = F.struct(F.struct(*keys).alias("group"), sort_key(order).alias("order"))
     sample = rows.select(place.alias(_PLACE)).sample(min(1.0, _SAMPLED_PER_SLICE / slice_rows), 0)

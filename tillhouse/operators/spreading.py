@@ -1,10 +1,19 @@
-"""Parallelism for tables that arrive as only a few files."""
+"""Parallelism for work that is much larger than its input looks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sinks.folder import file_size
+
+# A table of at most this many files and bytes has too few row groups to keep the cores busy.
 _FEW_FILES = 3
+_FEW_BYTES = 64 * 2**20
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives to one step of work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def count_files(rows: DataFrame) -> int:
@@ -12,12 +21,15 @@ def count_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def spread_if_few_files(rows: DataFrame) -> DataFrame:
-    """Give every core a share of the rows ahead of costly parsing, by their first column, an id.
+def spread_if_compact(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small table ahead of costly parsing, by its first column, an id.
 
-    A Parquet row group is read by one task, however well it was compressed. A table of more than a
-    few files is spread already, and is not shuffled.
+    A Parquet row group is read by one task, however well it was compressed. A larger table is
+    spread already, and is not shuffled.
     """
+    spark = rows.sparkSession
     if not 0 < count_files(rows) <= _FEW_FILES:
         return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows[0])
+    if sum(file_size(spark, file) for file in rows.inputFiles()) > _FEW_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import cents, or_zero
 from tillhouse.functions.times import timestamp
+from tillhouse.operators.spreading import count_files
 from tillhouse.relations import Run
 from tillhouse.sinks.scratch import materialize_and_measure
 from tillhouse.sinks.table import Table, by_period
@@ -64,7 +65,8 @@ def open_ledger(run: Run) -> Table:
     if not table.exists:
         rows = run.read(LEDGER)
         (last_id,) = rows.agg(or_zero(F.max("id"))).first()
-        by_days = rows.repartitionByRange(run.spark.sparkContext.defaultParallelism, "dt", "id")
+        tasks = max(run.spark.sparkContext.defaultParallelism, count_files(rows))
+        by_days = rows.repartitionByRange(tasks, "dt", "id")
         table.replace(by_days, {"last_id": last_id}, arranged=True)
     return table
 

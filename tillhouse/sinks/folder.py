@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,3 +53,9 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The size in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
+    location = Folder(spark, unquote(uri))
+    return location._files.getFileStatus(location._root).getLen()

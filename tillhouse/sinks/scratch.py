@@ -1,9 +1,11 @@
-"""Intermediate results on shared storage, where they outlive the executors that made them."""
+"""Intermediate results, kept in ways that survive the loss of the executors that made them."""
 
 from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -41,3 +43,13 @@ def materialize_and_measure(rows: DataFrame, **totals: Column) -> tuple[DataFram
     named = [total.alias(name) for name, total in totals.items()]
     stored = materialize(rows.observe(observation, *named))
     return stored, observation.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several actions. Blocks of a lost executor are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

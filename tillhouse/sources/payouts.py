@@ -9,7 +9,7 @@ from tillhouse.functions.text import csv_fields, has_csv_fields, remove
 from tillhouse.operators.columns import stack
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.merge import cached
+from tillhouse.sinks.scratch import cached
 from tillhouse.sources.lookups import data_lines
 from tillhouse.sources.tables import PAYOUT_LINES
 

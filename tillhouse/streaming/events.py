@@ -16,7 +16,8 @@ from tillhouse.operators.joins import only_in
 from tillhouse.operators.ordered import match_next_end
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.merge import cached, merge_into
+from tillhouse.sinks.merge import merge_into
+from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
 from tillhouse.sources.lookups import FUNNEL_STEPS
 from tillhouse.sources.tables import EVENTS

@@ -14,7 +14,8 @@ from tillhouse.operators.columns import project
 from tillhouse.operators.picking import top_per_key
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.merge import cached, merge_into
+from tillhouse.sinks.merge import merge_into
+from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
 from tillhouse.sources.tables import LOADED_AT, TASKS, live
 from tillhouse.streaming.runner import follow

@@ -9,7 +9,7 @@ from tillhouse.functions import documents
 from tillhouse.operators.columns import project
 from tillhouse.operators.flatten import count_paths
 from tillhouse.operators.ordered import number_rows
-from tillhouse.operators.spreading import spread_if_few_files
+from tillhouse.operators.spreading import spread_if_compact
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import TASKS
@@ -80,7 +80,7 @@ def json_path_discovery(
 ) -> DataFrame:
     """Count the tasks that have each metadata path, to notice fields that come and go."""
     run = Run(spark, data_dir, settings)
-    paths = count_paths(spread_if_few_files(run.read(TASKS)), "metadata").withColumnsRenamed(
+    paths = count_paths(spread_if_compact(run.read(TASKS)), "metadata").withColumnsRenamed(
         {"documents": "task_count", "null_documents": "null_count"}
     )
     return run.publish("json_path_discovery", paths)

@@ -15,7 +15,7 @@ from tillhouse.functions.times import to_local
 from tillhouse.operators.columns import project, with_fields
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.picking import nth_per_key
-from tillhouse.operators.spreading import spread_if_few_files
+from tillhouse.operators.spreading import spread_if_compact
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import STAFF, without_staff
@@ -51,7 +51,7 @@ PRODUCT_FEEDS = ("flow", "workflow")
 def with_metadata(tasks: DataFrame, *fields: str) -> DataFrame:
     """Replace the metadata document by the named ``METADATA_FIELDS``, as text."""
     paths = {name: METADATA_FIELDS[name] for name in fields}
-    return with_fields(spread_if_few_files(tasks), "metadata", paths).drop("metadata")
+    return with_fields(spread_if_compact(tasks), "metadata", paths).drop("metadata")
 
 
 def is_executed() -> Column:

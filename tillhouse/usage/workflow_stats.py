@@ -6,21 +6,18 @@ workflow costs no more in a join than an idle one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.facts.customers import owned_workflows
 from tillhouse.functions.numbers import ratio
 from tillhouse.functions.times import timestamp, to_local
-from tillhouse.marts.workflows import WORKFLOWS_FROM_SOURCES
+from tillhouse.marts.workflows import WORKFLOW_SUMMARIES
 from tillhouse.operators.columns import named, project, stack
-from tillhouse.operators.expanding import repeat_rows
 from tillhouse.operators.joins import flag_in, with_totals
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.lookups import STAFF, without_staff
 from tillhouse.sources.tables import EVENTS, PAGE_VIEWS, STEPS, TASKS, WORKFLOWS, live
-from tillhouse.usage.tasks import billable_tasks, is_executed, run_starts, with_metadata
+from tillhouse.usage.tasks import is_executed, run_starts, with_metadata
 
 SAVE_EVENTS = ("builder_store",)
 ENABLE_EVENTS = ("switch_on", "builder_switch_on")
@@ -138,7 +135,7 @@ def workflow_activity(
 ) -> DataFrame:
     """Show what each staged workflow connects beside how it is run, tested, viewed and edited."""
     run = Run(spark, data_dir, settings)
-    workflows = run.read(WORKFLOWS_FROM_SOURCES).select(
+    workflows = run.read(WORKFLOW_SUMMARIES).select(
         "workflow_id",
         "shop_subdomain",
         "template_name",
@@ -167,54 +164,3 @@ def step_run_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     stats = with_totals(steps, counts, "workflow_step_id")
     stats = stats.withColumn("run_success_rate", ratio("run_count_success", "run_count"))
     return run.publish("step_run_stats", stats)
-
-
-def workflow_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Report each live workflow's steps, first and last app, and billable runs.
-
-    Where steps tie for first or last, the report has a row for every combination. Tied steps are
-    counted per app, and those rows are only written out at the very end.
-    """
-    run = Run(spark, data_dir, settings)
-    steps = run.read(STEPS).withColumnRenamed("automation", "workflow_id")
-    ran_at, succeeded = to_local("_created_at", settings.time_zone), F.col("status") == "success"
-    runs = billable_tasks(without_staff(run.read(TASKS), run.read(STAFF)), "workflow_id")
-    run_totals = runs.groupBy("workflow_id").agg(
-        F.min(ran_at).alias("first_run_at_pt"),
-        F.min(F.when(succeeded, ran_at)).alias("first_successful_run_at_pt"),
-        F.count("*").alias("num_runs"),
-        F.count_if(succeeded).alias("num_successful_runs"),
-    )
-    step_totals = steps.groupBy("workflow_id").agg(F.count("*").alias("num_steps"))
-    firsts = steps.where((F.col("trigger_type") == "input") & (F.col("weight") == 0))
-    lasts = steps.where((F.col("trigger_type") == "output") & F.isnotnull("weight"))
-    copies = F.coalesce("first_ties", F.lit(1)) * F.coalesce("last_ties", F.lit(1))
-    facts = (
-        project(owned_workflows(run), "merchant_id", workflow_id="_id")
-        .transform(with_totals, step_totals, "workflow_id")
-        .transform(with_totals, run_totals, "workflow_id")
-        .join(_heaviest_apps(firsts, "first"), "workflow_id", "left")
-        .join(_heaviest_apps(lasts, "last"), "workflow_id", "left")
-        .select(
-            "workflow_id",
-            "merchant_id",
-            "num_steps",
-            "first_step_app",
-            "last_step_app",
-            *run_totals.drop("workflow_id").columns,
-            copies.alias("copies"),
-        )
-    )
-    return run.publish("workflow_facts", repeat_rows(facts, "copies"))
-
-
-def _heaviest_apps(steps: DataFrame, end: str) -> DataFrame:
-    """Per workflow, the apps of the steps that share the highest weight, and how many use each."""
-    rank = F.rank().over(Window.partitionBy("workflow_id").orderBy(F.desc("weight")))
-    return (
-        steps.groupBy("workflow_id", "weight", F.col("app").alias(f"{end}_step_app"))
-        .agg(F.count("*").alias(f"{end}_ties"))
-        .withColumn("rank", rank)
-        .where(F.col("rank") == 1)
-        .drop("weight", "rank")
-    )
