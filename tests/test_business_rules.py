@@ -11,9 +11,10 @@ import pytest
 
 from tests.made_up import FUNNEL_FILE, csv_files
 from tests.support import at, by_key, rows_of
-from tillhouse import Settings, attach
+from tillhouse import Run, Settings, attach
+from tillhouse.facts.suite import installs_as_shop_list, publish_shop_lists
 from tillhouse.jobs import JOBS
-from tillhouse.sources.tables import DELETED, STEPS
+from tillhouse.sources.tables import DELETED, INSTALLS, STEPS
 
 
 @pytest.fixture
@@ -260,6 +261,17 @@ def test_rejected_payout_lines_are_kept_with_their_place(spark, job):
     ]
 
 
+def test_shop_lists_of_different_shapes_are_stacked(spark, tables):
+    lines = csv_files(staff_subdomains=["ours"])
+    run = Run(spark, tables(shop_installs=[{}, {"uuid": "ours"}], lookup_lines=lines))
+    main = installs_as_shop_list(run.read(INSTALLS))
+    union = publish_shop_lists(run, {"main": main, "blog": main.drop("status")})
+    assert rows_of(union, "app_handle", "uuid", "status", "created_at_pt") == [
+        ("blog", "shop", None, at("2025-01-15 04:00")),
+        ("main", "shop", "active", at("2025-01-15 04:00")),
+    ]
+
+
 def test_a_published_report_can_be_read_by_a_later_session(spark, job, settings):
     in_tokyo = replace(settings, time_zone="Asia/Tokyo")
     job(

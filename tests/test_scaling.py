@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_scales, configured, executed_plan
+from tests.support import assert_same_rows, assert_scales, configured, defined_rows, executed_plan
 from tillhouse import Run
 from tillhouse.facts.merchants import describe_merchants
 from tillhouse.facts.weekly import weekly_figures
@@ -79,9 +79,22 @@ def test_leading_rows_are_picked_before_the_shuffle(skewed):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*50, Partial", plan)
 
 
-@pytest.mark.parametrize("job", ["task_billing_flags", "workflow_runs", "event_funnel_phase"])
-def test_task_metadata_is_parsed_once(spark, samples, job):
-    assert executed_plan(JOBS[job](spark, samples / "sf0.001")).count("from_json(") == 1
+@pytest.mark.parametrize(
+    "job", ["task_billing_flags", "workflow_runs", "event_funnel_phase", "suite_facts"]
+)
+def test_documents_and_lines_are_parsed_once(spark, samples, job):
+    plan = executed_plan(JOBS[job](spark, samples / "sf0.001"))
+    assert len(re.findall(r"from_(json|csv)\(", plan)) == 1
+
+
+@pytest.mark.parametrize("job", ["task_run_trees", "visitor_identity_clusters", "install_notes"])
+def test_a_result_outlives_the_executors_that_prepared_it(spark, samples, job):
+    result = JOBS[job](spark, samples / "sf0.01")
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for kept in spark._jsc.getPersistentRDDs().values():
+        kept.unpersist(True)
+    assert_same_rows(result, defined_rows(job, samples / "sf0.01"))
 
 
 def test_only_a_table_of_few_files_is_spread_before_parsing(spark, tmp_path):

@@ -16,7 +16,7 @@ from tillhouse import Run, Settings
 from tillhouse.jobs import JOBS
 from tillhouse.sinks.table import by_bucket
 from tillhouse.sources.tables import EVENTS, INSTALLS, TASKS
-from tillhouse.streaming import runner
+from tillhouse.streaming import events, runner
 from tillhouse.streaming.installs import fold_installs
 
 STREAMS = {
@@ -84,6 +84,23 @@ def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, sampl
     assert Run(spark, data_dir, settings).table("current_shops").notes["batch"] == 2
 
 
+def test_a_single_file_that_has_changed_is_refused(spark, tables, settings):
+    JOBS["stream_shop_upsert"](spark, tables(shop_installs=[{}]), settings)
+    with pytest.raises(ValueError, match="has changed"):
+        JOBS["stream_shop_upsert"](spark, tables(shop_installs=[{}, {}]), settings)
+
+
+def test_landed_events_are_compacted_and_still_recognised(spark, settings, land, monkeypatch):
+    monkeypatch.setattr(events, "MAX_APPENDS", 1)
+    for delivery in "abc":
+        data_dir = land(EVENTS, [{"id": delivery}])
+    JOBS["stream_event_ingest"](spark, data_dir, settings)
+    land(EVENTS, [{"id": "a", "received_at": "2026-01-01"}])
+    landed = JOBS["stream_event_ingest"](spark, data_dir, settings)
+    assert rows_of(landed, "id") == [("a",), ("b",), ("c",)]
+    assert len(Run(spark, data_dir, settings).table("events").folders()) == 1
+
+
 def test_a_running_stream_picks_up_new_files(spark, settings, land):
     run = Run(spark, land(INSTALLS, [{"_id": "1"}]), settings)
     stream = runner.read_arrivals(run, INSTALLS, "_id")

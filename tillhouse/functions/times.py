@@ -28,8 +28,13 @@ def timestamp(moment: date | datetime) -> Column:
 
 
 def to_local(utc: Column | str, zone: str) -> Column:
-    """The wall-clock time in ``zone`` at a UTC time, with daylight saving."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+    """The wall-clock time in ``zone`` at a UTC time, with daylight saving.
+
+    ``convert_timezone`` gives the same, but looks both zones up anew for every row.
+    """
+    since_epoch = F.to_timestamp_ntz(utc) - timestamp(_EPOCH)
+    instant = F.timestamp_seconds(since_epoch.cast("decimal(19,6)"))
+    return _from_micros(F.unix_micros(F.from_utc_timestamp(instant, zone)))
 
 
 def week_start(moment: Column | str) -> Column:

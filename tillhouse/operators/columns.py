@@ -30,15 +30,20 @@ def project(rows: DataFrame, /, *kept: str, **derived: Column | str) -> DataFram
     return rows.select(*kept, *named(**derived))
 
 
-def with_fields(rows: DataFrame, document: str, paths: Mapping[str, str]) -> DataFrame:
-    """Add a text column for each named path of a JSON column, parsing each document once.
+def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed only once per row, however it is used later.
 
-    The parse is wrapped in a generator of one element. Behind a plain projection, the optimizer
+    The value is wrapped in a generator of one element. Behind a plain projection, the optimizer
     would copy it into every condition of a later filter.
     """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_fields(rows: DataFrame, document: str, paths: Mapping[str, str]) -> DataFrame:
+    """Add a text column for each named path of a JSON column, parsing each document once."""
     parsed = documents.parse(F.col(document), paths.values())
     fields = {name: documents.at(F.col(_PARSED), path) for name, path in paths.items()}
-    return rows.withColumn(_PARSED, F.explode(F.array(parsed))).withColumns(fields).drop(_PARSED)
+    return with_costly(rows, _PARSED, parsed).withColumns(fields).drop(_PARSED)
 
 
 def groom(rows: DataFrame, skip: Iterable[str] = (), prefixes: Iterable[str] = ()) -> DataFrame:

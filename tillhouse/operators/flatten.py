@@ -68,10 +68,14 @@ def filled_cells(wide: DataFrame, key: str) -> DataFrame:
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        shapes = Counter(
+            tuple([(path, value is None) for path, value in leaves])
+            for leaves in _leaves_of_each(batch.column(0))
+        )
         present, filled = Counter(), Counter()
-        for leaves in _leaves_of_each(batch.column(0)):
-            present.update({path.lower() for path, _ in leaves})
-            filled.update({path.lower() for path, value in leaves if value is not None})
+        for shape, count in shapes.items():
+            present.update({path.lower(): count for path, _ in shape})
+            filled.update({path.lower(): count for path, is_null in shape if not is_null})
         if present:
             yield pa.record_batch(
                 {

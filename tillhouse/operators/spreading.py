@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sinks.folder import file_size
@@ -30,6 +32,6 @@ def spread_if_compact(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     if not 0 < count_files(rows) <= _FEW_FILES:
         return rows
-    if sum(file_size(spark, file) for file in rows.inputFiles()) > _FEW_BYTES:
+    if sum(file_size(spark, unquote(uri)) for uri in rows.inputFiles()) > _FEW_BYTES:
         return rows
     return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])

@@ -138,7 +138,7 @@ def describe_build(run: Run) -> DataFrame:
     """
     latest = _builds(run).latest.get("build")
     tables = {model.name: run.table(model.name) for model in MODELS}
-    return stack(
+    counts = [
         tagged(
             table.read().agg(F.count("*").alias("row_count")),
             model=name,
@@ -147,7 +147,9 @@ def describe_build(run: Run) -> DataFrame:
         )
         for name, table in tables.items()
         if table.exists
-    )
+    ]
+    schema = "model string, rebuilt boolean, attempt int, row_count bigint"
+    return stack(counts) if counts else run.spark.createDataFrame([], schema)
 
 
 def warehouse_build(

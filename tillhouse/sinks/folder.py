@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -55,7 +54,7 @@ class Folder:
         return self._hadoop_path(self._root, name)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of a file, named as ``DataFrame.inputFiles`` names it."""
-    location = Folder(spark, unquote(uri))
+def file_size(spark: SparkSession, path: str) -> int:
+    """The size in bytes of a file."""
+    location = Folder(spark, path)
     return location._files.getFileStatus(location._root).getLen()

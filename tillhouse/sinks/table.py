@@ -43,10 +43,9 @@ def by_bucket(column: str, buckets: int) -> str:
 class Table:
     """A stored table, as of the moment it was opened plus the changes made through this object.
 
-    ``partition_by`` comes from ``by_period`` or ``by_bucket``. It applies when the
-    table is created or replaced; other changes keep to the partitioning of the stored rows.
-    The ``notes`` of a change are committed together with it, which is how jobs remember what they
-    have already done.
+    ``partition_by`` comes from ``by_period`` or ``by_bucket``. It applies when the table is created
+    or replaced; other changes keep to the partitioning of the stored rows. The ``notes`` of a
+    change are committed together with it, which is how jobs remember what they have already done.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:

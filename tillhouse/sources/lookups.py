@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import csv_fields, empty_to_null, is_blank
 from tillhouse.functions.times import parse_date
-from tillhouse.operators.columns import stack
+from tillhouse.operators.columns import stack, with_costly
 from tillhouse.operators.joins import not_in
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
@@ -35,7 +35,7 @@ def read_lookup(lines: DataFrame, file_name: str, schema: Mapping[str, str]) ->
 
     return (
         data_lines(lines.where(F.col("file_name") == file_name))
-        .withColumn("fields", csv_fields(F.col("line"), list(schema), trim=True))
+        .transform(with_costly, "fields", csv_fields(F.col("line"), list(schema), trim=True))
         .select("line_id", "file_name", "line_no", *map(typed, schema))
     )
 

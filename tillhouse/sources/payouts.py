@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import csv_fields, has_csv_fields, remove
-from tillhouse.operators.columns import stack
+from tillhouse.operators.columns import stack, with_costly
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.scratch import cached
@@ -39,8 +39,8 @@ def parse_payouts(lines: DataFrame) -> DataFrame:
     is_accepted = F.col("reject_reason").isNull()
     return (
         data_lines(lines)
-        .withColumn("fields", csv_fields(F.col("line"), _FIELDS))
-        .withColumn("reject_reason", reason)
+        .transform(with_costly, "fields", csv_fields(F.col("line"), _FIELDS))
+        .transform(with_costly, "reject_reason", reason)
         .withColumns({name: F.when(is_accepted, value) for name, value in values.items()})
         .drop("fields")
     )

@@ -59,6 +59,7 @@ def stage_shops(
         _collapse(installs, staff, custom_apps)
         .join(uninstalls, "shop_subdomain", "left")
         .join(summarize_notes(installs), "shop_subdomain", "left")
+        .withColumn("trial_ends", documents.field(F.col("billing"), "plan.trial_ends"))
     )
     has_record = F.col("has_record")
     plan = F.when(F.col("is_custom_app"), "none (custom app)").otherwise(F.col("store_plan"))
@@ -67,7 +68,6 @@ def stage_shops(
     ended = F.greatest("uninstalled_at", F.col("custom_app_ended_on").cast("timestamp_ntz"))
     uninstalled = F.when(F.col("status") != "active", ended)
     store_updated = times.parse_epoch_or_instant(F.col("store_updated_at"))
-    trial_end = times.from_epoch_millis(documents.field(F.col("billing"), "plan.trial_ends"))
     return project(
         shops,
         "shop_subdomain",
@@ -94,7 +94,7 @@ def stage_shops(
         uninstalled_at_pt=uninstalled,
         minutes_until_uninstall=times.minutes_crossed(latest, uninstalled),
         store_updated_at_pt=times.to_local(store_updated, settings.time_zone),
-        trial_ends_on_utc=F.to_date(trial_end),
+        trial_ends_on_utc=F.to_date(times.from_epoch_millis(F.col("trial_ends"))),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.spreading import count_files
 from tillhouse.relations import Run, Source
-from tillhouse.sinks.folder import Folder
+from tillhouse.sinks.folder import Folder, file_size
 from tillhouse.sinks.table import Notes, Table
 
 # Folds one batch into the table, in a single change that carries the notes.
@@ -35,12 +35,7 @@ def read_arrivals(run: Run, source: Source, arrival: str) -> DataFrame:
     """
     folder = run.path(source)
     if not Folder(run.spark, folder).exists():
-        replay = run.table(f"{source.name}_replay")
-        if not replay.exists:
-            rows = run.read(source)
-            files = BACKLOG_BATCHES * math.ceil(run.spark.sparkContext.defaultParallelism / 2)
-            replay.replace(rows.repartitionByRange(files, arrival, rows.columns[0]))
-        (folder,) = replay.folders()
+        (folder,) = _cut_into_files(run, source, arrival).folders()
     schema = source.schema(run.settings)
     backlog = count_files(run.spark.read.schema(schema).parquet(folder))
     files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
@@ -78,3 +73,15 @@ def follow(run: Run, source: Source, arrival: str, table: Table, fold: Fold) ->
     if not table.exists:
         fold(run.spark.createDataFrame([], stream.schema), table, {})
     return table.read()
+
+
+def _cut_into_files(run: Run, source: Source, arrival: str) -> Table:
+    replay = run.table(f"{source.name}_replay")
+    origin = {"bytes": file_size(run.spark, run.path(source))}
+    if not replay.exists:
+        rows = run.read(source)
+        files = BACKLOG_BATCHES * math.ceil(run.spark.sparkContext.defaultParallelism / 2)
+        replay.replace(rows.repartitionByRange(files, arrival, rows.columns[0]), origin)
+    elif replay.notes != origin:
+        raise ValueError(f"{run.path(source)} has changed; a stream can only follow a folder")
+    return replay
