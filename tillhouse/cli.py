@@ -34,6 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         as_of=options.as_of or datetime.now(UTC).replace(tzinfo=None, microsecond=0),
         time_zone=options.time_zone,
         out_dir=options.out_dir,
+        use_stored=getattr(options, "use_stored", False),
         buckets=options.buckets,
         period=options.period,
         stream_interval=getattr(options, "every", None),
@@ -84,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     add("freshness", _freshness, common)
     run = add("run", _run_job, common)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'tillhouse list'")
+    run.add_argument("--use-stored", action="store_true", help="read models as they are stored")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream going, as in '1 minute'")
     add("compact", _compact, common).add_argument("table", help="name of a stored table")
     return parser

@@ -17,9 +17,10 @@ from tillhouse.revenue.ledger import current_ledger
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import INSTALLS, PAGE_VIEWS, TASKS, WORKFLOWS, live
+from tillhouse.sources.tables import INSTALLS, PAGE_VIEWS, WORKFLOWS, live
 from tillhouse.staging.installs import newest_installs
 from tillhouse.staging.shops import DEVELOPMENT_PLANS
+from tillhouse.staging.tasks import task_log
 from tillhouse.usage.tasks import activation_times, automation_id, billable_tasks
 
 _SOURCE_COLUMNS = ("combined_source", "campaign_name", "campaign_medium")
@@ -81,7 +82,7 @@ def workflow_counts(workflows: DataFrame, settings: Settings) -> DataFrame:
 def describe_merchants(run: Run) -> DataFrame:
     """One row per merchant. All tasks and workflows of a shop go to its newest install."""
     settings = run.settings
-    installs, tasks, workflows = run.read(INSTALLS), run.read(TASKS), run.read(WORKFLOWS)
+    installs, tasks, workflows = run.read(INSTALLS), task_log(run), run.read(WORKFLOWS)
     owners = newest_installs(installs)
     # Two aggregates read these few columns, which are far cheaper to store than to parse again.
     billable = billable_tasks(tasks, "first_parent_id")

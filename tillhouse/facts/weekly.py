@@ -16,8 +16,9 @@ from tillhouse.revenue.ledger import ARR_DAYS, ARR_FACTOR, current_ledger
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.table import by_period
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import EVENTS, INSTALLS, PROFILES, TASKS, WORKFLOWS, live
+from tillhouse.sources.tables import EVENTS, INSTALLS, PROFILES, WORKFLOWS, live
 from tillhouse.staging.installs import newest_installs
+from tillhouse.staging.tasks import task_log
 from tillhouse.staging.workflows import AUTOMATIC_TEMPLATE
 from tillhouse.usage.tasks import billable_tasks
 
@@ -60,7 +61,7 @@ def _activity(run: Run) -> DataFrame:
     staff, installs, enough = run.read(STAFF), run.read(INSTALLS), run.settings.activation_tasks
     current = without_staff(run.read(PROFILES).where("apps_main_isactive"), staff)
     owners = newest_installs(installs).join(merchants(installs, staff), "merchant_id", "left_semi")
-    billable = billable_tasks(run.read(TASKS), "first_parent_id")
+    billable = billable_tasks(task_log(run), "first_parent_id")
     is_own = ~F.col("template").eqNullSafe(AUTOMATIC_TEMPLATE)
     enabled = live(run.read(WORKFLOWS)).where("enabled")
     builders = enabled.groupBy("uuid").agg(F.count_if(is_own).alias("own_workflows"))

@@ -13,7 +13,8 @@ from tillhouse.operators.joins import with_totals
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import STEPS, TASKS
+from tillhouse.sources.tables import STEPS
+from tillhouse.staging.tasks import task_log
 from tillhouse.usage.tasks import billable_tasks
 
 FACT_COLUMNS = (
@@ -66,7 +67,7 @@ def workflow_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Report each live workflow's steps, first and last app, and billable runs."""
     run = Run(spark, data_dir, settings)
     workflows = project(owned_workflows(run), "merchant_id", workflow_id="_id")
-    runs = billable_runs(without_staff(run.read(TASKS), run.read(STAFF)), settings)
+    runs = billable_runs(without_staff(task_log(run), run.read(STAFF)), settings)
     facts = with_steps(with_totals(workflows, runs, "workflow_id"), run.read(STEPS))
     return run.publish("workflow_facts", facts.select(*FACT_COLUMNS))
 

@@ -21,6 +21,7 @@ from tillhouse.revenue import booking, trends
 from tillhouse.revenue import payouts as payout_values
 from tillhouse.sources import lookups, payouts
 from tillhouse.staging import billing, installs, notes, rates, shops, steps, suite_users, workflows
+from tillhouse.staging import tasks as staged_tasks
 from tillhouse.streaming import events as event_streams
 from tillhouse.streaming import installs as install_streams
 from tillhouse.streaming import tasks as task_streams
@@ -47,6 +48,7 @@ JOBS_BY_SUBJECT = {
         workflows.stg_workflows,
         steps.stg_workflow_steps,
         steps.workflow_step_labels,
+        staged_tasks.stg_tasks,
     ),
     "Marts": (
         charges.charges_mart,

@@ -86,11 +86,16 @@ class Run:
         """The stored table of that name, which need not exist yet."""
         return Table(self.spark, f"{self.out_dir}/{name}", partition_by)
 
+    def has_stored(self, model: Model) -> bool:
+        """Whether this run reads the model from its stored table."""
+        may_reuse = self.settings.use_stored and self.table(model.name).exists
+        return may_reuse or model.name in self._stored
+
     def read(self, relation: Relation) -> DataFrame:
-        """The rows of a relation. A model that this run has not stored is derived in place."""
+        """The rows of a relation. A model that is not read from its table is derived in place."""
         name = relation.name
         if name not in self._frames:
-            is_stored = name in self._stored
+            is_stored = isinstance(relation, Model) and self.has_stored(relation)
             self._frames[name] = self.table(name).read() if is_stored else self._derive(relation)
         return self._frames[name]
 

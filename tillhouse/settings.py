@@ -60,6 +60,8 @@ class Settings:
         time_zone: The business's own zone. Columns ending in ``_pt`` are in this zone.
         out_dir: The folder of the stored tables. Without one, a job that must store something
             uses a new folder under ``spark.checkpoint.dir``, and reports stay lazy views.
+        use_stored: Read the models that a job needs from ``out_dir``, where they are stored,
+            instead of deriving them anew. That is much cheaper, and as fresh as their last build.
         activation_tasks: How many billable tasks make a shop an activated one.
         buckets: How many partitions a table gets that is updated by key. Only the partitions
             that hold a changed key are rewritten, so raise it with the size of the tables.
@@ -73,6 +75,7 @@ class Settings:
     as_of: datetime = datetime(2025, 6, 30)
     time_zone: str = "America/Los_Angeles"
     out_dir: str | None = None
+    use_stored: bool = False
     activation_tasks: int = 50
     buckets: int = 8
     period: str = "month"

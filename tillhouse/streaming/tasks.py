@@ -18,6 +18,7 @@ from tillhouse.sinks.merge import merge_into
 from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
 from tillhouse.sources.tables import LOADED_AT, TASKS, live
+from tillhouse.staging.tasks import with_metadata
 from tillhouse.streaming.runner import follow
 from tillhouse.usage import tasks
 
@@ -34,7 +35,7 @@ def fold_usage(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str)
         return readings.groupBy("uuid", "day_pt").agg(*[F.sum(m).alias(m) for m in _METERS])
 
     readings = project(
-        tasks.with_metadata(live(_placed(batch)), *tasks.BILLING_FIELDS, "execution_time"),
+        with_metadata(live(_placed(batch)), *tasks.BILLING_FIELDS, "execution_time"),
         "uuid",
         day_pt=F.to_date(to_local("_created_at", time_zone)),
         tasks=F.lit(1),

@@ -14,8 +14,9 @@ from tillhouse.operators.joins import with_totals
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.scratch import materialize
-from tillhouse.sources.tables import TASKS, live
-from tillhouse.usage.tasks import automation_id, execution_ms, with_metadata
+from tillhouse.sources.tables import live
+from tillhouse.staging.tasks import task_log, with_metadata
+from tillhouse.usage.tasks import automation_id, execution_ms
 
 # 2**13 registers give distinct counts a standard error of about 1.1%.
 SKETCH_BITS = 13
@@ -59,7 +60,7 @@ def approx_rolling_activity(
 ) -> DataFrame:
     """Estimate for every UTC day the distinct shops and automations of the trailing windows."""
     run = Run(spark, data_dir, settings)
-    dated = live(run.read(TASKS)).where(F.isnotnull("_created_at"))
+    dated = live(task_log(run)).where(F.isnotnull("_created_at"))
     tasks = with_metadata(dated, "first_parent_id")
     activity = project(
         tasks, day=F.to_date("_created_at"), active_shops="uuid", automations=automation_id()
@@ -73,7 +74,7 @@ def approx_execution_quantiles(
 ) -> DataFrame:
     """Estimate the median and tail execution time of tasks per integration and UTC month."""
     run = Run(spark, data_dir, settings)
-    tasks = with_metadata(live(run.read(TASKS)), "trigger_key", "execution_time")
+    tasks = with_metadata(live(task_log(run)), "trigger_key", "execution_time")
     timings = project(tasks, "trigger_key", month=month_start("_created_at"), ms=execution_ms())
     quantiles = F.percentile_approx("ms", list(QUANTILES.values()), QUANTILE_ACCURACY)
     totals = named(

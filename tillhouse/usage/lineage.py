@@ -5,15 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import may_mention
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.columns import named, project
 from tillhouse.operators.graphs import trace_to_roots
 from tillhouse.operators.joins import look_up
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.tables import TASKS
-from tillhouse.usage.tasks import execution_ms, with_metadata
+from tillhouse.staging.tasks import task_log, with_metadata, worth_parsing
+from tillhouse.usage.tasks import execution_ms
 
 
 def run_trees(tasks: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def replay_chains(tasks: DataFrame) -> DataFrame:
     A link counts only if it leads to a strictly earlier task, so the latest member of a family is
     always a replay. Only the replays are traced, which are a small part of the log.
     """
-    claims = with_metadata(tasks.where(may_mention(F.col("metadata"), "replay_of")), "replay_of")
+    claims = with_metadata(worth_parsing(tasks, "replay_of"), "replay_of")
     earlier = project(tasks, replay_of="_id", replayed_created_at="_created_at")
     replays = look_up(claims, earlier, "replay_of", "inner").where(
         F.col("replayed_created_at") < F.col("_created_at")
@@ -63,7 +62,7 @@ def replay_chains(tasks: DataFrame) -> DataFrame:
 def task_run_trees(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild each run's tree of tasks, with its size, failures, depth and slowest path."""
     run = Run(spark, data_dir, settings)
-    return run.publish("task_run_trees", run_trees(run.read(TASKS)))
+    return run.publish("task_run_trees", run_trees(task_log(run)))
 
 
 def task_replay_chains(
@@ -71,4 +70,4 @@ def task_replay_chains(
 ) -> DataFrame:
     """Trace replays back to their original, and tell how many tries it took and if one worked."""
     run = Run(spark, data_dir, settings)
-    return run.publish("task_replay_chains", replay_chains(run.read(TASKS)))
+    return run.publish("task_replay_chains", replay_chains(task_log(run)))

@@ -1,41 +1,20 @@
-"""The task log: which tasks are billable, which start a run, and when a shop has used enough.
-
-A task is one execution of one step. This is by far the largest table, and parsing its metadata is
-the main cost of every job on it. So jobs name the few fields they need, and rule documents out by
-a substring search before parsing where they can.
-"""
+"""Which tasks are billable, which start a run, and when a shop has used enough to activate."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.documents import may_mention
 from tillhouse.functions.times import to_local
-from tillhouse.operators.columns import project, with_fields
+from tillhouse.operators.columns import project
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.picking import nth_per_key
-from tillhouse.operators.spreading import spread_if_compact
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import EVENTS, INSTALLS, TASKS, live
+from tillhouse.sources.tables import EVENTS, INSTALLS, live
 from tillhouse.staging.installs import newest_installs
-
-# Column names and their paths in a task's metadata.
-METADATA_FIELDS = {
-    "step_id": "trigger._id",
-    "step_type": "trigger.step_type",
-    "trigger_key": "trigger.trigger_key",
-    "workflow_id": "automation._id",
-    "first_parent_id": "parents[0].task_id",
-    "depth_parent_id": "depth_parent_id",
-    "replay_of": "replay_of",
-    "unbillable_reason": "unbillable_reason",
-    "execution_time": "execution_time",
-    "child_fails": "child_fails",
-    "is_test": "is_test",
-}
+from tillhouse.staging.tasks import task_log, with_metadata, worth_parsing
 
 # The fields that ``is_billable`` reads.
 BILLING_FIELDS = ("step_type", "unbillable_reason")
@@ -48,12 +27,6 @@ FREE_BY_ENTITLEMENT = "unbilled_automation_entitlement"
 PRODUCT_FEEDS = ("flow", "workflow")
 
 
-def with_metadata(tasks: DataFrame, *fields: str) -> DataFrame:
-    """Replace the metadata document by the named ``METADATA_FIELDS``, as text."""
-    paths = {name: METADATA_FIELDS[name] for name in fields}
-    return with_fields(spread_if_compact(tasks), "metadata", paths).drop("metadata")
-
-
 def is_executed() -> Column:
     """Whether the task ran; null if its status is unknown."""
     return ~F.col("status").isin(*NOT_EXECUTED)
@@ -77,7 +50,7 @@ def execution_ms() -> Column:
 
 def run_starts(tasks: DataFrame, *fields: str) -> DataFrame:
     """The live tasks of input steps, each of which starts a run, with some metadata fields."""
-    candidates = live(tasks).where(may_mention(F.col("metadata"), "input"))
+    candidates = worth_parsing(live(tasks), "input")
     return with_metadata(candidates, "step_type", *fields).where(F.col("step_type") == "input")
 
 
@@ -98,7 +71,7 @@ def task_billing_flags(
 ) -> DataFrame:
     """Flag each live task as billable or not, with its automation, workflow and install."""
     run = Run(spark, data_dir, settings)
-    tasks = without_staff(live(run.read(TASKS)), run.read(STAFF))
+    tasks = without_staff(live(task_log(run)), run.read(STAFF))
     tasks = with_metadata(tasks, *BILLING_FIELDS, "first_parent_id", "workflow_id", "child_fails")
     flags = project(
         look_up(tasks, newest_installs(run.read(INSTALLS)), "uuid"),
@@ -117,7 +90,7 @@ def task_billing_flags(
 def workflow_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the runs of workflows, tests and replays included, and say which were executed."""
     run = Run(spark, data_dir, settings)
-    tasks = without_staff(run.read(TASKS), run.read(STAFF))
+    tasks = without_staff(task_log(run), run.read(STAFF))
     runs = project(
         run_starts(tasks, "workflow_id", "unbillable_reason", "child_fails"),
         run_id="_id",
@@ -143,7 +116,7 @@ def event_funnel_phase(
     run = Run(spark, data_dir, settings)
     events = run.read(EVENTS).where(F.col("source").isin(*PRODUCT_FEEDS))
     events = without_staff(events, run.read(STAFF), "user_id")
-    activations = activation_times(billable_tasks(run.read(TASKS)), settings)
+    activations = activation_times(billable_tasks(task_log(run)), settings)
     phase = F.when(F.col("activated_at") >= F.col("ts"), "activated").otherwise("onboarding")
     labelled = look_up(events, activations.withColumnRenamed("uuid", "user_id"), "user_id").select(
         "id", "user_id", "source", "event", "ts", "activated_at", phase.alias("funnel_phase")

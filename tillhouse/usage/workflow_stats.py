@@ -16,8 +16,9 @@ from tillhouse.operators.columns import named, project, stack
 from tillhouse.operators.joins import flag_in, with_totals
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sources.tables import EVENTS, PAGE_VIEWS, STEPS, TASKS, WORKFLOWS, live
-from tillhouse.usage.tasks import is_executed, run_starts, with_metadata
+from tillhouse.sources.tables import EVENTS, PAGE_VIEWS, STEPS, WORKFLOWS, live
+from tillhouse.staging.tasks import task_log, with_metadata
+from tillhouse.usage.tasks import is_executed, run_starts
 
 SAVE_EVENTS = ("builder_store",)
 ENABLE_EVENTS = ("switch_on", "builder_switch_on")
@@ -105,7 +106,7 @@ def workflow_run_stats(
     """Report each workflow's runs, successes, filter stops and tests, overall and for 30 days."""
     run = Run(spark, data_dir, settings)
     workflows = project(run.read(WORKFLOWS), workflow_id="_id")
-    stats = with_run_stats(workflows, run.read(TASKS), settings).select(
+    stats = with_run_stats(workflows, task_log(run), settings).select(
         "workflow_id",
         "run_count",
         "run_success_count",
@@ -144,7 +145,7 @@ def workflow_activity(
         "step_count",
         "source_destination_pair",
     )
-    activity = with_run_stats(workflows, run.read(TASKS), settings)
+    activity = with_run_stats(workflows, task_log(run), settings)
     activity = with_engagement(activity, run.read(EVENTS), run.read(PAGE_VIEWS))
     return run.publish("workflow_activity", activity)
 
@@ -152,7 +153,7 @@ def workflow_activity(
 def step_run_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Report how often each workflow step ran, succeeded and failed."""
     run = Run(spark, data_dir, settings)
-    executions = with_metadata(live(run.read(TASKS)).where(is_executed()), "step_id")
+    executions = with_metadata(live(task_log(run)).where(is_executed()), "step_id")
     counts = executions.groupBy(F.col("step_id").alias("workflow_step_id")).agg(
         F.count("*").alias("run_count"),
         F.count_if(F.col("status") == "success").alias("run_count_success"),
