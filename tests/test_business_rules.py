@@ -216,6 +216,23 @@ def test_usage_belongs_to_the_newest_install_and_revenue_to_its_own(spark, job):
     assert rows_of(spark.table("merchant_facts_by_shop"), "merchant_id") == [("0002",)]
 
 
+def test_revenue_moves_between_the_closing_days_of_booked_months(job):
+    bookings = [
+        ("a", "2025-01-31", 1.0),
+        ("b", "2025-03-30", 2.0),
+        (None, "2025-03-31", 9.0),
+        ("a", "2025-03-31", 9.0),
+        ("a", "2025-04-02", 1.5),
+    ]
+    ledger = [{"uuid": shop, "dt": day, "daily_plan_revenue": plan} for shop, day, plan in bookings]
+    assert rows_of(job("monthly_revenue_movements", revenue_ledger=ledger)) == [
+        (date(2025, 3, 1), "lost", 1, 0.0, -30.0),
+        (date(2025, 3, 1), "new", 1, 60.0, 60.0),
+        (date(2025, 4, 1), "lost", 1, 0.0, -60.0),
+        (date(2025, 4, 1), "returned", 1, 45.0, 45.0),
+    ]
+
+
 def test_flat_metadata_keeps_numbers_as_written_and_long_text_whole(job):
     label = "x: 1.0 " * 20_000
     metadata = f'{{"memory":1.50,"enqueued":1e3,"external_label":"{label}","parents":[{{"n":1}}]}}'

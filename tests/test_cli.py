@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import at, rows_of
@@ -20,9 +22,11 @@ def command(spark, settings):
 
 def test_every_job_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
-    entries = [line.split() for line in capsys.readouterr().out.splitlines() if line[0] == " "]
+    listing = capsys.readouterr().out
+    entries = [line.split() for line in listing.splitlines() if line[0] == " "]
     assert [entry[0] for entry in entries] == list(JOBS)
     assert all(entry[-1].endswith(".") for entry in entries)
+    assert listing in (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
 
 
 def test_a_build_takes_cut_off_and_zone_and_reports_failed_tests(spark, tables, settings, command):

@@ -79,12 +79,15 @@ def test_leading_rows_are_picked_before_the_shuffle(skewed):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*50, Partial", plan)
 
 
-@pytest.mark.parametrize(
-    "job", ["task_billing_flags", "workflow_runs", "event_funnel_phase", "suite_facts"]
-)
-def test_documents_and_lines_are_parsed_once(spark, samples, job):
-    plan = executed_plan(JOBS[job](spark, samples / "sf0.001"))
-    assert len(re.findall(r"from_(json|csv)\(", plan)) == 1
+@pytest.mark.parametrize("job", ["task_billing_flags", "workflow_runs", "event_funnel_phase"])
+def test_task_metadata_is_parsed_once(spark, samples, job):
+    assert executed_plan(JOBS[job](spark, samples / "sf0.001")).count("from_json(") == 1
+
+
+def test_payout_lines_and_the_staff_list_are_each_parsed_once(spark, samples):
+    plan = executed_plan(JOBS["suite_facts"](spark, samples / "sf0.001"))
+    first_fields = re.findall(r"from_csv\(StructField\((\w+)", plan)
+    assert sorted(first_fields) == ["period", "shop_subdomain"]
 
 
 @pytest.mark.parametrize("job", ["task_run_trees", "visitor_identity_clusters", "install_notes"])

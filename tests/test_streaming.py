@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -101,17 +102,29 @@ def test_landed_events_are_compacted_and_still_recognised(spark, settings, land,
     assert len(Run(spark, data_dir, settings).table("events").folders()) == 1
 
 
-def test_a_running_stream_picks_up_new_files(spark, settings, land):
-    run = Run(spark, land(INSTALLS, [{"_id": "1"}]), settings)
+def test_the_folder_that_a_delivery_lands_in_does_not_matter(spark, tmp_path, settings):
+    for day in ("2025-06-01", "2025-06-02"):
+        folder = tmp_path / "landing" / f"{EVENTS.name}.parquet" / f"arrived={day}"
+        folder.mkdir(parents=True)
+        pq.write_table(arrow_table(EVENTS, [{"received_at": day}]), folder / "events.parquet")
+    assert JOBS["stream_event_ingest"](spark, tmp_path / "landing", settings).count() == 1
+
+
+def test_a_running_stream_takes_all_new_files_at_once(spark, settings, land):
+    settings = replace(settings, stream_interval="100 milliseconds")
+    run = Run(spark, land(INSTALLS, []), settings)
     stream = runner.read_arrivals(run, INSTALLS, "_id")
-    query = runner.start(stream, run.table("shops"), fold_installs, every="100 milliseconds")
+    for install in "abc":
+        land(INSTALLS, [{"_id": install}])
+    query = runner.start(stream, run.table("shops"), fold_installs, settings.stream_interval)
     try:
         query.processAllAvailable()
-        land(INSTALLS, [{"_id": "2"}])
+        land(INSTALLS, [{"_id": "d"}])
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(run.table("shops").read(), "install_count") == [(2,)]
+    assert rows_of(run.table("shops").read(), "install_count") == [(4,)]
+    assert run.table("shops").notes["batch"] == 1
 
 
 def test_quick_uninstalls_are_matched_across_partitions_in_either_order(spark, tmp_path, land):

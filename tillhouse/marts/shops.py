@@ -19,7 +19,7 @@ from tillhouse.sources.tables import EVENTS, PROFILES
 from tillhouse.staging.billing import STG_BILLING_ACCOUNTS
 from tillhouse.staging.rates import CONVERSION_RATES
 from tillhouse.staging.shops import DOCUMENTS, MIN_SHOPS, STG_SHOPS
-from tillhouse.staging.steps import STG_STEPS
+from tillhouse.staging.steps import STEPS_OF_STAGED_WORKFLOWS, STG_STEPS
 from tillhouse.staging.suite_users import STG_SUITE_USERS
 
 # Staged columns that only serve to derive others.
@@ -79,7 +79,7 @@ SHOPS_MART = Model(
         STG_SUITE_USERS,
         CONVERSION_RATES,
         WORKFLOWS_MART,
-        STG_STEPS,
+        STEPS_OF_STAGED_WORKFLOWS,
         FUNNEL_STEPS,
         PROFILES,
         EVENTS,

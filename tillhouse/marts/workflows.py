@@ -17,7 +17,12 @@ from tillhouse.operators.ordered import Total, join_in_order
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.staging.shops import STG_SHOPS
-from tillhouse.staging.steps import LABELLED_STEPS, STG_STEPS, running_order
+from tillhouse.staging.steps import (
+    LABELLED_STEPS,
+    STEPS_OF_STAGED_WORKFLOWS,
+    STG_STEPS,
+    running_order,
+)
 from tillhouse.staging.workflows import STG_WORKFLOWS
 
 CHAIN_SEPARATOR = " • "
@@ -97,7 +102,9 @@ def steps_of_known_shops(steps: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 STEPS_MART = Model("workflow_steps_mart", steps_of_known_shops, (STG_STEPS, STG_SHOPS))
-WORKFLOWS_MART = Model("workflows_mart", describe_workflows, (STG_WORKFLOWS, STG_STEPS))
+WORKFLOWS_MART = Model(
+    "workflows_mart", describe_workflows, (STG_WORKFLOWS, STEPS_OF_STAGED_WORKFLOWS)
+)
 
 # For jobs that start from the raw tables and have no staged steps to read: the same rows, and the
 # same without the chains, which are the costly part.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,16 +52,13 @@ def revenue_movements(ledger: DataFrame) -> DataFrame:
     """Per month and kind of movement, the shops, their recurring revenue and its change.
 
     A shop's level is its monthly plan revenue on the last booked day of the month. Months are
-    compared with the previous month that has bookings. The list of closing days is collected, so
-    that the second pass reads only those days.
+    compared with the previous month that has bookings. Only those closing days are shuffled.
     """
-    bookings = single_bookings(ledger).where(F.isnotnull("uuid"))
-    last_days = bookings.groupBy(month_start("dt")).agg(F.max("dt").alias("dt")).collect()
-    closing_days = sorted(row.dt for row in last_days)
+    closing_days = _closing_days(ledger)
     calendar = F.lit(closing_days).cast("array<date>")
     period, level, previous = F.col("period"), F.col("level"), F.col("previous")
     levels = (
-        bookings.where(F.col("dt").isin(closing_days))
+        _bookings_of_shops(ledger, closing_days)
         .groupBy("uuid", F.array_position(calendar, F.col("dt")).cast("int").alias("period"))
         .agg(cents(DAYS_PER_BILLING_MONTH * F.sum("daily_plan_revenue")).alias("level"))
         .where(level != 0)
@@ -107,3 +106,25 @@ def monthly_revenue_movements(
     """Explain each month's change in revenue by new, returned, grown, shrunk and lost shops."""
     run = Run(spark, data_dir, settings)
     return run.publish("monthly_revenue_movements", revenue_movements(current_ledger(run)))
+
+
+def _bookings_of_shops(ledger: DataFrame, days: list[date]) -> DataFrame:
+    return single_bookings(ledger.where(F.col("dt").isin(days))).where(F.isnotnull("uuid"))
+
+
+def _closing_days(ledger: DataFrame) -> list[date]:
+    """The last day of each month on which a shop has a booking that counts.
+
+    Lists of days are collected; they grow only with the calendar.
+    """
+
+    def days_of(rows: DataFrame) -> set[date]:
+        return {day for (day,) in rows.select("dt").distinct().collect()}
+
+    candidates = days_of(ledger.where(F.isnotnull("uuid")))
+    while True:
+        last_days = list({day.replace(day=1): day for day in sorted(candidates)}.values())
+        only_doubles = set(last_days) - days_of(_bookings_of_shops(ledger, last_days))
+        if not only_doubles:
+            return last_days
+        candidates -= only_doubles

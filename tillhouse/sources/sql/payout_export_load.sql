@@ -11,7 +11,7 @@ WITH split AS (
     ) AS f
     FROM payout_lines
     WHERE line_no <> 1 AND trim(line) <> ''
-), judged AS (
+), checked AS (
     SELECT *, try_strptime(replace(f[5], ' UTC', ''), '%Y-%m-%d %H:%M:%S') AS charged,
         CASE
             WHEN len(f) < 8 THEN 'short_line'
@@ -21,6 +21,6 @@ WITH split AS (
     FROM split
 )
 SELECT line_id, f[3] AS shop, charged AS charge_creation_time, f[8]::DOUBLE AS sale, reject_reason
-FROM judged WHERE reject_reason IS NULL
+FROM checked WHERE reject_reason IS NULL
 UNION ALL BY NAME
-SELECT line_id, reject_reason FROM judged WHERE reject_reason IS NOT NULL
+SELECT line_id, reject_reason FROM checked WHERE reject_reason IS NOT NULL

@@ -102,6 +102,13 @@ LABELLED_STEPS = Model("labelled_steps", label_steps_before_cutoff, (STEPS,))
 
 STG_STEPS = Model("stg_workflow_steps", stage_steps, (LABELLED_STEPS, STG_WORKFLOWS))
 
+# Never stored. Models about workflows read this, and so do no work for steps that they would drop.
+STEPS_OF_STAGED_WORKFLOWS = Model(
+    "steps_of_staged_workflows",
+    lambda steps: steps.where(F.isnotnull("shop_subdomain")),
+    (STG_STEPS,),
+)
+
 
 def stg_workflow_steps(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS

@@ -12,6 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.operators.spreading import count_files
 from tillhouse.relations import Run, Source
@@ -21,8 +22,8 @@ from tillhouse.sinks.table import Notes, Table
 # Folds one batch into the table, in a single change that carries the notes.
 Fold = Callable[[DataFrame, Table, Notes], None]
 
-# A backlog is worked off in about this many batches, so that a stop loses only part of the work,
-# and in more if they would have too many files.
+# A run that catches up and ends takes about this many batches, so that a stop loses only part of
+# the work, and more if they would have too many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
@@ -36,11 +37,14 @@ def read_arrivals(run: Run, source: Source, arrival: str) -> DataFrame:
     folder = run.path(source)
     if not Folder(run.spark, folder).exists():
         (folder,) = _cut_into_files(run, source, arrival).folders()
-    schema = source.schema(run.settings)
-    backlog = count_files(run.spark.read.schema(schema).parquet(folder))
-    files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
+    schema = StructType.fromDDL(source.schema(run.settings))
+    files_per_batch = MAX_FILES_PER_BATCH
+    if run.settings.stream_interval is None:
+        backlog = count_files(run.spark.read.schema(schema).parquet(folder))
+        files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), files_per_batch)
     reader = run.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Subfolders such as 'arrived=2025-06-30' would add a column that tells deliveries apart.
+    return reader.parquet(folder).select(schema.names)
 
 
 def start(stream: DataFrame, table: Table, fold: Fold, every: str | None = None) -> StreamingQuery:
