@@ -38,6 +38,17 @@ def test_a_development_install_dates_a_shop_but_is_not_its_record(job):
     assert shop.minutes_until_uninstall == -60
 
 
+def test_repeated_custom_app_lines_give_the_extremes_of_their_dates(job):
+    terms = ["1, 2024-01-10, 2024-02-01", "1, 2024-03-01, 2024-04-01"]
+    lines = csv_files(custom_apps=[f"{shop}, {t}" for shop in ("custom", "shop") for t in terms])
+    staged = job("stg_shops", shop_installs=[{"status": "inactive"}], lookup_lines=lines)
+    times = ("first_installed_at_pt", "latest_installed_at_pt", "uninstalled_at_pt")
+    assert rows_of(staged, "shop_subdomain", *times) == [
+        ("custom", at("2024-01-09 16:00"), at("2024-02-29 16:00"), None),
+        ("shop", at("2025-01-15 04:00"), at("2025-01-15 04:00"), at("2024-04-01")),
+    ]
+
+
 def test_the_latest_rate_counts_even_if_it_is_null(job):
     quotes = [("EUR", 1, 0.9), ("EUR", 2, None), ("GBP", 2, None), ("GBP", 2, 0.7), ("USD", 2, 1.1)]
     rates = [
@@ -120,6 +131,12 @@ def test_any_other_note_hides_the_launch_session(job):
     assert shops["b"].launch_session_date is None
 
 
+def test_the_earliest_activation_of_any_profile_counts(job):
+    profiles = [{"apps_main_activatedat": day} for day in ("2025-01-20", None, "2025-01-14")]
+    shop = job("shop_activation", shop_installs=[{}], app_users=profiles).first()
+    assert (shop.activation_date_pt, shop.days_to_activation) == (date(2025, 1, 14), -1)
+
+
 def test_the_stored_notes_are_a_multiset_union(spark, job, settings):
     x, y, z = ({"name": name, "value": None} for name in "xyz")
     job("stg_shops", settings, shop_installs=[{"meta": [x, y, x]}, {"meta": [z, None, x]}])
@@ -216,6 +233,35 @@ def test_usage_belongs_to_the_newest_install_and_revenue_to_its_own(spark, job):
     assert rows_of(spark.table("merchant_facts_by_shop"), "merchant_id") == [("0002",)]
 
 
+def test_exactly_enough_tasks_activate_a_shop(job):
+    needs_two = Settings(activation_tasks=2)
+    task = {"_created_at": "2025-06-01", "metadata": {"trigger": {"step_type": "input"}}}
+    rows = {
+        "shop_installs": [{"billing": {"plan_name": "basic"}}],
+        "workflow_tasks": [task, task],
+        "app_users": [{"apps_main_isactive": True}],
+        "app_events": [{"source": "flow", "ts": ts} for ts in ("2025-06-01", "2025-06-01 00:01")],
+    }
+    assert job("merchant_facts", needs_two, **rows).first().is_activated
+    week = job("weekly_funnel_snapshot", needs_two, **rows).first()
+    assert (week.activated, week.heavy_users) == (1, 1)
+    phases = rows_of(job("event_funnel_phase", needs_two, **rows), "id", "funnel_phase")
+    assert phases == [("0001", "activated"), ("0002", "onboarding")]
+
+
+def test_of_installs_at_one_instant_the_highest_id_gives_the_source(job):
+    view = {"user_id": "browsed", "context_page_url": "https://www.example/apps/main/install"}
+    sources = job(
+        "install_sources",
+        shop_installs=[{"utm_source": "low"}, {"utm_source": "high"}, {"uuid": "browsed"}],
+        page_views=[
+            {**view, "anonymous_id": name, "context_campaign_source": name}
+            for name in ("low", "high")
+        ],
+    )
+    assert rows_of(sources, "uuid", "combined_source") == [("browsed", "high"), ("shop", "high")]
+
+
 def test_revenue_moves_between_the_closing_days_of_booked_months(job):
     bookings = [
         ("a", "2025-01-31", 1.0),
