@@ -42,6 +42,16 @@ def test_a_job_stores_its_result(spark, samples, settings, command):
     assert Run(spark, "unused", settings).table("dq_not_null").read().count() == 11
 
 
+def test_a_settings_file_changes_the_business_lists(spark, tables, tmp_path, command):
+    data_dir, file = tables(workflow_steps=[{"app": "sms"}, {"app": "fax"}]), tmp_path / "own.toml"
+    file.write_text('pro_apps = ["fax"]')
+    assert command(data_dir, "run", "workflow_step_labels", "--settings", str(file)) == 0
+    labels = rows_of(spark.table("workflow_step_labels"), "step_name", "is_pro_app")
+    assert labels == [("fax - fax", True), ("sms - sms", False)]
+    file.write_text('pro_app = ["fax"]')
+    assert command(data_dir, "run", "workflow_step_labels", "--settings", str(file)) == BAD_REQUEST
+
+
 def test_stale_sources_fail_the_freshness_check(samples, command):
     assert command(samples / "sf0.01", "freshness", "--as-of", "2025-06-30") == 0
     assert command(samples / "sf0.01", "freshness", "--as-of", "2026-06-30") == DATA_PROBLEM

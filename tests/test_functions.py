@@ -201,3 +201,10 @@ def test_quoting_numbers_leaves_strings_alone(check):
             '{"a":15}': None,
         },
     )
+
+
+def test_patterns_cope_with_very_long_text(check):
+    quotes, members = r"\"" * 100_000, '"k":"v",' * 100_000
+    document = f'{{{members}"long":"{quotes}","n":%s}}'
+    check(documents.with_numbers_quoted, {document % "1.50": document % '"1.50"'})
+    check(lambda line: text.has_csv_fields(line, 2), {'"' + 'x""' * 100_000 + '",': True})

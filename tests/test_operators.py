@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import at, rows_of
 from tillhouse.operators import columns, expanding, flatten, graphs, joins, ordered, picking
 from tillhouse.operators.slices import nulls_last
+from tillhouse.sinks.scratch import materialize
 
 # With the first size no group is cut; with the others the hot ones are, finely and coarsely.
 SLICE_SIZES = [1_000_000, 5, 150]
@@ -221,6 +223,16 @@ def test_flattening_keeps_every_row_and_numbers_as_written(documents):
     ]
 
 
+def test_any_key_can_be_flattened_and_stored(spark):
+    # Made up for the test: awkward keys, and text that was cut in the middle of an emoji.
+    text = json.dumps({"": 1, "a b,c": 2, "x[y]": [3], "`": 4, "é": "cut \ud83d"})
+    documents = spark.createDataFrame([(0, text)], "id int, doc string")
+    cells = flatten.filled_cells(materialize(flatten.flatten(documents, "id", "doc")), "id")
+    expected = {"": "1", "a b,c": "2", "x[y]_0": "3", "`": "4", "é": "cut ?"}
+    assert dict(rows_of(cells, "column_name", "value")) == expected
+    assert ("x[y][0]", "x_y_0", 1, 0) in rows_of(flatten.count_paths(documents, "doc"))
+
+
 def test_flattening_refuses_rather_than_dropping_columns(documents):
     with pytest.raises(ValueError, match="more than 3 distinct paths"):
         flatten.flatten(documents, "id", "doc", max_columns=3)

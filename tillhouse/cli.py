@@ -6,9 +6,11 @@ import argparse
 import inspect
 import logging
 import sys
+import tomllib
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields, replace
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.errors import AnalysisException, DateTimeException
 
@@ -17,7 +19,7 @@ from tillhouse.plans import warehouse
 from tillhouse.quality.freshness import source_freshness
 from tillhouse.relations import Run
 from tillhouse.session import start_session
-from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.settings import Settings
 
 # Exit codes: the command cannot be carried out; it was, but the data failed a test or is stale.
 BAD_REQUEST = 2
@@ -29,17 +31,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     if options.command is _list_jobs:
         return _list_jobs()
-    logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(message)s")
-    settings = Settings(
-        as_of=options.as_of or datetime.now(UTC).replace(tzinfo=None, microsecond=0),
-        time_zone=options.time_zone,
-        out_dir=options.out_dir,
-        use_stored=getattr(options, "use_stored", False),
-        buckets=options.buckets,
-        period=options.period,
-        stream_interval=getattr(options, "every", None),
-    )
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
+        settings = _settings(options)
         return options.command(Run(start_session(), options.data_dir, settings), options)
     except (ValueError, FileNotFoundError, AnalysisException, DateTimeException) as error:
         print(f"tillhouse: error: {error}", file=sys.stderr)
@@ -55,14 +50,12 @@ def _parser() -> argparse.ArgumentParser:
         type=_utc_time,
         help="cut-off and run date, as an ISO date or time in UTC (default: now)",
     )
-    common.add_argument("--time-zone", default=DEFAULTS.time_zone, help="zone of the local times")
-    common.add_argument(
-        "--buckets", type=int, default=DEFAULTS.buckets, help="partitions of a new upserted table"
-    )
+    common.add_argument("--time-zone", help="zone of the local times")
+    common.add_argument("--settings", type=Path, help="TOML file of further settings")
+    common.add_argument("--buckets", type=int, help="partitions of a new upserted table")
     common.add_argument(
         "--period",
         choices=["day", "week", "month"],
-        default=DEFAULTS.period,
         help="partitions of a new table that a stream updates by time",
     )
 
@@ -86,11 +79,23 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run_job, common)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'tillhouse list'")
     run.add_argument("--use-stored", action="store_true", help="read models as they are stored")
-    run.add_argument("--every", metavar="INTERVAL", help="keep a stream going, as in '1 minute'")
+    run.add_argument("--every", dest="stream_interval", help="keep streaming, as in '1 minute'")
     add("compact", _compact, common).add_argument("table", help="name of a stored table")
     return parser
 
 
+def _settings(options: argparse.Namespace) -> Settings:
+    """The defaults, overridden by the settings file, and that by the options of the same names."""
+    names = {field.name for field in fields(Settings)}
+    chosen = tomllib.loads(options.settings.read_text()) if options.settings else {}
+    if unknown := chosen.keys() - (names - {"as_of", "out_dir"}):
+        raise ValueError(f"{options.settings} cannot set {', '.join(sorted(unknown))}")
+    chosen = {name: tuple(v) if isinstance(v, list) else v for name, v in chosen.items()}
+    chosen["as_of"] = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    chosen |= {name: value for name, value in vars(options).items() if name in names and value}
+    return Settings(**chosen)
+
+
 def _list_jobs() -> int:
     """List all jobs."""
     for subject, jobs in JOBS_BY_SUBJECT.items():

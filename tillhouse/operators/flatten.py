@@ -23,7 +23,7 @@ from tillhouse.sinks.scratch import materialize
 # Documents whose keys are data rather than field names have no sensible wide form.
 MAX_COLUMNS = 10_000
 
-_PATH_TO_NAME = str.maketrans("-.[", "___", "]'")
+_KEYS_TO_NAME = str.maketrans("-.", "__", "'")
 
 # The walk travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,10 +36,12 @@ def count_paths(rows: DataFrame, document: str) -> DataFrame:
     but JSON nulls there. Each batch is counted where it is read, so only counts are shuffled.
     """
     counts = rows.select(quoted(document)).mapInArrow(
-        _count_batches, "path string, column_name string, documents bigint, null_documents bigint"
+        _count_batches, "path string, documents bigint, null_documents bigint"
     )
-    return counts.groupBy("path", "column_name").agg(
-        F.sum("documents").alias("documents"), F.sum("null_documents").alias("null_documents")
+    return counts.groupBy("path").agg(
+        F.translate("path", "-.[]'", "___").alias("column_name"),
+        F.sum("documents").alias("documents"),
+        F.sum("null_documents").alias("null_documents"),
     )
 
 
@@ -69,18 +71,18 @@ def filled_cells(wide: DataFrame, key: str) -> DataFrame:
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shapes = Counter(
-            tuple([(path, value is None) for path, value in leaves])
-            for leaves in _leaves_of_each(batch.column(0))
+            tuple([(path, value is None) for path, value in _leaves(root)])
+            for root in _objects(batch.column(0))
         )
         present, filled = Counter(), Counter()
         for shape, count in shapes.items():
-            present.update({path.lower(): count for path, _ in shape})
-            filled.update({path.lower(): count for path, is_null in shape if not is_null})
+            leaves = [(_storable(path.lower()), is_null) for path, is_null in shape]
+            present.update({path: count for path, _ in leaves})
+            filled.update({path: count for path, is_null in leaves if not is_null})
         if present:
             yield pa.record_batch(
                 {
                     "path": list(present),
-                    "column_name": [_column_name(path) for path in present],
                     "documents": list(present.values()),
                     "null_documents": [count - filled[path] for path, count in present.items()],
                 }
@@ -89,33 +91,28 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _cells(documents: pa.Array) -> pa.Array:
     rows = []
-    for leaves in _leaves_of_each(documents):
+    for root in _objects(documents):
+        leaves = zip(_leaves(root), _leaves(root, position="_{}"), strict=True)
+        filled = [(path, name, value) for (path, value), (name, _) in leaves if value is not None]
         cells = {}
-        for path, value in sorted(leaf for leaf in leaves if leaf[1] is not None):
-            cells.setdefault(_column_name(path), value)
+        for _, name, value in sorted(filled):
+            cells.setdefault(_storable(name.lower().translate(_KEYS_TO_NAME)), _storable(value))
         rows.append(list(cells.items()))
     return pa.array(rows, pa.map_(pa.string(), pa.string()))
 
 
-def _column_name(path: str) -> str:
-    return path.lower().translate(_PATH_TO_NAME)
-
-
-def _leaves_of_each(documents: pa.Array) -> Iterator[list[tuple[str, str | None]]]:
-    """Paths and values per document, with numbers as written. Only valid objects have any."""
+def _objects(documents: pa.Array) -> Iterator[dict[str, Any]]:
+    """Each document with its numbers as written. Anything but a valid object is an empty one."""
     decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject)
     for text in documents.to_pylist():
-        leaves = []
         try:
             root = decoder.decode(text or "")
         except (ValueError, RecursionError):
             root = None
-        if isinstance(root, dict):
-            leaves = _walk(root)
-        yield leaves
+        yield root if isinstance(root, dict) else {}
 
 
-def _walk(root: dict[str, Any]) -> list[tuple[str, str | None]]:
+def _leaves(root: dict[str, Any], position: str = "[{}]") -> list[tuple[str, str | None]]:
     leaves, pending = [], list(root.items())
     while pending:
         path, value = leaf = pending.pop()
@@ -124,11 +121,16 @@ def _walk(root: dict[str, Any]) -> list[tuple[str, str | None]]:
         elif isinstance(value, dict):
             pending += [(f"{path}.{key}", member) for key, member in value.items()]
         elif isinstance(value, list):
-            pending += [(f"{path}[{at}]", item) for at, item in enumerate(value)]
+            pending += [(path + position.format(at), item) for at, item in enumerate(value)]
         else:
             leaves.append((path, "true" if value else "false"))
     return leaves
 
 
+def _storable(text: str) -> str:
+    """JSON can spell half of an emoji, which UTF-8 cannot. As in Spark, it becomes '?'."""
+    return text if text.isascii() else text.encode(errors="replace").decode()
+
+
 def _reject(word: str) -> None:
     raise ValueError(f"{word} is not JSON")

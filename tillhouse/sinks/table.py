@@ -8,6 +8,7 @@ A job that is stopped leaves the previous state readable, and may read the table
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection, Mapping
 from datetime import date
 from typing import Any
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.journal import Journal
 
+log = logging.getLogger(__name__)
+
 Notes = Mapping[str, Any]
 Partitions = Collection[str | date]
 
@@ -173,6 +176,7 @@ class Table:
                 "schema": rows.schema.jsonValue(),
             }
         )
+        log.info("committed %s %s", self.path, dict(notes) or "")
 
 
 def attach(spark: SparkSession, out_dir: str) -> list[str]:
