@@ -50,6 +50,7 @@ def fold_events(events: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*message).orderBy("seq", "is_delta", "kind", "text", "role")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     event = F.struct("seq", "kind", "role", "text")
+    reset_step = F.when(~is_delta & ~F.col("is_repeat"), F.col("step")).otherwise(0)
     steps = (
         log.withColumn("is_delta", is_delta)
         .withColumns(
@@ -58,7 +59,7 @@ def fold_events(events: DataFrame) -> DataFrame:
                 "is_repeat": F.lag(event).over(in_order).eqNullSafe(event),
             }
         )
-        .withColumn("last_reset", F.max(F.when(~is_delta, F.col("step")).otherwise(0)).over(whole))
+        .withColumn("last_reset", F.max(reset_step).over(whole))
     )
     counts = (F.col("step") >= F.col("last_reset")) & ~F.col("is_repeat")
     parts = F.sort_array(F.collect_list(F.when(counts, F.struct("step", "text"))))
