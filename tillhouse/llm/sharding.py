@@ -48,12 +48,10 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    placed = packed(
-        rows,
-        position=F.struct(key.alias("key"), F.col(row_id).alias("id")),
-        size=F.greatest(size.cast("long"), F.lit(1)),
-        range=F.lit(""),
-    )
+    size = F.greatest(size.cast("long"), F.lit(1))
+    position = F.struct(key.alias("key"), F.col(row_id).alias("id"))
+    # The first range's name is empty. As a literal it would turn the first hash join into a loop.
+    placed = packed(rows, position=position, size=size, range=F.left(size.cast("string"), F.lit(0)))
     keys, found = materialize_and_measure(placed.drop("row"), total=F.sum("size"))
     total = found["total"] or 1
     target = min(total / (shards * ranges_per_shard), max_range_size)
