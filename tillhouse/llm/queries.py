@@ -157,3 +157,32 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(F.concat(named, "matches.label")).alias("labels"),
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
     )
+
+
+# The columns of ``license_labels`` that come from phrases, stated a second time for DuckDB.
+NAMED_LICENSES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id,
+           regexp_extract_all(
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents
+),
+places AS (
+    SELECT doc_id, unnest(range(len(words))) AS place,
+           unnest(words) AS one, unnest(words[2:]) AS two, unnest(words[3:]) AS three
+    FROM texts
+),
+hits AS (
+    SELECT doc_id, place, if(one = 'general', 'gpl', one) AS label
+    FROM places
+    WHERE one IN ('mit', 'apache') AND two = 'license'
+       OR one = 'general' AND two = 'public' AND three = 'license'
+)
+SELECT doc_id, len(words) AS n_words, count(place) AS n_base,
+       min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN hits USING (doc_id)
+GROUP BY ALL
+"""
