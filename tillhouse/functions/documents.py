@@ -7,31 +7,50 @@ and any field of text that is not valid JSON are null. The case of keys matters.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.binding import let
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of the document"
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 
-def parse(document: Column, paths: Iterable[str], leaf_type: str = "string") -> Column:
-    """A struct of just those paths. The parser skips over everything else.
+def parse(document: Column, paths: Iterable[str], booleans: Collection[str] = ()) -> Column:
+    """A struct of just those paths, for ``at``. The parser skips over everything else.
+
+    The paths in ``booleans`` are null unless they hold a JSON ``true`` or ``false``.
 
-    Left alone it would stop at the closing brace. Inside a list, text after that is an error.
+    Left alone, the parser would stop at the closing brace and accept whatever follows. So the
+    document is put into a list before an end marker, and counts only if that marker comes next.
     """
-    schema = _type_holding([[0, *_steps(path)] for path in paths], leaf_type)
-    return F.get(F.from_json(F.concat(F.lit("["), document, F.lit("]")), schema, _STRICT_JSON), 0)
+
+    def if_whole(listed: Column) -> Column:
+        return F.when((F.size(listed) == 2) & F.get(listed, 1)[_END], F.get(listed, 0))
+
+    leaves = {(_END,): "boolean"}
+    for path in paths:
+        keys, index, _ = path.partition("[")
+        leaf = "boolean" if path in booleans else "string"
+        # Elements stay text, or one of another shape would spoil the whole list.
+        leaves[tuple(keys.split("."))] = "array<string>" if index else leaf
+    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END}":true}}]'))
+    return let(F.from_json(marked, f"array<{_type_holding(leaves)}>", _STRICT_JSON), if_whole)
 
 
 def at(parsed: Column, path: str) -> Column:
     """One of the paths of a parsed document."""
-    for step in _steps(path):
-        parsed = F.get(parsed, step) if isinstance(step, int) else parsed[step]
-    return parsed
+    keys, position, rest = re.fullmatch(r"([^[]+)(?:\[(\d+)\](.*))?", path).groups()
+    for key in keys.split("."):
+        parsed = parsed[key]
+    if position:
+        parsed = F.get(parsed, int(position))
+    return F.get_json_object(parsed, f"${rest}") if rest else parsed
 
 
 def field(document: Column, path: str) -> Column:
@@ -57,20 +76,14 @@ def with_numbers_quoted(document: Column) -> Column:
     return F.when(document.rlike(r":\s*+(?:-?\d++[.eE]|-0)"), quoted)
 
 
-def _steps(path: str) -> list[str | int]:
-    steps = re.findall(r"\[(\d+)\]|([^.\[]+)", path)
-    return [int(position) if position else key for position, key in steps]
-
-
-def _type_holding(paths: Sequence[list[str | int]], leaf_type: str) -> str:
-    if not any(paths):
-        return leaf_type
-    if not all(paths):
-        raise ValueError("a field cannot be read both whole and in parts")
-    if isinstance(paths[0][0], int):
-        return f"array<{_type_holding([path[1:] for path in paths], leaf_type)}>"
+def _type_holding(leaves: Mapping[tuple[str, ...], str]) -> str:
+    """The nested struct that has a leaf of the given type under each sequence of keys."""
+    if () in leaves:
+        if len(leaves) > 1:
+            raise ValueError("a field cannot be read both whole and in parts")
+        return leaves[()]
     members = [
-        f"`{key}`: {_type_holding([path[1:] for path in paths if path[0] == key], leaf_type)}"
-        for key in dict.fromkeys(path[0] for path in paths)
+        f"`{key}`: {_type_holding({path[1:]: leaves[path] for path in leaves if path[0] == key})}"
+        for key in dict.fromkeys(path[0] for path in leaves)
     ]
     return f"struct<{', '.join(members)}>"

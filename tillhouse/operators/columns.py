@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,9 +39,14 @@ def with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def with_fields(rows: DataFrame, document: str, paths: Mapping[str, str]) -> DataFrame:
-    """Add a text column for each named path of a JSON column, parsing each document once."""
-    parsed = documents.parse(F.col(document), paths.values())
+def with_fields(
+    rows: DataFrame, document: str, paths: Mapping[str, str], booleans: Collection[str] = ()
+) -> DataFrame:
+    """Add a column for each named path of a JSON column, parsing each document once.
+
+    The columns are text, except for the paths in ``booleans``.
+    """
+    parsed = documents.parse(F.col(document), paths.values(), booleans)
     fields = {name: documents.at(F.col(_PARSED), path) for name, path in paths.items()}
     return with_costly(rows, _PARSED, parsed).withColumns(fields).drop(_PARSED)
 

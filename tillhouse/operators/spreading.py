@@ -1,17 +1,9 @@
-"""Parallelism for work that is much larger than its input looks."""
+"""What jobs go by when they choose a number of tasks."""
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sinks.folder import file_size
-
-# A table of at most this many files and bytes has too few row groups to keep the cores busy.
-_FEW_FILES = 3
-_FEW_BYTES = 64 * 2**20
-
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to one step of work."""
@@ -21,17 +13,3 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def count_files(rows: DataFrame) -> int:
     """How many files the rows are read from, without fetching what may be a million names."""
     return len(rows._jdf.inputFiles())
-
-
-def spread_if_compact(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small table ahead of costly parsing, by its first column, an id.
-
-    A Parquet row group is read by one task, however well it was compressed. A larger table is
-    spread already, and is not shuffled.
-    """
-    spark = rows.sparkSession
-    if not 0 < count_files(rows) <= _FEW_FILES:
-        return rows
-    if sum(file_size(spark, unquote(uri)) for uri in rows.inputFiles()) > _FEW_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])

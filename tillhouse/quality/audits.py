@@ -120,7 +120,7 @@ def dq_boolean_both_values(
     }
     metadata = F.col("metadata")
     worth_parsing = any_of(documents.may_mention(metadata, name) for name in TASK_FLAGS)
-    parsed = documents.parse(F.when(worth_parsing, metadata), TASK_FLAGS, leaf_type="boolean")
+    parsed = documents.parse(F.when(worth_parsing, metadata), TASK_FLAGS, booleans=TASK_FLAGS)
     spreads[TASKS] = checks.boolean_spread(
         run.read(TASKS).select(parsed.alias("flags")),
         {f"metadata.{name}": F.col("flags")[name] for name in TASK_FLAGS},

@@ -10,5 +10,6 @@ SELECT * EXCLUDE (metadata),
     metadata ->> '$.unbillable_reason' AS unbillable_reason,
     metadata ->> '$.execution_time' AS execution_time,
     metadata ->> '$.child_fails' AS child_fails,
-    metadata ->> '$.is_test' AS is_test
+    CASE (metadata -> '$.is_test')::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END
+        AS is_test
 FROM parsed_tasks

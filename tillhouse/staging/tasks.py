@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.documents import may_mention
 from tillhouse.operators.columns import with_fields
-from tillhouse.operators.spreading import spread_if_compact
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import TASKS
@@ -32,14 +31,17 @@ METADATA_FIELDS = {
     "child_fails": "child_fails",
     "is_test": "is_test",
 }
+# Numbers may come quoted, but flags do not: the text "true" is no flag.
+_FLAGS = ("is_test",)
 
 
-def with_metadata(tasks: DataFrame, *fields: str) -> DataFrame:
-    """Tasks with at least the named ``METADATA_FIELDS``, as text, in place of the document."""
+def with_metadata(tasks: DataFrame, *fields: str, keep_document: bool = False) -> DataFrame:
+    """Tasks with at least the named ``METADATA_FIELDS``, usually in place of the document."""
     if "metadata" not in tasks.columns:
         return tasks
     paths = {name: METADATA_FIELDS[name] for name in fields}
-    return with_fields(spread_if_compact(tasks), "metadata", paths).drop("metadata")
+    parsed = with_fields(tasks, "metadata", paths, _FLAGS)
+    return parsed if keep_document else parsed.drop("metadata")
 
 
 def worth_parsing(tasks: DataFrame, word: str) -> DataFrame:
@@ -49,6 +51,13 @@ def worth_parsing(tasks: DataFrame, word: str) -> DataFrame:
     return tasks.where(may_mention(F.col("metadata"), word))
 
 
+def blank_unless_mentioned(tasks: DataFrame, word: str) -> DataFrame:
+    """All tasks, but without the metadata of those that ``worth_parsing`` would leave out."""
+    if "metadata" not in tasks.columns:
+        return tasks
+    return tasks.withColumn("metadata", F.when(may_mention(tasks.metadata, word), tasks.metadata))
+
+
 def stage_tasks(tasks: DataFrame) -> DataFrame:
     """Every task, with every field that a job reads."""
     return with_metadata(tasks, *METADATA_FIELDS)

@@ -2,7 +2,7 @@
 -- uses: parsed_tasks
 WITH RECURSIVE nodes AS MATERIALIZED (
     SELECT _id, status, metadata ->> '$.depth_parent_id' AS parent,
-        coalesce(try_cast(regexp_extract(metadata ->> '$.execution_time', '^-?\d+$') AS BIGINT), 0)
+        coalesce([n::BIGINT FOR n IN [try_cast(metadata ->> '$.execution_time' AS DOUBLE)] IF n % 1 = 0][1], 0)
             AS ms
     FROM parsed_tasks
 ), walk AS (

@@ -12,7 +12,7 @@ from tillhouse.operators.picking import nth_per_key
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import EVENTS, INSTALLS, live
+from tillhouse.sources.tables import EVENTS, INSTALLS, LOADED_AT, live
 from tillhouse.staging.installs import newest_installs
 from tillhouse.staging.tasks import task_log, with_metadata, worth_parsing
 
@@ -44,14 +44,16 @@ def automation_id() -> Column:
 
 
 def execution_ms() -> Column:
-    """The execution time, or null unless it is a whole number."""
-    return F.col("execution_time").try_cast("bigint")
+    """The execution time, or null unless it is a whole number, however spelt: 12, "12.0", 1e3."""
+    number = F.col("execution_time").try_cast("decimal(38, 18)")
+    return F.when(number % 1 == 0, number.try_cast("bigint"))
 
 
-def run_starts(tasks: DataFrame, *fields: str) -> DataFrame:
+def run_starts(tasks: DataFrame, *fields: str, keep_document: bool = False) -> DataFrame:
     """The live tasks of input steps, each of which starts a run, with some metadata fields."""
     candidates = worth_parsing(live(tasks), "input")
-    return with_metadata(candidates, "step_type", *fields).where(F.col("step_type") == "input")
+    parsed = with_metadata(candidates, "step_type", *fields, keep_document=keep_document)
+    return parsed.where(F.col("step_type") == "input")
 
 
 def billable_tasks(tasks: DataFrame, *fields: str) -> DataFrame:
@@ -72,8 +74,11 @@ def task_billing_flags(
     """Flag each live task as billable or not, with its automation, workflow and install."""
     run = Run(spark, data_dir, settings)
     tasks = without_staff(live(task_log(run)), run.read(STAFF))
-    tasks = with_metadata(tasks, *BILLING_FIELDS, "first_parent_id", "workflow_id", "child_fails")
-    flags = project(
+    fields = (*BILLING_FIELDS, "first_parent_id", "workflow_id", "child_fails")
+    tasks = with_metadata(tasks, *fields, keep_document=True)
+    return _publish_with_source_columns(
+        run,
+        "task_billing_flags",
         look_up(tasks, newest_installs(run.read(INSTALLS)), "uuid"),
         task_id="_id",
         uuid="uuid",
@@ -84,15 +89,16 @@ def task_billing_flags(
         workflow_id="workflow_id",
         child_fails="child_fails",
     )
-    return run.publish("task_billing_flags", flags)
 
 
 def workflow_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the runs of workflows, tests and replays included, and say which were executed."""
     run = Run(spark, data_dir, settings)
     tasks = without_staff(task_log(run), run.read(STAFF))
-    runs = project(
-        run_starts(tasks, "workflow_id", "unbillable_reason", "child_fails"),
+    return _publish_with_source_columns(
+        run,
+        "workflow_runs",
+        run_starts(tasks, "workflow_id", "unbillable_reason", "child_fails", keep_document=True),
         run_id="_id",
         uuid="uuid",
         created_at_pt=to_local("_created_at", settings.time_zone),
@@ -102,7 +108,6 @@ def workflow_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
         unbillable_reason="unbillable_reason",
         failures="child_fails",
     )
-    return run.publish("workflow_runs", runs)
 
 
 def event_funnel_phase(
@@ -122,3 +127,15 @@ def event_funnel_phase(
         "id", "user_id", "source", "event", "ts", "activated_at", phase.alias("funnel_phase")
     )
     return run.publish("event_funnel_phase", labelled)
+
+
+def _publish_with_source_columns(
+    run: Run, name: str, tasks: DataFrame, **columns: Column | str
+) -> DataFrame:
+    """Publish the columns followed by the rest of the raw task, and return just the former.
+
+    The staged log has no documents, so a view made from it lacks ``metadata``.
+    """
+    rest = [c for c in ("_created_at", "status", "metadata", LOADED_AT) if c in tasks.columns]
+    view = project(tasks, **(columns | {column: column for column in rest}))
+    return run.publish(name, view).select(*columns)

@@ -37,7 +37,7 @@ def with_run_stats(workflows: DataFrame, tasks: DataFrame, settings: Settings) -
         "_id",
         "was_stopped_later",
     )
-    is_test, succeeded = F.col("is_test").eqNullSafe("true"), F.col("status") == "success"
+    is_test, succeeded = F.col("is_test").eqNullSafe(True), F.col("status") == "success"
     is_recent = F.col("_created_at") > timestamp(settings.days_ago(30))
     was_stopped = is_stop | F.col("was_stopped_later")
 
