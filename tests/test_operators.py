@@ -213,13 +213,14 @@ def test_paths_are_counted_once_per_document(documents):
 
 
 def test_flattening_keeps_every_row_and_numbers_as_written(documents):
-    wide = flatten.flatten(documents, "id", "doc")
-    assert wide.count() == documents.count()
-    assert rows_of(flatten.filled_cells(wide, "id")) == [
+    flattened = flatten.Flattened(documents, "id", "doc")
+    assert flattened.wide().count() == documents.count()
+    assert rows_of(flattened.filled_cells()) == [
         (0, "a_b", "1.50"),
         (0, "its_0_0", "true"),
         (1, "big", "1e400"),
         (2, "_".join("d" * 40), "deep"),
+        (5, "0_a", "1"),
     ]
 
 
@@ -227,12 +228,19 @@ def test_any_key_can_be_flattened_and_stored(spark):
     # Made up for the test: awkward keys, and text that was cut in the middle of an emoji.
     text = json.dumps({"": 1, "a b,c": 2, "x[y]": [3], "`": 4, "é": "cut \ud83d"})
     documents = spark.createDataFrame([(0, text)], "id int, doc string")
-    cells = flatten.filled_cells(materialize(flatten.flatten(documents, "id", "doc")), "id")
+    stored = materialize(flatten.Flattened(documents, "id", "doc").wide())
     expected = {"": "1", "a b,c": "2", "x[y]_0": "3", "`": "4", "é": "cut ?"}
-    assert dict(rows_of(cells, "column_name", "value")) == expected
+    assert stored.first().asDict() == {"id": 0, **expected}
     assert ("x[y][0]", "x_y_0", 1, 0) in rows_of(flatten.count_paths(documents, "doc"))
 
 
-def test_flattening_refuses_rather_than_dropping_columns(documents):
-    with pytest.raises(ValueError, match="more than 3 distinct paths"):
-        flatten.flatten(documents, "id", "doc", max_columns=3)
+def test_a_very_deep_document_keeps_all_its_paths_unless_it_is_invalid(spark):
+    depth = 20_000
+    nested = '"d":[{' * depth + '"end":1.0' + "}]" * depth
+    text = '{"top":"[\\"{","same":[1],"same":[],' + nested + "}"
+    texts = [text, text[:-1], text + "]", text + "{}", text.replace("1.0", "1.0,"), text[:-1] + "]"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "id int, doc string")
+    cells = flatten.Flattened(documents, "id", "doc").filled_cells()
+    assert rows_of(cells) == [(0, "d_0_" * depth + "end", "1.0"), (0, "top", '["{')]
+    paths = rows_of(flatten.count_paths(documents, "doc"), "path", "documents")
+    assert paths == [("d[0]." * depth + "end", 1), ("top", 1)]

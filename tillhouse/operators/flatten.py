@@ -1,15 +1,17 @@
 """JSON documents of unknown shape.
 
-Spark has no function that descends to any depth, so a short recursive walk runs over Arrow
-batches. Counting, grouping and the wide projection are left to Spark.
+Spark has no function that descends to any depth, so a short walk runs over Arrow batches. Counting,
+grouping and the wide projection are left to Spark. Neither depth nor width has a limit.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import sys
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import Any
 
 import pyarrow as pa
@@ -20,17 +22,18 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import quoted
 from tillhouse.sinks.scratch import materialize
 
-# Documents whose keys are data rather than field names have no sensible wide form.
-MAX_COLUMNS = 10_000
+# A table of more columns than this is made in groups, since planning slows down with width.
+COLUMNS_PER_GROUP = 1000
 
 _KEYS_TO_NAME = str.maketrans("-.", "__", "'")
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{}]')
 
 # The walk travels with the tasks, so executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def count_paths(rows: DataFrame, document: str) -> DataFrame:
-    """Every lower-cased ``path`` to a leaf, with the ``column_name`` it would get.
+    """Every lower-cased ``path`` to a leaf of an object, with the ``column_name`` it would get.
 
     ``documents`` counts those that have a leaf there, ``null_documents`` those that have nothing
     but JSON nulls there. Each batch is counted where it is read, so only counts are shuffled.
@@ -45,34 +48,48 @@ def count_paths(rows: DataFrame, document: str) -> DataFrame:
     )
 
 
-def flatten(rows: DataFrame, key: str, document: str, max_columns: int = MAX_COLUMNS) -> DataFrame:
-    """One row per input row: its key, and a text column for each path that has a value anywhere.
+class Flattened:
+    """A JSON column as text cells, with a column for each path that has a value anywhere.
 
-    Where several paths get the same name, the lowest one that has a value in the row wins.
+    Where several paths get the same name, the lowest one that has a value in the row wins. If a
+    path has the name of the key, wide tables call the key ``<key>-key``, which no path can be.
     """
-    cells_of = F.arrow_udf(_cells, "map<string,string>")
-    cells = materialize(rows.select(key, cells_of(quoted(document)).alias("cells")))
-    found = cells.select(F.explode(F.map_keys("cells"))).distinct().take(max_columns + 1)
-    names = sorted(name for (name,) in found)
-    if len(names) > max_columns:
-        raise ValueError(f"{document} has more than {max_columns} distinct paths")
-    if key.lower() in names:
-        raise ValueError(f"a path of {document} has the name of the key column {key}")
-    return cells.select(key, *[F.col("cells")[name].alias(name) for name in names])
 
+    def __init__(self, rows: DataFrame, key: str, document: str) -> None:
+        cells = F.arrow_udf(_cells, "map<string,string>")(quoted(document))
+        self._key = key
+        self._maps = materialize(rows.select(F.col(key).alias("key"), cells.alias("cells")))
+        self._names = self._maps.select(F.explode(F.map_keys("cells")).alias("name")).distinct()
 
-def filled_cells(wide: DataFrame, key: str) -> DataFrame:
-    """The non-null cells of a wide table of text: the key, ``column_name`` and ``value``."""
-    cells = [F.struct(F.lit(c), F.col(quoted(c)).alias("value")) for c in wide.columns if c != key]
-    listed = F.array(*cells).cast("array<struct<column_name: string, value: string>>")
-    return wide.select(key, F.inline(listed)).where(F.col("value").isNotNull())
+    def filled_cells(self) -> DataFrame:
+        """The cells that are not null: the key, ``column_name`` and ``value``."""
+        return self._maps.select("key", F.explode("cells")).toDF(self._key, "column_name", "value")
+
+    def wide(self) -> DataFrame:
+        """One row per input row: its key and all columns."""
+        return next(self.column_groups(sys.maxsize))
+
+    def column_groups(self, size: int = COLUMNS_PER_GROUP) -> Iterator[DataFrame]:
+        """The wide table as one or more that have the key and up to ``size`` columns each."""
+        is_key = F.col("name") == self._key.lower()
+        names = (name for (name,) in self._names.orderBy(~is_key, "name").toLocalIterator())
+        group = list(islice(names, size))
+        key = f"{self._key}-key" if self._key.lower() in group else self._key
+        yield self._columns(key, group)
+        while group := list(islice(names, size)):
+            yield self._columns(key, group)
+
+    def _columns(self, key: str, names: Sequence[str]) -> DataFrame:
+        cells = F.col("cells")
+        return self._maps.select("key", *(cells[name] for name in names)).toDF(key, *names)
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shapes = Counter(
             tuple([(path, value is None) for path, value in _leaves(root)])
-            for root in _objects(batch.column(0))
+            for root in _decoded(batch.column(0))
+            if isinstance(root, dict)
         )
         present, filled = Counter(), Counter()
         for shape, count in shapes.items():
@@ -91,7 +108,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _cells(documents: pa.Array) -> pa.Array:
     rows = []
-    for root in _objects(documents):
+    for root in _decoded(documents):
         leaves = zip(_leaves(root), _leaves(root, position="_{}"), strict=True)
         filled = [(path, name, value) for (path, value), (name, _) in leaves if value is not None]
         cells = {}
@@ -101,18 +118,61 @@ def _cells(documents: pa.Array) -> pa.Array:
     return pa.array(rows, pa.map_(pa.string(), pa.string()))
 
 
-def _objects(documents: pa.Array) -> Iterator[dict[str, Any]]:
-    """Each document with its numbers as written. Anything but a valid object is an empty one."""
+def _decoded(documents: pa.Array) -> Iterator[dict | list]:
+    """Each document with its numbers as written. Invalid text and bare values have no members."""
     decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject)
     for text in documents.to_pylist():
         try:
-            root = decoder.decode(text or "")
-        except (ValueError, RecursionError):
+            root = _decode(decoder, text or "")
+        except ValueError:
             root = None
-        yield root if isinstance(root, dict) else {}
+        yield root if isinstance(root, dict | list) else {}
+
+
+def _decode(decoder: json.JSONDecoder, text: str) -> Any:
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        return _decode_inside_out(decoder, text)
+
+
+def _decode_inside_out(decoder: json.JSONDecoder, text: str) -> Any:
+    """Decode without recursion: each container alone, with ``[]`` standing for those inside it."""
+    levels, done = [([], [])], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in "[{":
+            levels[-1][0].append(text[done : token.start()] + "[]")
+            levels.append(([], []))
+            done = token.start()
+        elif token[0] in "]}" and len(levels) > 1:
+            parts, inner = levels.pop()
+            levels[-1][1].append(
+                _decode_flat(decoder, "".join(parts) + text[done : token.end()], inner)
+            )
+            done = token.end()
+    parts, inner = levels[0]
+    if len(levels) > 1 or decoder.decode("".join(parts) + text[done:]) != []:
+        raise ValueError("the brackets do not match")
+    return inner[0]
+
+
+def _decode_flat(decoder: json.JSONDecoder, text: str, inner: list) -> dict | list:
+    following = iter(inner)
+
+    def restored(value: Any) -> Any:
+        return next(following) if value == [] else value
+
+    if text[0] == "[":
+        return [restored(value) for value in decoder.decode(text)]
+    options = {"parse_int": str, "parse_float": str, "parse_constant": _reject}
+    return {
+        key: restored(value) for key, value in json.loads(text, object_pairs_hook=list, **options)
+    }
 
 
-def _leaves(root: dict[str, Any], position: str = "[{}]") -> list[tuple[str, str | None]]:
+def _leaves(root: dict | list, position: str = "[{}]") -> list[tuple[str, str | None]]:
+    if isinstance(root, list):
+        root = {position.format(at).lstrip("_"): item for at, item in enumerate(root)}
     leaves, pending = [], list(root.items())
     while pending:
         path, value = leaf = pending.pop()
