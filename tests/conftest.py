@@ -10,22 +10,24 @@ import pytest
 
 from tests.made_up import write_tables
 from tillhouse import Settings
+from tillhouse.jobs import JOBS
 from tillhouse.session import start_session
 
 pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = start_session(
         {
             "spark.master": "local[*]",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.explainMode": "simple",
-            "spark.sql.ui.retainedExecutions": "20",
+            "spark.sql.ui.retainedExecutions": "50",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -36,6 +38,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,6 +49,12 @@ def tables(spark, tmp_path):
     return partial(write_tables, tmp_path / "raw")
 
 
+@pytest.fixture
+def job(spark, tables):
+    """Runs a job over made-up tables."""
+    return lambda name, settings=Settings(), **rows: JOBS[name](spark, tables(**rows), settings)
+
+
 @pytest.fixture
 def settings(tmp_path) -> Settings:
     """Settings with an output folder of the test's own."""

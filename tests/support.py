@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -49,8 +50,10 @@ def by_key(frame: DataFrame, key: str) -> dict:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal columns and rows in any order; doubles may differ by the order of their summation."""
-    assert list(actual.schema.names) == list(expected.schema.names)
+    """Equal columns, types and rows in any order; doubles may differ by their rounding."""
+    actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
+    assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     for row, wanted in zip(actual_rows, expected_rows, strict=False):
         if row != wanted:
@@ -87,6 +90,43 @@ def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def plans_run(spark: SparkSession) -> Iterator[list[str]]:
+    """Gives a list that, after the block, holds the final plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(at) for at in range(listed.size())]
+
+    before = {execution.executionId() for execution in executions()}
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+    new = [execution for execution in executions() if execution.executionId() not in before]
+    plans += [run.physicalPlanDescription().rsplit("== Initial Plan ==", 1)[0] for run in new]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    action()
+    context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def _kind(column: pa.DataType) -> str:
+    """A type without its width, which SQL engines choose differently. Sums are wide decimals."""
+    if pa.types.is_integer(column) or (pa.types.is_decimal(column) and not column.scale):
+        return "integer"
+    return f"list of {_kind(column.value_type)}" if pa.types.is_list(column) else str(column)
+
+
 def _sortable(value):
     if isinstance(value, list | dict):
         value = repr(value)

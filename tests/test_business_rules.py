@@ -7,7 +7,6 @@ from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tests.made_up import FUNNEL_FILE, csv_files
 from tests.support import at, by_key, rows_of
@@ -17,12 +16,6 @@ from tillhouse.jobs import JOBS
 from tillhouse.sources.tables import DELETED, INSTALLS, STEPS
 
 
-@pytest.fixture
-def job(spark, tables):
-    """Runs a job over made-up tables."""
-    return lambda name, settings=Settings(), **rows: JOBS[name](spark, tables(**rows), settings)
-
-
 def test_a_development_install_dates_a_shop_but_is_not_its_record(job):
     installs = [
         {"_created_at": "2023-01-01 12:00", DELETED: True},

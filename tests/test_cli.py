@@ -39,7 +39,27 @@ def test_a_build_takes_cut_off_and_zone_and_reports_failed_tests(spark, tables,
 
 def test_a_job_stores_its_result(spark, samples, settings, command):
     assert command(samples / "sf0.001", "run", "dq_not_null") == 0
-    assert Run(spark, "unused", settings).table("dq_not_null").read().count() == 11
+    assert command(samples / "sf0.001", "run", "dq_not_null") == 0
+    assert spark.read.parquet(f"{settings.out_dir}/dq_not_null").count() == 11
+    assert not list(Path(settings.out_dir).rglob("*.json"))
+
+
+def test_lists_and_payouts_are_loaded_from_csv_files(spark, tmp_path, settings, command):
+    payout = "p,,a.shops.example,,2025-06-15 10:00:00 UTC,,,{},,"
+    files = {
+        "lists/staff_subdomains.csv": "shop_subdomain\n ours \n",
+        "payouts/may.csv": f"header\r\n{payout.format(1.5)}\r\n",
+        "payouts/june 2025.csv": f"header\n{payout.format(2)}\nshort",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    assert command("none", "run", "lookup_load", "--lookup-dir", f"{tmp_path}/lists") == 0
+    assert command("none", "run", "payout_export_load", "--payout-dir", f"{tmp_path}/payouts") == 0
+    stored = Run(spark, "none", settings).table
+    assert rows_of(stored("staff_shops").read(), "shop_subdomain") == [("ours",)]
+    assert rows_of(stored("payouts").read(), "sale") == [(1.5,), (2.0,)]
+    assert rows_of(stored("payout_rejects").read(), "reject_reason") == [("short_line",)]
 
 
 def test_a_settings_file_changes_the_business_lists(spark, tables, tmp_path, command):
@@ -69,7 +89,6 @@ def test_a_resumed_build_keeps_its_cut_off(spark, tables, settings, command):
     ("arguments", "complaint"),
     [
         (["test"], "no warehouse has been built"),
-        (["compact", "typo"], "no table has been stored"),
         (["build", "--select", "typo+"], "unknown model: typo"),
     ],
 )

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from tests.made_up import csv_files
-from tests.support import at, executed_plan, rows_of
+from tests.support import assert_same_rows, at, executed_plan, rows_of
 from tillhouse import Run
 from tillhouse.facts.weekly import weekly_funnel_snapshot
 from tillhouse.plans import incremental
@@ -21,6 +21,10 @@ def ledger_row(user: str, day: int, amount: float = 1.0) -> dict:
     return {"user_id": user, "dt": date(2025, 6, day), **amounts}
 
 
+def files(rows) -> set[str]:
+    return set(rows.inputFiles())
+
+
 @pytest.fixture
 def stored(spark, settings):
     return lambda name: Run(spark, "unused", settings).table(name)
@@ -45,12 +49,12 @@ def test_the_two_daily_bookings_replace_only_their_own_rows(spark, tables, setti
 
     booking.daily_revenue_snapshot(spark, data_dir, settings)
     assert booked_today() == [("0001", 2.5), ("custom-app-c", 1.0)]
-    yesterday = stored("revenue_ledger").folders([date(2025, 6, 29)])
+    yesterday = files(stored("revenue_ledger").read([date(2025, 6, 29)]))
     for _ in range(2):
         booking.custom_app_daily_revenue(spark, data_dir, settings)
         booking.daily_revenue_snapshot(spark, data_dir, settings)
         assert booked_today() == [("0001", 2.5), ("custom-app-c", 7.0)]
-    assert stored("revenue_ledger").folders([date(2025, 6, 29)]) == yesterday
+    assert files(stored("revenue_ledger").read([date(2025, 6, 29)])) == yesterday
     assert len(set(rows_of(stored("revenue_ledger").read(), "id"))) == 3
 
 
@@ -64,9 +68,9 @@ def test_a_repaired_ledger_is_sound_and_stays_as_it_is(spark, tables, settings,
     amounts = [row[1:] for row in rows_of(repaired, "dt", "inc_amount", "is_filled")]
     assert amounts == [(2.0, False), (2.0, True), (2.25, True), (1.0, False)]
     assert audits.ledger_gaps(spark, data_dir, settings).isEmpty()
-    folders = stored("revenue_ledger").folders()
+    before = files(stored("revenue_ledger").read())
     booking.revenue_ledger_repair(spark, data_dir, settings)
-    assert stored("revenue_ledger").folders() == folders
+    assert files(stored("revenue_ledger").read()) == before
 
 
 def test_weekly_snapshots_keep_earlier_weeks_and_one_row_a_day(spark, tables, settings, stored):
@@ -86,18 +90,18 @@ def test_an_old_task_that_is_loaded_late_is_appended(spark, tables, settings, st
     tasks = [{LOADED_AT: 10}, {LOADED_AT: 20, "_created_at": "2020-01-01"}]
     incremental.load_new_tasks(spark, tables(), settings)
     incremental.load_new_tasks(spark, tables(workflow_tasks=tasks[:1]), settings)
-    folders = set(stored("tasks").folders())
+    before = files(stored("tasks").read())
     for _ in range(2):
         loaded = incremental.load_new_tasks(spark, tables(workflow_tasks=tasks), settings)
         assert rows_of(loaded, "task_id", "run_no") == [("0001", 2), ("0002", 3)]
-    assert folders <= set(stored("tasks").folders())
+    assert before <= files(stored("tasks").read())
 
 
 def test_changed_workflows_are_upserted(spark, tables, settings, stored):
     workflows = [{"_id": "a"}, {"_id": "b"}]
     incremental.load_changed_workflows(spark, tables(workflows=workflows), settings)
-    workflows[0] |= {"updated_at": "2025-01-15 12:00:00.000001", DELETED: True}
-    data_dir = tables(workflows=[*workflows, {"_id": "c", "created_at": "2025-02-01"}])
+    workflows[0] |= {"updated_at": "2025-01-15 12:00:00.000001", DELETED: True, LOADED_AT: 1}
+    data_dir = tables(workflows=[*workflows, {"_id": "c", LOADED_AT: 7}])
     for _ in range(2):
         states = incremental.load_changed_workflows(spark, data_dir, settings)
         assert rows_of(states, "workflow_id", "is_deleted", "inserted_run", "last_run") == [
@@ -105,6 +109,35 @@ def test_changed_workflows_are_upserted(spark, tables, settings, stored):
             ("b", False, 1, 1),
             ("c", False, 2, 2),
         ]
-    raw = Run(spark, data_dir).read(WORKFLOWS)
-    new, _ = incremental.next_load(raw, stored("workflow_states"), "updated_at")
-    assert "GreaterThan(updated_at,2025-02-01" in executed_plan(new)
+    raw = Run(spark, data_dir).read(WORKFLOWS).withColumnRenamed(LOADED_AT, "loaded_at")
+    new, _ = incremental.next_load(raw, stored("workflow_states"), "loaded_at")
+    assert "GreaterThan(__hevo__loaded_at,7)" in executed_plan(new)
+
+
+def test_a_late_workflow_is_stored_and_a_late_outdated_version_is_not(spark, tables, settings):
+    current = {"_id": "a", "updated_at": "2025-06-01", "enabled": True}
+    late = [
+        {"_id": "a", "updated_at": "2025-05-01", "enabled": False, LOADED_AT: 9},
+        {"_id": "old", "created_at": "2020-01-01", LOADED_AT: 5},
+    ]
+    for workflows in ([current], late, late):
+        incremental.load_changed_workflows(spark, tables(workflows=workflows), settings)
+    states = spark.read.parquet(f"{settings.out_dir}/workflow_states")
+    assert rows_of(states, "workflow_id", "is_enabled", "last_run") == [
+        ("a", True, 2),
+        ("old", None, 2),
+    ]
+
+
+def test_three_loads_cut_by_load_time_equal_one_full_load(spark, samples, settings):
+    run = Run(spark, samples / "sf0.1", settings)
+    for day in ("2024-07-01", "2025-01-01", "2100-01-01"):
+        loaded = run.read(WORKFLOWS).where(f"timestamp_millis({LOADED_AT}) < '{day}'")
+        states = incremental.load_changed_workflows(spark, written(loaded, run, day), settings)
+    whole = incremental.load_changed_workflows(spark, samples / "sf0.1")
+    assert_same_rows(*(rows.drop("inserted_run", "last_run") for rows in (states, whole)))
+
+
+def written(workflows, run: Run, name: str) -> str:
+    workflows.write.parquet(f"{run.out_dir}-{name}/workflows.parquet")
+    return f"{run.out_dir}-{name}"

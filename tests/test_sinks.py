@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import date
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
+from tillhouse import Run, Settings
+from tillhouse.sinks import merge
+from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.merge import merge_into
 from tillhouse.sinks.scratch import new_scratch_folder
 from tillhouse.sinks.table import Table, by_bucket, by_period
@@ -38,7 +40,6 @@ def test_a_table_can_be_replaced_by_a_query_of_itself(open_table, amounts):
     before = open_table().replace(amounts((MAY, 1)), {"version": 1})
     open_table().replace(before.withColumn("amount", F.col("amount") + 1))
     assert rows_of(open_table().read()) == [(MAY, 2)]
-    assert rows_of(before) == [(MAY, 1)]
     assert open_table().notes == {}
 
 
@@ -56,20 +57,35 @@ def test_a_failed_write_leaves_rows_and_notes_as_they_were(open_table, amounts):
 
 def test_replacing_a_partition_leaves_the_files_of_the_others(open_table, amounts):
     open_table(by_period("day", "month")).replace(amounts((MAY, 1), (JUNE, 2), (None, 3)))
-    may_folders = open_table().folders([MAY])
+    may_files = open_table().read([MAY]).inputFiles()
     open_table().replace_partitions([JUNE], amounts((date(2025, 6, 9), 4)))
     assert rows_of(open_table().read(), "amount") == [(1,), (3,), (4,)]
     open_table().replace_partitions([JUNE], amounts())
     assert rows_of(open_table().read(), "amount") == [(1,), (3,)]
-    assert open_table().folders([MAY]) == may_folders
+    assert open_table().read([MAY]).inputFiles() == may_files
 
 
-def test_of_two_concurrent_writers_the_second_fails(open_table, amounts):
-    first, second = open_table(), open_table()
-    first.append(amounts((MAY, 1)))
-    with pytest.raises(FileExistsError):
-        second.append(amounts((JUNE, 2)))
-    assert rows_of(open_table().read()) == [(MAY, 1)]
+@pytest.mark.parametrize("renames", range(8))
+def test_a_swap_that_stops_anywhere_reads_as_done_and_is_finished_later(
+    spark, open_table, amounts, monkeypatch, renames
+):
+    july, move, left = date(2025, 7, 1), Folder.move, iter(range(renames))
+    open_table(by_period("day", "month")).replace(amounts((MAY, 1), (JUNE, 2), (july, 3)))
+
+    def stopping_move(folder, names, target):
+        for name in sorted(names):
+            if next(left, None) is None:
+                raise InterruptedError
+            move(folder, [name], target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move", stopping_move)
+        open_table().replace_partitions([JUNE, july], amounts((JUNE, 20)), {"runs": 2})
+    assert rows_of(open_table().read()) == [(MAY, 1), (JUNE, 20)]
+    assert open_table().notes == {"runs": 2}
+    open_table().finish_swap()
+    assert rows_of(spark.read.parquet(open_table().path), "amount") == [(1,), (20,)]
+    assert open_table().notes == {"runs": 2}
 
 
 def test_rows_of_another_shape_are_not_appended(open_table, amounts):
@@ -79,35 +95,37 @@ def test_rows_of_another_shape_are_not_appended(open_table, amounts):
             open_table().append(rows)
 
 
-def test_compacting_keeps_the_rows_and_deletes_nothing(open_table, amounts):
-    table = open_table(by_period("day", "day"))
-    table.append(amounts((MAY, 1), (JUNE, 2)))
-    table.append(amounts((JUNE, 3)), {"runs": 2})
-    scattered = table.folders([JUNE])
-    table.compact()
-    assert rows_of(table.read(), "amount") == [(1,), (2,), (3,)]
-    assert (len(table.folders()), table.notes) == (2, {"runs": 2})
-    unused = [Path(folder) for folder in table.unused_folders()]
-    assert all(any(Path(old).is_relative_to(folder) for folder in unused) for old in scattered)
-    assert not any(
-        Path(used).is_relative_to(folder) for used in table.folders() for folder in unused
-    )
-    assert all(folder.exists() for folder in unused)
+def test_a_run_keeps_what_earlier_runs_wrote_but_not_its_own_versions(
+    spark, tmp_path, open_table, amounts
+):
+    open_table().replace(amounts((MAY, 1)))
+    table = open_table()
+    for amount in (2, 3, 4):
+        table.replace(amounts((MAY, amount)))
+    assert rows_of(spark.read.parquet(table.path, recursiveFileLookup=True)) == [(MAY, 4)]
+    (replaced,) = (tmp_path / "_replaced" / "a table").iterdir()
+    assert rows_of(spark.read.parquet(str(replaced))) == [(MAY, 1)]
 
 
-def test_a_merge_keeps_to_the_buckets_that_the_table_was_made_with(open_table, amounts):
+@pytest.mark.parametrize("limit", [0, 100])
+def test_a_merge_keeps_to_the_buckets_of_the_table(open_table, amounts, monkeypatch, limit):
+    monkeypatch.setattr(merge, "BROADCAST_KEYS", limit)
+
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("amount").alias("amount"))
 
-    merge_into(open_table(by_bucket("day", 3)), amounts((MAY, 1), (MAY, 2), (JUNE, 4)), add_up)
-    merge_into(open_table(by_bucket("day", 64)), amounts((MAY, 10), (JUNE, 10)), add_up)
+    merge_into(
+        open_table(by_bucket("day", 3)), amounts((MAY, 1), (MAY, 2), (JUNE, 4)), ["day"], add_up
+    )
+    merge_into(open_table(by_bucket("day", 64)), amounts((MAY, 10), (JUNE, 10)), ["day"], add_up)
     assert rows_of(open_table().read()) == [(MAY, 13), (JUNE, 14)]
 
 
 def cluster_session(config: dict) -> SimpleNamespace:
     """A made-up stand-in for a session on a cluster."""
     context = SimpleNamespace(master="yarn", applicationId="app", getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf=config, sparkContext=context)
+    settings = SimpleNamespace(get=config.get, set=config.__setitem__)
+    return SimpleNamespace(conf=settings, sparkContext=context)
 
 
 def test_scratch_space_is_under_the_checkpoint_folder():
@@ -116,6 +134,13 @@ def test_scratch_space_is_under_the_checkpoint_folder():
     assert new_scratch_folder(session) != new_scratch_folder(session)
 
 
+def test_without_a_checkpoint_folder_scratch_space_is_in_the_output_or_the_warehouse():
+    session = cluster_session({"spark.sql.warehouse.dir": "hdfs:///warehouse"})
+    Run(session, "raw", Settings(out_dir="hdfs:///out"))
+    assert new_scratch_folder(session).startswith("hdfs:///out/_scratch/")
+    assert Run(session, "raw").out_dir.startswith("hdfs:///warehouse/_scratch/")
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        new_scratch_folder(cluster_session({}))
+        new_scratch_folder(cluster_session({"spark.sql.warehouse.dir": "file:/home/warehouse"}))

@@ -5,19 +5,29 @@ from __future__ import annotations
 import random
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import arrow_table
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, at, defined_rows, rows_of
+from tests.support import (
+    assert_same_rows,
+    assert_scales,
+    at,
+    defined_rows,
+    plans_run,
+    rows_of,
+    rows_shuffled,
+)
 from tillhouse import Run, Settings
 from tillhouse.jobs import JOBS
-from tillhouse.sinks.table import by_bucket
+from tillhouse.sinks.table import by_bucket, by_period
 from tillhouse.sources.tables import EVENTS, INSTALLS, TASKS
-from tillhouse.streaming import events, runner
+from tillhouse.streaming import events, runner, tasks
 from tillhouse.streaming.installs import fold_installs
 
 STREAMS = {
@@ -71,35 +81,79 @@ def test_a_batch_counts_once_wherever_the_stream_stops(spark, settings, land, st
             raise InterruptedError("stopped")
 
     run = Run(spark, data_dir, settings)
-    table = run.table("current_shops", by_bucket("shop_subdomain", 2))
+    table = run.target("current_shops", by_bucket("shop_subdomain", 2))
     with pytest.raises(Exception, match="stopped"):
-        runner.follow(run, INSTALLS, "_id", table, stopping_fold)
+        runner.follow(run, runner.read_arrivals(run, INSTALLS, "_id"), table, stopping_fold)
     shops = JOBS["stream_shop_upsert"](spark, data_dir, settings)
     assert rows_of(shops, "install_id", "install_count") == [("2", 3)]
 
 
-def test_a_single_file_is_replayed_in_several_batches_and_only_once(spark, samples, settings):
-    data_dir = samples / "sf0.001"
-    first = JOBS["stream_shop_upsert"](spark, data_dir, settings)
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_a_single_file_streams_in_several_batches_once_and_may_not_change(
+    spark, tables, settings, land, in_folder
+):
+    installs = [{"uuid": f"shop-{n % 7}"} for n in range(200)]
+    data_dir = land(INSTALLS, installs) if in_folder else tables(shop_installs=installs)
+    first = JOBS["stream_shop_upsert"](spark, data_dir, settings).toArrow()
+    assert sum(first["install_count"].to_pylist()) == 200
     assert_same_rows(JOBS["stream_shop_upsert"](spark, data_dir, settings), first)
     assert Run(spark, data_dir, settings).table("current_shops").notes["batch"] == 2
 
-
-def test_a_single_file_that_has_changed_is_refused(spark, tables, settings):
-    JOBS["stream_shop_upsert"](spark, tables(shop_installs=[{}]), settings)
+    Path(data_dir, "shop_installs.parquet", "0.parquet" if in_folder else "").touch()
     with pytest.raises(ValueError, match="has changed"):
-        JOBS["stream_shop_upsert"](spark, tables(shop_installs=[{}, {}]), settings)
+        JOBS["stream_shop_upsert"](spark, data_dir, settings)
 
 
-def test_landed_events_are_compacted_and_still_recognised(spark, settings, land, monkeypatch):
-    monkeypatch.setattr(events, "MAX_APPENDS", 1)
+def test_landed_events_are_recognised_after_a_stop_between_table_and_checkpoint(
+    spark, settings, land, monkeypatch
+):
+    def stopping(batch, table, notes, append=events.append_events):
+        append(batch, table, notes)
+        raise InterruptedError("stopped")
+
     for delivery in "abc":
         data_dir = land(EVENTS, [{"id": delivery}])
-    JOBS["stream_event_ingest"](spark, data_dir, settings)
-    land(EVENTS, [{"id": "a", "received_at": "2026-01-01"}])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(events, "append_events", stopping)
+        JOBS["stream_event_ingest"](spark, data_dir, settings)
+    land(EVENTS, [{"id": again, "received_at": "2026-01-01"} for again in "abc"])
     landed = JOBS["stream_event_ingest"](spark, data_dir, settings)
     assert rows_of(landed, "id") == [("a",), ("b",), ("c",)]
-    assert len(Run(spark, data_dir, settings).table("events").folders()) == 1
+
+
+@pytest.mark.parametrize(
+    ("source", "fold", "partition_by"),
+    [
+        (INSTALLS, fold_installs, by_bucket("shop_subdomain", 2)),
+        (TASKS, partial(tasks.fold_usage, time_zone="UTC"), by_period("day_pt", "day")),
+        (TASKS, partial(tasks.fold_activation, needed=2), by_bucket("uuid", 2)),
+        (EVENTS, events.fold_lifecycle, by_period("ts", "day")),
+    ],
+)
+def test_a_small_batch_shuffles_as_little_against_a_large_table(
+    spark, settings, source, fold, partition_by
+):
+    row = {
+        "source": "lifecycle",
+        "event": "install",
+        "metadata": {"trigger": {"step_type": "input"}},
+    }
+    template, shuffled = spark.createDataFrame(arrow_table(source, [row])), []
+
+    def of_shops(count: int):
+        shops = template.withColumn(
+            "uuid", F.explode(F.expr(f"sequence(1, {count})::array<string>"))
+        )
+        return shops.withColumn("user_id", F.col("uuid")).select(template.columns)
+
+    for stored in (10, 8000):
+        table = Run(spark, "unused", settings).target(f"of_{stored}", partition_by)
+        fold(of_shops(stored), table, {})
+        with plans_run(spark) as plans:
+            shuffled.append(rows_shuffled(spark, partial(fold, of_shops(5), table, {})))
+        assert table.read().count() == stored
+        assert_scales("\n".join(plans))
+    assert 0 < shuffled[1] <= 1.5 * shuffled[0] < 200
 
 
 def test_the_folder_that_a_delivery_lands_in_does_not_matter(spark, tmp_path, settings):
@@ -116,7 +170,8 @@ def test_a_running_stream_takes_all_new_files_at_once(spark, settings, land):
     stream = runner.read_arrivals(run, INSTALLS, "_id")
     for install in "abc":
         land(INSTALLS, [{"_id": install}])
-    query = runner.start(stream, run.table("shops"), fold_installs, settings.stream_interval)
+    table = run.target("shops", by_bucket("shop_subdomain", 2))
+    query = runner.start(stream, table, fold_installs, settings.stream_interval)
     try:
         query.processAllAvailable()
         land(INSTALLS, [{"_id": "d"}])

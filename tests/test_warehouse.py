@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import OddTables
-from tests.support import assert_same_rows, at, defined_rows, rows_of
+from tests.support import assert_same_rows, at, configured, defined_rows, rows_of
 from tillhouse import Run, Settings
 from tillhouse.marts.shops import shops_mart
 from tillhouse.plans import warehouse
@@ -37,7 +37,9 @@ def copy(built, settings) -> Run:
 
 
 def folders(run: Run) -> dict[str, list[str]]:
-    return {model.name: run.table(model.name).folders() for model in warehouse.MODELS}
+    return {
+        model.name: sorted(run.table(model.name).read().inputFiles()) for model in warehouse.MODELS
+    }
 
 
 def changed(run: Run, before: dict[str, list[str]]) -> set[str]:
@@ -103,10 +105,12 @@ def test_the_shop_mart_is_the_same_when_built_alone(built):
 
 
 @pytest.mark.parametrize("name", ["stg_shops", "shops_mart"])
-def test_shop_tables_are_stored_by_day_of_first_install(built, name):
-    for file in built.table(name).read().inputFiles():
-        days = pq.read_table(file)["first_installed_on_pt"].drop_null().to_pylist()
-        assert days == sorted(days)
+def test_each_file_of_a_shop_table_holds_its_own_range_of_install_days(copy, name):
+    with configured(copy.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        warehouse.build_models(copy, warehouse.select_models([name]))
+    files = sorted(copy.spark.read.parquet(f"{copy.out_dir}/{name}").inputFiles())
+    days = [pq.read_table(file)["first_installed_on_pt"].drop_null().to_pylist() for file in files]
+    assert len(files) > 3 and sum(days, []) == sorted(sum(days, []))
 
 
 def test_data_tests_count_what_brute_force_counts(built):

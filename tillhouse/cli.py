@@ -50,6 +50,8 @@ def _parser() -> argparse.ArgumentParser:
         type=_utc_time,
         help="cut-off and run date, as an ISO date or time in UTC (default: now)",
     )
+    common.add_argument("--lookup-dir", help="folder of the hand-kept lists, as CSV files")
+    common.add_argument("--payout-dir", help="folder of the payout exports, as CSV files")
     common.add_argument("--time-zone", help="zone of the local times")
     common.add_argument("--settings", type=Path, help="TOML file of further settings")
     common.add_argument("--buckets", type=int, help="partitions of a new upserted table")
@@ -80,7 +82,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from 'tillhouse list'")
     run.add_argument("--use-stored", action="store_true", help="read models as they are stored")
     run.add_argument("--every", dest="stream_interval", help="keep streaming, as in '1 minute'")
-    add("compact", _compact, common).add_argument("table", help="name of a stored table")
     return parser
 
 
@@ -144,15 +145,6 @@ def _run_job(run: Run, options: argparse.Namespace) -> int:
     return 0
 
 
-def _compact(run: Run, options: argparse.Namespace) -> int:
-    """Merge a table's small files, and list the folders that it no longer uses."""
-    table = run.table(options.table)
-    table.compact()
-    for folder in table.unused_folders():
-        print(folder)
-    return 0
-
-
 def _verdict(run: Run) -> int:
     notes = run.table(warehouse.TEST_RESULTS).notes
     print(f"failed data tests: {notes['failed_tests']}")

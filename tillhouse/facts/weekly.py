@@ -47,7 +47,7 @@ def weekly_funnel_snapshot(
 ) -> DataFrame:
     """Add the day's figures to the stored snapshots, in place of any it has, and return them."""
     run = Run(spark, data_dir, settings)
-    table = run.table("weekly_funnel_snapshot", by_period("dt", "day"))
+    table = run.target("weekly_funnel_snapshot", by_period("dt", "day"))
     table.replace_partitions([settings.day], weekly_figures(run))
     return table.read([settings.day])
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import project
+from tillhouse.operators.columns import named, project
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import merge_into
@@ -46,24 +46,26 @@ def append_new(rows: DataFrame, target: Table, mark: str) -> DataFrame:
     return target.read()
 
 
-def upsert_new(versions: DataFrame, target: Table, keys: Sequence[str], mark: str) -> DataFrame:
-    """Upsert the newest version of each key beyond the mark, and return the target.
+def upsert_new(
+    versions: DataFrame, target: Table, keys: Sequence[str], age: str, mark: str
+) -> DataFrame:
+    """Take the versions beyond the ``mark``, keep each key's newest by ``age``; return the target.
 
-    ``inserted_run`` and ``last_run`` tell which run first stored a row and which last wrote it.
+    A row's stored mark is the highest of all its versions, so that even an outdated version is
+    taken only once. ``inserted_run`` and ``last_run`` tell which run first stored the row and which
+    last wrote it.
     """
-    values = [name for name in versions.columns if name not in (*keys, mark)]
+    values = [name for name in dict.fromkeys([age, mark, *versions.columns]) if name not in keys]
 
     def newest(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy(*keys).agg(
-            F.max(F.struct(mark, *values)).alias("newest"),
-            F.min("inserted_run").alias("inserted_run"),
-            F.max("last_run").alias("last_run"),
-        )
-        return merged.select(*keys, "newest.*", "inserted_run", "last_run").select(rows.columns)
+        latest = F.max(F.struct(*values))
+        kept = {name: latest[name] for name in values} | {mark: F.max(mark)}
+        totals = named(**kept, inserted_run=F.min("inserted_run"), last_run=F.max("last_run"))
+        return rows.groupBy(*keys).agg(*totals).select(rows.columns)
 
     changes, notes = next_load(versions, target, mark)
     this_run = dict.fromkeys(["inserted_run", "last_run"], F.lit(notes["run_no"]))
-    merge_into(target, changes.withColumns(this_run), newest, notes)
+    merge_into(target, changes.withColumns(this_run), keys, newest, notes)
     return target.read()
 
 
@@ -80,11 +82,15 @@ def append_tasks(run: Run, tasks: DataFrame) -> DataFrame:
         created_at="_created_at",
         loaded_at=LOADED_AT,
     )
-    return append_new(rows, run.table("tasks"), "loaded_at")
+    return append_new(rows, run.target("tasks"), "loaded_at")
+
 
+def merge_workflows(run: Run, versions: DataFrame, *, in_order: bool = False) -> DataFrame:
+    """Bring the table ``workflow_states`` up to date from versions of raw workflow rows.
 
-def merge_workflows(run: Run, versions: DataFrame) -> DataFrame:
-    """Bring the table ``workflow_states`` up to date from versions of raw workflow rows."""
+    The mark is the load time, or a change that is loaded late would be lost. Only a feed that
+    arrives ``in_order`` of its changes can use their time instead.
+    """
     rows = project(
         versions,
         workflow_id="_id",
@@ -92,9 +98,11 @@ def merge_workflows(run: Run, versions: DataFrame) -> DataFrame:
         updated_at="updated_at",
         is_enabled="enabled",
         is_deleted=DELETED,
+        loaded_at=LOADED_AT,
     )
-    target = run.table("workflow_states", by_bucket("workflow_id", run.settings.buckets))
-    return upsert_new(rows, target, ["workflow_id"], "updated_at")
+    rows, mark = (rows.drop("loaded_at"), "updated_at") if in_order else (rows, "loaded_at")
+    target = run.target("workflow_states", by_bucket("workflow_id", run.settings.buckets))
+    return upsert_new(rows, target, ["workflow_id"], "updated_at", mark)
 
 
 def load_new_tasks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,5 +116,5 @@ def load_changed_workflows(
 ) -> DataFrame:
     """Upsert the workflows that changed since the last run. Deleted ones stay, flagged."""
     run = Run(spark, data_dir, settings)
-    changed_at = F.greatest("created_at", "updated_at")
-    return merge_workflows(run, run.read(WORKFLOWS).withColumn("updated_at", changed_at))
+    versions = run.read(WORKFLOWS).withColumn("updated_at", F.greatest("created_at", "updated_at"))
+    return merge_workflows(run, versions).drop("loaded_at")

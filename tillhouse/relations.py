@@ -10,8 +10,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.scratch import new_scratch_folder
+from tillhouse.sinks.scratch import new_scratch_folder, offer_output_folder
 from tillhouse.sinks.table import Notes, Table
+from tillhouse.sources.files import read_lines
 
 
 @dataclass(frozen=True)
@@ -19,11 +20,13 @@ class Source:
     """A raw table, found as the Parquet file or folder ``<data_dir>/<name>.parquet``.
 
     ``columns_per_app`` is repeated for each app of the suite, with ``{app}`` filled in.
+    ``files_setting`` names the setting of a folder whose CSV files can stand in for the table.
     """
 
     name: str
     columns: str
     columns_per_app: str | None = None
+    files_setting: str | None = None
 
     def schema(self, settings: Settings) -> str:
         if self.columns_per_app is None:
@@ -37,13 +40,13 @@ class Model:
     """A table derived from others.
 
     ``build`` gets one DataFrame per input, and ``spark`` or ``settings`` if it names them.
-    Rows that share a value of ``cluster_by`` are stored together, so filters on it skip the rest.
+    Each stored file holds one range of the columns ``cluster_by``, so filters skip the others.
     """
 
     name: str
     build: Callable[..., DataFrame]
     inputs: tuple[Source | Model, ...] = ()
-    cluster_by: str | None = None
+    cluster_by: tuple[str, ...] = ()
 
     def depends_on(self, names: Collection[str]) -> bool:
         """Whether any of the named relations feeds this model, directly or not."""
@@ -74,6 +77,7 @@ class Run:
         self.settings = settings
         self._frames = dict(given or {})
         self._stored: set[str] = set()
+        offer_output_folder(spark, settings.out_dir)
 
     @cached_property
     def out_dir(self) -> str:
@@ -82,9 +86,15 @@ class Run:
     def path(self, source: Source) -> str:
         return f"{self.data_dir}/{source.name}.parquet"
 
-    def table(self, name: str, partition_by: str | None = None) -> Table:
+    def table(self, name: str) -> Table:
         """The stored table of that name, which need not exist yet."""
-        return Table(self.spark, f"{self.out_dir}/{name}", partition_by)
+        return Table(self.spark, f"{self.out_dir}/{name}")
+
+    def target(self, name: str, partition_by: str | None = None) -> Table:
+        """A table that this run updates, with the last change of a stopped run completed."""
+        table = Table(self.spark, f"{self.out_dir}/{name}", partition_by)
+        table.finish_swap()
+        return table
 
     def has_stored(self, model: Model) -> bool:
         """Whether this run reads the model from its stored table."""
@@ -113,8 +123,9 @@ class Run:
         """Replace the model's stored table. Models built after it read that table."""
         rows = self._derive(model)
         if model.cluster_by:
-            # Unlike range partitioning, this needs no first pass over the rows to find the ranges.
-            rows = rows.hint("rebalance", model.cluster_by).sortWithinPartitions(model.cluster_by)
+            rows = rows.repartitionByRange(*model.cluster_by).sortWithinPartitions(
+                *model.cluster_by
+            )
         self._frames[model.name] = self.store(model.name, rows, notes)
         self._stored.add(model.name)
         return self._frames[model.name]
@@ -134,6 +145,8 @@ class Run:
 
     def _derive(self, relation: Relation) -> DataFrame:
         if isinstance(relation, Source):
+            if folder := relation.files_setting and getattr(self.settings, relation.files_setting):
+                return read_lines(self.spark, folder)
             reader = self.spark.read.schema(relation.schema(self.settings))
             return reader.parquet(self.path(relation))
         wanted = inspect.signature(relation.build).parameters

@@ -61,13 +61,13 @@ def complete_bookings(plans: DataFrame, usage: DataFrame) -> DataFrame:
 
 def open_ledger(run: Run) -> Table:
     """The stored ledger, partitioned by day. The first use copies the raw ledger into it."""
-    table = run.table(LEDGER.name, by_period("dt", "day"))
+    table = run.target(LEDGER.name, by_period("dt", "day"))
     if not table.exists:
         rows = run.read(LEDGER)
         (last_id,) = rows.agg(or_zero(F.max("id"))).first()
         tasks = max(run.spark.sparkContext.defaultParallelism, count_files(rows))
         by_days = rows.repartitionByRange(tasks, "dt", "id")
-        table.replace(by_days, {"last_id": last_id}, arranged=True)
+        table.replace(by_days, {"last_id": last_id})
     return table
 
 
@@ -88,4 +88,4 @@ def rewrite_days(table: Table, days: Collection[date], kept: DataFrame, new: Dat
     numbered = new.withColumn("id", F.monotonically_increasing_id() + (last_id + 1))
     numbered, dealt = materialize_and_measure(numbered, last_id=F.max("id"))
     notes = {"last_id": dealt["last_id"] or last_id}
-    table.replace_partitions(days, kept.unionByName(numbered), notes)
+    table.replace_partitions(days, kept.unionByName(numbered).hint("rebalance", "dt"), notes)

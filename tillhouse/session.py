@@ -15,6 +15,13 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A warehouse build compiles several hundred classes, and streams need theirs for every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The events that a stream has seen are too many for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Listing a table of daily partitions would otherwise take a task per day.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording a Python call site for each expression dominates the planning of wide models.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -59,14 +59,16 @@ class Settings:
             created from then on, and trailing windows and snapshots count from its day.
         time_zone: The business's own zone. Columns ending in ``_pt`` are in this zone.
         out_dir: The folder of the stored tables. Without one, a job that must store something
-            uses a new folder under ``spark.checkpoint.dir``, and reports stay lazy views.
+            uses a new scratch folder, and reports stay lazy views.
+        lookup_dir, payout_dir: Folders of the hand-kept lists and of the payout exports, as CSV
+            files. Without them, jobs read the tables of lines that a loader has made of the files.
         use_stored: Read the models that a job needs from ``out_dir``, where they are stored,
             instead of deriving them anew. That is much cheaper, and as fresh as their last build.
         activation_tasks: How many billable tasks make a shop an activated one.
         buckets: How many partitions a table gets that is updated by key. Only the partitions
             that hold a changed key are rewritten, so raise it with the size of the tables.
-        period: The partitions of a table that a stream updates by time: 'month', 'week' or 'day'.
-            A batch reads only the periods that it touches, so shorten it as the feeds grow.
+        period: The partitions of a table that a stream updates by time: 'day', 'week' or 'month'.
+            A batch rewrites only the periods that it touches; small feeds do better with long ones.
         stream_interval: How often a streaming job looks for new files, such as '1 minute'.
             Without one, it works off what has arrived and ends.
         admin_url, recordings_url: Links shown per shop; ``{shop}`` stands for its subdomain.
@@ -75,10 +77,12 @@ class Settings:
     as_of: datetime = datetime(2025, 6, 30)
     time_zone: str = "America/Los_Angeles"
     out_dir: str | None = None
+    lookup_dir: str | None = None
+    payout_dir: str | None = None
     use_stored: bool = False
     activation_tasks: int = 50
     buckets: int = 8
-    period: str = "month"
+    period: str = "day"
     stream_interval: str | None = None
     sibling_apps: tuple[str, ...] = SIBLING_APPS
     pro_apps: tuple[str, ...] = PRO_APPS

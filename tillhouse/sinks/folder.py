@@ -1,7 +1,11 @@
-"""Listing and small files on whatever file system Spark itself is configured to reach."""
+"""Listing, renaming and small files on whatever file system Spark itself is configured to reach."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection
+from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,22 +24,25 @@ class Folder:
         """Whether the path is there and is a folder, not a file."""
         return self._files.isDirectory(self._root)
 
-    def names(self) -> list[str]:
-        """The entries of the folder in sorted order, without hidden ones and markers."""
+    def names(self, markers: bool = False) -> list[str]:
+        """The entries in sorted order, without hidden ones. Markers begin with '_'."""
         if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(name for name in names if not name.startswith("." if markers else (".", "_")))
 
     def last_name(self, pattern: str) -> str | None:
         """The highest name that matches a glob pattern, without fetching all the others."""
         matches = self._files.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
+    def read_json(self, name: str) -> dict[str, Any]:
+        """The object in a small file; an empty one if the file is not there."""
+        if not self._files.exists(self._child(name)):
+            return {}
         stream = self._files.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
@@ -50,11 +57,26 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def move(self, names: Collection[str], target: Folder) -> None:
+        """Rename entries into another folder, which has none of those names."""
+        if names:
+            self._files.mkdirs(target._root)
+        for name in names:
+            if not self._files.rename(self._child(name), target._child(name)):
+                raise OSError(f"cannot move {self.path}/{name} to {target.path}")
+
+    def delete(self) -> None:
+        """Remove the folder. This is only for one that the same run has made and filled."""
+        self._files.delete(self._root, True)
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size in bytes of a file."""
-    location = Folder(spark, path)
-    return location._files.getFileStatus(location._root).getLen()
+def file_version(spark: SparkSession, uri: str) -> str | None:
+    """The size and time of a file, which change with its content; None if it is gone."""
+    location = Folder(spark, unquote(uri))
+    if not location._files.exists(location._root):
+        return None
+    status = location._files.getFileStatus(location._root)
+    return f"{status.getLen()} bytes at {status.getModificationTime()}"

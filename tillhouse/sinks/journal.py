@@ -21,7 +21,7 @@ class Journal:
         self._folder = Folder(spark, path)
         name = self._folder.last_name("*.json")
         self._number = int(name.removesuffix(".json")) if name else 0
-        self.latest: dict[str, Any] = json.loads(self._folder.read_text(name)) if name else {}
+        self.latest: dict[str, Any] = self._folder.read_json(name) if name else {}
 
     def add(self, record: dict[str, Any]) -> None:
         self._folder.add_text(f"{self._number + 1:012d}.json", json.dumps(record, indent=1))

@@ -1,31 +1,60 @@
-"""Upserts into a stored table."""
+"""Upserts into a stored table, which shuffle the changed keys and not the table."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillhouse.operators.spreading import shuffle_partitions
 from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes, Table
 
+# Keys are ids, subdomains and days, so this many make a broadcast of some tens of megabytes.
+BROADCAST_KEYS = 500_000
+ROWS_PER_FILE = 2_000_000
+
 
 def merge_into(
     table: Table,
     changes: DataFrame,
+    keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     notes: Notes | None = None,
 ) -> None:
-    """Fold ``changes`` into ``table``, rewriting only the partitions that they fall in.
+    """Fold ``changes`` into a partitioned table, rewriting only the partitions that they fall in.
 
     ``combine`` reduces rows of the table's shape to one per key. It is applied to the changes
-    alone and then to its own result together with the stored rows, so it must not matter how the
-    rows are grouped into calls.
+    alone and then to its own result together with the stored rows of the same keys, so it must not
+    matter how the rows are grouped into calls. All other rows pass straight from file to file.
     """
-    if not table.exists:
-        table.replace(combine(changes), notes)
-        return
     with cached(combine(changes)) as reduced:
-        touched = table.partitions_of(reduced)
-        merged = combine(reduced.unionByName(table.read(touched)))
-        table.replace_partitions(touched, merged, notes)
+        touched = dict(reduced.groupBy(table.partition_name()).count().collect())
+        fullest = max(touched.values(), default=0)
+        if not table.exists:
+            table.replace(arrange(table, reduced, keys, fullest), notes)
+            return
+        changed, unchanged = split_by(
+            table.read(touched), reduced.select(*keys), sum(touched.values())
+        )
+        merged = arrange(table, combine(reduced.unionByName(changed)), keys, fullest)
+        table.replace_partitions(touched, unchanged.unionByName(merged), notes)
+
+
+def split_by(stored: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that have one of ``count`` keys, and the others.
+
+    A backlog of more keys than can be broadcast is large enough to be worth a shuffled join.
+    """
+    others = keys.toDF(*(f"_other_{name}" for name in keys.columns))
+    others = F.broadcast(others) if count <= BROADCAST_KEYS else others
+    is_same = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in keys.columns]
+    return stored.join(others, is_same, "left_semi"), stored.join(others, is_same, "left_anti")
+
+
+def arrange(table: Table, rows: DataFrame, keys: Sequence[str], fullest: int) -> DataFrame:
+    """Group rows by partition, in as many files as the number in the ``fullest`` one calls for."""
+    file = F.pmod(F.hash(*keys), max(1, math.ceil(fullest / ROWS_PER_FILE)))
+    return rows.repartition(shuffle_partitions(rows.sparkSession), table.partition_name(), file)

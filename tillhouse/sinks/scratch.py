@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -13,16 +11,26 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_OUTPUT_SETTING = "tillhouse.scratch.inOutputFolder"
+
+
+def offer_output_folder(spark: SparkSession, out_dir: str | None) -> None:
+    """Name the current job's output folder as the place for scratch space, if there is no other."""
+    spark.conf.set(_OUTPUT_SETTING, f"{out_dir}/_scratch" if out_dir else "")
+
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A path that nothing uses yet, under the folder that the cluster names for checkpoints."""
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+    """A path that nothing uses yet, on storage that all executors share.
+
+    It lies in the folder that the cluster names for checkpoints, else in the job's output folder,
+    else in Spark's warehouse.
+    """
+    context, setting = spark.sparkContext, spark.conf.get
+    shared = setting(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not (shared := shared or setting(_OUTPUT_SETTING, None)):
+        shared = f"{setting('spark.sql.warehouse.dir')}/_scratch"
+        if shared.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
-        shared = context.getCheckpointDir()
     return f"{shared.rstrip('/')}/tillhouse-{context.applicationId}/{uuid4().hex}"
 
 

@@ -1,13 +1,14 @@
-"""Parquet tables whose every change takes effect completely or not at all.
+"""Stored tables: plain Parquet folders, which a job that is stopped never leaves half-written.
 
-Spark's own overwrite mode deletes the old files before the new ones are safe, and its append mode
-shows the files of a job that died while committing. So each write goes to a new folder under
-``data/``, and only then a record in ``commits/`` names the folders that now make up the table.
-A job that is stopped leaves the previous state readable, and may read the table it is replacing.
+Spark's own overwrite mode deletes the old files before the new ones are safe, and cannot read the
+table that it replaces. So Spark writes into ``_work/<table>`` beside the table, and the finished
+files are swapped in by renaming. What they replace is moved to ``_replaced/<table>``. A small
+marker exists while the swap lasts, so that the next run can finish one that was stopped.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Collection, Mapping
 from datetime import date
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sinks.folder import Folder
-from tillhouse.sinks.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,9 @@ Notes = Mapping[str, Any]
 Partitions = Collection[str | date]
 
 _PARTITION = "partition"
-_WHOLE_TABLE = "all"
+# Only a table that a later run carries on with has this file, for its notes and partitioning.
+_STATE = "_state.json"
+_MARKER = "swap.json"
 
 
 def by_period(column: str, period: str) -> str:
@@ -44,139 +46,134 @@ def by_bucket(column: str, buckets: int) -> str:
 
 
 class Table:
-    """A stored table, as of the moment it was opened plus the changes made through this object.
+    """A stored table, which need not exist yet. Only one job may write it at a time.
 
-    ``partition_by`` comes from ``by_period`` or ``by_bucket``. It applies when the table is created
-    or replaced; other changes keep to the partitioning of the stored rows. The ``notes`` of a
-    change are committed together with it, which is how jobs remember what they have already done.
+    ``partition_by`` comes from ``by_period`` or ``by_bucket``. It applies to a new table;
+    after that, changes keep to the partitioning of the stored rows. The ``notes`` of a change take
+    effect together with it, which is how jobs remember what they have already done.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
+        parent, name = path.rsplit("/", 1)
         self.spark = spark
         self.path = path
-        self._wanted_partition_by = partition_by
-        self._commits = Journal(spark, f"{path}/commits")
+        self._folder = Folder(spark, path)
+        self._work = Folder(spark, f"{parent}/_work/{name}")
+        self._replaced = f"{parent}/_replaced/{name}"
+        self._own_entries: set[str] = set()
+        self._swap = self._work.read_json(_MARKER)
+        self._state = self._swap["state"] if self._swap else self._folder.read_json(_STATE)
+        self._partition_by = self._state.get("partition_by", partition_by)
 
     @property
     def exists(self) -> bool:
-        return bool(self._commits.latest)
+        return bool(self._state or self._folder.names())
 
     @property
     def notes(self) -> Notes:
-        return self._commits.latest.get("notes", {})
-
-    def folders(self, partitions: Partitions | None = None) -> list[str]:
-        """The plain Parquet folders that hold the table, or some of its partitions."""
-        names = self._layout if partitions is None else set(map(str, partitions))
-        return sorted(f"{self.path}/{part}" for n in names for part in self._layout.get(n, ()))
+        return self._state.get("notes", {})
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The rows, or those of some partitions. The frame is valid until the table changes."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return self.spark.read.schema(self._schema).parquet(*self.folders(partitions))
+        if not self._state:
+            return self.spark.read.parquet(self.path)
+        rows = self.spark.read.schema(self._schema).parquet(*self._paths(partitions))
+        return rows.drop(_PARTITION) if self._partition_by else rows
 
     def partition_name(self) -> Column:
-        """An expression for the partition that a row belongs in."""
-        return _partition_name(self._partition_by) if self._partition_by else F.lit(_WHOLE_TABLE)
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions these rows belong in: one name per period or bucket."""
-        return [name for (name,) in rows.select(self.partition_name()).distinct().collect()]
-
-    def replace(
-        self, rows: DataFrame, notes: Notes | None = None, *, arranged: bool = False
-    ) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored.
+        """An expression for the partition that a row of a partitioned table belongs in."""
+        return F.coalesce(F.expr(self._partition_by).cast("string"), F.lit("none"))
 
-        ``arranged`` says that the rows are already grouped by partition, which saves a shuffle.
-        """
-        partition_by = self._wanted_partition_by or self._partition_by
-        self._write(rows, partition_by, {}, notes or {}, arranged)
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored."""
+        self._write(rows, None, notes or {})
         return self.read()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add ``rows`` without rewriting anything."""
+        """Add ``rows`` to a table without partitions, and rewrite nothing."""
+        if self._partition_by:
+            raise ValueError(f"{self.path} is changed by replacing its partitions")
         self.replace_partitions([], rows, notes)
 
     def replace_partitions(
         self, partitions: Partitions, rows: DataFrame, notes: Notes | None = None
     ) -> None:
-        """Drop the named partitions and add ``rows``. Other partitions keep their files."""
-        if self.exists:
-            if set(rows.columns) != set(self._schema.names):
-                raise ValueError(f"{self.path} has the columns {self._schema.names}")
-            rows = rows.to(self._schema)
-        dropped = set(map(str, partitions))
-        kept = {name: parts for name, parts in self._layout.items() if name not in dropped}
-        self._write(rows, self._partition_by, kept, {**self.notes, **(notes or {})})
-
-    def compact(self, max_appends: int = 0) -> None:
-        """Merge the small files of each partition that has been appended to more than so often."""
-        scattered = [name for name, parts in self._layout.items() if len(parts) > 1 + max_appends]
-        rows = self.read(scattered)
-        if scattered:
-            self.replace_partitions(scattered, rows.hint("rebalance"))
-
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and unfinished writes.
-
-        Nothing is deleted here, because only the owner of the storage knows when the last reader
-        of an old version has finished and whether a write is still going on.
+        """Put ``rows`` in the place of the named partitions and of any others that they fall in.
+
+        Rows are not shuffled here, so each task writes a file for every partition that it has.
         """
-        used = set(self.folders())
-        unused = []
-        for write in Folder(self.spark, f"{self.path}/data").names():
-            path = f"{self.path}/data/{write}"
-            if path not in used:
-                parts = [f"{path}/{name}" for name in Folder(self.spark, path).names()]
-                unused += [path] if used.isdisjoint(parts) else sorted(set(parts) - used)
-        return unused
+        if self.exists:
+            schema = self.read([]).schema
+            if set(rows.columns) != set(schema.names):
+                raise ValueError(f"{self.path} has the columns {schema.names}")
+            rows = rows.to(schema)
+        self._write(rows, _entries(partitions), {**self.notes, **(notes or {})})
+
+    def finish_swap(self) -> None:
+        """Carry out the marked swap, if there is one. Any step may have been done before."""
+        if not self._swap:
+            return
+        written, replaced = self._swap_folders()
+        self._folder.move(self._still_to_replace(), replaced)
+        written.move(written.names(markers=True), self._folder)
+        self._work.move([_MARKER], written)
+        self._swap = {}
 
     @property
     def _schema(self) -> StructType:
-        return StructType.fromJson(self._commits.latest["schema"]).toNullable()
-
-    @property
-    def _layout(self) -> dict[str, list[str]]:
-        return self._commits.latest.get("layout", {})
-
-    @property
-    def _partition_by(self) -> str | None:
-        return self._commits.latest.get("partition_by", self._wanted_partition_by)
-
-    def _write(
-        self,
-        rows: DataFrame,
-        partition_by: str | None,
-        kept: dict[str, list[str]],
-        notes: Notes,
-        arranged: bool = False,
-    ) -> None:
-        folder = f"data/{uuid4().hex}"
-        path = f"{self.path}/{folder}"
-        if partition_by is None:
-            rows.write.parquet(path)
-            written = {_WHOLE_TABLE: folder}
+        return StructType.fromJson(self._state["schema"]).toNullable()
+
+    def _swap_folders(self) -> tuple[Folder, Folder]:
+        paths = (f"{folder}/{self._swap['change']}" for folder in (self._work.path, self._replaced))
+        return tuple(Folder(self.spark, path) for path in paths)
+
+    def _still_to_replace(self) -> set[str]:
+        return set(self._swap["replaces"]) - set(self._swap_folders()[1].names(markers=True))
+
+    def _paths(self, partitions: Partitions | None) -> list[str]:
+        """Where the rows are. A reader leaves a swap alone, as its writer may still be at it."""
+        if partitions is None and not self._swap:
+            return [self.path]
+        places = dict.fromkeys(self._folder.names(), self.path)
+        if self._swap:
+            written, _ = self._swap_folders()
+            places = dict.fromkeys(places.keys() - self._still_to_replace(), self.path)
+            places |= dict.fromkeys(written.names(), written.path)
+        wanted = places.keys() if partitions is None else places.keys() & _entries(partitions)
+        return [f"{places[name]}/{name}" for name in sorted(wanted)]
+
+    def _write(self, rows: DataFrame, dropped: set[str] | None, notes: Notes) -> None:
+        """Write rows that replace the ``dropped`` entries of the folder, or all if that is None."""
+        self.finish_swap()
+        change = uuid4().hex
+        written = Folder(self.spark, f"{self._work.path}/{change}")
+        if self._partition_by:
+            named = rows.withColumn(_PARTITION, self.partition_name())
+            named.write.partitionBy(_PARTITION).parquet(written.path)
         else:
-            named = rows.withColumn(_PARTITION, _partition_name(partition_by))
-            if not arranged:
-                # This gives a small partition one file, and splits a large one over many tasks.
-                named = named.hint("rebalance", _PARTITION)
-            named.write.partitionBy(_PARTITION).parquet(path)
-            written = {
-                entry.removeprefix(f"{_PARTITION}="): f"{folder}/{entry}"
-                for entry in Folder(self.spark, path).names()
-            }
-        layout = kept | {name: [*kept.get(name, ()), part] for name, part in written.items()}
-        self._commits.add(
-            {
-                "notes": dict(notes),
-                "partition_by": partition_by,
-                "layout": layout,
-                "schema": rows.schema.jsonValue(),
-            }
-        )
-        log.info("committed %s %s", self.path, dict(notes) or "")
+            rows.write.parquet(written.path)
+        schema = rows.schema.jsonValue()
+        state = {"notes": dict(notes), "partition_by": self._partition_by, "schema": schema}
+        if notes or self._partition_by:
+            written.add_text(_STATE, json.dumps(state))
+
+        new = set(written.names(markers=True))
+        dropped = {*self._folder.names(), _STATE} if dropped is None else dropped
+        old = (dropped | new).intersection(self._folder.names(markers=True))
+        swap = {"change": change, "replaces": sorted(old), "state": state}
+        self._work.add_text(_MARKER, json.dumps(swap))
+        self._swap, self._state = swap, state
+        _, replaced = self._swap_folders()
+        self.finish_swap()
+
+        written.delete()
+        # A stream does not keep a copy per batch, but what an earlier run wrote is never deleted.
+        if old and old <= self._own_entries:
+            replaced.delete()
+        self._own_entries |= new
+        log.info("stored %s %s", self.path, dict(notes) or "")
 
 
 def attach(spark: SparkSession, out_dir: str) -> list[str]:
@@ -188,5 +185,5 @@ def attach(spark: SparkSession, out_dir: str) -> list[str]:
     return names
 
 
-def _partition_name(partition_by: str) -> Column:
-    return F.coalesce(F.expr(partition_by).cast("string"), F.lit("none"))
+def _entries(partitions: Partitions) -> set[str]:
+    return {f"{_PARTITION}={partition}" for partition in partitions}

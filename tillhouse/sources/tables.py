@@ -91,8 +91,8 @@ RATES = Source(
 )
 
 _FILE_LINES = "line_id bigint, file_name string, line_no int, line string"
-LOOKUP_LINES = Source("lookup_lines", _FILE_LINES)
-PAYOUT_LINES = Source("payout_lines", _FILE_LINES)
+LOOKUP_LINES = Source("lookup_lines", _FILE_LINES, files_setting="lookup_dir")
+PAYOUT_LINES = Source("payout_lines", _FILE_LINES, files_setting="payout_dir")
 
 
 def live(rows: DataFrame) -> DataFrame:

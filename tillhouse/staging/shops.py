@@ -11,6 +11,7 @@ from tillhouse.operators.columns import named, project, stack, tagged, with_fiel
 from tillhouse.quality.expectations import build_and_test, min_rows, not_null, unique
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.lookups import CUSTOM_APPS, STAFF
 from tillhouse.sources.tables import INSTALLS, PROFILES, live
 from tillhouse.staging.notes import summarize_notes
@@ -35,6 +36,7 @@ _STORE_FIELDS = {
 
 # What a shop takes over from its record without change.
 _ORIGIN = ("provider", "utm_source", "utm_campaign", "utm_medium", "referer")
+_RECORD = ("_id", "status", *_STORE_FIELDS, *_ORIGIN)
 DOCUMENTS = ("shopify", "billing", "analytics", "wizard", "entitlements")
 
 
@@ -51,14 +53,15 @@ def stage_shops(
     its install times and notes. Uninstall times are in local time already, and come from the user
     profile or the end of a custom app; an older uninstall gives negative minutes.
     """
-    installs = _valid_installs(installs, settings)
+    valid = materialize(_valid_installs(installs, settings))
     uninstalls = profiles.groupBy(F.col("id").alias("shop_subdomain")).agg(
         F.max("apps_main_uninstalledat").alias("uninstalled_at")
     )
     shops = (
-        _collapse(installs, staff, custom_apps)
+        _collapse(valid, staff, custom_apps)
         .join(uninstalls, "shop_subdomain", "left")
-        .join(summarize_notes(installs), "shop_subdomain", "left")
+        .join(summarize_notes(valid), "shop_subdomain", "left")
+        .join(installs.select("_id", *DOCUMENTS), "_id", "left")
         .withColumn("trial_ends", documents.field(F.col("billing"), "plan.trial_ends"))
     )
     has_record = F.col("has_record")
@@ -102,7 +105,7 @@ STG_SHOPS = Model(
     "stg_shops",
     stage_shops,
     (INSTALLS, PROFILES, STAFF, CUSTOM_APPS),
-    cluster_by="first_installed_on_pt",
+    cluster_by=("first_installed_on_pt", "shop_subdomain"),
 )
 SHOP_TESTS = (
     unique(STG_SHOPS, "shop_subdomain"),
@@ -129,21 +132,20 @@ def stg_shops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 
 
 def _valid_installs(installs: DataFrame, settings: Settings) -> DataFrame:
-    """A null in any of the tested fields makes an install invalid."""
+    """The valid installs without their documents. A null in a tested field is invalid."""
     candidates = live(installs).where(
         (F.col("_created_at") < times.timestamp(settings.as_of))
         & (F.col("provider") != "assistant")
         & (F.col("status") != "banned")
     )
     with_store = with_fields(candidates, "shopify", _STORE_FIELDS)
-    return with_store.where(~F.col("store_plan").isin(*PLATFORM_STAFF_PLANS))
+    return with_store.where(~F.col("store_plan").isin(*PLATFORM_STAFF_PLANS)).select(
+        "uuid", "_created_at", "meta", *_RECORD
+    )
 
 
 def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) -> DataFrame:
-    """Installs and both lists meet in one grouping, which needs neither a window nor a join.
-
-    Each document of the record is an aggregate of its own, so the ones nobody reads are pruned.
-    """
+    """Installs and both lists meet in one grouping, which needs neither a window nor a join."""
     mentions = stack(
         [
             installs.withColumnRenamed("uuid", "shop_subdomain"),
@@ -154,8 +156,6 @@ def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) ->
     is_real = ~F.col("store_plan").isin(*DEVELOPMENT_PLANS)
     has_record = or_false(F.max(is_real)) & ~or_false(F.max("is_staff"))
     recency = F.when(is_real, F.struct("_created_at", "_id"))
-    parts = {name: F.col(name) for name in DOCUMENTS}
-    parts["record"] = F.struct("_id", "status", *_STORE_FIELDS, *_ORIGIN)
     custom_start = F.col("first_dt").cast("timestamp_ntz")
     summary = named(
         has_record=has_record,
@@ -163,7 +163,7 @@ def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) ->
         first_installed_at_utc=F.coalesce(F.min("_created_at"), F.min(custom_start)),
         latest_installed_at_utc=F.coalesce(F.max("_created_at"), F.max(custom_start)),
         custom_app_ended_on=F.max("last_dt"),
-        **{name: F.when(has_record, F.max_by(part, recency)) for name, part in parts.items()},
+        record=F.when(has_record, F.max_by(F.struct(*_RECORD), recency)),
     )
     shops = mentions.where(F.isnotnull("shop_subdomain")).groupBy("shop_subdomain").agg(*summary)
     return shops.where(F.col("has_record") | F.col("is_custom_app")).select("*", "record.*")

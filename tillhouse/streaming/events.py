@@ -2,51 +2,36 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import minutes_crossed, to_local
 from tillhouse.growth.lifecycle import lifecycle_marks
 from tillhouse.marts.shop_onboarding import match_funnel_steps
 from tillhouse.operators.columns import named, project, stack
-from tillhouse.operators.joins import only_in
 from tillhouse.operators.ordered import match_next_end
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.merge import merge_into
+from tillhouse.sinks.merge import ROWS_PER_FILE, arrange, merge_into, split_by
 from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
 from tillhouse.sources.lookups import FUNNEL_STEPS
 from tillhouse.sources.tables import EVENTS
-from tillhouse.streaming.runner import follow
+from tillhouse.streaming.runner import follow, read_arrivals
 
 # An install that is undone within this time, its end included, is a quick uninstall.
 QUICK_UNINSTALL = timedelta(hours=24)
 
-# After this many batches the files of a period are merged, or searching them would get ever slower.
-MAX_APPENDS = 50
 
-
-def fold_events(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str) -> None:
-    """Append the events that the table lacks. Deliveries of one event differ only in arrival.
-
-    They share their time, so only the stored periods that the batch touches are searched. Those
-    are first narrowed to the batch's ids, which for a small batch takes a scan and no shuffle.
-    """
-    events = batch.drop("received_at").distinct()
-    events = events.withColumn("event_date_pt", F.to_date(to_local("ts", time_zone)))
-    if not table.exists:
-        table.replace(events, notes)
-        return
-    with cached(events):
-        stored = table.read(table.partitions_of(events))
-        known = only_in(stored, events.select("id").distinct(), "id")
-        is_same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in events.columns]
-        table.append(events.alias("new").join(known.alias("known"), is_same, "left_anti"), notes)
-    table.compact(MAX_APPENDS)
+def append_events(batch: DataFrame, table: Table, notes: Notes) -> None:
+    """Append new events in files of one range of time each, so that filters on time skip files."""
+    with cached(batch):
+        files = max(1, math.ceil(batch.count() / ROWS_PER_FILE))
+        table.append(batch.repartitionByRange(files, "ts", "id").sortWithinPartitions("ts"), notes)
 
 
 def fold_funnel(batch: DataFrame, table: Table, notes: Notes, *, funnel_steps: DataFrame) -> None:
@@ -58,40 +43,50 @@ def fold_funnel(batch: DataFrame, table: Table, notes: Notes, *, funnel_steps: D
         achieved_at="ts",
         steps=F.array("step_order"),
     )
-    merge_into(table, reached, _furthest_steps, notes)
+    merge_into(table, reached, ["shop_subdomain"], _furthest_steps, notes)
 
 
 def fold_lifecycle(batch: DataFrame, table: Table, notes: Notes) -> None:
     """Keep every distinct install and uninstall, and with each install its quick uninstall.
 
-    Either event of a pair may come first. A new event can only change matches up to a day before
-    it, so just those periods are matched anew, with the following ones in view.
+    Either event of a pair may come first. A new event can only change its own user's matches, up
+    to a day before it. So just those are matched anew, with the following days in view.
     """
-    a_day, time = F.lit(QUICK_UNINSTALL), F.col("ts")
-
-    def periods(marks: DataFrame, *times: Column) -> list[str]:
-        return table.partitions_of(marks.select(F.explode(F.array(*times)).alias("ts")))
-
+    a_day, time, keys = F.lit(QUICK_UNINSTALL), F.col("ts"), ["user_id", "handle"]
     with cached(lifecycle_marks(batch)) as marks:
-        changed = periods(marks, time - a_day, time)
+        shifted = marks.select("ts", F.explode(F.lit([-1, 0, 1])).alias("days"))
+        periods = shifted.withColumn("ts", time + F.col("days") * a_day)
+        counts = periods.groupBy(table.partition_name(), "days").count().collect()
+        changed = {period for period, days, _ in counts if days <= 0}
+        size = sum(count for _, days, count in counts if days == 0)
+
+        own, others = [], []
         if table.exists:
-            in_view = periods(stack([marks, table.read(changed)]), time, time + a_day)
-            marks = stack([marks, table.read(in_view)])
-        moments = match_next_end(marks, ["user_id", "handle"])
+            in_view = {period for period, _, _ in counts}
+            own.append(split_by(table.read(in_view), marks.select(keys), size)[0])
+            others.append(split_by(table.read(changed), marks.select(keys), size)[1])
+            # The end of a stored match may lie beyond the periods in view, so it is marked again.
+            ends = project(own[0], *keys, ts="next_end", is_start=F.lit(False), is_end=F.lit(True))
+            own.append(ends.where(F.isnotnull("ts")))
+        moments = match_next_end(stack([marks, *own]), keys)
         is_quick = F.col("is_start") & (F.col("next_end") <= time + a_day)
         matches = moments.withColumn("next_end", F.when(is_quick, F.col("next_end")))
-        rewritten = matches.where(table.partition_name().isin(changed))
-        table.replace_partitions(changed, rewritten, notes)
+        matches = arrange(table, matches.where(table.partition_name().isin(changed)), keys, size)
+        table.replace_partitions(changed, stack([matches, *others]), notes)
 
 
 def stream_event_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Land tracked events once each, however late and however often they are delivered."""
+    """Land tracked events once each, however late and however often they are delivered.
+
+    Deliveries of one event differ only in arrival. Spark's state store remembers the events, so the
+    stored table is never searched.
+    """
     run = Run(spark, data_dir, settings)
-    table = run.table("events", by_period("event_date_pt", settings.period))
-    fold = partial(fold_events, time_zone=settings.time_zone)
-    return follow(run, EVENTS, "received_at", table, fold)
+    events = read_arrivals(run, EVENTS, "received_at").drop("received_at").dropDuplicates()
+    events = events.withColumn("event_date_pt", F.to_date(to_local("ts", settings.time_zone)))
+    return follow(run, events, run.target("events"), append_events)
 
 
 def stream_funnel_progress(
@@ -99,9 +94,9 @@ def stream_funnel_progress(
 ) -> DataFrame:
     """Keep every shop's furthest onboarding step current as events arrive."""
     run = Run(spark, data_dir, settings)
-    table = run.table("funnel_progress", by_bucket("shop_subdomain", settings.buckets))
+    table = run.target("funnel_progress", by_bucket("shop_subdomain", settings.buckets))
     fold = partial(fold_funnel, funnel_steps=run.read(FUNNEL_STEPS))
-    progress = follow(run, EVENTS, "received_at", table, fold)
+    progress = follow(run, read_arrivals(run, EVENTS, "received_at"), table, fold)
     return progress.withColumn("steps_reached", F.size("steps")).drop("steps")
 
 
@@ -110,8 +105,8 @@ def stream_quick_uninstalls(
 ) -> DataFrame:
     """Flag the installs that are undone within a day, as lifecycle events arrive."""
     run = Run(spark, data_dir, settings)
-    table = run.table("install_matches", by_period("ts", settings.period))
-    matches = follow(run, EVENTS, "received_at", table, fold_lifecycle)
+    table = run.target("install_matches", by_period("ts", settings.period))
+    matches = follow(run, read_arrivals(run, EVENTS, "received_at"), table, fold_lifecycle)
     return project(
         matches.where(F.isnotnull("next_end")),
         "user_id",

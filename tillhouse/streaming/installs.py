@@ -12,7 +12,7 @@ from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import merge_into
 from tillhouse.sinks.table import Notes, Table, by_bucket
 from tillhouse.sources.tables import INSTALLS, LOADED_AT, live
-from tillhouse.streaming.runner import follow
+from tillhouse.streaming.runner import follow, read_arrivals
 
 
 def fold_installs(batch: DataFrame, table: Table, notes: Notes) -> None:
@@ -27,7 +27,7 @@ def fold_installs(batch: DataFrame, table: Table, notes: Notes) -> None:
         latest_installed_at="_created_at",
         install_count=F.lit(1),
     )
-    merge_into(table, installs, _one_row_per_shop, notes)
+    merge_into(table, installs, ["shop_subdomain"], _one_row_per_shop, notes)
 
 
 def stream_shop_upsert(
@@ -35,8 +35,8 @@ def stream_shop_upsert(
 ) -> DataFrame:
     """Maintain one current row per shop as install records arrive."""
     run = Run(spark, data_dir, settings)
-    table = run.table("current_shops", by_bucket("shop_subdomain", settings.buckets))
-    return follow(run, INSTALLS, LOADED_AT, table, fold_installs)
+    table = run.target("current_shops", by_bucket("shop_subdomain", settings.buckets))
+    return follow(run, read_arrivals(run, INSTALLS, LOADED_AT), table, fold_installs)
 
 
 def _one_row_per_shop(shops: DataFrame) -> DataFrame:

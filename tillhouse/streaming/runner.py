@@ -1,8 +1,8 @@
 """Streams into stored tables, with every record applied exactly once.
 
-Records here arrive weeks or months late and must still count, so no watermark could ever release
-state. The state is therefore the stored table itself: each micro-batch is reduced and folded into
-the partitions that it touches, and executors hold nothing between batches.
+Records here arrive weeks or months late and must still count, so there are no watermarks. Running
+values are kept in the stored table itself: each micro-batch is reduced and merged with the stored
+rows of its own keys, so what it shuffles does not grow with the table.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.spreading import count_files
 from tillhouse.relations import Run, Source
-from tillhouse.sinks.folder import Folder, file_size
+from tillhouse.sinks.folder import file_version
 from tillhouse.sinks.table import Notes, Table
 
 # Folds one batch into the table, in a single change that carries the notes.
@@ -29,63 +29,74 @@ MAX_FILES_PER_BATCH = 10_000
 
 
 def read_arrivals(run: Run, source: Source, arrival: str) -> DataFrame:
-    """A raw table as a stream with its declared schema.
+    """A raw table, be it a file or a folder, as a stream with its declared schema.
 
-    A folder is followed as files land in it. A single file cannot grow, so it is replayed: it is
-    cut once into files by the column ``arrival``, which are kept in the output folder.
+    Files are followed as they land. Spark puts a file into one batch whole, so a history of too few
+    files for several batches is replayed from pieces, cut once by the column ``arrival``.
     """
-    folder = run.path(source)
-    if not Folder(run.spark, folder).exists():
-        (folder,) = _cut_into_files(run, source, arrival).folders()
-    schema = StructType.fromDDL(source.schema(run.settings))
-    files_per_batch = MAX_FILES_PER_BATCH
-    if run.settings.stream_interval is None:
-        backlog = count_files(run.spark.read.schema(schema).parquet(folder))
-        files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), files_per_batch)
-    reader = run.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    # Subfolders such as 'arrived=2025-06-30' would add a column that tells deliveries apart.
-    return reader.parquet(folder).select(schema.names)
+    replay = _cut_history(run, source, arrival)
+    # As a pattern, the path may name a file as well as a folder.
+    landing = _follow_files(run, source, run.path(source).removesuffix("t") + "[t]")
+    later = landing.where(~F.col("_metadata.file_path").isin(list(replay.notes["files"])))
+    return _follow_files(run, source, replay.path).union(later)
 
 
 def start(stream: DataFrame, table: Table, fold: Fold, every: str | None = None) -> StreamingQuery:
     """Start folding a stream into a table, at an interval such as '1 minute' or until caught up.
 
-    Spark repeats the last batch after a stop. The batch number is committed together with the
-    rows, so a batch that had already been applied is recognised and skipped. Spark's checkpoint
-    lies inside the table's folder, since neither means anything without the other.
+    Spark repeats the last batch after a stop. The batch number is stored together with the rows,
+    so a batch that had already been applied is recognised, and is only run through to let Spark
+    restore its own state. The checkpoint lies inside the table's folder, hidden from readers, since
+    neither means anything without the other.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
         applied = table.notes.get("batch", -1)
         if number < applied:
             raise RuntimeError(f"the checkpoint of {table.path} is behind its table")
-        if number > applied:
+        if number == applied:
+            batch.write.format("noop").mode("append").save()
+        else:
             fold(batch, table, {"batch": number})
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{table.path}/checkpoint").start()
+    return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()
 
 
-def follow(run: Run, source: Source, arrival: str, table: Table, fold: Fold) -> DataFrame:
+def follow(run: Run, stream: DataFrame, table: Table, fold: Fold) -> DataFrame:
     """Fold what has arrived since the last run into the table, and return the table.
 
     With ``Settings.stream_interval`` it goes on waiting for more until it is stopped.
     """
-    stream = read_arrivals(run, source, arrival)
     start(stream, table, fold, run.settings.stream_interval).awaitTermination()
-    if not table.exists:
-        fold(run.spark.createDataFrame([], stream.schema), table, {})
     return table.read()
 
 
-def _cut_into_files(run: Run, source: Source, arrival: str) -> Table:
-    replay = run.table(f"{source.name}_replay")
-    origin = {"bytes": file_size(run.spark, run.path(source))}
+def _follow_files(run: Run, source: Source, path: str) -> DataFrame:
+    # Subfolders such as 'arrived=2025-06-30' must not add a column that tells deliveries apart.
+    schema, options = source.schema(run.settings), {"recursiveFileLookup": True}
+    files_per_batch = MAX_FILES_PER_BATCH
+    if run.settings.stream_interval is None:
+        backlog = count_files(run.spark.read.schema(schema).parquet(path, **options))
+        files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), files_per_batch)
+    reader = run.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, **options)
+
+
+def _cut_history(run: Run, source: Source, arrival: str) -> Table:
+    """The pieces to replay, if any. The notes name the ``files`` that they stand for."""
+    replay = run.target(f"{source.name}_replay")
     if not replay.exists:
         rows = run.read(source)
-        files = BACKLOG_BATCHES * math.ceil(run.spark.sparkContext.defaultParallelism / 2)
-        replay.replace(rows.repartitionByRange(files, arrival, rows.columns[0]), origin)
-    elif replay.notes != origin:
-        raise ValueError(f"{run.path(source)} has changed; a stream can only follow a folder")
+        rows = rows.where(F.lit(count_files(rows) < BACKLOG_BATCHES))
+        files = [path for (path,) in rows.select("_metadata.file_path").distinct().collect()]
+        versions = {path: file_version(run.spark, path) for path in files}
+        pieces = BACKLOG_BATCHES * math.ceil(run.spark.sparkContext.defaultParallelism / 2)
+        replay.replace(
+            rows.repartitionByRange(pieces, arrival, rows.columns[0]), {"files": versions}
+        )
+    for path, version in replay.notes["files"].items():
+        if file_version(run.spark, path) not in (version, None):
+            raise ValueError(f"{path} has changed; a stream can only follow new files")
     return replay

@@ -19,7 +19,7 @@ from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
 from tillhouse.sources.tables import LOADED_AT, TASKS, live
 from tillhouse.staging.tasks import with_metadata
-from tillhouse.streaming.runner import follow
+from tillhouse.streaming.runner import follow, read_arrivals
 from tillhouse.usage import tasks
 
 _METERS = ("tasks", "failed_tasks", "billable_tasks", "execution_ms")
@@ -43,7 +43,7 @@ def fold_usage(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str)
         billable_tasks=one_if(tasks.is_billable()),
         execution_ms=or_zero(tasks.execution_ms()),
     )
-    merge_into(table, readings, add_up, notes)
+    merge_into(table, readings, ["uuid", "day_pt"], add_up, notes)
 
 
 def fold_activation(batch: DataFrame, table: Table, notes: Notes, *, needed: int) -> None:
@@ -73,7 +73,7 @@ def fold_activation(batch: DataFrame, table: Table, notes: Notes, *, needed: int
         leading = top_per_key(billable, ["uuid"], order, needed, "position")
         earliest = leading.groupBy("uuid").agg(F.collect_list(F.struct(*order)).alias("earliest"))
         counts = billable.groupBy("uuid").agg(F.count("*").alias("billable_tasks"))
-        merge_into(table, earliest.join(counts, "uuid"), combine, notes)
+        merge_into(table, earliest.join(counts, "uuid"), ["uuid"], combine, notes)
 
 
 def stream_daily_usage(
@@ -81,8 +81,9 @@ def stream_daily_usage(
 ) -> DataFrame:
     """Meter each shop's tasks, failures, billable runs and execution time per local day."""
     run = Run(spark, data_dir, settings)
-    table = run.table("daily_usage", by_period("day_pt", settings.period))
-    return follow(run, TASKS, LOADED_AT, table, partial(fold_usage, time_zone=settings.time_zone))
+    table = run.target("daily_usage", by_period("day_pt", settings.period))
+    fold = partial(fold_usage, time_zone=settings.time_zone)
+    return follow(run, read_arrivals(run, TASKS, LOADED_AT), table, fold)
 
 
 def stream_activation(
@@ -90,9 +91,9 @@ def stream_activation(
 ) -> DataFrame:
     """Detect from arriving tasks when each shop activates, and correct that for late ones."""
     run = Run(spark, data_dir, settings)
-    table = run.table("activation_progress", by_bucket("uuid", settings.buckets))
+    table = run.target("activation_progress", by_bucket("uuid", settings.buckets))
     fold = partial(fold_activation, needed=settings.activation_tasks)
-    progress = follow(run, TASKS, LOADED_AT, table, fold)
+    progress = follow(run, read_arrivals(run, TASKS, LOADED_AT), table, fold)
     return progress.where(F.isnotnull("activated_at")).drop("earliest")
 
 
