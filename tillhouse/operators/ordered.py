@@ -6,14 +6,13 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.slices import SLICE, SLICE_ROWS, slice_hot_groups, sort_key
+from tillhouse.operators.slices import CARRIED, SLICE, SLICE_ROWS, slice_hot_groups, sort_key
 
 # An aggregate function that can merge its own results (sum, min, max), and what it is applied to.
 Total = tuple[Callable[[Column], Column], Column]
@@ -37,9 +36,10 @@ def number_rows(
     if slices is None:
         whole = Window.partitionBy(*keys).orderBy(*sorting)
         return rows.withColumn(name, F.row_number().over(whole).cast("bigint"))
-    skipped = slices.carried_in(rows, F.count("*"), operator.add, descending=descending)
+    skipped = slices.carried_in(rows, F.count("*"), F.sum, descending=descending)
     within = F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*sorting))
-    return slices.assign(rows).withColumn(name, or_zero(skipped) + within).drop(SLICE)
+    sliced = slices.assign(rows).join(skipped, SLICE, "left")
+    return sliced.withColumn(name, or_zero(CARRIED) + within).drop(SLICE, CARRIED)
 
 
 def match_next_end(
@@ -63,9 +63,10 @@ def match_next_end(
     slices = slice_hot_groups(marks, keys, [F.col("ts")], slice_rows)
     if slices is None:
         return moments.withColumn("next_end", earliest_end_ahead(*keys))
-    in_later_slices = slices.carried_in(marks, F.min(end), min, descending=True)
-    next_end = F.least(earliest_end_ahead(*keys, SLICE), in_later_slices)
-    return slices.assign(moments).withColumn("next_end", next_end).drop(SLICE)
+    in_later_slices = slices.carried_in(marks, F.min(end), F.min, descending=True)
+    next_end = F.least(earliest_end_ahead(*keys, SLICE), CARRIED)
+    sliced = slices.assign(moments).join(in_later_slices, SLICE, "left")
+    return sliced.withColumn("next_end", next_end).drop(SLICE, CARRIED)
 
 
 def join_in_order(

@@ -9,19 +9,19 @@ task that is run again after a failure sees the same rows.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from tillhouse.functions.flags import or_false
+from tillhouse.operators.columns import with_costly
 from tillhouse.operators.spreading import shuffle_partitions
+from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
 SLICE = "_slice"
+CARRIED = "_carried"
 
 # Groups of fewer rows than this are not worth cutting.
 SLICE_ROWS = 10_000
@@ -31,8 +31,10 @@ SLICE_ROWS = 10_000
 _SLICES_PER_PARTITION = 8
 _SAMPLED_PER_SLICE = 20
 
+# Rows find their slice in so many steps of a binary search.
+_SEARCH_STEPS = 18
+
 _PLACE = "_place"
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 def nulls_last(name: str) -> list[Column]:
@@ -47,11 +49,14 @@ def sort_key(order: Sequence[Column]) -> Column:
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the hot groups are cut. ``cuts`` are values of ``place``, sorted and in JSON."""
+    """Where the hot groups are cut.
+
+    ``cuts`` is a stored row with the sorted list of those values of ``place``. Tasks get it as the
+    result of a subquery, so a plan is the same whatever the number of cuts.
+    """
 
     place: Column
-    place_type: DataType
-    cuts: list[str]
+    cuts: DataFrame
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which is null in the groups that stay whole.
@@ -59,37 +64,33 @@ class Slices:
         The rows from cut ``n`` on are slice ``2n + 1``. If that is the first cut of its group, the
         rows before it are slice ``2n``. So numbers rise with the order, and no groups share one.
         """
-        place, passed = F.col(_PLACE), F.col(SLICE)
+        place, passed, cuts = F.col(_PLACE), F.col(SLICE), self.cuts.scalar()
         rows = rows.withColumns({_PLACE: self.place, SLICE: F.lit(0)})
         # A binary search for the number of cuts up to the row, one bit per projection. Written as
         # a higher-order function it would not be compiled, and would take ten times as long.
-        for bit in reversed(range(len(self.cuts).bit_length())):
-            pivots = _constant_array(self.cuts[2**bit - 1 :: 2 ** (bit + 1)], self.place_type)
-            is_beyond = or_false(F.get(pivots, passed) <= place)
-            rows = rows.withColumn(SLICE, 2 * passed + is_beyond.cast("int"))
-        cut_groups = _constant_array(self.cuts, self.place_type)["group"]
-        after_own_cut = F.get(cut_groups, passed - 1) == place["group"]
-        before_own_cut = F.get(cut_groups, passed) == place["group"]
+        for step in (2**bit for bit in reversed(range(_SEARCH_STEPS))):
+            is_beyond = or_false(F.get(cuts, passed + (step - 1)) <= place)
+            rows = rows.withColumn(SLICE, passed + step * is_beyond.cast("int"))
+        after_own_cut = F.get(cuts, passed - 1)["group"] == place["group"]
+        before_own_cut = F.get(cuts, passed)["group"] == place["group"]
         number = F.when(after_own_cut, 2 * passed - 1).when(before_own_cut, 2 * passed)
-        return rows.withColumn(SLICE, number).drop(_PLACE)
+        # The optimizer traces a join key back through projections, doubling it at every step.
+        return with_costly(rows, SLICE, number).drop(_PLACE)
 
     def carried_in(
-        self, rows: DataFrame, total: Column, merge: Callable[[Any, Any], Any], *, descending: bool
-    ) -> Column:
-        """For assigned rows, the aggregate ``total`` over the slices that precede their own.
+        self, rows: DataFrame, total: Column, merge: Callable[[str], Column], *, descending: bool
+    ) -> DataFrame:
+        """Per ``SLICE``, the aggregate ``total`` over the slices that precede it, as ``CARRIED``.
 
-        ``merge`` combines the totals of two slices. One value per slice is collected.
+        ``merge`` is the aggregate that combines totals. The result is broadcast, since the number
+        of slices is bounded.
         """
-        totals = self.assign(rows).groupBy(SLICE).agg(total)
-        sliced = [row for row in totals.collect() if row[SLICE] is not None]
-        so_far, carried = {}, [None] * (2 * len(self.cuts))
-        for number, value in sorted(sliced, reverse=descending):
-            group = str(json.loads(self.cuts[number // 2])["group"])
-            carried[number] = so_far.get(group)
-            if value is not None:
-                so_far[group] = merge(so_far[group], value) if group in so_far else value
-        texts = [json.dumps(value, default=lambda time: time.isoformat()) for value in carried]
-        return F.get(_constant_array(texts, totals.schema[-1].dataType), SLICE)
+        totals = self.assign(rows).groupBy(SLICE).agg(total.alias("total"))
+        group = F.get(self.cuts.scalar(), F.shiftright(SLICE, 1))["group"]
+        in_order = Window.partitionBy("group").orderBy(F.desc(SLICE) if descending else SLICE)
+        before = merge("total").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        carried = totals.withColumn("group", group).select(SLICE, before.alias(CARRIED))
+        return F.broadcast(materialize(carried))
 
 
 def slice_hot_groups(
@@ -102,24 +103,20 @@ def slice_hot_groups(
     total = rows.count()
     if total <= slice_rows:
         return None
-    partitions = shuffle_partitions(rows.sparkSession)
-    slice_rows = max(slice_rows, total // (_SLICES_PER_PARTITION * partitions))
-    place = F.struct(F.struct(*keys).alias("group"), sort_key(order).alias("order"))
+    wanted = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    # The search reaches four times as many cuts as are aimed at, so the sample's luck is no risk.
+    slice_rows = max(slice_rows, total / min(wanted, 2 ** (_SEARCH_STEPS - 2)))
+    group = F.struct(*keys) if keys else F.lit(0)
+    place = F.struct(group.alias("group"), sort_key(order).alias("order"))
     sample = rows.select(place.alias(_PLACE)).sample(min(1.0, _SAMPLED_PER_SLICE / slice_rows), 0)
     cuts_of_group = F.filter(
         F.sort_array(F.collect_list(_PLACE)), lambda _, at: (at + 1) % _SAMPLED_PER_SLICE == 0
     )
-    all_cuts = F.sort_array(F.collect_list("cut"))
-    (cuts,) = (
+    cuts, found = materialize_and_measure(
         sample.groupBy(F.col(_PLACE)["group"])
         .agg(cuts_of_group.alias("cuts"))
         .select(F.explode("cuts").alias("cut"))
-        .agg(F.transform(all_cuts, lambda cut: F.to_json(cut, _MICROSECONDS)))
-        .first()
+        .agg(F.sort_array(F.collect_list("cut")).alias("cuts")),
+        count=F.max(F.size("cuts")),
     )
-    return Slices(place, sample.schema[_PLACE].dataType, cuts) if cuts else None
-
-
-def _constant_array(json_texts: Sequence[str], element_type: DataType) -> Column:
-    """An array of any type in one call to Spark, which folds it into a literal."""
-    return F.from_json(F.lit(f"[{','.join(json_texts)}]"), ArrayType(element_type))
+    return Slices(place, cuts) if found["count"] else None
