@@ -8,16 +8,26 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, assert_scales, configured, defined_rows, executed_plan
+from tests.support import (
+    assert_same_rows,
+    assert_scales,
+    configured,
+    defined_rows,
+    executed_plan,
+    plans_run,
+    rows_of,
+)
 from tillhouse import Run
 from tillhouse.facts.merchants import describe_merchants
 from tillhouse.facts.weekly import weekly_figures
 from tillhouse.jobs import JOBS
+from tillhouse.marts.workflows import steps_of_known_shops
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.picking import nth_per_key
 from tillhouse.operators.slices import SLICE, slice_hot_groups
-from tillhouse.operators.spreading import spread_if_compact
 from tillhouse.plans.warehouse import MODELS
+from tillhouse.staging.shops import STG_SHOPS
 
 ROWS = 90_000
 
@@ -71,7 +81,18 @@ def test_a_hot_group_is_cut_and_the_others_stay_whole(skewed):
 
 def test_the_number_of_cuts_does_not_grow_with_the_table(spark):
     for rows in (100_000, 3_000_000):
-        assert len(slice_hot_groups(spark.range(rows), [], [F.col("id")], slice_rows=10).cuts) < 80
+        slices = slice_hot_groups(spark.range(rows), [], [F.col("id")], slice_rows=10)
+        assert len(slices.cuts.first().cuts) < 80
+
+
+def test_the_plan_of_a_row_number_does_not_grow_with_the_partitions(spark):
+    sizes = []
+    for partitions in (2, 150):
+        with configured(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            numbered = number_rows(spark.range(200_000), [], [F.col("id")], "n")
+            sizes.append(len(re.sub(r"\d", "", executed_plan(numbered))))
+            assert numbered.where("n != id + 1").isEmpty()
+    assert sizes[1] < 1.02 * sizes[0]
 
 
 def test_leading_rows_are_picked_before_the_shuffle(skewed):
@@ -100,12 +121,44 @@ def test_a_result_outlives_the_executors_that_prepared_it(spark, samples, job):
     assert_same_rows(result, defined_rows(job, samples / "sf0.01"))
 
 
-def test_only_a_table_of_few_files_is_spread_before_parsing(spark, tmp_path):
-    for files, is_shuffled in ((1, True), (8, False)):
-        folder = str(tmp_path / f"{files} files, 100%")
-        spark.range(100, numPartitions=files).write.parquet(folder)
-        plan = executed_plan(spread_if_compact(spark.read.parquet(folder)))
-        assert ("Exchange" in plan) == is_shuffled
+def scans(plans: list[str], table: str) -> int:
+    return sum(len(re.findall(rf"FileScan .*/{table}\.parquet", plan)) for plan in plans)
+
+
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        ("merchant_facts", {"workflow_tasks": 1, "shop_installs": 3}),
+        ("shop_gmv_vs_cohort", {"shop_installs": 2}),
+        ("task_run_trees", {"workflow_tasks": 1}),
+        ("daily_revenue_snapshot", {"shop_installs": 1}),
+        ("revenue_ledger_repair", {"usage_charges": 1}),
+    ],
+)
+def test_jobs_that_write_scan_large_tables_few_times(spark, samples, job, expected):
+    with plans_run(spark) as plans:
+        JOBS[job](spark, samples / "sf0.001").toArrow()
+    assert {table: scans(plans, table) for table in expected} == expected
+    assert_scales("\n".join(plans))
+
+
+def test_shops_are_picked_without_their_documents_from_one_parse(spark, samples):
+    with plans_run(spark) as plans:
+        Run(spark, samples / "sf0.001").read(STG_SHOPS).toArrow()
+    assert len(re.findall(r"concat\(\[, shopify#", "".join(plans))) == 1
+    assert not re.search(r"Aggregate.*(billing|wizard)#", "".join(plans))
+
+
+def test_steps_are_joined_only_with_shops_that_were_dropped(spark):
+    steps = spark.createDataFrame(
+        [("a", "{}"), ("b", "{}"), (None, "{}")], ["shop_subdomain", "metadata"]
+    )
+    with configured(spark, LARGE_TABLES):
+        whole = steps_of_known_shops(steps, steps)
+        assert "Exchange" not in executed_plan(whole)
+        assert rows_of(whole, "shop_subdomain") == [("a",), ("b",)]
+        fewer = steps_of_known_shops(steps, steps.where("shop_subdomain = 'b'"))
+        assert rows_of(fewer, "shop_subdomain") == [("b",)]
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, samples):

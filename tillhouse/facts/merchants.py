@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import days_crossed, timestamp, to_local
 from tillhouse.growth.attribution import merge_sources
-from tillhouse.operators.columns import project, stack, with_fields
+from tillhouse.operators.columns import named, project, stack, with_fields
 from tillhouse.operators.joins import look_up, with_totals
 from tillhouse.operators.picking import first_per_key
 from tillhouse.relations import Run
@@ -20,10 +20,11 @@ from tillhouse.sources.lookups import STAFF, without_staff
 from tillhouse.sources.tables import INSTALLS, PAGE_VIEWS, WORKFLOWS, live
 from tillhouse.staging.installs import newest_installs
 from tillhouse.staging.shops import DEVELOPMENT_PLANS
-from tillhouse.staging.tasks import task_log
-from tillhouse.usage.tasks import activation_times, automation_id, billable_tasks
+from tillhouse.staging.tasks import blank_unless_mentioned, task_log, with_metadata
+from tillhouse.usage.tasks import BILLING_FIELDS, activation_times, automation_id, is_billable
 
 _SOURCE_COLUMNS = ("combined_source", "campaign_name", "campaign_medium")
+_SOURCE_DETAILS = ("campaign_source", "landing_url", "anonymous_id")
 
 FACT_COLUMNS = (
     "merchant_id",
@@ -45,6 +46,8 @@ FACT_COLUMNS = (
     "ltv_all_time",
     *_SOURCE_COLUMNS,
 )
+# Stored for analysts, after the columns that the jobs return.
+FACT_DETAILS = ("shopify_plan_name", *_SOURCE_DETAILS)
 
 
 def merchants(installs: DataFrame, staff: DataFrame) -> DataFrame:
@@ -55,7 +58,9 @@ def merchants(installs: DataFrame, staff: DataFrame) -> DataFrame:
         .transform(with_fields, "billing", {"billing_plan": "plan_name"})
         .where(~F.col("store_plan").isin(*DEVELOPMENT_PLANS) & F.isnotnull("billing_plan"))
     )
-    return project(customers, "uuid", "_created_at", merchant_id="_id")
+    return project(
+        customers, "uuid", "_created_at", merchant_id="_id", shopify_plan_name="store_plan"
+    )
 
 
 def automation_counts(billable: DataFrame, settings: Settings) -> DataFrame:
@@ -82,16 +87,22 @@ def workflow_counts(workflows: DataFrame, settings: Settings) -> DataFrame:
 def describe_merchants(run: Run) -> DataFrame:
     """One row per merchant. All tasks and workflows of a shop go to its newest install."""
     settings = run.settings
-    installs, tasks, workflows = run.read(INSTALLS), task_log(run), run.read(WORKFLOWS)
-    owners = newest_installs(installs)
-    # Two aggregates read these few columns, which are far cheaper to store than to parse again.
-    billable = billable_tasks(tasks, "first_parent_id")
-    billable = materialize(billable.select("_id", "uuid", "_created_at", "first_parent_id"))
+    installs, workflows = run.read(INSTALLS), run.read(WORKFLOWS)
+    tasks = materialize(_task_digest(task_log(run)))
+    billable = tasks.where(F.isnotnull("_id"))
+    first_uses = {
+        f"days_to_first_{kind}": days_crossed("installed_at", _first_after_install(f"{kind}_times"))
+        for kind in ("task", "workflow")
+    }
     usage = (
-        owners.join(automation_counts(billable, settings), "uuid", "left")
+        newest_installs(installs)
+        .join(automation_counts(billable, settings), "uuid", "left")
         .join(activation_times(billable, settings), "uuid", "left")
         .join(workflow_counts(workflows, settings), "uuid", "left")
-        .drop("uuid", "installed_at")
+        .join(_times_of_use(tasks, live(workflows)), "uuid", "left")
+        # In a struct, since these stay null where the counts become 0.
+        .withColumn("first_uses", F.struct(*named(**first_uses)))
+        .drop("uuid", "installed_at", "task_times", "workflow_times")
     )
 
     def earned(in_window: Column) -> Column:
@@ -99,15 +110,16 @@ def describe_merchants(run: Run) -> DataFrame:
 
     by_install = current_ledger(run).groupBy(F.col("user_id").alias("merchant_id"))
     value = by_install.agg(*_per_window("ltv", "dt", earned, settings))
-    sources = merge_sources(installs, run.read(PAGE_VIEWS)).select("uuid", *_SOURCE_COLUMNS)
+    sources = merge_sources(installs, run.read(PAGE_VIEWS))
+    sources = sources.select("uuid", *_SOURCE_COLUMNS, *_SOURCE_DETAILS)
     return (
         look_up(merchants(installs, run.read(STAFF)), sources, "uuid")
         .transform(with_totals, usage, "merchant_id")
         .transform(with_totals, value, "merchant_id")
-        .join(_days_to_first_use(owners, tasks, workflows), "merchant_id", "left")
+        .select("*", "first_uses.*")
         .withColumn("installed_at_pt", to_local("_created_at", settings.time_zone))
         .withColumn("is_activated", F.col("automations_all_time") >= settings.activation_tasks)
-        .select(*FACT_COLUMNS)
+        .select(*FACT_COLUMNS, *FACT_DETAILS)
     )
 
 
@@ -116,7 +128,7 @@ def merchant_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     run = Run(spark, data_dir, settings)
     facts = run.store("merchant_facts", describe_merchants(run))
     _publish_latest(run, facts)
-    return facts
+    return facts.select(*FACT_COLUMNS)
 
 
 def merchant_facts_by_shop(
@@ -124,7 +136,7 @@ def merchant_facts_by_shop(
 ) -> DataFrame:
     """Report the facts of each shop's latest install."""
     run = Run(spark, data_dir, settings)
-    return _publish_latest(run, describe_merchants(run))
+    return _publish_latest(run, describe_merchants(run)).select(*FACT_COLUMNS)
 
 
 def _publish_latest(run: Run, facts: DataFrame) -> DataFrame:
@@ -141,21 +153,34 @@ def _per_window(
     return [total(inside).alias(f"{name}_{window}") for window, inside in windows.items()]
 
 
-def _days_to_first_use(owners: DataFrame, tasks: DataFrame, workflows: DataFrame) -> DataFrame:
-    """Days from each shop's newest install to its first task and first workflow after it."""
+def _task_digest(tasks: DataFrame) -> DataFrame:
+    """All that is needed of the log, from one pass: shop and time, and the ids if billable."""
+    parsed = with_metadata(
+        blank_unless_mentioned(live(tasks), "input"), *BILLING_FIELDS, "first_parent_id"
+    )
+    ids = {name: F.when(is_billable(), F.col(name)) for name in ("_id", "first_parent_id")}
+    return project(parsed, "uuid", "_created_at", **ids)
+
+
+def _times_of_use(tasks: DataFrame, workflows: DataFrame) -> DataFrame:
+    """Per shop, the time of each day's last task and last workflow. The calendar bounds the lists.
+
+    A day has a use after the install exactly if its last one is after it.
+    """
     uses = stack(
         [
-            project(live(tasks), "uuid", used_at="_created_at", is_task=F.lit(True)),
-            project(live(workflows), "uuid", used_at="created_at", is_task=F.lit(False)),
+            project(tasks, "uuid", task="_created_at"),
+            project(workflows, "uuid", workflow="created_at"),
         ]
     )
-    days = days_crossed("installed_at", "used_at")
+    kinds = ("task", "workflow")
     return (
-        look_up(uses, owners, "uuid", "inner")
-        .where(F.col("used_at") > F.col("installed_at"))
-        .groupBy("merchant_id")
-        .agg(
-            F.min(F.when(F.col("is_task"), days)).alias("days_to_first_task"),
-            F.min(F.when(~F.col("is_task"), days)).alias("days_to_first_workflow"),
-        )
+        uses.groupBy("uuid", F.to_date(F.coalesce(*kinds)))
+        .agg(*[F.max(kind).alias(kind) for kind in kinds])
+        .groupBy("uuid")
+        .agg(*[F.collect_list(kind).alias(f"{kind}_times") for kind in kinds])
     )
+
+
+def _first_after_install(times: str) -> Column:
+    return F.array_min(F.filter(times, lambda time: time > F.col("installed_at")))

@@ -70,6 +70,7 @@ def merge_sources(installs: DataFrame, views: DataFrame) -> DataFrame:
         server.join(first_touches(views), "uuid", "left"),
         "uuid",
         created_at="_created_at",
+        client_source="combined_source",
         combined_source=F.coalesce("combined_source", "utm_source"),
         campaign_source=F.coalesce("campaign_source", "utm_source"),
         campaign_name=F.coalesce("campaign_name", "utm_campaign"),
@@ -92,7 +93,8 @@ def first_touch_attribution(
 def install_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge browser-side and server-side attribution into one install source per shop."""
     run = Run(spark, data_dir, settings)
-    return run.publish("install_sources", merge_sources(run.read(INSTALLS), run.read(PAGE_VIEWS)))
+    sources = merge_sources(run.read(INSTALLS), run.read(PAGE_VIEWS))
+    return run.publish("install_sources", sources).drop("client_source")
 
 
 def revenue_by_install_source(

@@ -14,6 +14,7 @@ from tillhouse.functions.numbers import parse_count, parse_rounded, ratio, tier
 from tillhouse.operators.columns import with_fields
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sinks.scratch import materialize
 from tillhouse.staging.rates import CONVERSION_RATES, with_rate
 from tillhouse.staging.shops import STG_SHOPS
 
@@ -87,17 +88,21 @@ def with_store_profile(shops: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_sales_volume(shops: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add converted sales volumes, their tier, and how far they lie above or below the mean.
-
-    The volume at install is compared within the shop's monthly cohort, today's with all shops.
-    The means form one small value, with an entry per month, that every task is handed.
-    """
+    """Add the sales volumes at install and today, as reported and converted."""
     paths = {"gmv_initial": "initial.orders_gmv", "gmv_current": "orders.gmv"}
-    converted = (
+    return (
         with_rate(with_fields(shops, "analytics", paths), rates, "currency")
         .withColumns({name: parse_rounded(F.col(name)) for name in paths})
         .withColumns({f"{name}_usd": F.col(name) * F.col("in_usd") for name in paths})
     )
+
+
+def with_volume_comparisons(converted: DataFrame) -> DataFrame:
+    """Add the tier of the converted sales volume, and how far it lies above or below the mean.
+
+    The volume at install is compared within the shop's monthly cohort, today's with all shops.
+    The means form one small value, with an entry per month, that every task is handed.
+    """
     cohorts = converted.groupBy("cohort_month").agg(
         F.avg("gmv_initial_usd").alias("initial_mean"),
         F.sum("gmv_current_usd").alias("current_sum"),
@@ -165,7 +170,10 @@ def shop_gmv_vs_cohort(
 ) -> DataFrame:
     """Put each shop's sales volume in a tier and compare it with its cohort and with all shops."""
     run = Run(spark, data_dir, settings)
-    volumes = with_sales_volume(run.read(STG_SHOPS), run.read(CONVERSION_RATES)).select(
+    converted = with_sales_volume(run.read(STG_SHOPS), run.read(CONVERSION_RATES)).select(
+        "shop_subdomain", "cohort_month", "gmv_initial_usd", "gmv_current_usd", "in_usd"
+    )
+    volumes = with_volume_comparisons(materialize(converted)).select(
         "shop_subdomain",
         "gmv_initial_usd",
         "gmv_current_usd",

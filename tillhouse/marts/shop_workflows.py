@@ -97,6 +97,8 @@ def first_workflows(workflows: DataFrame, steps: DataFrame) -> DataFrame:
         columns |= {f"{end}_{detail}": f"{end}.{detail}" for detail in details}
     for detail in ("app", "key", "name"):
         columns[f"{detail}_pair"] = pair(f"trigger.{detail}", f"destination.{detail}")
+    # Reports sort by a title that marks deleted workflows, and a first workflow never is one.
+    columns["sort_title"] = "title"
     prefixed = {f"first_workflow_{name}": column for name, column in columns.items()}
     return project(first.join(ends, "workflow_id"), "shop_subdomain", **prefixed)
 
@@ -139,7 +141,7 @@ def shop_first_workflow(
     """Describe each shop's first real workflow by its trigger, destination and chains."""
     run = Run(spark, data_dir, settings)
     first = first_workflows(run.read(WORKFLOWS_FROM_SOURCES), run.read(LABELLED_STEPS))
-    return run.publish("shop_first_workflow", first)
+    return run.publish("shop_first_workflow", first).drop("first_workflow_sort_title")
 
 
 def shop_app_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

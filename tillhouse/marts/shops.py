@@ -55,6 +55,7 @@ def describe_shops(
     }
     return (
         shop_store.with_sales_volume(shops, rates)
+        .transform(shop_store.with_volume_comparisons)
         .transform(shop_store.with_store_profile, settings)
         .transform(shop_store.with_support_terms)
         .transform(shop_onboarding.with_activation, profiles)

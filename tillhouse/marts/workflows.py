@@ -12,10 +12,11 @@ from tillhouse.functions.flags import contains_any, or_false
 from tillhouse.functions.numbers import or_zero
 from tillhouse.functions.text import pair
 from tillhouse.operators.columns import project
-from tillhouse.operators.joins import only_in
+from tillhouse.operators.joins import not_in
 from tillhouse.operators.ordered import Total, join_in_order
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sinks.scratch import materialize
 from tillhouse.staging.shops import STG_SHOPS
 from tillhouse.staging.steps import (
     LABELLED_STEPS,
@@ -97,8 +98,14 @@ def describe_workflows(workflows: DataFrame, steps: DataFrame, settings: Setting
 
 
 def steps_of_known_shops(steps: DataFrame, shops: DataFrame) -> DataFrame:
-    """The staged steps, less those of unknown or filtered-out workflows."""
-    return only_in(steps, shops, "shop_subdomain")
+    """The staged steps, less those of unknown or filtered-out workflows.
+
+    A step has a shop only if that was known when its workflow was staged. So the steps themselves
+    are joined only if a partial build has dropped shops since, and then just with those.
+    """
+    owned = steps.where(F.isnotnull("shop_subdomain"))
+    dropped = not_in(owned.select("shop_subdomain").distinct(), shops, "shop_subdomain")
+    return owned if dropped.isEmpty() else not_in(owned, materialize(dropped), "shop_subdomain")
 
 
 STEPS_MART = Model("workflow_steps_mart", steps_of_known_shops, (STG_STEPS, STG_SHOPS))

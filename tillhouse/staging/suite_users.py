@@ -100,7 +100,7 @@ def suite_app_flags(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """Flag which sibling apps each shop has or ever had, and which app it came through."""
     run = Run(spark, data_dir, settings)
     flags = project(latest_profiles(run.read(PROFILES)), "shop_subdomain", **_app_flags(settings))
-    return run.publish("suite_app_flags", flags)
+    return run.publish("suite_app_flags", flags).drop("first_app_installed_at_utc")
 
 
 def apps_used_lists(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -124,6 +124,7 @@ def _app_flags(settings: Settings) -> dict[str, Column]:
     return flags | {
         "has_sibling_app": any_of(flags[f"has_{app}"] for app in settings.sibling_apps),
         "first_app_installed": F.coalesce(*earlier, F.lit(MAIN_APP)),
+        "first_app_installed_at_utc": earliest,
         "first_app_installed_at_pt": to_local(earliest, settings.time_zone),
     }
 
