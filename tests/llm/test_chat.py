@@ -31,7 +31,14 @@ def test_a_shuffled_log_with_repeats_folds_like_a_replay(spark):
     pick = random.Random(0).choice
     kinds = ["create", "edit", "regenerate", "delete", *["delta"] * 5]
     events = [
-        (pick(range(20)), pick(range(8)), seq, pick(kinds), pick(["user", "tool", None]), pick([*"abc", None]))
+        (
+            pick(range(20)),
+            pick(range(8)),
+            seq,
+            pick(kinds),
+            pick(["user", "tool", None]),
+            pick([*"abc", None]),
+        )
         for seq in range(1500)
     ]
     events += events[::7]
@@ -49,28 +56,39 @@ def test_ties_nulls_and_unknown_kinds(spark):
         (None, None, 2, "like", "user", "ignored"),
         (1, 1, 1, None, "user", "ignored"),
     ]
-    assert rows_of(chat.fold_events(frame(spark, events, EVENTS))) == [(None, None, None, "", ">ab")]
+    assert rows_of(chat.fold_events(frame(spark, events, EVENTS))) == [
+        (None, None, None, "", ">ab")
+    ]
     assert chat.render(chat.fold_events(frame(spark, [], EVENTS))).isEmpty()
 
 
 def test_the_template_and_its_mask(spark):
     messages = frame(spark, [(1, 9, 2, "assistant", "é<|x"), (1, 8, 1, "user", None)], MESSAGES)
     (row,) = chat.render(messages, train_on_end=True).collect()
-    assert row.formatted == "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\né<|\\x<|im_end|>\n"
-    assert [row.formatted[start:][:length] for start, length in row.loss_spans] == ["é<|\\x<|im_end|>"]
+    assert row.formatted == (
+        "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\né<|\\x<|im_end|>\n"
+    )
+    assert [
+        row.formatted[start:][:length] for start, length in row.loss_spans
+    ] == ["é<|\\x<|im_end|>"]
 
 
 def test_hostile_and_very_long_texts_come_back_exactly(spark):
     draw = random.Random(1)
     parts = ["<|", "<", "|", "\\", "|>", chat.TURN_END, chat.TURN_START, "\n", "\r", "😀", "﻿", "a"]
     roles = ["assistant", "assistant", "user", "", "a\nb <|im_end|>+%"]
-    turns = [(draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(8)))) for _ in range(20_000)]
+    turns = [
+        (draw.choice(roles), "".join(draw.choices(parts, k=draw.randrange(8))))
+        for _ in range(20_000)
+    ]
     turns.append(("assistant", "long " * 400_000))
     messages = frame(spark, [(1, n, n, *turn) for n, turn in enumerate(turns)], MESSAGES)
     formatted = F.col("formatted")
     parsed, masked, text = (
         chat.render(with_clashes(messages, "head body offset"))
-        .select(chat.parse_turns(formatted), chat.masked_text(formatted, F.col("loss_spans")), formatted)
+        .select(
+            chat.parse_turns(formatted), chat.masked_text(formatted, F.col("loss_spans")), formatted
+        )
         .first()
     )
     assert [tuple(turn) for turn in parsed] == turns

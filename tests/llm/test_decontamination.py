@@ -37,7 +37,10 @@ def test_copies_paraphrases_and_excerpts_at_any_offset(spark, rules):
             (" ".join(words[:22]), "excerpt" if len(words) > 31 else "copy"),
             (" ".join(reversed(words)), None),
         ][n % 6]
-        documents += [(n, f"{prose.text(n)} {leak} {prose.text(n % 40)}"), (-1 - n, prose.text(500))]
+        documents += [
+            (n, f"{prose.text(n)} {leak} {prose.text(n % 40)}"),
+            (-1 - n, prose.text(500)),
+        ]
         expected += [(n, n, verdict)] if verdict else []
     found = find_leaks(frame(spark, documents), frame(spark, items, ITEMS), rules, answer="answer")
     strong = {(n, n, "copy") for n, _, verdict in expected if verdict == "paraphrase"}
@@ -47,7 +50,9 @@ def test_copies_paraphrases_and_excerpts_at_any_offset(spark, rules):
 
 def test_the_distributed_svd_equals_a_dense_one(spark):
     prose = Prose(1, vocabulary=150)
-    texts, items = [prose.text(16) for _ in range(400)], pa.array([prose.text(16) for _ in range(30)])
+    texts, items = [prose.text(16) for _ in range(400)], pa.array(
+        [prose.text(16) for _ in range(30)]
+    )
     corpus = frame(spark, enumerate(texts))
     index = fit_index(corpus, "text", items, passage_words=16, rank=8, iterations=4, seed=0)
 
@@ -64,12 +69,29 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
 def test_odd_documents_and_items(spark):
     prose = Prose(2)
     item, brief = prose.text(30), "how many moons has mars"
-    items = [(1, item, None), (1, item, None), (None, brief, ""), (3, None, None), (4, "mars", None)]
-    texts = [None, "", f"{prose.text(300_000)} {item}", f"{brief}? {item}", "how many moons has venus"]
+    items = [
+        (1, item, None),
+        (1, item, None),
+        (None, brief, ""),
+        (3, None, None),
+        (4, "mars", None),
+    ]
+    texts = [
+        None,
+        "",
+        f"{prose.text(300_000)} {item}",
+        f"{brief}? {item}",
+        "how many moons has venus",
+    ]
     documents = frame(spark, [*enumerate(texts), *[(None, item)] * 20])
     documents, benchmark = with_clashes(documents, "leaks id"), frame(spark, items, ITEMS)
     found = find_leaks(documents, benchmark, answer="answer")
-    assert verdicts(found) == [*[(None, 1, "copy")] * 20, (2, 1, "copy"), (3, None, "copy"), (3, 1, "copy")]
+    assert verdicts(found) == [
+        *[(None, 1, "copy")] * 20,
+        (2, 1, "copy"),
+        (3, None, "copy"),
+        (3, 1, "copy"),
+    ]
     kept = decontaminate(documents, benchmark)
     assert rows_of(kept, "doc_id", "leaks") == [(0, "leaks"), (1, "leaks"), (4, "leaks")]
 

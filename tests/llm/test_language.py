@@ -15,7 +15,11 @@ from tillhouse.llm import queries
 from tillhouse.llm.language import fit_languages, identify_language
 
 LABELLED = "text string, lang string"
-SYLLABLES = {"aa": "ka lo mi ne su".split(), "bb": "zé vu ka rrö þi".split(), "cc": "ба ло ne ми".split()}
+SYLLABLES = {
+    "aa": "ka lo mi ne su".split(),
+    "bb": "zé vu ka rrö þi".split(),
+    "cc": "ба ло ne ми".split(),
+}
 
 
 @pytest.fixture(scope="module")
@@ -27,12 +31,16 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return fit_languages(frame(spark, [*training, (None, "dd"), ("kalo", None), ("12", "ee")], LABELLED))
+    return fit_languages(
+        frame(spark, [*training, (None, "dd"), ("kalo", None), ("12", "ee")], LABELLED)
+    )
 
 
 def features(word: str, length: int) -> list[str]:
     padded = f" {word} " if length > 1 else word
-    return [padded[at : at + length] for at in range(len(padded) - length + 1)] if length else [word]
+    return [
+        padded[at : at + length] for at in range(len(padded) - length + 1)
+    ] if length else [word]
 
 
 def brute_force(training, text: str) -> tuple[str, float]:
@@ -73,7 +81,9 @@ def test_odd_texts_have_defined_results(spark, model):
 
 
 def test_the_end_of_a_very_long_text_counts(spark, model):
-    text = Prose(1, SYLLABLES["aa"], 300).text(100_000) + " " + Prose(1, SYLLABLES["cc"], 300).text(300_000)
+    text = Prose(1, SYLLABLES["aa"], 300).text(100_000) + " " + Prose(1, SYLLABLES["cc"], 300).text(
+        300_000
+    )
     assert identify_language(frame(spark, [(1, text)]), model).first().lang_pred == "cc"
 
 

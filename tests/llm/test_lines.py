@@ -31,7 +31,9 @@ def test_random_texts_of_few_lines_equal_brute_force(spark, min_lines, gram_line
     draw = random.Random(min_lines)
     lines = ["a", "b", "c", " c\r", "d", "", " "]
     documents = [(n, "\n".join(draw.choices(lines, k=draw.randrange(25)))) for n in range(120)]
-    found = delete_repeated_runs(frame(spark, documents), min_lines=min_lines, gram_lines=gram_lines)
+    found = delete_repeated_runs(
+        frame(spark, documents), min_lines=min_lines, gram_lines=gram_lines
+    )
     assert rows_of(found, "doc_id", "text") == brute_force(documents, min_lines)
     assert_native(found)
 

@@ -40,14 +40,20 @@ def textbook_fit(corpus, budget: float) -> dict[tuple, float]:
     fit = dict(tokens)
     for _ in range(100):
         for place, shares in enumerate(TARGETS.values()):
-            sums = {value: sum(n for cell, n in fit.items() if cell[place] == value) for value in shares}
-            goals = {value: budget * share / sum(shares.values()) for value, share in shares.items()}
+            sums = {
+                value: sum(n for cell, n in fit.items() if cell[place] == value) for value in shares
+            }
+            goals = {
+                value: budget * share / sum(shares.values()) for value, share in shares.items()
+            }
             fit = {cell: n * goals[cell[place]] / sums[cell[place]] for cell, n in fit.items()}
     return {cell: fit[cell] / tokens[cell] for cell in fit}
 
 
 @pytest.mark.parametrize("cells_per_task", [1000, 5])
-def test_the_fit_is_the_textbook_one_and_the_draw_meets_it(spark, corpus, monkeypatch, cells_per_task):
+def test_the_fit_is_the_textbook_one_and_the_draw_meets_it(
+    spark, corpus, monkeypatch, cells_per_task
+):
     monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task)
     rows, budget = frame(spark, corpus, ROWS), 0.25 * sum(row[4] for row in corpus)
     cells = rake(rows, TARGETS, tokens=F.col("tokens"), keep_share=0.25)
@@ -94,4 +100,9 @@ def test_tokens_and_topics_come_from_whole_texts(spark):
     texts = [None, "", " see\twww.example.org\n", "word " * 200_000 + "COPYRIGHT www."]
     text = F.col("text")
     found = frame(spark, enumerate(texts)).select("doc_id", count_tokens(text), topic_of(text))
-    assert rows_of(found) == [(0, 0, "general"), (1, 0, "general"), (2, 2, "web"), (3, 200_002, "legal")]
+    assert rows_of(found) == [
+        (0, 0, "general"),
+        (1, 0, "general"),
+        (2, 2, "web"),
+        (3, 200_002, "legal"),
+    ]

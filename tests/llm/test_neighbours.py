@@ -26,7 +26,9 @@ def brute_force(vectors: np.ndarray, every: int, k: int) -> list[tuple[int, int,
 
 def recall(found: list[tuple], truth: list[tuple]) -> float:
     """The share of true neighbours that were found with exactly their score."""
-    return len({(q, n, s) for q, _, n, s in found} & {(q, n, s) for q, _, n, s in truth}) / len(truth)
+    return len(
+        {(q, n, s) for q, _, n, s in found} & {(q, n, s) for q, _, n, s in truth}
+    ) / len(truth)
 
 
 def search(spark, vectors: np.ndarray, settings: TreeSearch):
@@ -37,8 +39,12 @@ def search(spark, vectors: np.ndarray, settings: TreeSearch):
 def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(60, 16))[random.integers(60, size=6000)]
-    vectors = (vectors + 0.3 * random.normal(size=vectors.shape)) * random.uniform(0.5, 2, (6000, 1))
-    found = search(spark, vectors, TreeSearch(leaf_rows=60, sample_rows=3000, calibration_queries=100))
+    vectors = (
+        vectors + 0.3 * random.normal(size=vectors.shape)
+    ) * random.uniform(0.5, 2, (6000, 1))
+    found = search(
+        spark, vectors, TreeSearch(leaf_rows=60, sample_rows=3000, calibration_queries=100)
+    )
     assert recall(rows_of(found.rows), brute_force(vectors, 10, 10)) >= 0.93
     assert found.recall >= 0.95 and found.visits < 30
     assert_scales(executed_plan(found.rows))
@@ -49,16 +55,30 @@ def test_full_recall_over_many_tiles_is_brute_force_with_its_ties(spark):
     vectors = random.normal(size=(900, 5))
     vectors[::3] = vectors[0] * 3
     vectors[1::9] = random.integers(1, 3, (100, 5))
-    found = search(spark, vectors, TreeSearch(recall=1, leaf_rows=100, task_rows=40, task_queries=25))
+    found = search(
+        spark, vectors, TreeSearch(recall=1, leaf_rows=100, task_rows=40, task_queries=25)
+    )
     assert rows_of(found.rows) == brute_force(vectors, 10, 10)
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
-    sound = [(1, [1.0, 0.0]), (2, [-2.0, 1.0]), (3, [0.5, 1.0]), (3, [0.5, 1.0]), (None, [9.0, 9.0])]
+    sound = [
+        (1, [1.0, 0.0]),
+        (2, [-2.0, 1.0]),
+        (3, [0.5, 1.0]),
+        (3, [0.5, 1.0]),
+        (None, [9.0, 9.0]),
+    ]
     rows = with_clashes(frame(spark, [*sound, *enumerate(unusable, 10)], VECTORS), "id vector leaf")
     found = nearest_neighbours(rows, rows.where("vec_id != 2"), 20).rows
-    assert rows_of(found) == [(1, 1, 3, 0.5), (1, 2, 3, 0.5), (1, 3, 2, -2), (3, 1, 1, 0.5), (3, 2, 2, 0)]
+    assert rows_of(found) == [
+        (1, 1, 3, 0.5),
+        (1, 2, 3, 0.5),
+        (1, 3, 2, -2),
+        (3, 1, 1, 0.5),
+        (3, 2, 2, 0),
+    ]
 
 
 @pytest.mark.parametrize("count", [0, 1])
@@ -72,5 +92,7 @@ def test_recall_on_the_sample_embeddings(spark, samples):
     folder = str(samples / "sf0.1")
     table = rows_of(queries.read_table(spark, folder, "embeddings"), "vec_id", "embedding")
     truth = brute_force(np.array([vector for _, vector in table]), 20, 20)
-    found = rows_of(queries.similar_embeddings(spark, folder), "query_id", "rank", "vec_id", "score")
+    found = rows_of(
+        queries.similar_embeddings(spark, folder), "query_id", "rank", "vec_id", "score"
+    )
     assert len(found) == len(truth) and recall(found, truth) >= 0.95

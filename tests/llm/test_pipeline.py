@@ -34,9 +34,13 @@ def corpus(spark, tmp_path_factory):
         (None, writers["bb"].text(50), None, None),
     ]
     folder = str(tmp_path_factory.mktemp("corpus"))
-    frame(spark, [(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, [(1, item)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     documents = frame(spark, [(*row, None) for row in rows], COLUMNS)
-    return folder, with_clashes(documents, "score lang_pred digest leaks topic tokens selected size")
+    return folder, with_clashes(
+        documents, "score lang_pred digest leaks topic tokens selected size"
+    )
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):

@@ -34,7 +34,9 @@ def checked_sizes(result) -> list[int]:
 
 def test_a_key_on_a_third_of_the_rows_is_divided_and_light_keys_are_not(spark):
     draw = random.Random(0)
-    keys = ["m-hot" if n % 3 == 0 else f"{draw.choice('az')}{draw.randrange(900)}" for n in range(6000)]
+    keys = [
+        "m-hot" if n % 3 == 0 else f"{draw.choice('az')}{draw.randrange(900)}" for n in range(6000)
+    ]
     rows = [(n, key, draw.randint(1, 2000 if key < "m" else 400)) for n, key in enumerate(keys)]
     result = sharded(frame(spark, rows, RECORDS), 8, ranges_per_shard=16).cache()
     sizes = checked_sizes(result)

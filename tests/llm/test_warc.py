@@ -63,7 +63,10 @@ def test_odd_pages_and_revisits_round_trip(spark, tmp_path, monkeypatch, broadca
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     forged, long = "\r\n\r\n" + record(b"x").decode(), "é😀" * 700_000
     payloads = {1: "same", 10: "same", 9: "same", None: "same", 3: None, 4: "", 5: forged, 6: long}
-    pages = [(n, None if n == 3 else "http://a.example/\r\nWARC-Type: x", html) for n, html in payloads.items()]
+    pages = [
+        (n, None if n == 3 else "http://a.example/\r\nWARC-Type: x", html)
+        for n, html in payloads.items()
+    ]
     rows = with_clashes(frame(spark, [*pages, *pages[:2]], PAGES), "id digest payload original")
     write_warc(rows, str(tmp_path / "out"), captured_at=CAPTURED)
     records = read_warc(spark, str(tmp_path / "out"), split_bytes=1 << 21)
@@ -75,7 +78,10 @@ def test_odd_pages_and_revisits_round_trip(spark, tmp_path, monkeypatch, broadca
         for n in (None, 1, 1, 3, 4, 5, 6, 9, 10, 10)
         for html, kind in [(payloads[n], "revisit" if n in originals else "response")]
     ]
-    assert set(rows_of(found, "url")) == {("about:blank",), ("http://a.example/%0D%0AWARC-Type:%20x",)}
+    assert set(rows_of(found, "url")) == {
+        ("about:blank",),
+        ("http://a.example/%0D%0AWARC-Type:%20x",),
+    }
 
 
 def test_small_payloads_are_all_responses_in_the_standard_layout(spark, tmp_path):

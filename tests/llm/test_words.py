@@ -32,7 +32,12 @@ def test_words_are_runs_of_letters_and_equal_words_have_equal_hashes(texts, digi
 
 
 def test_every_byte_of_a_very_long_word_counts():
-    long = ["a" * 100_000, "a" * 99_999 + "b", "a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8]
+    long = [
+        "a" * 100_000,
+        "a" * 99_999 + "b",
+        "a" * 8 + "b" * 8 + "c" * 8,
+        "a" * 8 + "c" * 8 + "b" * 8,
+    ]
     assert len(set(words.split_words(pa.array(long)).hashes())) == 4
 
 

@@ -134,7 +134,9 @@ def _recurse(
 
         large = members.where(is_large).join(sketches, "node")
         large, found = materialize_and_measure(
-            look_up(large, _densities(large, threshold), "bucket"), sparse=F.count_if(~F.col("dense"))
+            look_up(
+                large, _densities(large, threshold), "bucket"
+            ), sparse=F.count_if(~F.col("dense"))
         )
         leaves.dense.append(large.where("dense").select("node", "anchor"))
         if not found["sparse"]:

@@ -65,7 +65,9 @@ def fit_tree(sample: np.ndarray, branching: int, leaf_size: float, seed: int) ->
         if parent is not None:
             children[parent].append(node)
         if len(members) > leaf_size:
-            labels = _kmeans(members, min(branching, math.ceil(2 * len(members) / leaf_size)), random)
+            labels = _kmeans(
+                members, min(branching, math.ceil(2 * len(members) / leaf_size)), random
+            )
             if len(clusters := np.unique(labels)) > 1:
                 pending += [(node, members[labels == cluster]) for cluster in clusters]
     return KMeansTree(np.array(centres), np.array(spreads), children)

@@ -66,7 +66,9 @@ def scan_licenses(
             _steps(words, vocabulary, step).alias("steps"),
         )
 
-    lowered = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.translate(
+        F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase
+    )
     digests = F.transform(F.array(F.regexp_extract_all(lowered, F.lit(WORD), 0)), digest)
     scanned = materialize(
         documents.select(F.col(doc_id).alias("id"), F.inline(digests)).withColumn(

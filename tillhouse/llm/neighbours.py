@@ -246,7 +246,9 @@ def _route(
                     seen += own_sizes[leaf]
                 if visit >= visits and seen > k:
                     break
-            return [(shard, list(own)) for shard, own in groupby(sorted(leaves), shards.__getitem__)]
+            return [
+                (shard, list(own)) for shard, own in groupby(sorted(leaves), shards.__getitem__)
+            ]
 
         for vectors in batches:
             queries = _matrix(pa.record_batch({"vector": vectors}))
@@ -275,7 +277,9 @@ def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.Table.from_batches(found, pa.schema(types))
 
 
-def _best(scores: np.ndarray, queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> pa.RecordBatch:
+def _best(
+    scores: np.ndarray, queries: pa.RecordBatch, rows: pa.RecordBatch, k: int
+) -> pa.RecordBatch:
     """The ``k`` best rows per query, from a matrix of scores that is -inf where there is none.
 
     The rounding of a matrix product depends on a row's place in the matrix. So all rows near the

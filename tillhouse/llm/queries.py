@@ -73,7 +73,10 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),
-        *(closest[name].alias(name) for name in ("item_id", "verdict", "common_share", "has_answer")),
+        *(
+            closest[name].alias(name)
+            for name in ("item_id", "verdict", "common_share", "has_answer")
+        ),
         F.round(closest["cosine"], 3).alias("cosine"),
     )
 

@@ -57,7 +57,7 @@ class DamagedArchive(ValueError):
 def read_warc(
     spark: SparkSession, path: str, *, split_bytes: int = 8 << 20, strict: bool = True
 ) -> DataFrame:
-    """One row per record under a path: ``path``, ``offset``, ``fields``, ``http_head``, ``payload``.
+    """One row per record: ``path``, ``offset``, ``fields``, ``http_head``, ``payload``.
 
     ``fields`` maps the lower-cased names of the record's header to their values. ``http_head`` is
     null unless the record holds an HTTP message. A record may be longer than a split, and an empty
@@ -98,7 +98,9 @@ def index_pages(records: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     measured = F.struct(
-        F.length("payload").cast("long").alias("bytes"), sha1_base32(F.col("payload")).alias("digest")
+        F.length("payload").cast("long").alias("bytes"), sha1_base32(F.col("payload")).alias(
+            "digest"
+        )
     )
     described = materialize(
         records.select(
