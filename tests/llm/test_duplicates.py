@@ -10,14 +10,16 @@ import pytest
 
 from tests.llm.prose import Prose
 from tests.llm.support import frame, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, rows_shuffled
 from tillhouse.llm import chosen_path, frames, queries
 from tillhouse.llm.duplicates import Similarity, drop_duplicates, duplicate_classes
 
 
 def shingles(text: str) -> set[tuple[str, ...]]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} if words else {(text, 0)}
+    return {
+        tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))
+    } if words else {(text, 0)}
 
 
 def brute_force(texts: list[str]) -> list[tuple[int, int, int, int]]:
@@ -47,8 +49,12 @@ def test_dense_groups_chains_and_boilerplate_equal_brute_force(spark, monkeypatc
     monkeypatch.setattr(chosen_path, "_PLANNED_DEPTH", 3)
     with caplog.at_level(logging.INFO, chosen_path.log.name):
         small = Similarity(bucket_size=40, block_texts=30)
-        assert rows_of(duplicate_classes(frame(spark, enumerate(texts)), small)) == brute_force(texts)
-    runs, depth = next(record.args for record in caplog.records if record.name == chosen_path.log.name)
+        assert rows_of(
+            duplicate_classes(frame(spark, enumerate(texts)), small)
+        ) == brute_force(texts)
+    runs, depth = next(
+        record.args for record in caplog.records if record.name == chosen_path.log.name
+    )
     assert depth > 3 and chosen_path.expected_recall(0.8, runs, depth) >= small.recall
 
 
@@ -57,15 +63,48 @@ def test_pairs_just_at_the_threshold_are_found_and_those_just_below_are_not(spar
     for pair in range(400):
         words = [f"p{pair}w{n}" for n in range(104)]
         texts += [" ".join(words), " ".join(words[: 84 - pair % 2])]
-    links = [n for _, n in rows_of(duplicate_classes(frame(spark, enumerate(texts))), "doc_id", "n_links")]
+    links = [
+        n
+        for _, n in rows_of(duplicate_classes(frame(spark, enumerate(texts))), "doc_id", "n_links")
+    ]
     assert sum(links[0::4]) >= 198 and sum(links[2::4]) == 0
 
 
+def test_a_crowd_of_near_copies_costs_linear_work(spark):
+    prose = Prose(2)
+    original = prose.text(200)
+    crowd = frame(spark, [(n, prose.edited(original, 1)) for n in range(2000)])
+
+    def classify():
+        found = duplicate_classes(crowd, Similarity(block_texts=2))
+        assert set(rows_of(found, "class_id", "class_size", "n_links")) == {(0, 2000, 1999)}
+
+    # Tiles of all blocks would send every text to a thousand of them.
+    assert rows_shuffled(spark, classify) < 2000 * 150
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     long = Prose(1).text(200_000)
-    texts = [None, None, "", "", "?!", "Two words", "two, WORDS.", "two words more", long, f"{long} end"]
-    rows = [*enumerate(texts), (5, "Two words"), (None, "two words"), (None, "alone"), (7, "same id")]
+    texts = [
+        None,
+        None,
+        "",
+        "",
+        "?!",
+        "Two words",
+        "two, WORDS.",
+        "two words more",
+        long,
+        f"{long} end",
+    ]
+    rows = [
+        *enumerate(texts),
+        (5, "Two words"),
+        (None, "two words"),
+        (None, "alone"),
+        (7, "same id"),
+    ]
     return with_clashes(frame(spark, rows), "id digest node class_id is_first")
 
 
@@ -91,7 +130,9 @@ def test_odd_rows_have_defined_classes(odd):
 def test_one_row_of_each_class_stays_with_its_columns(odd):
     kept = drop_duplicates(odd)
     assert kept.columns == odd.columns
-    assert rows_of(kept, "doc_id", "digest") == [(n, "digest") for n in (None, 0, 1, 2, 4, 5, 7, 7, 8)]
+    assert rows_of(kept, "doc_id", "digest") == [
+        (n, "digest") for n in (None, 0, 1, 2, 4, 5, 7, 7, 8)
+    ]
 
 
 def test_an_empty_table(spark):
@@ -106,4 +147,6 @@ def test_deeper_recursion_and_higher_recall_take_more_runs():
 def test_the_sample_corpus_equals_brute_force(spark, samples):
     folder = str(samples / "sf0.001")
     texts = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
-    assert rows_of(queries.near_duplicates(spark, folder)) == brute_force([text for _, text in texts])
+    assert rows_of(queries.near_duplicates(spark, folder)) == brute_force(
+        [text for _, text in texts]
+    )

@@ -2,50 +2,26 @@
 
 Equal texts are merged first. The chosen-path join then connects the texts that are likely to be
 similar, and within each connected neighbourhood the similarities are computed exactly, on whole
-shingle sets. Links are counted where they are found and never listed, and a large neighbourhood is
-cut into tiles of bounded size that run as separate tasks.
+shingle sets. Links are counted where they are found and never listed.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import components
 from tillhouse.llm.chosen_path import candidate_links
+from tillhouse.llm.exact_links import exact_links
 from tillhouse.llm.frames import join_side, packed, unpacked
-from tillhouse.llm.shingles import jaccard, shingles_of, sketch
+from tillhouse.llm.shingles import Similarity, sketch
 from tillhouse.llm.tasks import per_text
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two texts are linked, and how the links are looked for.
-
-    Two texts are linked if they are equal, or if the Jaccard similarity of their sets of shingles
-    of ``shingle_words`` lower-cased words is at least ``threshold``. No link is false. One just at
-    the threshold is found with probability ``recall``, and closer ones all but surely. Buckets of
-    up to ``bucket_size`` texts are compared in full; a side of a tile has about ``block_texts``
-    texts or ``block_bytes`` bytes, whichever is reached first.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    recall: float = 0.99
-    bucket_size: int = 256
-    block_texts: int = 1000
-    block_bytes: int = 4 << 20
-    seed: int = 0
-
-
 def duplicate_classes(
     documents: DataFrame,
     similarity: Similarity = Similarity(),
@@ -125,63 +101,10 @@ def _classify(
         seed=similarity.seed,
     )
     texts = texts.drop("sketch")
-    members = _neighbourhoods(texts, connected_components(candidates), similarity)
-    links = materialize(_exact_links(rows, members, similarity))
-    return sketched.select("id", "digest"), _classes(texts, links)
-
-
-def _neighbourhoods(texts: DataFrame, connected: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that have a candidate, with their ``component`` and its number of ``blocks``."""
+    connected = connected_components(candidates)
     lowest = connected.select(F.col("component").alias("node"), "component").distinct()
-    members = texts.join(connected.union(lowest), "node")
-    load = F.greatest(F.col("bytes"), F.lit(similarity.block_bytes // similarity.block_texts))
-    blocks = F.ceil(F.sum(load) / similarity.block_bytes).alias("blocks")
-    return look_up(members, members.groupBy("component").agg(blocks), "component").drop("bytes")
-
-
-def _exact_links(rows: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Fetch the members' texts and compare them. Two texts meet in exactly one tile."""
-    wanted = join_side(members.withColumnRenamed("id", "first_id"))
-    fetched = (
-        look_up(rows, wanted, "digest", "inner")
-        .where(F.col("id").eqNullSafe(F.col("first_id")))
-        .dropDuplicates(["node"])
-    )
-    tiles = fetched.select(
-        "component",
-        "node",
-        "copies",
-        F.make_valid_utf8("text").alias("text"),
-        F.pmod(F.xxhash64("digest"), "blocks").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
-    ).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, similarity)
-
-    return tiles.groupBy("component", "low", "high").applyInArrow(
-        compare, "node long, anchor long, links long"
-    )
-
-
-def _compare(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Per linked text of a tile: the rows it is linked with, and an anchor that it is connected to."""
-    tile = tile.sort_by([("block", "ascending"), ("node", "ascending")])
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    left = slice(0, np.searchsorted(blocks, low, "right"))
-    right = slice(np.searchsorted(blocks, high), len(blocks))
-
-    shingles = shingles_of(tile["text"].combine_chunks(), similarity.shingle_words)
-    one, other = np.nonzero(jaccard(shingles, left, right) >= similarity.threshold)
-    other += right.start
-    one, other = one[one < other], other[one < other]
-
-    size = len(nodes)
-    links = np.bincount(one, copies[other], size) + np.bincount(other, copies[one], size)
-    anchors = nodes[components(size, one, other)]
-    found = pa.table({"node": nodes, "anchor": anchors, "links": links.astype(np.int64)})
-    return found.filter(links > 0)
+    links = materialize(exact_links(rows, texts.join(connected.union(lowest), "node"), similarity))
+    return sketched.select("id", "digest"), _classes(texts, links)
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:

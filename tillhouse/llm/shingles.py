@@ -19,6 +19,26 @@ _MULTIPLIERS = scramble(np.arange(1, SKETCH_SIZE + 1, dtype=np.uint64)).astype(n
 _MATRIX_CELLS = 1 << 22
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """When two texts are linked, and how the links are looked for.
+
+    Two texts are linked if they are equal, or if the Jaccard similarity of their sets of shingles
+    of ``shingle_words`` lower-cased words is at least ``threshold``. No link is false. One just at
+    the threshold is found with probability ``recall``, and closer ones all but surely. Buckets of
+    up to ``bucket_size`` texts are compared in full; a side of a tile has about ``block_texts``
+    texts or ``block_bytes`` bytes, whichever is reached first.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    recall: float = 0.99
+    bucket_size: int = 256
+    block_texts: int = 1000
+    block_bytes: int = 4 << 20
+    seed: int = 0
+
+
 @dataclass(frozen=True)
 class Shingles:
     """The hashed shingles of some texts, end to end and with repeats, and how many each has."""
@@ -58,12 +78,18 @@ def sketch_matrix(sketches: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(sketches.to_pylist()), "<u2").reshape(-1, SKETCH_SIZE)
 
 
+def distinct_shingles(shingles: Shingles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different hashes; and sorted pairs of a hash's number and a text that has it."""
+    n_texts = len(shingles.counts)
+    tokens, hashes = pd.factorize(shingles.hashes)
+    cells = np.sort(pd.unique(tokens * n_texts + np.repeat(np.arange(n_texts), shingles.counts)))
+    return hashes, *np.divmod(cells, n_texts)
+
+
 def jaccard(shingles: Shingles, left: slice, right: slice) -> np.ndarray:
     """The exact similarities of some texts with some others, none of them without words."""
     n_texts = len(shingles.counts)
-    tokens, _ = pd.factorize(shingles.hashes)
-    cells = np.sort(pd.unique(tokens * n_texts + np.repeat(np.arange(n_texts), shingles.counts)))
-    tokens, texts = np.divmod(cells, n_texts)
+    _, tokens, texts = distinct_shingles(shingles)
     sizes = np.bincount(texts, minlength=n_texts)
 
     is_common = np.bincount(tokens) > 1
