@@ -59,6 +59,12 @@ def test_odd_rows_all_get_a_place_with_or_without_broadcasts(spark, monkeypatch)
     assert rows_of(sharded(rows.repartition(5), ranges_per_shard=4)) == rows_of(result)
 
 
+def test_copies_that_each_fill_a_range_share_a_shard_if_a_single_row_is_larger(spark):
+    rows = [(n, f"k{n // 3}", 100) for n in range(150)] + [(150, "k7+", 700)]
+    result = sharded(frame(spark, rows, RECORDS), 7)
+    assert len(checked_sizes(result)) == 7 and len(set(rows_of(result, "key", "shard"))) == 51
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_tables_with_fewer_rows_than_shards(spark, count):
     assert rows_of(sharded(frame(spark, [(1, "a", 5)] * count, RECORDS)), "slot") == [(0,)] * count

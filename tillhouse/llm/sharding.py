@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.frames import join_side, let, packed, uniform, unpacked
 from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
-# One round cuts a range into at most so many pieces, from so many draws for each piece.
+# One level cuts a range into at most so many pieces, from so many draws for each piece.
 _FAN_OUT = 64
 _DRAWS_PER_PIECE = 32
 # A range is overfull beyond this multiple of the size aimed at.
@@ -38,9 +38,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the row's place in it by key and id, gapless from 0.
 
-    Rows with equal keys stay together unless they fill a range, which is 1 / ``ranges_per_shard``
-    of a shard or ``max_range_size`` if that is less; a heavier key is divided by ``row_id``. A
-    shard misses its even share by at most two such ranges plus the largest row.
+    A range is 1 / ``ranges_per_shard`` of a shard, or ``max_range_size`` if that is less. A shard
+    misses its even share by about two ranges or the largest row at most. Rows with equal keys share
+    a shard unless that would cost more; then they are divided by ``row_id``.
 
     Null keys and ids sort first. A null size, or one below 1, counts as 1. Rows that are equal in
     both key and id go to one shard and take consecutive slots. With few or huge rows some shards
@@ -52,16 +52,19 @@ def assign_shards(
     position = F.struct(key.alias("key"), F.col(row_id).alias("id"))
     # The first range's name is empty. As a literal it would turn the first hash join into a loop.
     placed = packed(rows, position=position, size=size, range=F.left(size.cast("string"), F.lit(0)))
-    keys, found = materialize_and_measure(placed.drop("row"), total=F.sum("size"))
+    keys, found = materialize_and_measure(
+        placed.drop("row"), total=F.sum("size"), largest=F.max("size")
+    )
     total = found["total"] or 1
     target = min(total / (shards * ranges_per_shard), max_range_size)
 
     # A row cannot be divided, so one that is larger than a range weighs as one range.
     keys = keys.withColumn("weight", F.least(F.col("size") / target, F.lit(1.0)))
-    rounds, ranges = _subdivide(keys, seed)
+    levels, ranges = _subdivide(keys, seed)
 
     in_range = Window.partitionBy("range").orderBy("position")
-    dealt = reduce(_descend, rounds, placed).join(_deal(ranges, shards, total), "range")
+    slack = max(_OVERFULL * target, found["largest"] or 0)
+    dealt = reduce(_descend, levels, placed).join(_deal(ranges, shards, total, slack), "range")
     slot = F.col("first_slot") + F.row_number().over(in_range) - 1
     return unpacked(dealt.withColumn("slot", slot), shard=F.col("shard"), slot=F.col("slot"))
 
@@ -72,28 +75,26 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def _subdivide(keys: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame]:
-    """The splitters of each round, and the measured ranges that they end in."""
-    is_overfull = (F.sum("weight") > _OVERFULL) & (F.min("identity") != F.max("identity"))
-    rounds: list[DataFrame] = []
+    """The splitters of each level, and the measured ranges that they end in."""
+    is_overfull = (F.sum("weight") > _OVERFULL) & (F.min("position") != F.max("position"))
+    levels: list[DataFrame] = []
     known = 0
     while True:
-        measured = (
-            keys.withColumn("identity", F.xxhash64("position"))
-            .groupBy("range")
-            .agg(
-                F.count("*").alias("rows"),
-                F.sum("size").alias("size"),
-                F.sum("weight").alias("load"),
-                is_overfull.alias("overfull"),
-            )
+        measured = keys.groupBy("range").agg(
+            F.count("*").alias("rows"),
+            F.sum("size").alias("size"),
+            F.sum("weight").alias("load"),
+            F.min("position")["key"].alias("first_key"),
+            F.max("position")["key"].alias("last_key"),
+            is_overfull.alias("overfull"),
         )
         ranges, found = materialize_and_measure(measured, n=F.count("*"), more=F.max("overfull"))
         if not found["more"] or found["n"] == known:
-            return rounds, ranges
+            return levels, ranges
         known = found["n"]
         overfull = join_side(ranges.where("overfull").select("range", "load"))
-        rounds.append(_splitters(keys.join(overfull, "range"), seed + len(rounds)))
-        keys = materialize(_descend(keys, rounds[-1]))
+        levels.append(_splitters(keys.join(overfull, "range"), seed + len(levels)))
+        keys = materialize(_descend(keys, levels[-1]))
 
 
 def _splitters(keys: DataFrame, seed: int) -> DataFrame:
@@ -139,10 +140,19 @@ def _descend(rows: DataFrame, splitters: DataFrame) -> DataFrame:
     return rows.join(splitters, "range", "left").withColumn("range", name).drop("cuts")
 
 
-def _deal(ranges: DataFrame, shards: int, total: int) -> DataFrame:
-    """Give each range to the shard in which its middle lies. This sorts ranges, not rows."""
-    so_far = Window.partitionBy(F.lit(0)).orderBy("range")
-    middle = F.sum("size").over(so_far) - F.col("size") / 2
+def _deal(ranges: DataFrame, shards: int, total: int, slack: float) -> DataFrame:
+    """Give each range to the shard in which its middle lies. This sorts ranges, not rows.
+
+    Ranges that divide a key between them go as one bundle, if that is within the ``slack``.
+    """
+    so_far, bundle = Window.partitionBy(F.lit(0)).orderBy("range"), Window.partitionBy("bundle")
+    starts_key = ~F.lag("last_key").over(so_far).eqNullSafe(F.col("first_key"))
+    bundled = ranges.withColumns({"end": F.sum("size").over(so_far), "starts_key": starts_key})
+    bundled = bundled.withColumn("bundle", F.count_if("starts_key").over(so_far))
+
+    bundle_size = F.sum("size").over(bundle)
+    of_bundle = F.when(bundle_size <= slack, F.max("end").over(bundle) - bundle_size / 2)
+    middle = F.coalesce(of_bundle, F.col("end") - F.col("size") / 2)
+    dealt = bundled.withColumn("shard", F.floor(middle / total * shards).cast("int"))
     first_slot = F.sum("rows").over(Window.partitionBy("shard").orderBy("range")) - F.col("rows")
-    dealt = ranges.withColumn("shard", F.floor(middle / total * shards).cast("int"))
     return join_side(dealt.select("range", "shard", first_slot.alias("first_slot")))
