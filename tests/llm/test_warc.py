@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 from datetime import datetime
@@ -58,6 +59,17 @@ def test_damage_is_reported_or_read_up_to(spark, archive, before, sound):
     assert read_warc(spark, folder, strict=False).count() == sound
 
 
+def test_gzip_members_inside_members_are_rejected(spark, archive):
+    inner = gzip.compress(record(b"inner"))
+    blocks = [inner * 3, b"\x1f\x8b\x08" * 20, b"", random.Random(0).randbytes(20_000), inner]
+    # Level 0 stores its input as it is, so the inner members show in the file.
+    folder = archive(b"".join(gzip.compress(record(block), 0) for block in blocks))
+    found = rows_of(read_warc(spark, folder, split_bytes=4000), "offset", "payload")
+    assert [payload for _, payload in found] == blocks
+    with pytest.raises(DamagedArchive, match="as a whole"):
+        read_warc(spark, archive(gzip.compress(record(b"a") + record(b"b"))))
+
+
 @pytest.mark.parametrize("broadcast_rows", [1000, 0])
 def test_odd_pages_and_revisits_round_trip(spark, tmp_path, monkeypatch, broadcast_rows):
     monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)

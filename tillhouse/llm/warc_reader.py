@@ -1,20 +1,22 @@
-"""Reading uncompressed WARC archives in parallel, at any split of their bytes.
+"""Reading WARC archives, plain or gzipped record by record, at any split of their bytes.
 
 A task that starts in the middle of a file cannot know whether ``WARC/1.`` begins a record or is
 quoted in a payload, which may even be a whole archive. So each task lists its candidates with the
 offset at which each one says the next record begins. The true records are those that this chain
 reaches from the start of the file. Pointer jumping finds them in two tiers: inside a split, where
 it gives each candidate's exit from the split, and then over those exits as Spark joins, in a number
-of rounds that grows with the logarithm of the splits per file. Payloads are never shuffled.
+of steps that grows with the logarithm of the splits per file. Payloads are never shuffled.
 
 Tasks open byte ranges through ``pyarrow.fs``, so archives may lie on any file system it reaches.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import math
 import re
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
@@ -33,6 +35,7 @@ from tillhouse.sinks.scratch import materialize, materialize_and_measure
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _MAGIC_BYTES = len(b"WARC/1.1\r\n")
 _BLANK_LINE = b"\r\n\r\n"
+_GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
 
 _TASK_BYTES = 256 << 20
 _BATCH_BYTES = 4 << 20
@@ -80,7 +83,7 @@ def read_warc(
     if strict:
         ended = entries.join(files, "path").where(F.col("exit") == F.col("length"))
         for damaged in not_in(files, ended, "path").take(1):
-            raise DamagedArchive(f"{damaged.path} is truncated, corrupt or no plain WARC file")
+            raise DamagedArchive(f"{damaged.path} is truncated, corrupt or gzipped as a whole")
     return (
         candidates.join(entries, ["path", "start"])
         .repartition(tasks)
@@ -131,7 +134,7 @@ def index_pages(records: DataFrame) -> DataFrame:
 def _true_entries(links: DataFrame, longest_chain: int) -> DataFrame:
     """The candidate at which the chain from the start of a file enters each split.
 
-    In every round, each reached entry marks the one it jumps to, and then all jumps double.
+    In every step, each reached entry marks the one it jumps to, and then all jumps double.
     """
     place, is_first = ["path", "offset"], F.col("offset") == 0
     exits = links.select("path", F.col("exit").alias("offset")).distinct()
@@ -167,7 +170,9 @@ def _open(path: str) -> BinaryIO:
 
 def _read_fields(file: BinaryIO, offset: int) -> dict[str, str]:
     """The header of the candidate at an offset, or nothing if it is malformed."""
-    file.seek(offset + _MAGIC_BYTES)
+    file.seek(offset)
+    if not _MAGIC.match(file.read(_MAGIC_BYTES)):
+        return {}
     fields, name = {}, None
     while (line := file.readline()) != b"\r\n":
         text = line.decode(errors="replace")
@@ -194,13 +199,41 @@ def _successor(file: BinaryIO, offset: int, file_length: int) -> int:
     return file.tell() if file.read(len(_BLANK_LINE)) == _BLANK_LINE else -1
 
 
+def _is_gzipped(file: BinaryIO) -> bool:
+    file.seek(0)
+    return bool(_GZIP_MAGIC.match(file.read(_MAGIC_BYTES)))
+
+
+def _inflated(file: BinaryIO, offset: int) -> BinaryIO:
+    file.seek(offset)
+    return gzip.GzipFile(fileobj=file, mode="rb")
+
+
+def _gzip_successor(file: BinaryIO, offset: int) -> int:
+    """Where the gzip member at an offset ends; -1 unless it holds exactly one record."""
+    file.seek(offset)
+    inflater, size = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS), 0
+    try:
+        while not inflater.eof and (chunk := file.read(io.DEFAULT_BUFFER_SIZE)):
+            size += len(inflater.decompress(chunk))
+        end = file.tell() - len(inflater.unused_data)
+        return end if inflater.eof and _successor(_inflated(file, offset), 0, size) == size else -1
+    except (zlib.error, gzip.BadGzipFile, EOFError):
+        return -1
+
+
 def _scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for split in (row for batch in batches for row in batch.to_pylist()):
         with _open(split["path"]) as file:
+            is_gzipped = _is_gzipped(file)
             file.seek(split["start"])
-            content = file.read(split["size"] + _MAGIC_BYTES - 1)
-            found = [split["start"] + magic.start() for magic in _MAGIC.finditer(content)]
-            ends = [_successor(file, offset, split["length"]) for offset in found]
+            content = file.read(split["size"] + _MAGIC_BYTES)
+            magics = (_GZIP_MAGIC if is_gzipped else _MAGIC).finditer(content)
+            found = [split["start"] + at.start() for at in magics if at.start() < split["size"]]
+            ends = [
+                _gzip_successor(file, at) if is_gzipped else _successor(file, at, split["length"])
+                for at in found
+            ]
         links = np.array([found, ends], np.int64)
         offsets, successors = links[:, links[1] >= 0]
         exits, _ = _jump(offsets, successors)
@@ -216,13 +249,17 @@ def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = offsets[_jump(offsets, successors, split["offset"].as_py())[1]]
         path = split["path"].as_py()
         with _open(path) as file:
+            is_gzipped = _is_gzipped(file)
             for part in np.split(records, np.flatnonzero(np.diff(records // _BATCH_BYTES)) + 1):
-                rows = [{"path": path, **_read_record(file, offset)} for offset in part.tolist()]
+                rows = [
+                    {"path": path, **_read_record(file, at, is_gzipped)} for at in part.tolist()
+                ]
                 yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _read_record(file: BinaryIO, offset: int) -> dict:
-    fields = _read_fields(file, offset)
+def _read_record(file: BinaryIO, offset: int, is_gzipped: bool) -> dict:
+    file, start = (_inflated(file, offset), 0) if is_gzipped else (file, offset)
+    fields = _read_fields(file, start)
     http_head, payload = None, file.read(int(fields["content-length"]))
     if fields.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = payload.partition(_BLANK_LINE)
