@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand
 from tillhouse.llm.frames import packed, unpacked
-from tillhouse.llm.tasks import per_text
+from tillhouse.llm.tasks import limit_batches, per_text
 from tillhouse.llm.words import Words, hash_spans, pieces, split_words
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize
@@ -102,6 +102,7 @@ def fit_languages(
     entries of 16 bytes, whatever the corpus; on real text it has a few percent of that.
     Without a labelled word, the model knows only ``und``.
     """
+    limit_batches(labelled.sparkSession)
     examples = labelled.select(
         F.col(language).cast("string").alias("language"), F.make_valid_utf8(text).alias("text")
     ).dropna()

@@ -12,7 +12,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.words import pieces
+from tillhouse.llm.words import PIECE_BYTES, pieces
+
+# Spark's default of 64 MB is held several times over by each task, in the JVM and in Python.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * PIECE_BYTES
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in small batches, unless a size has been chosen."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def shared(spark: SparkSession, value: object) -> Callable:
@@ -25,6 +35,7 @@ def per_text(
     rows: DataFrame, text: str, function: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Column:
     """The column that ``function`` computes from batches of texts."""
+    limit_batches(rows.sparkSession)
     fetch = shared(rows.sparkSession, function)
 
     @F.arrow_udf(result_type)
@@ -44,6 +55,7 @@ def sum_over_texts(
     shape: tuple[int, ...],
 ) -> np.ndarray:
     """Let each task ``add_to`` an array of its own, and add those up in a tree of executors."""
+    limit_batches(rows.sparkSession)
     fetch = shared(rows.sparkSession, add_to)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
