@@ -12,10 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
-from tillhouse.sinks.scratch import materialize_and_measure
-
-# The jumps of a pass share one shuffle of the paths, and together make a path four times as long.
-_JUMPS_PER_PASS = 3
+from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
@@ -57,29 +54,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = edges.where(F.col("high") != F.col("low")).distinct().withColumn("moved", F.lit(True))
-    while True:
-        edges, found = materialize_and_measure(edges, moved=F.max("moved"))
-        if not found["moved"]:
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        edges = _small_star(_large_star(edges))
+    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    while not _are_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges.toDF("node", "component")
 
 
 def _climb(climbers: DataFrame) -> DataFrame:
-    """One pass: extend each unfinished path by the paths of the nodes above it.
+    """One pass: extend each unfinished path by the path of the node above it, which doubles it.
 
-    Until a path is finished, ``root`` is the highest node on it. Finished nodes stay only while
-    something points to them, so the working set shrinks with every pass.
+    Until a path is finished, ``root`` is the highest node on it. Finished paths take no part in the
+    join, and stay only while something points to them, so the working set shrinks with every pass.
     """
     climbing = climbers.where(F.col("above").isNotNull())
     targets = climbing.select(F.col("above").alias("node")).distinct()
     still_needed = climbers.where(F.col("above").isNull()).join(targets, "node", "left_semi")
     paths = climbers.select(
-        F.col("node").alias("target"),
+        F.col("node").alias("above"),
         F.struct("root", "root_parent", "above", "depth", "path_weight").alias("upper"),
     )
-    # A path that is finished looks itself up and ignores the answer, or null would be a hot key.
-    target, upper = F.coalesce("above", "node"), F.when(F.isnotnull("above"), F.col("upper"))
+    upper = F.col("upper")
     extended = {
         "root": F.coalesce(upper["root"], "root"),
         "root_parent": F.nvl2(upper["root"], upper["root_parent"], "root_parent"),
@@ -87,27 +81,26 @@ def _climb(climbers: DataFrame) -> DataFrame:
         "depth": F.col("depth") + or_zero(upper["depth"] + 1),
         "path_weight": F.col("path_weight") + or_zero(upper["path_weight"]),
     }
-    for _ in range(_JUMPS_PER_PASS):
-        joined = look_up(climbing.withColumn("target", target), paths, "target")
-        climbing = joined.withColumns(extended).drop("target", "upper")
-    return climbing.unionByName(still_needed.withColumn("is_reported", F.lit(True)))
+    climbed = look_up(climbing, paths, "above").withColumns(extended).drop("upper")
+    return climbed.unionByName(still_needed.withColumn("is_reported", F.lit(True)))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that is the high end of an edge has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
+    return degrees.where("is_high = 1 and n > 1").count() == 0
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that end's own lowest neighbour."""
     lowest = edges.groupBy(F.col("high").alias("end")).agg(F.min("low").alias("lowest"))
-    return look_up(edges.withColumnRenamed("low", "end"), lowest, "end").select(
-        "high", F.coalesce("lowest", "end").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
+    moved = look_up(edges.withColumnRenamed("low", "end"), lowest, "end")
+    return moved.select("high", F.coalesce("lowest", "end").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach the lower neighbours of each node to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    moves = F.col("low") != F.col("lowest")
-    attached = look_up(edges, lowest, "high").select(
-        F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        (F.col("moved") | moves).alias("moved"),
-    )
-    return attached.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+    end = F.when(F.col("low") != F.col("lowest"), F.col("low")).otherwise(F.col("high"))
+    return look_up(edges, lowest, "high").select(end, "lowest").toDF("high", "low").distinct()
