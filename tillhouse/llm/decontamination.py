@@ -42,7 +42,7 @@ class LeakRules:
 
     The search compares passages of ``passage_words`` words in ``rank`` dimensions, found in
     ``iterations`` passes. It proposes all that reach ``cosine_share`` of a verbatim copy's cosine.
-    A benchmark is indexed and broadcast in parts of about ``index_bytes``, each with its own passes.
+    A benchmark is indexed and broadcast in parts of about ``index_bytes``, one after the other.
     """
 
     copy_share: float = 0.7
@@ -144,16 +144,25 @@ class _Item:
             self.masks[word] |= 1 << place
 
     def best_finding(self, words: np.ndarray, windows: list[int]) -> _Finding | None:
-        """Judge the stretches, half an item apart, that overlap any of the proposed windows."""
+        """Judge the stretches, half an item apart, that overlap any of the sorted windows."""
         step, length = max(self.size // 2, 1), 2 * self.size
-        firsts = {
-            first
-            for window in windows
-            for first in range(
-                max(window - length + step, 0) // step * step, window + self.rules.passage_words, step
-            )
-        }
-        return max(filter(None, (self._judge(words, first) for first in firsts)), default=None)
+        regions: list[range] = []
+        for window in windows:
+            begin = max(window - length + step, 0) // step * step
+            if regions and begin <= regions[-1].stop:
+                begin = regions.pop().start
+            regions.append(range(begin, window + self.rules.passage_words, step))
+        promising = (own for own in regions if self._may_be_in(words[own[0] : own[-1] + length]))
+        findings = (self._judge(words, first) for region in promising for first in region)
+        return max(filter(None, findings), default=None)
+
+    def _may_be_in(self, region: np.ndarray) -> bool:
+        """No stretch has more in common with the item than the region around it has."""
+        rules, masks = self.rules, list(map(self.masks.get, region.tolist()))
+        if bytes([True] * rules.excerpt_words) in bytes(map(bool, masks)):
+            return True
+        common = common_subsequence(self.size, list(filter(None, masks)))
+        return common / self.size >= min(rules.paraphrase_share, rules.copy_share)
 
     def _judge(self, words: np.ndarray, first: int) -> _Finding | None:
         rules, stop = self.rules, first + 2 * self.size
