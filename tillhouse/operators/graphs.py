@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.spreading import sized_for
 from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
 
@@ -54,9 +55,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
+    edges, found = materialize_and_measure(edges.where("high != low").distinct(), n=F.count("*"))
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(sized_for(_small_star(_large_star(edges)), found["n"]))
     return edges.toDF("node", "component")
 
 

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+_NARROW_ROWS_PER_TASK = 500_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session gives to one step of work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def sized_for(rows: DataFrame, count: int) -> DataFrame:
+    """Narrow rows, about ``count`` of them, in no more partitions than they or the cores need.
+
+    An iteration over few rows would otherwise write a file per shuffle partition in every pass,
+    unless the session merges partitions adaptively.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, count // _NARROW_ROWS_PER_TASK))
+
+
 def count_files(rows: DataFrame) -> int:
     """How many files the rows are read from, without fetching what may be a million names."""
     return len(rows._jdf.inputFiles())
