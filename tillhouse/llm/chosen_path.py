@@ -25,6 +25,7 @@ from tillhouse.llm.frames import let, uniform
 from tillhouse.llm.shingles import SKETCH_SIZE, sketch_matrix
 from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import look_up
+from tillhouse.operators.spreading import sized_for
 from tillhouse.sinks.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
@@ -133,11 +134,8 @@ def _recurse(
             return
 
         large = members.where(is_large).join(sketches, "node")
-        large, found = materialize_and_measure(
-            look_up(
-                large, _densities(large, threshold), "bucket"
-            ), sparse=F.count_if(~F.col("dense"))
-        )
+        large = sized_for(look_up(large, _densities(large, threshold), "bucket"), found["large"])
+        large, found = materialize_and_measure(large, sparse=F.count_if(~F.col("dense")))
         leaves.dense.append(large.where("dense").select("node", "anchor"))
         if not found["sparse"]:
             return
