@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +11,6 @@ from tillhouse.sinks.scratch import materialize_and_measure
 BROADCAST_ROWS = 500_000
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for ``use``.
-
-    Spark inlines a column into the lambda of an array function, and then computes it anew for
-    every element, which makes the work on a long text quadratic.
-    """
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def uniform(*keys: Column | str) -> Column:
     """A number in [0, 1) that depends on the keys alone, so a repeated task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)

@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import join_side, let, packed, uniform, unpacked
+from tillhouse.functions.binding import let
+from tillhouse.llm.frames import join_side, packed, uniform, unpacked
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize_and_measure
 
