@@ -63,7 +63,8 @@ def test_the_distributed_svd_equals_a_dense_one(spark):
 
     _, values, vectors = np.linalg.svd(np.vstack([weighted(pa.array(texts)), weighted(items)]))
     assert index.singular_values == pytest.approx(values[:8], rel=0.01)
-    assert abs(vectors[0] @ index.basis[:, 0]) == pytest.approx(1, abs=1e-3)
+    leading = index.basis[:, 0] / np.linalg.norm(index.basis[:, 0])
+    assert abs(vectors[0] @ leading) == pytest.approx(1, abs=1e-3)
 
 
 def test_odd_documents_and_items(spark):

@@ -196,7 +196,7 @@ class _Detector:
     def leaks(self, texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         hashes = words.hashes()
-        hits = sorted(self.index.search(hashes, words.bounds, self.rules.cosine_share).tolist())
+        hits = self.index.search(hashes, words.bounds, self.rules.cosine_share)
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (text, item), group in groupby(hits, lambda hit: hit[:2]):
             _, _, windows, cosines = zip(*group, strict=True)

@@ -26,14 +26,14 @@ from tillhouse.llm.words import split_words
 _TERM_BITS = 18
 _TERMS = 1 << _TERM_BITS
 _OVERSAMPLING = 16
-# Dense rows gathered, and cosines computed, at a time; both fit a processor's cache.
+# Dense rows gathered, and cosines computed, at a time.
 _GATHERED_ROWS = 1024
-_COSINES = 1 << 18
+_COSINES = 1 << 19
 
 
 @dataclass(frozen=True)
 class SparseRows:
-    """A sparse matrix: the number of entries in each row, then their columns and values."""
+    """A sparse matrix: the number of entries in each row, then their sorted columns and values."""
 
     lengths: np.ndarray
     columns: np.ndarray
@@ -59,6 +59,16 @@ class SparseRows:
         lengths = np.bincount(self.columns, minlength=width)
         return SparseRows(lengths, rows[order], self.values[order])
 
+    def dots(self, rows: np.ndarray, other: SparseRows, other_rows: np.ndarray) -> np.ndarray:
+        """The inner products of some rows with rows of another matrix, pair by pair."""
+        known = expand(other.lengths)[0] * _TERMS + other.columns
+        pair, place = expand(self.lengths[rows])
+        at = bounds_of(self.lengths)[rows][pair] + place
+        wanted = other_rows[pair] * _TERMS + self.columns[at]
+        found = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+        products = (known[found] == wanted) * other.values[found] * self.values[at]
+        return np.bincount(pair, products, len(rows))
+
     def gram_times(self, dense: np.ndarray) -> np.ndarray:
         """A'A times a dense matrix."""
         return self.transposed(len(dense)) @ (self @ dense)
@@ -121,39 +131,41 @@ class Weighting:
 class LatentIndex:
     """A benchmark's passages in the latent space.
 
-    ``basis`` holds the singular vectors. Per passage, ``directions`` is its latent vector at length
-    1, ``items`` the item it is from, and ``reach`` the cosine that a verbatim copy of it scores
-    amid average words.
+    ``basis`` holds the scaled singular vectors. Per passage there are its TF-IDF ``vectors``, the
+    ``directions`` and lengths (``captured``) of those in the latent space, the ``items`` they are
+    from, and the ``reach``: the plain cosine that a verbatim copy scores amid average words.
     """
 
     passage_words: int
     weighting: Weighting
     basis: np.ndarray
     singular_values: np.ndarray
+    vectors: SparseRows
     directions: np.ndarray
+    captured: np.ndarray
     items: np.ndarray
     reach: np.ndarray
 
-    def search(self, hashes: np.ndarray, bounds: np.ndarray, share: float) -> np.ndarray:
-        """Every window whose cosine with a passage is at least ``share`` of that passage's reach.
+    def search(self, hashes: np.ndarray, bounds: np.ndarray, share: float) -> list[tuple]:
+        """Every window whose latent cosine with a passage is ``share`` of a verbatim copy's.
 
-        The result has a record per hit: ``text``, ``item``, the window's ``start`` and ``cosine``.
+        The result is sorted, and has for each hit its text, item, first word and latent cosine. A
+        passage of which the space captures little resembles all text in its language, so hits
+        whose plain cosine is not even half of that share are discarded.
         """
         windows = cut_passages(hashes, bounds, self.passage_words, self.passage_words // 2)
-        latent = self.weighting.vectors(windows)[0] @ self.basis
-        needed = share * self.reach
+        vectors, _ = self.weighting.vectors(windows)
+        latent, needed = vectors @ self.basis, share * self.captured * self.reach
         hits, step = [], _COSINES // len(self.items) + 1
-        for first in range(0, max(len(latent), 1), step):
+        for first in range(0, len(latent), step):
             cosines = latent[first : first + step] @ self.directions.T
-            window, passage = np.divmod(np.flatnonzero(cosines >= needed), len(self.items))
-            fields = {
-                "text": windows.texts[first + window],
-                "item": self.items[passage],
-                "start": windows.starts[first + window],
-                "cosine": cosines[window, passage],
-            }
-            hits.append(np.rec.fromarrays(fields.values(), names=list(fields)))
-        return np.concatenate(hits)
+            cells = np.flatnonzero(cosines >= needed)
+            window, passage = first + cells // len(self.items), cells % len(self.items)
+            is_real = vectors.dots(window, self.vectors, passage) >= share / 2 * self.reach[passage]
+            place = windows.texts[window], self.items[passage], windows.starts[window]
+            fields = (field[is_real].tolist() for field in (*place, cosines.ravel()[cells]))
+            hits += zip(*fields, strict=True)
+        return sorted(hits)
 
 
 def fit_index(
@@ -188,20 +200,26 @@ def fit_index(
         of_corpus = sum_over_texts(corpus, text, multiply, shape) / max(n_passages, 1)
         sketch = of_corpus + own.gram_times(frame) / len(norms)
     vectors, squares, _ = np.linalg.svd(sketch, full_matrices=False)
-    basis = np.ascontiguousarray(vectors[:, :rank], np.float32)
+    # Dividing by the singular values damps what all passages of a language share. No direction is
+    # raised above that of a lone benchmark passage.
+    values = np.sqrt(squares[:rank])
+    divisors = np.maximum(values, 1 / np.sqrt(len(norms)))
+    basis = np.ascontiguousarray(vectors[:, :rank] * divisors.min() / divisors, np.float32)
 
     latent = own @ basis
     captured = np.maximum(np.linalg.norm(latent, axis=1), np.float32(1e-6))
     # A window is at most a quarter of its length out of step with a copied passage.
     strangers = np.maximum(passage_words - passages.sizes, passage_words // 4)
     average = frequencies @ idf**2 / max(frequencies.sum(), 1)
-    reach = captured * norms / np.sqrt(norms**2 + strangers * average)
+    reach = norms / np.sqrt(norms**2 + strangers * average)
     return LatentIndex(
         passage_words,
         weighting,
         basis,
-        np.sqrt(squares[:rank]),
+        values,
+        own,
         latent / captured[:, None],
+        captured,
         passages.texts,
         reach.astype(np.float32),
     )
