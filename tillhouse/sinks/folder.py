@@ -65,6 +65,11 @@ class Folder:
             if not self._files.rename(self._child(name), target._child(name)):
                 raise OSError(f"cannot move {self.path}/{name} to {target.path}")
 
+    def rename(self, target: Folder) -> None:
+        """Become the target, which does not exist yet."""
+        if not self._files.rename(self._root, target._root):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
     def delete(self) -> None:
         """Remove the folder. This is only for one that the same run has made and filled."""
         self._files.delete(self._root, True)

@@ -160,20 +160,25 @@ class Table:
             written.add_text(_STATE, json.dumps(state))
 
         new = set(written.names(markers=True))
-        dropped = {*self._folder.names(), _STATE} if dropped is None else dropped
-        old = (dropped | new).intersection(self._folder.names(markers=True))
-        swap = {"change": change, "replaces": sorted(old), "state": state}
+        if self._folder.exists():
+            dropped = {*self._folder.names(), _STATE} if dropped is None else dropped
+            old = (dropped | new).intersection(self._folder.names(markers=True))
+            self._swap_in({"change": change, "replaces": sorted(old), "state": state})
+        else:
+            written.rename(self._folder)
+        self._state = state
+        self._own_entries |= new
+        log.info("stored %s %s", self.path, dict(notes) or "")
+
+    def _swap_in(self, swap: dict[str, Any]) -> None:
         self._work.add_text(_MARKER, json.dumps(swap))
-        self._swap, self._state = swap, state
-        _, replaced = self._swap_folders()
+        self._swap, self._state = swap, swap["state"]
+        written, replaced = self._swap_folders()
         self.finish_swap()
-
         written.delete()
         # A stream does not keep a copy per batch, but what an earlier run wrote is never deleted.
-        if old and old <= self._own_entries:
+        if swap["replaces"] and self._own_entries.issuperset(swap["replaces"]):
             replaced.delete()
-        self._own_entries |= new
-        log.info("stored %s %s", self.path, dict(notes) or "")
 
 
 def attach(spark: SparkSession, out_dir: str) -> list[str]:

@@ -11,7 +11,6 @@ from tillhouse.operators.columns import named, project, stack, tagged, with_fiel
 from tillhouse.quality.expectations import build_and_test, min_rows, not_null, unique
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
-from tillhouse.sinks.scratch import materialize
 from tillhouse.sources.lookups import CUSTOM_APPS, STAFF
 from tillhouse.sources.tables import INSTALLS, PROFILES, live
 from tillhouse.staging.notes import summarize_notes
@@ -53,7 +52,9 @@ def stage_shops(
     its install times and notes. Uninstall times are in local time already, and come from the user
     profile or the end of a custom app; an older uninstall gives negative minutes.
     """
-    valid = materialize(_valid_installs(installs, settings))
+    valid = _valid_installs(installs, settings)
+    # Records and notes share this shuffle, and so one parse. Its key keeps both from pruning it.
+    valid = valid.repartition(*valid.columns)
     uninstalls = profiles.groupBy(F.col("id").alias("shop_subdomain")).agg(
         F.max("apps_main_uninstalledat").alias("uninstalled_at")
     )
@@ -134,7 +135,8 @@ def stg_shops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
 def _valid_installs(installs: DataFrame, settings: Settings) -> DataFrame:
     """The valid installs without their documents. A null in a tested field is invalid."""
     candidates = live(installs).where(
-        (F.col("_created_at") < times.timestamp(settings.as_of))
+        F.isnotnull("uuid")
+        & (F.col("_created_at") < times.timestamp(settings.as_of))
         & (F.col("provider") != "assistant")
         & (F.col("status") != "banned")
     )
