@@ -46,7 +46,7 @@ FACT_COLUMNS = (
     "ltv_all_time",
     *_SOURCE_COLUMNS,
 )
-# Stored for analysts, after the columns that the jobs return.
+# Stored for analysts, after the columns that ``merchant_facts`` returns.
 FACT_DETAILS = ("shopify_plan_name", *_SOURCE_DETAILS)
 
 
@@ -136,7 +136,7 @@ def merchant_facts_by_shop(
 ) -> DataFrame:
     """Report the facts of each shop's latest install."""
     run = Run(spark, data_dir, settings)
-    return _publish_latest(run, describe_merchants(run)).select(*FACT_COLUMNS)
+    return _publish_latest(run, describe_merchants(run))
 
 
 def _publish_latest(run: Run, facts: DataFrame) -> DataFrame:

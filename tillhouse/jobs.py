@@ -9,12 +9,12 @@ from __future__ import annotations
 from tillhouse.facts import customers, merchants, suite, weekly
 from tillhouse.facts import installs as install_facts
 from tillhouse.facts import workflows as workflow_facts
-from tillhouse.growth import attribution, cohorts, lifecycle, visitors
+from tillhouse.growth import attribution, cohorts, conversion, lifecycle, visitors
 from tillhouse.learning import scores, segments
 from tillhouse.marts import charges, shop_onboarding, shop_store, shop_workflows
 from tillhouse.marts import shops as shop_mart
 from tillhouse.marts import workflows as workflow_marts
-from tillhouse.plans import incremental, warehouse
+from tillhouse.plans import file_load, incremental, reports, warehouse
 from tillhouse.quality import audits, freshness
 from tillhouse.revenue import audits as ledger_audits
 from tillhouse.revenue import booking, trends
@@ -31,6 +31,8 @@ JOBS_BY_SUBJECT = {
     "Warehouse": (
         warehouse.warehouse_build,
         warehouse.warehouse_data_tests,
+        reports.publish_reports,
+        file_load.load_files,
         incremental.load_new_tasks,
         incremental.load_changed_workflows,
     ),
@@ -124,6 +126,8 @@ JOBS_BY_SUBJECT = {
         lifecycle.daily_installed_base,
         cohorts.cohort_funnel_conversion,
         cohorts.cohort_retention,
+        conversion.activation_drivers,
+        conversion.suite_cross_sell,
     ),
     "Quality": (
         freshness.source_freshness,

@@ -15,6 +15,9 @@ from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import LOOKUP_LINES
 
+LOOKUP_FILES = ("staff_subdomains.csv", "custom_apps.csv", "funnel_steps.csv")
+_STAFF_FILE, _CUSTOM_APPS_FILE, _FUNNEL_FILE = LOOKUP_FILES
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines of CSV files that are neither a header nor blank."""
@@ -45,12 +48,12 @@ def _loader(file_name: str, **schema: str) -> Callable[[DataFrame], DataFrame]:
 
 
 STAFF = Model(
-    "staff_shops", _loader("staff_subdomains.csv", shop_subdomain="string"), (LOOKUP_LINES,)
+    "staff_shops", _loader(_STAFF_FILE, shop_subdomain="string"), (LOOKUP_LINES,)
 )
 CUSTOM_APPS = Model(
     "custom_apps",
     _loader(
-        "custom_apps.csv",
+        _CUSTOM_APPS_FILE,
         shop_subdomain="string",
         daily_plan_revenue="decimal(10,2)",
         first_dt="date",
@@ -61,7 +64,7 @@ CUSTOM_APPS = Model(
 FUNNEL_STEPS = Model(
     "funnel_steps",
     _loader(
-        "funnel_steps.csv", step_name="string", event="string", step_order="int", source="string"
+        _FUNNEL_FILE, step_name="string", event="string", step_order="int", source="string"
     ),
     (LOOKUP_LINES,),
 )

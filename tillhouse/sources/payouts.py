@@ -50,7 +50,7 @@ def load_payouts(run: Run) -> tuple[DataFrame, DataFrame]:
     """Store and return the tables ``payouts`` and ``payout_rejects``."""
     is_accepted = F.col("reject_reason").isNull()
     with cached(parse_payouts(run.read(PAYOUT_LINES))) as lines:
-        accepted = lines.where(is_accepted).select(*_PAYOUT_COLUMNS)
+        accepted = lines.where(is_accepted).select(*_PAYOUT_COLUMNS, "file_name", "line_no")
         rejected = lines.where(~is_accepted).select(
             "line_id", "file_name", "line_no", "line", "reject_reason"
         )

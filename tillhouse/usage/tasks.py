@@ -12,7 +12,7 @@ from tillhouse.operators.picking import nth_per_key
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import EVENTS, INSTALLS, LOADED_AT, live
+from tillhouse.sources.tables import DELETED, EVENTS, INSTALLS, LOADED_AT, live
 from tillhouse.staging.installs import newest_installs
 from tillhouse.staging.tasks import task_log, with_metadata, worth_parsing
 
@@ -136,6 +136,7 @@ def _publish_with_source_columns(
 
     The staged log has no documents, so a view made from it lacks ``metadata``.
     """
-    rest = [c for c in ("_created_at", "status", "metadata", LOADED_AT) if c in tasks.columns]
+    raw = ("_id", "uuid", "_created_at", "status", "metadata", DELETED, LOADED_AT)
+    rest = [column for column in raw if column in tasks.columns]
     view = project(tasks, **(columns | {column: column for column in rest}))
     return run.publish(name, view).select(*columns)
