@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pytest
 
+from tests.llm.prose import Prose
 from tests.llm.support import assert_native, frame, with_clashes
 from tests.support import rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.lines import delete_repeated_runs
 
 
-def brute_force(documents: list[tuple[int, str]], min_lines: int) -> list[tuple[int, str]]:
+def brute_force(
+    documents: list[tuple[int, str]], min_lines: int, paragraph_words: int = 50
+) -> list[tuple[int, str]]:
     first_ends, result = {}, []
     for doc_id, text in sorted(documents):
         lines = text.split("\n")
         filled = [(n, line.strip(" \t\r")) for n, line in enumerate(lines) if line.strip(" \t\r")]
         deleted = set()
-        for at in range(len(filled) - min_lines + 1):
-            numbers, run = zip(*filled[at : at + min_lines])
+        for at, length in product(range(len(filled)), (1, min_lines)):
+            numbers, run = zip(*filled[at : at + length], strict=True)
+            is_paragraph = length == 1 and len(run[0].split()) >= paragraph_words
+            if len(run) < min_lines and not is_paragraph:
+                continue
             if first_ends.setdefault(run, (doc_id, numbers[-1])) < (doc_id, numbers[0]):
                 deleted.update(range(numbers[0], numbers[-1] + 1))
         result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in deleted)))
@@ -38,6 +45,21 @@ def test_random_texts_of_few_lines_equal_brute_force(spark, min_lines, gram_line
     assert_native(found)
 
 
+def test_paragraphs_among_short_lines_equal_brute_force(spark):
+    draw = random.Random(0)
+    lines = ["a", "b c", "", "d e f", " d e f\r", *(f"g\th  {n}" for n in range(4))]
+    documents = [(n, "\n".join(draw.choices(lines, k=draw.randrange(12)))) for n in range(120)]
+    found = delete_repeated_runs(frame(spark, documents), paragraph_words=3)
+    assert rows_of(found, "doc_id", "text") == brute_force(documents, 3, 3)
+
+
+def test_a_repeated_line_goes_from_fifty_words_on(spark):
+    long, short = Prose(0).text(50), Prose(1).text(49)
+    documents = [(1, f"{long}\na\n{short}\n{long}"), (2, f"{short}\nb\n{long}\nc"), (3, long)]
+    found = rows_of(delete_repeated_runs(frame(spark, documents)), "doc_id", "text")
+    assert found == [(1, f"{long}\na\n{short}"), (2, f"{short}\nb\nc"), (3, "")]
+
+
 def test_a_run_is_found_although_its_fingerprints_first_occur_elsewhere(spark):
     documents = [(1, "a\nb\nx"), (2, "y\nb\nc"), (3, "a\nb\nc"), (4, "p\na\n\nb\nc\nq\na\nb\nx")]
     last = delete_repeated_runs(frame(spark, documents)).where("n_deleted > 0").collect()

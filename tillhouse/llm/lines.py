@@ -25,9 +25,11 @@ def delete_repeated_runs(
     text: str = "text",
     min_lines: int = 3,
     gram_lines: int = 2,
+    paragraph_words: int = 50,
 ) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that stands, whole, at an earlier place.
 
+    A single line of at least ``paragraph_words`` words, between white space, is such a run too.
     Earlier is a smaller id, or further up in the same text. Lines end at a line feed and are
     compared without the white space around them. Blank lines do not count, and go only from inside
     a run. ``gram_lines`` lines make one hash; it changes the work but not the result.
@@ -43,8 +45,15 @@ def delete_repeated_runs(
     rows = packed(documents, document=identity)
     lines = F.split(F.col("row")[text], "\n")
 
-    prints = let(_hashed(lines), lambda hashed: _fingerprints(hashed, min_lines, gram_lines))
-    places = materialize(rows.select("document", F.inline(prints)))
+    def prints_of(all_lines: Column) -> Column:
+        def both_kinds(hashed: Column) -> Column:
+            winnowed = _fingerprints(hashed, min_lines, gram_lines)
+            paragraphs = _paragraphs(all_lines, hashed, paragraph_words)
+            return F.flatten(F.array_compact(F.array(winnowed, paragraphs)))
+
+        return let(_hashed(all_lines), both_kinds)
+
+    places = materialize(rows.select("document", F.inline(let(lines, prints_of))))
     shared = places.groupBy("fingerprint").count().where("count > 1")
     matches = _extended(only_in(places, shared, "fingerprint"), min_lines)
     marked = look_up(rows, _later_lines(matches), "document")
@@ -98,19 +107,33 @@ def _fingerprints(hashed: Column, min_lines: int, gram_lines: int) -> Column:
     return let(F.transform(_indices(F.size(hashed) - gram_lines + 1), gram), winnow)
 
 
+def _paragraphs(lines: Column, hashed: Column, min_words: int) -> Column:
+    """A line that is a run by itself is its own window, and so its own fingerprint."""
+
+    def is_long(line: Column) -> Column:
+        return F.regexp_count(lines[line["number"]], F.lit(r"\S+")) >= min_words
+
+    def describe(line: Column) -> Column:
+        return F.struct(line["hash"].alias("fingerprint"), F.array(line).alias("around"))
+
+    return F.transform(F.filter(hashed, is_long), describe)
+
+
 def _extended(places: DataFrame, min_lines: int) -> DataFrame:
     """Every way to extend a fingerprint, left and right, to ``min_lines`` lines.
 
-    A longer match is the union of such stretches, each around a fingerprint of its own.
+    A longer match is the union of such stretches, each around a fingerprint of its own. A
+    paragraph's fingerprint stays the one line that it is.
     """
-    shifts = _indices(F.size("around") - min_lines + 1)
-    stretch = F.slice("around", F.col("shift") + 1, min_lines)
+    length = F.least(F.size("around"), F.lit(min_lines))
+    shifts = _indices(F.size("around") - length + 1)
+    stretch = F.slice("around", F.col("shift") + 1, length)
     return places.select("*", F.explode(shifts).alias("shift")).select(
         "document",
         "fingerprint",
         F.xxhash64(stretch["hash"]).alias("extension"),
         stretch[0]["number"].alias("first_line"),
-        stretch[min_lines - 1]["number"].alias("last_line"),
+        stretch[length - 1]["number"].alias("last_line"),
     )
 
 
