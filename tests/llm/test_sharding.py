@@ -46,6 +46,16 @@ def test_a_key_on_a_third_of_the_rows_is_divided_and_light_keys_are_not(spark):
     assert_native(result)
 
 
+@pytest.mark.parametrize("repeated", [(7, "k5", 10), (None, None, 10)])
+def test_one_row_repeated_as_a_third_of_the_table_is_divided(spark, repeated):
+    rows = [repeated if n % 3 == 0 else (n, f"k{n}", 10) for n in range(3000)]
+    rows = with_clashes(frame(spark, rows, RECORDS), "number position")
+    result = sharded(rows, 8, ranges_per_shard=16).cache()
+    sizes = checked_sizes(result)
+    assert len(sizes) == 8 and sum(sizes) == 30_000 and max(sizes) < 1.15 * sum(sizes) / 8
+    assert result.columns == [*rows.columns, "shard", "slot"]
+
+
 def test_odd_rows_all_get_a_place_with_or_without_broadcasts(spark, monkeypatch):
     odd = [(None, None, None), (None, "k", 0), (1, None, -5), (2, "", 10**7), *[(3, "k", 50)] * 40]
     rows = frame(spark, [*odd, *((n, f"k{n}", 10**5) for n in range(200))], RECORDS)

@@ -44,8 +44,9 @@ def assign_shards(
     a shard unless that would cost more; then they are divided by ``row_id``.
 
     Null keys and ids sort first. A null size, or one below 1, counts as 1. Rows that are equal in
-    both key and id go to one shard and take consecutive slots. With few or huge rows some shards
-    stay empty, and an empty table gives an empty one. Columns ``shard`` and ``slot`` are replaced.
+    both key and id take consecutive places, and are divided too if they overfill a range. With few
+    or huge rows some shards stay empty, and an empty table gives an empty one. Columns ``shard``
+    and ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -60,8 +61,11 @@ def assign_shards(
     target = min(total / (shards * ranges_per_shard), max_range_size)
 
     # A row cannot be divided, so one that is larger than a range weighs as one range.
-    keys = keys.withColumn("weight", F.least(F.col("size") / target, F.lit(1.0)))
-    levels, ranges = _subdivide(keys, seed)
+    weight = F.least(F.col("size") / target, F.lit(1.0))
+    levels, ranges, heaviest = _subdivide(keys.withColumn("weight", weight), seed)
+    if heaviest > _OVERFULL:
+        placed = _tell_repeats_apart(placed)
+        levels, ranges, _ = _subdivide(placed.drop("row").withColumn("weight", weight), seed)
 
     in_range = Window.partitionBy("range").orderBy("position")
     slack = max(_OVERFULL * target, found["largest"] or 0)
@@ -75,8 +79,17 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _subdivide(keys: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame]:
-    """The splitters of each level, and the measured ranges that they end in."""
+def _tell_repeats_apart(placed: DataFrame) -> DataFrame:
+    """Extend the ids by a unique number, since no splitter can fall between equal positions.
+
+    The rows are stored with it, so that a task that is run again sees the same numbers.
+    """
+    unique = F.struct("position.id", F.monotonically_increasing_id().alias("number"))
+    return materialize(placed.withColumn("position", F.col("position").withField("id", unique)))
+
+
+def _subdivide(keys: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame, float]:
+    """The splitters of each level, the measured ranges that they end in, and the greatest load."""
     is_overfull = (F.sum("weight") > _OVERFULL) & (F.min("position") != F.max("position"))
     levels: list[DataFrame] = []
     known = 0
@@ -89,9 +102,11 @@ def _subdivide(keys: DataFrame, seed: int) -> tuple[list[DataFrame], DataFrame]:
             F.max("position")["key"].alias("last_key"),
             is_overfull.alias("overfull"),
         )
-        ranges, found = materialize_and_measure(measured, n=F.count("*"), more=F.max("overfull"))
+        ranges, found = materialize_and_measure(
+            measured, n=F.count("*"), more=F.max("overfull"), heaviest=F.max("load")
+        )
         if not found["more"] or found["n"] == known:
-            return levels, ranges
+            return levels, ranges, found["heaviest"] or 0
         known = found["n"]
         overfull = join_side(ranges.where("overfull").select("range", "load"))
         levels.append(_splitters(keys.join(overfull, "range"), seed + len(levels)))
