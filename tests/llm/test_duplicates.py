@@ -11,15 +11,15 @@ import pytest
 from tests.llm.prose import Prose
 from tests.llm.support import frame, with_clashes
 from tests.support import rows_of, rows_shuffled
-from tillhouse.llm import chosen_path, frames, queries
+from tillhouse.llm import chosen_path, exact_links, frames, queries
 from tillhouse.llm.duplicates import Similarity, drop_duplicates, duplicate_classes
 
 
 def shingles(text: str) -> set[tuple[str, ...]]:
     words = re.findall(r"[^\W_]+", text.lower())
-    return {
-        tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))
-    } if words else {(text, 0)}
+    if not words:
+        return {(text, 0)}
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
 
 def brute_force(texts: list[str]) -> list[tuple[int, int, int, int]]:
@@ -34,7 +34,10 @@ def brute_force(texts: list[str]) -> list[tuple[int, int, int, int]]:
     return [(n, own, classes.count(own), links[n]) for n, own in enumerate(classes)]
 
 
-def test_dense_groups_chains_and_boilerplate_equal_brute_force(spark, monkeypatch, caplog):
+@pytest.mark.parametrize("full_blocks", [8, 1])
+def test_dense_groups_chains_and_boilerplate_equal_brute_force(
+    spark, monkeypatch, caplog, full_blocks
+):
     prose = Prose(0)
     original, footer, chain = prose.text(150), prose.text(60), [prose.text(200)]
     for _ in range(15):
@@ -48,10 +51,9 @@ def test_dense_groups_chains_and_boilerplate_equal_brute_force(spark, monkeypatc
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     monkeypatch.setattr(chosen_path, "_PLANNED_DEPTH", 3)
     with caplog.at_level(logging.INFO, chosen_path.log.name):
-        small = Similarity(bucket_size=40, block_texts=30)
-        assert rows_of(
-            duplicate_classes(frame(spark, enumerate(texts)), small)
-        ) == brute_force(texts)
+        small = Similarity(bucket_size=40, block_texts=30, full_blocks=full_blocks)
+        found = duplicate_classes(frame(spark, enumerate(texts)), small)
+    assert rows_of(found) == brute_force(texts)
     runs, depth = next(
         record.args for record in caplog.records if record.name == chosen_path.log.name
     )
@@ -63,10 +65,8 @@ def test_pairs_just_at_the_threshold_are_found_and_those_just_below_are_not(spar
     for pair in range(400):
         words = [f"p{pair}w{n}" for n in range(104)]
         texts += [" ".join(words), " ".join(words[: 84 - pair % 2])]
-    links = [
-        n
-        for _, n in rows_of(duplicate_classes(frame(spark, enumerate(texts))), "doc_id", "n_links")
-    ]
+    found = duplicate_classes(frame(spark, enumerate(texts)))
+    links = [n for _, n in rows_of(found, "doc_id", "n_links")]
     assert sum(links[0::4]) >= 198 and sum(links[2::4]) == 0
 
 
@@ -83,6 +83,22 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark):
     assert rows_shuffled(spark, classify) < 2000 * 150
 
 
+def test_a_long_chain_of_revisions_costs_linear_work(spark, monkeypatch):
+    words = Prose(3).words(4140)
+    texts = [" ".join(words[at : at + 150]) for at in range(0, 4000, 10)]
+    compare_tiles, visits = exact_links._compare_tiles, []
+
+    def counting(sent, similarity):
+        visits.append(sent.count())
+        return compare_tiles(sent, similarity)
+
+    monkeypatch.setattr(exact_links, "_compare_tiles", counting)
+    found = duplicate_classes(frame(spark, enumerate(texts)), Similarity(block_texts=2))
+    assert rows_of(found) == brute_force(texts)
+    # A text shares shingles with the 14 before and after it. There are two hundred blocks.
+    assert sum(visits) <= 29 * len(texts)
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     long = Prose(1).text(200_000)
@@ -147,6 +163,5 @@ def test_deeper_recursion_and_higher_recall_take_more_runs():
 def test_the_sample_corpus_equals_brute_force(spark, samples):
     folder = str(samples / "sf0.001")
     texts = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
-    assert rows_of(queries.near_duplicates(spark, folder)) == brute_force(
-        [text for _, text in texts]
-    )
+    expected = brute_force([text for _, text in texts])
+    assert rows_of(queries.near_duplicates(spark, folder)) == expected

@@ -58,8 +58,8 @@ def candidate_links(
     """Edges (``node``, ``anchor``) that connect a similar pair with probability ``recall`` or more.
 
     ``sketches`` has a unique ``node`` and its ``sketch``. Pairs are never listed: a small bucket
-    gives a spanning forest of its likely pairs, and a large bucket of sets so alike that splitting
-    would not shrink it gives a star.
+    gives a star for each group that its likely pairs connect, and a large bucket of sets so alike
+    that splitting would not shrink it gives one star. So a pair that is found shares a star.
     """
     leaves, done = _Leaves(), 0
     while done < (needed := runs_needed(threshold, recall, max(leaves.depth, _PLANNED_DEPTH))):
@@ -69,16 +69,16 @@ def candidate_links(
         done = needed
     log.info("chosen-path join: %d runs, at most %d splits deep", done, leaves.depth)
 
-    forests = (
+    stars = (
         stack(leaves.small)
         .join(sketches, "node")
         .groupBy("bucket")
-        .agg(F.collect_list(F.struct("node", "sketch")).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members"))
         .mapInArrow(
             partial(_brute_force, agreements=_least_agreements(threshold)), "node long, anchor long"
         )
     )
-    return stack([forests, *leaves.dense])
+    return stack([stars, *leaves.dense])
 
 
 def expected_recall(threshold: float, runs: int, depth: int) -> float:
@@ -184,7 +184,7 @@ def _brute_force(batches: Iterator[pa.RecordBatch], agreements: int) -> Iterator
         for first in range(0, len(batch), _BUCKETS_AT_ONCE):
             buckets = batch["members"][first : first + _BUCKETS_AT_ONCE]
             members, sizes = buckets.flatten(), buckets.value_lengths().to_numpy()
-            nodes, local = np.unique(members.field("node").to_numpy(), return_inverse=True)
+            nodes = members.field("node").to_numpy()
             sketches = sketch_matrix(members.field("sketch"))
             bucket, place = expand(sizes)
             following = sizes[bucket] - place - 1
@@ -193,7 +193,7 @@ def _brute_force(batches: Iterator[pa.RecordBatch], agreements: int) -> Iterator
             for distance in range(1, sizes.max()):
                 one = np.flatnonzero(following >= distance)
                 one = one[(sketches[one] == sketches[one + distance]).sum(axis=1) >= agreements]
-                pairs.append(np.stack([local[one], local[one + distance]]))
+                pairs.append(np.stack([one, one + distance]))
             anchors = nodes[components(len(nodes), *np.concatenate(pairs, axis=1))]
             linked = anchors != nodes
             yield pa.record_batch({"node": nodes[linked], "anchor": anchors[linked]})

@@ -103,7 +103,8 @@ def _classify(
     texts = texts.drop("sketch")
     connected = connected_components(candidates)
     lowest = connected.select(F.col("component").alias("node"), "component").distinct()
-    links = materialize(exact_links(rows, texts.join(connected.union(lowest), "node"), similarity))
+    members = texts.join(connected.union(lowest), "node")
+    links = materialize(exact_links(rows, members, candidates, similarity))
     return sketched.select("id", "digest"), _classes(texts, links)
 
 

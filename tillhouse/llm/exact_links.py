@@ -4,6 +4,9 @@ A neighbourhood is cut into blocks of bounded size, and every two blocks make a
 A large neighbourhood is usually a crowd of near copies of one text, and those need no comparing:
 two texts that are both close enough to the crowd's centre are linked for certain. So the core of
 such a crowd costs linear work, and only the texts on its rim are compared with the others.
+
+A neighbourhood may also sprawl, like the revisions of a page, each close to a few others only. Its
+texts go just to the blocks that hold their candidates, so the work follows the number of those.
 """
 
 from __future__ import annotations
@@ -22,12 +25,15 @@ from tillhouse.sinks.scratch import materialize, materialize_and_measure
 _MEMBER = ["component", "node", "copies", "text"]
 
 
-def exact_links(rows: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+def exact_links(
+    rows: DataFrame, members: DataFrame, candidates: DataFrame, similarity: Similarity
+) -> DataFrame:
     """Rows of ``node``, ``links`` and ``anchor``, several of which may add up for one node.
 
     ``links`` counts copies of the texts that the node is linked with, and the edges to the anchors
     connect exactly what the links connect. ``members`` has each text's ``node``, ``component``,
     ``copies`` and ``bytes``, and the ``digest`` and ``id`` under which ``rows`` has the ``text``.
+    ``candidates`` are the stars of ``candidate_links``, from which the components were made.
     """
     sizes = members.groupBy("component").agg(_blocks(F.col("bytes"), similarity).alias("blocks"))
     wanted = join_side(look_up(members, sizes, "component").withColumnRenamed("id", "first_id"))
@@ -42,13 +48,19 @@ def exact_links(rows: DataFrame, members: DataFrame, similarity: Similarity) ->
     whole = {"is_core": F.lit(False), "rim_blocks": F.lit(1), "core_blocks": F.lit(0)}
     small = fetched.where("blocks = 1").drop("blocks").withColumns(whole)
     if not found["crowded"]:
-        return _compare_tiles(small, similarity)
+        return _compare_tiles(_to_all_blocks(small), similarity)
 
-    crowds = _find_cores(fetched.where("blocks > 1"), similarity)
+    flagged = _find_cores(fetched.where("blocks > 1"), similarity)
+    shapes = join_side(_shapes(flagged, similarity))
+    crowds = look_up(flagged, shapes, "component")
     within_core = crowds.where("is_core").select(
         "node", "anchor", (F.col("core_copies") - F.col("copies")).alias("links")
     )
-    return _compare_tiles(small.union(crowds.select(small.columns)), similarity).union(within_core)
+    sprawls = F.col("rim_blocks") > similarity.full_blocks
+    visits = _to_all_blocks(small.union(crowds.where(~sprawls).select(small.columns)))
+    if not shapes.where(sprawls).isEmpty():
+        visits = visits.union(_to_candidates(crowds.where(sprawls), candidates))
+    return _compare_tiles(visits, similarity).union(within_core)
 
 
 def _blocks(sizes: Column, similarity: Similarity) -> Column:
@@ -67,7 +79,7 @@ def _all_of(blocks: Column) -> Column:
 
 
 def _find_cores(crowds: DataFrame, similarity: Similarity) -> DataFrame:
-    """Flag the texts in each crowd's core, and add the sizes of core and rim.
+    """Flag the texts in each crowd's core.
 
     The centre is the shingles that most texts of the first block have. It only decides how much
     work is saved. If two texts lack ``m`` of its ``p`` shingles between them and add ``e`` others,
@@ -98,27 +110,54 @@ def _find_cores(crowds: DataFrame, similarity: Similarity) -> DataFrame:
         .applyInArrow(centre, "component long, blocks long, centre binary")
     )
     centres = materialize(centres).withColumn("block", _all_of(F.col("blocks")))
-    flagged = materialize(
+    return materialize(
         blocks.groupBy("component", "block")
         .cogroup(centres.groupBy("component", "block"))
         .applyInArrow(flag, "component long, node long, copies long, text string, is_core boolean")
     )
+
+
+def _shapes(flagged: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sizes of each crowd's rim and core, and the core's lowest node as ``anchor``."""
     is_core, size = F.col("is_core"), F.octet_length("text")
-    sizes = flagged.groupBy("component").agg(
+    return flagged.groupBy("component").agg(
         _blocks(F.when(~is_core, size), similarity).alias("rim_blocks"),
         _blocks(F.when(is_core, size), similarity).alias("core_blocks"),
         F.sum(F.when(is_core, F.col("copies"))).alias("core_copies"),
         F.min(F.when(is_core, F.col("node"))).alias("anchor"),
     )
-    return look_up(flagged, join_side(sizes), "component")
 
 
-def _compare_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Two texts meet in exactly one tile, unless both are in a core. Rim blocks come first."""
-    is_core, rim = F.col("is_core"), F.col("rim_blocks")
-    block = F.when(is_core, rim + _one_of("core_blocks")).otherwise(_one_of("rim_blocks"))
-    other = _all_of(F.when(is_core, rim).otherwise(rim + F.col("core_blocks")))
-    tiles = members.select(*_MEMBER, block.alias("block"), other.alias("other")).withColumns(
+def _own_block() -> Column:
+    """The ``block`` of a text. Those of the rim are numbered first."""
+    in_core = F.col("rim_blocks") + _one_of("core_blocks")
+    return F.when(F.col("is_core"), in_core).otherwise(_one_of("rim_blocks")).alias("block")
+
+
+def _to_all_blocks(members: DataFrame) -> DataFrame:
+    """A row per text and ``other`` block of its neighbourhood. A core visits only the rim."""
+    rim = F.col("rim_blocks")
+    other = _all_of(F.when(F.col("is_core"), rim).otherwise(rim + F.col("core_blocks")))
+    return members.select(*_MEMBER, _own_block(), other.alias("other"))
+
+
+def _to_candidates(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Those rows of ``_to_all_blocks`` whose text shares a star with one of the other block."""
+    stars = candidates.select("anchor", F.explode(F.array("node", "anchor")).alias("node"))
+    seats = stars.distinct().join(members.select("node", "is_core", _own_block()), "node")
+    seats, is_core = materialize(seats), F.col("is_core")
+    reached = seats.groupBy("anchor").agg(
+        F.collect_set("block").alias("anywhere"),
+        F.collect_set(F.when(~is_core, F.col("block"))).alias("on_rim"),
+    )
+    other = F.explode(F.when(is_core, F.col("on_rim")).otherwise(F.col("anywhere")))
+    wanted = look_up(seats, reached, "anchor").select("node", other.alias("other")).distinct()
+    return members.join(wanted, "node").select(*_MEMBER, _own_block(), "other")
+
+
+def _compare_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two texts that visit each other's blocks meet in exactly one tile."""
+    tiles = visits.withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
     )
 

@@ -27,7 +27,8 @@ class Similarity:
     of ``shingle_words`` lower-cased words is at least ``threshold``. No link is false. One just at
     the threshold is found with probability ``recall``, and closer ones all but surely. Buckets of
     up to ``bucket_size`` texts are compared in full; a side of a tile has about ``block_texts``
-    texts or ``block_bytes`` bytes, whichever is reached first.
+    texts or ``block_bytes`` bytes, whichever is reached first. Up to ``full_blocks`` such blocks of
+    a neighbourhood are compared in full, and more only where they hold candidates of each other.
     """
 
     threshold: float = 0.8
@@ -36,6 +37,7 @@ class Similarity:
     bucket_size: int = 256
     block_texts: int = 1000
     block_bytes: int = 4 << 20
+    full_blocks: int = 8
     seed: int = 0
 
 
