@@ -3,10 +3,16 @@
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
 corpus tables. All but the last return the columns that they were given, whatever their names, and
 every stage turns an empty table into an empty one.
+
+    spark-submit corpus_pipeline.py --data-dir CORPUS --out-dir SHARDS
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +21,12 @@ from tillhouse.llm.decontamination import decontaminate
 from tillhouse.llm.duplicates import drop_duplicates
 from tillhouse.llm.frames import packed, unpacked
 from tillhouse.llm.language import UNDETERMINED, fit_languages, identify_language
-from tillhouse.llm.sharding import assign_shards
-from tillhouse.sinks.scratch import materialize
+from tillhouse.llm.sharding import assign_shards, write_shards
+from tillhouse.session import start_session
+from tillhouse.sinks.folder import Folder
+from tillhouse.sinks.scratch import materialize_and_measure
+
+log = logging.getLogger("tillhouse.corpus_pipeline")
 
 # A language must be likelier than all the others together.
 MIN_LANGUAGE_SCORE = 0.5
@@ -66,6 +76,26 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs, kept = materialize_and_measure(stage(spark, docs, sf_dir), n=F.count("*"))
+        log.info("%s kept %d documents", name, kept["n"])
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training, and write it as a folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data-dir", required=True, help="folder of the documents and benchmark")
+    parser.add_argument("--out-dir", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    spark = start_session()
+    # Spark would refuse the folder too, but only once all the work is done.
+    if Folder(spark, options.out_dir).exists():
+        parser.error(f"{options.out_dir} already exists")
+    write_shards(run(spark, options.data_dir), options.out_dir)
+
+
+if __name__ == "__main__":
+    main()

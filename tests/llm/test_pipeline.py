@@ -61,6 +61,12 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     assert len(set(rows_of(docs, "shard", "slot"))) == len(kept["mixing"])
 
 
+def test_the_command_refuses_a_used_folder_before_it_reads_anything(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(["--data-dir", str(tmp_path / "absent"), "--out-dir", str(tmp_path)])
+    assert "already exists" in capsys.readouterr().err
+
+
 def test_an_empty_corpus_gives_no_shards(spark, corpus):
     folder, docs = corpus
     docs.limit(0).write.parquet(f"{folder}/documents.parquet")
