@@ -50,9 +50,8 @@ def test_copies_paraphrases_and_excerpts_at_any_offset(spark, rules):
 
 def test_the_distributed_svd_equals_a_dense_one(spark):
     prose = Prose(1, vocabulary=150)
-    texts, items = [prose.text(16) for _ in range(400)], pa.array(
-        [prose.text(16) for _ in range(30)]
-    )
+    texts = [prose.text(16) for _ in range(400)]
+    items = pa.array([prose.text(16) for _ in range(30)])
     corpus = frame(spark, enumerate(texts))
     index = fit_index(corpus, "text", items, passage_words=16, rank=8, iterations=4, seed=0)
 

@@ -59,9 +59,8 @@ def test_phrases_and_odd_rows(spark):
 
 def test_the_named_licenses_of_the_sample_corpus_agree_with_sql(spark, samples):
     folder = str(samples / "sf0.01")
-    found, expected = queries.license_labels(spark, folder), run_sql(
-        queries.NAMED_LICENSES_SQL, folder
-    )
+    found = queries.license_labels(spark, folder)
+    expected = run_sql(queries.NAMED_LICENSES_SQL, folder)
     assert_same_rows(found.select(expected.column_names), expected)
     labels = rows_of(found.where("labels != ''"), "base_labels", "labels")
     assert all(set(filter(None, base.split(","))) <= set(own.split(",")) for base, own in labels)

@@ -26,9 +26,8 @@ def brute_force(vectors: np.ndarray, every: int, k: int) -> list[tuple[int, int,
 
 def recall(found: list[tuple], truth: list[tuple]) -> float:
     """The share of true neighbours that were found with exactly their score."""
-    return len(
-        {(q, n, s) for q, _, n, s in found} & {(q, n, s) for q, _, n, s in truth}
-    ) / len(truth)
+    common = {(q, n, s) for q, _, n, s in found} & {(q, n, s) for q, _, n, s in truth}
+    return len(common) / len(truth)
 
 
 def search(spark, vectors: np.ndarray, settings: TreeSearch):
@@ -39,9 +38,8 @@ def search(spark, vectors: np.ndarray, settings: TreeSearch):
 def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     random = np.random.default_rng(0)
     vectors = random.normal(size=(60, 16))[random.integers(60, size=6000)]
-    vectors = (
-        vectors + 0.3 * random.normal(size=vectors.shape)
-    ) * random.uniform(0.5, 2, (6000, 1))
+    vectors += 0.3 * random.normal(size=vectors.shape)
+    vectors *= random.uniform(0.5, 2, (6000, 1))
     found = search(
         spark, vectors, TreeSearch(leaf_rows=60, sample_rows=3000, calibration_queries=100)
     )

@@ -101,9 +101,8 @@ def index_pages(records: DataFrame) -> DataFrame:
     """
     fields = F.col("fields")
     measured = F.struct(
-        F.length("payload").cast("long").alias("bytes"), sha1_base32(F.col("payload")).alias(
-            "digest"
-        )
+        F.length("payload").cast("long").alias("bytes"),
+        sha1_base32(F.col("payload")).alias("digest"),
     )
     described = materialize(
         records.select(

@@ -95,12 +95,8 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 def _record(date: str, media_type: str) -> Column:
     """A whole record but for the two line ends that close it."""
     is_revisit = F.isnotnull("original") & ~F.col("original").eqNullSafe(F.col("id"))
-    http_head = _head(
-        "HTTP/1.1 200 OK", {
-            "Content-Type": F.lit(media_type),
-            "Content-Length": F.length("payload"),
-        }
-    )
+    http_fields = {"Content-Type": F.lit(media_type), "Content-Length": F.length("payload")}
+    http_head = _head("HTTP/1.1 200 OK", http_fields)
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, REVISIT).otherwise(RESPONSE),
