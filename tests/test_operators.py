@@ -10,7 +10,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows_of
+from tests.support import at, configured, rows_of, rows_shuffled
 from tillhouse.operators import columns, expanding, flatten, graphs, joins, ordered, picking
 from tillhouse.operators.slices import nulls_last
 from tillhouse.sinks.scratch import materialize
@@ -137,7 +137,8 @@ def test_rows_are_repeated_across_chunks(spark):
     assert rows_of(repeated.groupBy("name").count()) == sorted(counts[1:])
 
 
-def test_roots_of_deep_wide_and_broken_trees(spark):
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_roots_of_deep_wide_and_broken_trees(spark, batch_rows):
     draw = random.Random(3)
     parents = {0: None} | {node: node - 1 for node in range(1, 70)}
     parents |= {100: 999} | {
@@ -145,9 +146,9 @@ def test_roots_of_deep_wide_and_broken_trees(spark):
     }
     cycles = {400: 400, 401: 402, 402: 403, 403: 401, 404: 401}
     nodes = [(node, parent, node % 7) for node, parent in (parents | cycles).items()]
-    traced = graphs.trace_to_roots(
-        spark.createDataFrame(nodes, "node int, parent int, weight bigint")
-    )
+    rows = spark.createDataFrame(nodes, "node int, parent int, weight bigint")
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        traced = graphs.trace_to_roots(rows)
 
     def path(node):
         return [node, *path(parents[node])] if node in parents else []
@@ -157,6 +158,16 @@ def test_roots_of_deep_wide_and_broken_trees(spark):
     assert rows_of(traced, "node", "root", "root_parent", "depth", "path_weight") == expected
 
 
+def test_trees_that_lie_within_a_batch_are_traced_without_a_shuffle(spark):
+    nodes = spark.range(4000, numPartitions=4).selectExpr(
+        "id as node", "if(id % 500 > 0, id - 1, null) as parent", "2 as weight"
+    )
+    traced = []
+    assert rows_shuffled(spark, lambda: traced.append(graphs.trace_to_roots(nodes))) == 0
+    expected = [(n, n - n % 500, n % 500, 2 * (n % 500 + 1)) for n in range(4000)]
+    assert rows_of(traced[0], "node", "root", "depth", "path_weight") == expected
+
+
 def test_components_of_a_long_path_a_hub_and_strays(spark):
     draw = random.Random(5)
     path = draw.sample(range(100), 100)

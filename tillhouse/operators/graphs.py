@@ -6,6 +6,13 @@ No pass gathers the neighbours of a node: they are reduced to a minimum or joine
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,23 +22,31 @@ from tillhouse.operators.joins import look_up
 from tillhouse.operators.spreading import sized_for
 from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
+# The climb within a batch travels with the tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
     """Follow parent links to the top, by pointer jumping.
 
-    ``nodes`` has a unique ``node``, its ``parent``, a ``weight`` and any other columns. A node
-    whose parent is null or unknown is a root. In the result, ``root``, ``root_parent`` (the
+    ``nodes`` has a unique ``node``, its ``parent``, a whole ``weight`` and any other columns. A
+    node whose parent is null or unknown is a root. In the result, ``root``, ``root_parent`` (the
     unknown parent, if any), ``depth`` (links up to the root) and ``path_weight`` (both ends
     included) take the place of parent and weight. Nodes on or below a cycle are left out.
+
+    A log holds most nodes close to their parents. So links are first followed within each batch
+    of rows, where it is read, and only those that leave a batch cost passes of joins.
     """
     climbers = nodes.withColumnsRenamed({"parent": "above", "weight": "path_weight"}).withColumns(
         {
             "root": F.col("node"),
             "root_parent": F.col("above"),
             "depth": F.lit(0).cast("bigint"),
+            "path_weight": or_zero(F.col("path_weight")).cast("bigint"),
             "is_reported": F.lit(False),
         }
     )
+    climbers = climbers.mapInArrow(_climb_within_batches, climbers.schema.toNullable())
     has_arrived = F.col("above").isNull() & ~F.col("is_reported")
     traced = []
     while True:
@@ -61,6 +76,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.toDF("node", "component")
 
 
+def _climb_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Extend each node's path up to the highest node that it reaches without leaving its batch."""
+    for batch in batches:
+        places = pc.index_in(batch["above"], batch["node"], skip_nulls=True)
+        upper, top = places.fill_null(-1).to_numpy().copy(), np.arange(len(batch))
+        depth, weight = (batch[name].to_numpy().copy() for name in ("depth", "path_weight"))
+        for _ in range(len(batch).bit_length()):
+            below = np.flatnonzero(upper >= 0)
+            above = upper[below]
+            depth[below] += depth[above] + 1
+            weight[below] += weight[above]
+            top[below], upper[below] = top[above], upper[above]
+        # Paths that have not ended go round a cycle, and their weights would overflow in time.
+        weight[upper >= 0] = 0
+        beyond = batch["above"].take(top)
+        climbed = {"root": batch["node"].take(top), "root_parent": beyond, "above": beyond}
+        columns = dict(zip(batch.column_names, batch.columns, strict=True))
+        yield pa.record_batch(columns | climbed | {"depth": depth, "path_weight": weight})
+
+
 def _climb(climbers: DataFrame) -> DataFrame:
     """One pass: extend each unfinished path by the path of the node above it, which doubles it.
 
