@@ -30,6 +30,15 @@ def amounts(spark):
     return lambda *rows: spark.createDataFrame(list(rows), "day date, amount bigint")
 
 
+def test_a_folder_lists_odd_names_as_they_are(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path)), ["100%25", "a, b", "day=é", "two\nlines"]
+    assert folder.names() == []
+    for name in (*names, "_marker", ".hidden"):
+        (tmp_path / name).touch()
+    assert folder.names() == names
+    assert folder.names(markers=True) == sorted([*names, "_marker"])
+
+
 def test_a_table_that_was_never_stored_cannot_be_read(open_table):
     assert not open_table().exists
     with pytest.raises(FileNotFoundError):

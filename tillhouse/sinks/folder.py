@@ -16,6 +16,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -28,7 +29,11 @@ class Folder:
         """The entries in sorted order, without hidden ones. Markers begin with '_'."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        # Fetched as one string, since every entry would otherwise take several calls into the JVM.
+        entries = self._files.listStatus(self._root)
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith("." if markers else (".", "_")))
 
     def last_name(self, pattern: str) -> str | None:
