@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from tests.llm.support import frame, with_clashes
-from tests.support import assert_scales, executed_plan, rows_of
+from tests.support import assert_scales, executed_plan, rows_of, rows_shuffled
 from tillhouse.llm import queries
 from tillhouse.llm.neighbours import TreeSearch, nearest_neighbours
+from tillhouse.sinks.scratch import materialize
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -59,6 +60,19 @@ def test_full_recall_over_many_tiles_is_brute_force_with_its_ties(spark):
     assert rows_of(found.rows) == brute_force(vectors, 10, 10)
 
 
+def test_a_row_repeated_thousands_of_times_is_reduced_before_any_shuffle(spark):
+    others = [(2, [4.0, 0.0]), (3, [1.0, 1.0]), (4, [0.5, 2.0])]
+    rows = materialize(frame(spark, [*[(1, [4.0, 0.0])] * 6000, *others], VECTORS))
+    # The sample is gathered through a shuffle, so it must be smaller than the table here.
+    settings = TreeSearch(recall=1, sample_rows=100)
+
+    def ask():
+        found = nearest_neighbours(rows, rows.where("vec_id in (1, 3)"), 2, settings)
+        assert rows_of(found.rows) == [(1, 1, 2, 16), (1, 2, 3, 4), (3, 1, 1, 4), (3, 2, 1, 4)]
+
+    assert rows_shuffled(spark, ask) < 600
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
     sound = [

@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import expand
-from tillhouse.llm.frames import uniform
+from tillhouse.llm.frames import join_side, uniform
 from tillhouse.llm.kmeans_tree import KMeansTree, fit_tree
 from tillhouse.llm.tasks import shared
+from tillhouse.operators.joins import not_in, only_in
 from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
 _FOUND = "query_id long, id long, score double, leaf int"
@@ -95,7 +96,7 @@ def nearest_neighbours(
     sample = _matrix(_sample(rows, n_rows, search.sample_rows, search.seed))
     leaf_size = max(search.leaf_rows * len(sample) / n_rows, _SAMPLED_PER_LEAF)
     tree = fit_tree(sample, search.branching, leaf_size, search.seed)
-    index = _build_index(rows, tree, k)
+    index = _build_index(_findable(rows, k), tree)
 
     probes = _sample(asked, found["n"], search.calibration_queries, search.seed + 1)
     visits, recall = _calibrate(tree, probes, _brute_force(index, probes, k), search.recall)
@@ -130,12 +131,29 @@ def _top(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _build_index(rows: DataFrame, tree: KMeansTree, k: int) -> DataFrame:
-    """File the rows under their leaves.
+def _findable(rows: DataFrame, k: int) -> DataFrame:
+    """All rows that can be among the ``k`` nearest of any query.
 
-    Copies of one vector tie for every query, so only its ``k`` + 1 lowest ids can ever be found.
-    They stand for the rest, and a vector on a third of all rows costs no more than any other.
+    Copies of one vector tie for every query, so only its ``k`` + 1 lowest ids can ever be found,
+    and each at most ``k`` times. They stand for the rest, and a vector on a third of all rows costs
+    no more than any other. Only the vectors with more copies than that are shuffled.
     """
+    hashed = rows.withColumn("digest", F.xxhash64("vector"))
+    frequent = join_side(hashed.groupBy("digest").count().where(F.col("count") > k + 1))
+    among_repeats = F.row_number().over(Window.partitionBy("vector", "id").orderBy("id"))
+    among_copies = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    leading = (
+        only_in(hashed, frequent, "digest")
+        .withColumn("repeat", among_repeats)
+        .where(F.col("repeat") <= k)
+        .withColumn("copy", among_copies)
+        .where(F.col("copy") <= k + 1)
+    )
+    return not_in(hashed, frequent, "digest").union(leading.select(hashed.columns)).drop("digest")
+
+
+def _build_index(rows: DataFrame, tree: KMeansTree) -> DataFrame:
+    """File the rows under their leaves."""
     fetch = shared(rows.sparkSession, tree)
 
     @F.arrow_udf("int")
@@ -144,9 +162,7 @@ def _build_index(rows: DataFrame, tree: KMeansTree, k: int) -> DataFrame:
         for vectors in batches:
             yield pa.array(own_tree.leaves_of(_matrix(pa.record_batch({"vector": vectors}))))
 
-    among_copies = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
-    findable = rows.withColumn("copy", among_copies).where(F.col("copy") <= k + 1)
-    return materialize(findable.select("id", "vector", leaf_of("vector").alias("leaf")))
+    return materialize(rows.select("id", "vector", leaf_of("vector").alias("leaf")))
 
 
 def _brute_force(index: DataFrame, probes: pa.Table, k: int) -> list:
