@@ -12,6 +12,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import definitions
@@ -117,7 +118,17 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return sum(_rows_written(core.statusStore(), stage) for stage in stages)
+
+
+def _rows_written(store, stage: int) -> int:
+    """A full status store forgets skipped stages first, however new. Those wrote nothing."""
+    try:
+        return store.lastStageAttempt(stage).shuffleWriteRecords()
+    except Py4JJavaError as error:
+        if "No stage with id" not in str(error):
+            raise
+        return 0
 
 
 def _kind(column: pa.DataType) -> str:
