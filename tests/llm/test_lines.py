@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import product
 
 import pytest
@@ -14,10 +15,31 @@ from tillhouse.llm import queries
 from tillhouse.llm.lines import delete_repeated_runs
 
 
+def without_passages(doc_id: int, text: str, length: int, first_ends: dict) -> list[str | None]:
+    """What is left of each line, if anything, when every window of words is looked up."""
+    words, gone = text.split(), set()
+    for at in range(len(words) - length + 1):
+        window = " ".join(words[at : at + length])
+        if first_ends.setdefault(window, (doc_id, at + length - 1)) < (doc_id, at):
+            gone.update(range(at, at + length))
+    left, first = [], 0
+    for line in text.split("\n"):
+        own = re.findall(r"\S+\s*", line)
+        if kept := "".join(word for at, word in enumerate(own, first) if at not in gone):
+            left.append(line.replace(line.strip(), kept.rstrip()))
+        else:
+            left.append(None if own or {first - 1, first} <= gone else line)
+        first += len(own)
+    return left
+
+
 def brute_force(
-    documents: list[tuple[int, str]], min_lines: int, paragraph_words: int = 50
+    documents: list[tuple[int, str]],
+    min_lines: int,
+    paragraph_words: int = 50,
+    passage_words: int = 50,
 ) -> list[tuple[int, str]]:
-    first_ends, result = {}, []
+    first_ends, passage_ends, result = {}, {}, []
     for doc_id, text in sorted(documents):
         lines = text.split("\n")
         filled = [(n, line.strip(" \t\r")) for n, line in enumerate(lines) if line.strip(" \t\r")]
@@ -29,6 +51,8 @@ def brute_force(
                 continue
             if first_ends.setdefault(run, (doc_id, numbers[-1])) < (doc_id, numbers[0]):
                 deleted.update(range(numbers[0], numbers[-1] + 1))
+        lines = without_passages(doc_id, text, passage_words, passage_ends)
+        deleted.update(n for n, line in enumerate(lines) if line is None)
         result.append((doc_id, "\n".join(line for n, line in enumerate(lines) if n not in deleted)))
     return result
 
@@ -60,6 +84,40 @@ def test_a_repeated_line_goes_from_fifty_words_on(spark):
     assert found == [(1, f"{long}\na\n{short}"), (2, f"{short}\nb\nc"), (3, "")]
 
 
+def test_fifty_words_go_across_lines_and_inside_them(spark):
+    one, two, short = Prose(0).text(24), Prose(1).text(26), Prose(2).text(49)
+    documents = [
+        (1, f"{one}\n{two}\na {short} b"),
+        (2, f"c\n{one}\n\n{two}\nd"),
+        (3, f"  e {one} {two} f\r\ng {short} h"),
+        (4, f"i {one}\r\n{two} j"),
+    ]
+    found = delete_repeated_runs(frame(spark, documents))
+    assert rows_of(found, "doc_id", "text", "n_deleted") == [
+        (*documents[0], 0),
+        (2, "c\nd", 3),
+        (3, f"  e f\r\ng {short} h", 0),
+        (4, "i\r\nj", 0),
+    ]
+    passages = rows_of(found.selectExpr("doc_id", "inline(deleted_passages)"))
+    assert passages == [(2, 1, 50), (3, 1, 50), (4, 1, 50)]
+
+
+@pytest.mark.parametrize("passage_words", [1, 13, 50])
+def test_passages_at_any_offset_equal_brute_force(spark, passage_words):
+    draw, prose = random.Random(passage_words), Prose(3)
+    sources = [prose.words(150), prose.words(150), ["a"] * 150, ["a", "b", "c"] * 50]
+    documents = []
+    for n in range(120):
+        words = []
+        for source in draw.choices([*sources, prose.words(150)], k=draw.randrange(4)):
+            words += source[draw.randrange(100) :][: draw.randrange(120)] + prose.words(n % 3)
+        gaps = draw.choices([" ", "\t ", "\n", "\r\n\n "], [40, 1, 2, 1], k=len(words))
+        documents.append((n, "".join(gap + word for gap, word in zip(gaps, words, strict=True))))
+    found = delete_repeated_runs(frame(spark, documents), passage_words=passage_words)
+    assert rows_of(found, "doc_id", "text") == brute_force(documents, 3, 50, passage_words)
+
+
 def test_a_run_is_found_although_its_fingerprints_first_occur_elsewhere(spark):
     documents = [(1, "a\nb\nx"), (2, "y\nb\nc"), (3, "a\nb\nc"), (4, "p\na\n\nb\nc\nq\na\nb\nx")]
     last = delete_repeated_runs(frame(spark, documents)).where("n_deleted > 0").collect()

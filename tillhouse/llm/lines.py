@@ -4,7 +4,7 @@ Winnowing (Schleimer et al., 2003) keeps the least hash of every window as a fin
 texts that share ``min_lines`` lines are certain to share a fingerprint. The places of a shared
 fingerprint are not compared in pairs. Each is extended to the left and right, and equal extensions
 are reduced to their earliest place, so a footer on a third of all pages costs linear work. Only
-built-in functions are used.
+built-in functions are used. Repeats that ignore line breaks are found by ``passages``.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
 from tillhouse.llm.frames import packed, unpacked
+from tillhouse.llm.passages import later_passages, lines_without, with_places
 from tillhouse.operators.joins import look_up, only_in
 from tillhouse.sinks.scratch import materialize
 
@@ -26,6 +27,7 @@ def delete_repeated_runs(
     min_lines: int = 3,
     gram_lines: int = 2,
     paragraph_words: int = 50,
+    passage_words: int = 50,
 ) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that stands, whole, at an earlier place.
 
@@ -34,13 +36,20 @@ def delete_repeated_runs(
     compared without the white space around them. Blank lines do not count, and go only from inside
     a run. ``gram_lines`` lines make one hash; it changes the work but not the result.
 
+    Any ``passage_words`` consecutive words that stand at an earlier place are deleted as well,
+    however they are spaced or broken into lines. A line that they cover in part keeps its other
+    words. All repeats are sought in the texts as given, not in what is left of them.
+
     Every row is returned, with the shortened text, ``n_lines`` (before), ``n_deleted`` and
-    ``deleted_runs`` (``first_line`` and ``last_line``, from 0), which replace columns of those
+    ``deleted_runs`` (``first_line`` and ``last_line``, from 0) for the lines that went whole, and
+    ``deleted_passages`` (``first_word`` and ``last_word``, from 0). They replace columns of those
     names. A null text stays null and has no lines. A null id comes first, and texts that share an
     id are ordered by their hash. Rows equal in id and text are one document and are treated alike.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
+    if passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     identity = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version"))
     rows = packed(documents, document=identity)
     lines = F.split(F.col("row")[text], "\n")
@@ -48,6 +57,9 @@ def delete_repeated_runs(
     def prints_of(all_lines: Column) -> Column:
         def both_kinds(hashed: Column) -> Column:
             winnowed = _fingerprints(hashed, min_lines, gram_lines)
+            if paragraph_words >= passage_words:
+                # Such a paragraph is found as a passage.
+                return winnowed
             paragraphs = _paragraphs(all_lines, hashed, paragraph_words)
             return F.flatten(F.array_compact(F.array(winnowed, paragraphs)))
 
@@ -56,16 +68,25 @@ def delete_repeated_runs(
     places = materialize(rows.select("document", F.inline(let(lines, prints_of))))
     shared = places.groupBy("fingerprint").count().where("count > 1")
     matches = _extended(only_in(places, shared, "fingerprint"), min_lines)
-    marked = look_up(rows, _later_lines(matches), "document")
-
-    deleted = F.coalesce("deleted", F.array().cast("array<int>"))
-    shortened = let(lines, lambda all_lines: _without(all_lines, deleted))
+    texts = rows.select("document", F.col("row")[text].alias("text"))
+    marked = with_places(rows, _later_lines(matches), "deleted")
+    marked = with_places(marked, later_passages(texts, passage_words), "passages")
+
+    cut = F.when(F.isnotnull("passages"), lines_without(F.col("row")[text], F.col("passages")))
+    covered = F.array_compact(F.transform("cut", lambda line, at: F.when(F.isnull(line), at)))
+    gone = F.flatten(F.array_compact(F.array("deleted", covered)))
+    marked = marked.withColumn("cut", cut.when(F.isnotnull("deleted"), lines))
+    marked = marked.withColumn("deleted", F.sort_array(F.array_distinct(gone)))
+
+    deleted = F.col("deleted")
+    shortened = _without(F.col("cut"), deleted)
     return unpacked(
         marked,
-        **{text: F.when(F.isnull("deleted"), F.col("row")[text]).otherwise(shortened)},
+        **{text: F.when(F.isnull("cut"), F.col("row")[text]).otherwise(shortened)},
         n_lines=F.coalesce(F.array_size(lines), F.lit(0)),
         n_deleted=F.size(deleted),
         deleted_runs=_as_runs(deleted),
+        deleted_passages=F.coalesce("passages", F.array()),
     )
 
 

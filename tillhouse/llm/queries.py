@@ -139,7 +139,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three lines, and lines of 50 words, that stand earlier."""
+    """Each document without the runs of three lines or of 50 words that stand earlier."""
     return delete_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
