@@ -48,6 +48,24 @@ def test_copies_paraphrases_and_excerpts_at_any_offset(spark, rules):
     assert set(verdicts(found)) <= {*expected, *strong}
 
 
+def test_reworded_items_are_found_without_an_answer_column(spark):
+    prose = Prose(4, vocabulary=20_000)
+    items = [(n, prose.text(20 + n % 41)) for n in range(200)]
+    documents = [(-1 - n, prose.text(500)) for n in range(200)]
+    for n, text in items:
+        reworded = prose.edited(text, len(text.split()) * (30, 35, 40, 45)[n % 4] // 100)
+        documents.append((n, f"{prose.text(n)} {reworded} {prose.text(40)}"))
+    found = find_leaks(frame(spark, documents), frame(spark, items, "item_id long, text string"))
+    assert [row[:2] for row in verdicts(found)] == [(n, n) for n, _ in items]
+
+
+def test_half_of_a_short_item_may_be_chance(spark):
+    item = "what is the name of the river that runs to the sea in the far north"
+    documents = [(1, "it is the end of the day that leads to the rest in the old house")]
+    found = find_leaks(frame(spark, documents), frame(spark, [(1, item, None)], ITEMS))
+    assert verdicts(found) == []
+
+
 def test_the_distributed_svd_equals_a_dense_one(spark):
     prose = Prose(1, vocabulary=150)
     texts = [prose.text(16) for _ in range(400)]

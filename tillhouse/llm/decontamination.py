@@ -36,9 +36,13 @@ class LeakRules:
     if their longest common subsequence has ``copy_share`` of the item's words, and a ``paraphrase``
     if it has ``paraphrase_share`` of them and the answer stands in or just after it. Either needs
     ``min_common_words`` words, or all of a shorter item. Otherwise the stretch is an ``excerpt`` if
-    it quotes ``excerpt_words`` consecutive words. An item without an answer is taken as a
-    completion task, whose answer is its last ``closing_words`` words. Items of fewer than
-    ``min_item_words`` words cannot be told from ordinary text and are not looked for.
+    it quotes ``excerpt_words`` consecutive words.
+
+    For an item without an answer, the share alone makes a paraphrase if it is beyond chance: of
+    n words, ``chance_share`` * n + ``chance_margin`` * sqrt(n). That asks more only of short items.
+    Below it, and for ``has_answer``, the last ``closing_words`` words stand in for the answer.
+
+    Items of fewer than ``min_item_words`` words are like ordinary text and are not looked for.
 
     The search compares passages of ``passage_words`` words in ``rank`` dimensions, found in
     ``iterations`` passes. It proposes all that reach ``cosine_share`` of a verbatim copy's cosine.
@@ -57,6 +61,8 @@ class LeakRules:
     cosine_share: float = 0.3
     index_bytes: int = 1 << 20
     seed: int = 0
+    chance_share: float = 0.25
+    chance_margin: float = 1.25
 
 
 def find_leaks(
@@ -138,6 +144,8 @@ class _Item:
     def __init__(self, words: list[int], answer: list[int], rules: LeakRules) -> None:
         self.rules, self.size = rules, len(words)
         self.answer = tuple(answer or words[-rules.closing_words :])
+        by_chance = rules.chance_share * self.size + rules.chance_margin * math.sqrt(self.size)
+        self.needs_answer_up_to = math.inf if answer else by_chance
         self.quotes = _runs(words, rules.excerpt_words)
         self.masks: dict[int, int] = defaultdict(int)
         for place, word in enumerate(words):
@@ -176,7 +184,7 @@ class _Item:
         has_answer = self.answer in _runs(nearby, len(self.answer))
         if share >= rules.copy_share:
             verdict = COPY
-        elif share >= rules.paraphrase_share and has_answer:
+        elif share >= rules.paraphrase_share and (has_answer or common > self.needs_answer_up_to):
             verdict = PARAPHRASE
         elif self.quotes & _runs(stretch, rules.excerpt_words):
             verdict = EXCERPT
