@@ -66,6 +66,17 @@ def test_half_of_a_short_item_may_be_chance(spark):
     assert verdicts(found) == []
 
 
+def test_every_quote_of_thirteen_words_is_found_and_none_of_twelve(spark):
+    prose = Prose(5, vocabulary=20_000)
+    items = [(n, prose.text(59), None) for n in range(200)]
+    documents = []
+    for n in range(1200):
+        quote = " ".join(items[n % 200][1].split()[n % 47 :][: 13 if n < 1000 else 12])
+        documents.append((n, f"{prose.text(n % 70)} quote {quote} unquote {prose.text(n % 50)}"))
+    found = find_leaks(frame(spark, documents), frame(spark, items, ITEMS))
+    assert verdicts(found) == [(n, n % 200, "excerpt") for n in range(1000)]
+
+
 def test_the_distributed_svd_equals_a_dense_one(spark):
     prose = Prose(1, vocabulary=150)
     texts = [prose.text(16) for _ in range(400)]

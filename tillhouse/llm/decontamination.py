@@ -1,7 +1,8 @@
 """Finding benchmark items that have leaked into a corpus, verbatim or reworded.
 
-A cosine search in a latent semantic space proposes places for each item. There, the longest common
-subsequence of words and the presence of the item's answer decide. Documents are never shuffled.
+A cosine search in a latent semantic space proposes places for each item, and a rolling hash adds
+every verbatim excerpt. There, the longest common subsequence of words and the presence of the
+item's answer decide. Documents are never shuffled.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tillhouse.llm.frames import packed, unpacked
 from tillhouse.llm.latent import LatentIndex, fit_index
+from tillhouse.llm.quotes import QuoteIndex
 from tillhouse.llm.tasks import per_text
 from tillhouse.llm.words import split_words
 from tillhouse.sinks.scratch import materialize_and_measure
@@ -78,8 +80,9 @@ def find_leaks(
     """Add ``leaks``: one entry per item that the text holds, sorted by item.
 
     An entry has the ``item_id``, the ``verdict``, the ``first_word`` of the best stretch (from 0,
-    the earliest on a tie), its ``common_share`` and ``has_answer``, and the best ``cosine``. Words
-    are compared without case and punctuation, over the whole text.
+    the earliest on a tie), its ``common_share`` and ``has_answer``, and the best ``cosine``, which
+    is null if only an exact search found the item. Words are compared without case and
+    punctuation, over the whole text.
 
     Every row is returned, whatever its id, and a column ``leaks`` is replaced. A null or empty text
     has no leaks, and neither has any text if the benchmark is empty. Repeated items count once, a
@@ -196,6 +199,7 @@ class _Item:
 @dataclass(frozen=True)
 class _Detector:
     index: LatentIndex
+    quotes: QuoteIndex
     ids: list
     items: list[_Item]
     rules: LeakRules
@@ -205,13 +209,16 @@ class _Detector:
         words = split_words(texts)
         hashes = words.hashes()
         hits = self.index.search(hashes, words.bounds, self.rules.cosine_share)
+        hits += [(*hit, None) for hit in self.quotes.search(hashes, words.bounds)]
+        hits.sort(key=lambda hit: hit[:3])
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
         for (text, item), group in groupby(hits, lambda hit: hit[:2]):
             _, _, windows, cosines = zip(*group, strict=True)
             own_words = hashes[words.bounds[text] : words.bounds[text + 1]]
             if best := self.items[item].best_finding(own_words, windows):
                 where = self.ids[item], _VERDICTS[best.strength], -best.minus_first_word
-                found[text].append((*where, best.common_share, best.has_answer, max(cosines)))
+                cosine = max((own for own in cosines if own is not None), default=None)
+                found[text].append((*where, best.common_share, best.has_answer, cosine))
         return pa.array(found, self.result_type)
 
 
@@ -252,5 +259,7 @@ def _leaks_of(documents: DataFrame, text: str, items: pa.Table, rules: LeakRules
     )
     pairs = zip(_word_lists(texts), _word_lists(answers), strict=True)
     prepared = [_Item(words, answer, rules) for words, answer in pairs]
-    detector = _Detector(index, items["id"].to_pylist(), prepared, rules, result_type)
+    item_words = split_words(texts)
+    quotes = QuoteIndex(item_words.hashes(), item_words.bounds, rules.excerpt_words)
+    detector = _Detector(index, quotes, items["id"].to_pylist(), prepared, rules, result_type)
     return per_text(documents, text, detector.leaks, from_arrow_type(result_type).simpleString())
