@@ -77,6 +77,20 @@ def test_every_quote_of_thirteen_words_is_found_and_none_of_twelve(spark):
     assert verdicts(found) == [(n, n % 200, "excerpt") for n in range(1000)]
 
 
+def test_long_items_of_few_words_are_matched_and_short_ones_counted(spark, caplog):
+    # These exam questions are made up for the test.
+    chinese, japanese = "一列火车每小时行驶八十公里，三小时能走多远？", "火星には衛星がいくつありますか"
+    items = [(1, chinese, "二百四十"), (2, japanese, "二つ"), (3, "火车", None), (4, "of the", None)]
+    texts = [f"练习：请问{chinese}答案是二百四十公里", f"さて{japanese}と聞く", chinese[:15], chinese[15:]]
+    documents = frame(spark, enumerate([*texts, None, "one of the trains"]))
+    found = find_leaks(documents, frame(spark, items, ITEMS), answer="answer")
+    assert rows_of(found.selectExpr("doc_id", "inline(leaks)")) == [
+        (0, 1, "copy", 1, 1.0, True, None),
+        (1, 2, "copy", 0, 1.0, False, None),
+    ]
+    assert "2 benchmark items are too short" in caplog.text
+
+
 def test_the_distributed_svd_equals_a_dense_one(spark):
     prose = Prose(1, vocabulary=150)
     texts = [prose.text(16) for _ in range(400)]

@@ -7,10 +7,12 @@ item's answer decide. Documents are never shuffled.
 
 from __future__ import annotations
 
+import logging
 import math
+import unicodedata
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,13 +21,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillhouse.llm.arrays import bounds_of, scramble
 from tillhouse.llm.frames import packed, unpacked
 from tillhouse.llm.latent import LatentIndex, fit_index
 from tillhouse.llm.quotes import QuoteIndex
 from tillhouse.llm.tasks import per_text
-from tillhouse.llm.words import split_words
+from tillhouse.llm.words import Words, split_words
 from tillhouse.sinks.scratch import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 # The verdicts, from the weakest to the strongest.
 EXCERPT, PARAPHRASE, COPY = _VERDICTS = ("excerpt", "paraphrase", "copy")
 
@@ -44,7 +49,10 @@ class LeakRules:
     n words, ``chance_share`` * n + ``chance_margin`` * sqrt(n). That asks more only of short items.
     Below it, and for ``has_answer``, the last ``closing_words`` words stand in for the answer.
 
-    Items of fewer than ``min_item_words`` words are like ordinary text and are not looked for.
+    Items of fewer than ``min_item_words`` words are found only as a ``copy`` of all their letters
+    and digits, with any spacing. They need ``min_item_letters`` of those, where a Chinese, Japanese
+    or Korean one counts as three. Shorter items cannot be told from ordinary text. They are not
+    looked for, and their number is logged.
 
     The search compares passages of ``passage_words`` words in ``rank`` dimensions, found in
     ``iterations`` passes. It proposes all that reach ``cosine_share`` of a verbatim copy's cosine.
@@ -65,6 +73,7 @@ class LeakRules:
     seed: int = 0
     chance_share: float = 0.25
     chance_margin: float = 1.25
+    min_item_letters: int = 30
 
 
 def find_leaks(
@@ -222,6 +231,59 @@ class _Detector:
         return pa.array(found, self.result_type)
 
 
+class _LetterDetector:
+    """Finds items by their letters, since in a script without spaces they may begin mid-word."""
+
+    def __init__(self, items: pa.Table, rules: LeakRules, result_type: pa.DataType) -> None:
+        self.rules, self.result_type, self.ids = rules, result_type, items["id"].to_pylist()
+        self.items = _letter_lists(items["text"].combine_chunks())
+        self.answers = _letter_lists(items["answer"].combine_chunks())
+        length = min(map(len, self.items))
+        openings = _byte_hashes(b"".join(item[:length] for item in self.items))
+        self.openings = QuoteIndex(openings, np.arange(len(items) + 1) * length, length)
+
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        words = split_words(texts)
+        letters, word_bounds = _letters(words)
+        bounds = word_bounds[words.bounds]
+        found: list[dict[int, _Finding]] = [{} for _ in range(len(texts))]
+        for text, item, place in self.openings.search(_byte_hashes(letters), bounds):
+            start, end, answer = bounds[text] + place, bounds[text + 1], self.answers[item]
+            if not letters.startswith(self.items[item], start, end):
+                continue
+            ends = [start, start + len(self.items[item]) - 1]
+            first, last = np.searchsorted(word_bounds, ends, "right") - 1
+            nearby = word_bounds[min(last + 1 + self.rules.passage_words, words.bounds[text + 1])]
+            has_answer = letters.find(answer, start, min(nearby + len(answer), end)) >= 0
+            own = _Finding(_VERDICTS.index(COPY), 1.0, has_answer, int(words.bounds[text] - first))
+            found[text][item] = max(own, found[text].get(item, own))
+        entries = [[self._entry(*pair) for pair in own.items()] for own in found]
+        return pa.array(entries, self.result_type)
+
+    def _entry(self, item: int, best: _Finding) -> tuple:
+        where = self.ids[item], _VERDICTS[best.strength], -best.minus_first_word
+        return *where, best.common_share, best.has_answer, None
+
+
+def _letters(words: Words) -> tuple[bytes, np.ndarray]:
+    """All words without anything between them, and their bounds there."""
+    return words.data.tobytes().replace(b" ", b""), bounds_of(words.ends - words.starts)
+
+
+def _letter_lists(texts: pa.Array) -> list[bytes]:
+    words = split_words(texts)
+    letters, word_bounds = _letters(words)
+    return [letters[start:stop] for start, stop in pairwise(word_bounds[words.bounds])]
+
+
+def _byte_hashes(letters: bytes) -> np.ndarray:
+    return scramble(np.arange(256, dtype=np.uint64))[np.frombuffer(letters, np.uint8)]
+
+
+def _letter_count(letters: bytes) -> int:
+    return sum(3 if unicodedata.east_asian_width(own) == "W" else 1 for own in letters.decode())
+
+
 def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
 
@@ -242,7 +304,30 @@ def _leaks_of(documents: DataFrame, text: str, items: pa.Table, rules: LeakRules
         "cosine": pa.float64(),
     }
     result_type = pa.list_(pa.struct(entry))
-    items = items.filter(split_words(items["text"].combine_chunks()).counts >= rules.min_item_words)
+    has_words = split_words(items["text"].combine_chunks()).counts >= rules.min_item_words
+    return F.concat(
+        _leaks_by_words(documents, text, items.filter(has_words), rules, result_type),
+        _leaks_by_letters(documents, text, items.filter(~has_words), rules, result_type),
+    )
+
+
+def _leaks_by_letters(
+    documents: DataFrame, text: str, items: pa.Table, rules: LeakRules, result_type: pa.DataType
+) -> Column:
+    counts = np.array([_letter_count(own) for own in _letter_lists(items["text"].combine_chunks())])
+    items = items.filter(counts >= max(rules.min_item_letters, 1))
+    if skipped := len(counts) - len(items):
+        log.warning("%d benchmark items are too short to be looked for", skipped)
+    if not len(items):
+        return F.array().cast(from_arrow_type(result_type))
+
+    detector = _LetterDetector(items, rules, result_type)
+    return per_text(documents, text, detector.leaks, from_arrow_type(result_type).simpleString())
+
+
+def _leaks_by_words(
+    documents: DataFrame, text: str, items: pa.Table, rules: LeakRules, result_type: pa.DataType
+) -> Column:
     if not len(items):
         return F.array().cast(from_arrow_type(result_type))
 
