@@ -46,6 +46,32 @@ def test_a_reworded_notice_is_found_wherever_it_starts_and_only_there(spark):
     assert [own for _, own in labels] == [["isc"]] * 51 + [[]]
 
 
+def test_conditions_and_disclaimers_are_labelled_without_their_opening(spark):
+    disclaimer = (
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, '
+        "INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR "
+        "PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR "
+        "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT "
+        "OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."
+    )
+    condition = (
+        "1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer."
+    )
+    dedication = (
+        "We intend this dedication to be an overt act of relinquishment in perpetuity of all "
+        "present and future rights to this software under copyright law. "
+    )
+    texts = {
+        "mit": disclaimer.format("AUTHORS OR COPYRIGHT HOLDERS"),
+        "unlicense": dedication + disclaimer.format("AUTHORS"),
+        "bsd": condition,
+    }
+    found = scan_licenses(frame(spark, enumerate(texts.values())))
+    labels = rows_of(found.selectExpr("doc_id", "array_distinct(matches.label)"))
+    assert [own for _, own in labels] == [[label] for label in texts]
+
+
 def test_phrases_and_odd_rows(spark):
     named = "MIT-License; the Mıt license, GNU General_Public\nLicense é mit"
     rows = [(1, named), (2, None), (3, ""), (None, "mit license"), (None, "mit license")]
