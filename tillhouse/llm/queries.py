@@ -1,8 +1,8 @@
 """The corpus operators with production parameters, on the tables in a folder.
 
 The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text and
-perhaps answer), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each stored
-as ``<data_dir>/<name>.parquet``.
+perhaps answer), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each
+stored as ``<data_dir>/<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import mixing
 from tillhouse.llm.decontamination import find_leaks
+from tillhouse.llm.divergence import audit_sources
 from tillhouse.llm.duplicates import duplicate_classes
+from tillhouse.llm.fingerprints import with_fingerprints
 from tillhouse.llm.language import fit_languages, identify_language
 from tillhouse.llm.licenses import scan_licenses
 from tillhouse.llm.lines import delete_repeated_runs
+from tillhouse.llm.negatives import mine_hard_negatives
 from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.warc_reader import index_pages, read_warc
@@ -162,6 +165,27 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, for ``fingerprints.likeness`` with that of any other text."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return with_fingerprints(documents, fingerprint="text").drop("text")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source, its distance from each other source and its most telling terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def mine_triples(embeddings: DataFrame) -> DataFrame:
+    """Five positives with ten hard negatives each, for the rows whose id is divisible by 100."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
+
+
+def training_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anchors, positives and hard negatives among the embeddings, by their labels as given."""
+    return mine_triples(read_table(spark, data_dir, "embeddings"))
+
+
 # The columns of ``license_labels`` that come from phrases, stated a second time for DuckDB.
 NAMED_LICENSES_SQL = r"""
 WITH texts AS (
