@@ -13,8 +13,9 @@ from tillhouse import Run, Settings
 from tillhouse.sinks import merge
 from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.merge import merge_into
+from tillhouse.sinks.ranges import RangedTable
 from tillhouse.sinks.scratch import new_scratch_folder
-from tillhouse.sinks.table import Table, by_bucket, by_period
+from tillhouse.sinks.table import Table, by_period
 
 MAY, JUNE = date(2025, 5, 1), date(2025, 6, 1)
 
@@ -117,16 +118,15 @@ def test_a_run_keeps_what_earlier_runs_wrote_but_not_its_own_versions(
 
 
 @pytest.mark.parametrize("limit", [0, 100])
-def test_a_merge_keeps_to_the_buckets_of_the_table(open_table, amounts, monkeypatch, limit):
+def test_a_merge_keeps_to_the_buckets_of_the_table(spark, open_table, amounts, monkeypatch, limit):
     monkeypatch.setattr(merge, "BROADCAST_KEYS", limit)
 
     def add_up(rows):
         return rows.groupBy("day").agg(F.sum("amount").alias("amount"))
 
-    merge_into(
-        open_table(by_bucket("day", 3)), amounts((MAY, 1), (MAY, 2), (JUNE, 4)), ["day"], add_up
-    )
-    merge_into(open_table(by_bucket("day", 64)), amounts((MAY, 10), (JUNE, 10)), ["day"], add_up)
+    open_table("pmod(xxhash64(day), 3)").replace(amounts((MAY, 1), (JUNE, 4)))
+    for changes in (amounts((MAY, 2)), amounts((MAY, 4), (MAY, 6), (JUNE, 10))):
+        merge_into(RangedTable(spark, open_table().path, ["day"], 100), changes, ["day"], add_up)
     assert rows_of(open_table().read()) == [(MAY, 13), (JUNE, 14)]
 
 

@@ -25,7 +25,7 @@ from tests.support import (
 )
 from tillhouse import Run, Settings
 from tillhouse.jobs import JOBS
-from tillhouse.sinks.table import by_bucket, by_period
+from tillhouse.sinks.table import by_period
 from tillhouse.sources.tables import EVENTS, INSTALLS, TASKS
 from tillhouse.streaming import events, runner, tasks
 from tillhouse.streaming.installs import fold_installs
@@ -81,7 +81,7 @@ def test_a_batch_counts_once_wherever_the_stream_stops(spark, settings, land, st
             raise InterruptedError("stopped")
 
     run = Run(spark, data_dir, settings)
-    table = run.target("current_shops", by_bucket("shop_subdomain", 2))
+    table = run.keyed_target("current_shops", "shop_subdomain")
     with pytest.raises(Exception, match="stopped"):
         runner.follow(run, runner.read_arrivals(run, INSTALLS, "_id"), table, stopping_fold)
     shops = JOBS["stream_shop_upsert"](spark, data_dir, settings)
@@ -122,16 +122,16 @@ def test_landed_events_are_recognised_after_a_stop_between_table_and_checkpoint(
 
 
 @pytest.mark.parametrize(
-    ("source", "fold", "partition_by"),
+    ("source", "fold", "keys"),
     [
-        (INSTALLS, fold_installs, by_bucket("shop_subdomain", 2)),
-        (TASKS, partial(tasks.fold_usage, time_zone="UTC"), by_period("day_pt", "day")),
-        (TASKS, partial(tasks.fold_activation, needed=2), by_bucket("uuid", 2)),
-        (EVENTS, events.fold_lifecycle, by_period("ts", "day")),
+        (INSTALLS, fold_installs, ["shop_subdomain"]),
+        (TASKS, partial(tasks.fold_usage, time_zone="UTC"), ["day_pt", "uuid"]),
+        (TASKS, partial(tasks.fold_activation, needed=2), ["uuid"]),
+        (EVENTS, events.fold_lifecycle, None),
     ],
 )
 def test_a_small_batch_shuffles_as_little_against_a_large_table(
-    spark, settings, source, fold, partition_by
+    spark, settings, source, fold, keys
 ):
     row = {
         "source": "lifecycle",
@@ -147,7 +147,8 @@ def test_a_small_batch_shuffles_as_little_against_a_large_table(
         return shops.withColumn("user_id", F.col("uuid")).select(template.columns)
 
     for stored in (10, 8000):
-        table = Run(spark, "unused", settings).target(f"of_{stored}", partition_by)
+        run, name = Run(spark, "unused", settings), f"of_{stored}"
+        table = run.keyed_target(name, *keys) if keys else run.target(name, by_period("ts", "day"))
         fold(of_shops(stored), table, {})
         with plans_run(spark) as plans:
             shuffled.append(rows_shuffled(spark, partial(fold, of_shops(5), table, {})))
@@ -170,7 +171,7 @@ def test_a_running_stream_takes_all_new_files_at_once(spark, settings, land):
     stream = runner.read_arrivals(run, INSTALLS, "_id")
     for install in "abc":
         land(INSTALLS, [{"_id": install}])
-    table = run.target("shops", by_bucket("shop_subdomain", 2))
+    table = run.keyed_target("shops", "shop_subdomain")
     query = runner.start(stream, table, fold_installs, settings.stream_interval)
     try:
         query.processAllAvailable()

@@ -54,11 +54,11 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--payout-dir", help="folder of the payout exports, as CSV files")
     common.add_argument("--time-zone", help="zone of the local times")
     common.add_argument("--settings", type=Path, help="TOML file of further settings")
-    common.add_argument("--buckets", type=int, help="partitions of a new upserted table")
+    common.add_argument("--range-rows", type=int, help="rows per partition of an upserted table")
     common.add_argument(
         "--period",
         choices=["day", "week", "month"],
-        help="partitions of a new table that a stream updates by time",
+        help="partitions of a new table of quick uninstalls",
     )
 
     parser = argparse.ArgumentParser(prog="tillhouse", description="Merchant warehouse jobs.")

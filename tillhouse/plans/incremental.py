@@ -15,7 +15,8 @@ from tillhouse.operators.columns import named, project
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import merge_into
-from tillhouse.sinks.table import Notes, Table, by_bucket
+from tillhouse.sinks.ranges import RangedTable
+from tillhouse.sinks.table import Notes, Table
 from tillhouse.sources.tables import DELETED, LOADED_AT, TASKS, WORKFLOWS
 
 
@@ -47,7 +48,7 @@ def append_new(rows: DataFrame, target: Table, mark: str) -> DataFrame:
 
 
 def upsert_new(
-    versions: DataFrame, target: Table, keys: Sequence[str], age: str, mark: str
+    versions: DataFrame, target: RangedTable, keys: Sequence[str], age: str, mark: str
 ) -> DataFrame:
     """Take the versions beyond the ``mark``, keep each key's newest by ``age``; return the target.
 
@@ -89,7 +90,8 @@ def merge_workflows(run: Run, versions: DataFrame, *, in_order: bool = False) ->
     """Bring the table ``workflow_states`` up to date from versions of raw workflow rows.
 
     The mark is the load time, or a change that is loaded late would be lost. Only a feed that
-    arrives ``in_order`` of its changes can use their time instead.
+    arrives ``in_order`` of its changes can use their time instead. Ids rise with time, so new and
+    young workflows, which are most of a load, share the table's last range.
     """
     rows = project(
         versions,
@@ -101,7 +103,7 @@ def merge_workflows(run: Run, versions: DataFrame, *, in_order: bool = False) ->
         loaded_at=LOADED_AT,
     )
     rows, mark = (rows.drop("loaded_at"), "updated_at") if in_order else (rows, "loaded_at")
-    target = run.target("workflow_states", by_bucket("workflow_id", run.settings.buckets))
+    target = run.keyed_target("workflow_states", "workflow_id")
     return upsert_new(rows, target, ["workflow_id"], "updated_at", mark)
 
 

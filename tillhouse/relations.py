@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.settings import DEFAULTS, Settings
+from tillhouse.sinks.ranges import RangedTable
 from tillhouse.sinks.scratch import new_scratch_folder, offer_output_folder
 from tillhouse.sinks.table import Notes, Table
 from tillhouse.sources.files import read_lines
@@ -96,6 +97,10 @@ class Run:
         table.finish_swap()
         return table
 
+    def keyed_target(self, name: str, *keys: str) -> RangedTable:
+        """A table that this run upserts. Rows that are close in the first key lie together."""
+        return RangedTable(self.spark, f"{self.out_dir}/{name}", keys, self.settings.range_rows)
+
     def has_stored(self, model: Model) -> bool:
         """Whether this run reads the model from its stored table."""
         may_reuse = self.settings.use_stored and self.table(model.name).exists

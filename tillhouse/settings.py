@@ -65,10 +65,10 @@ class Settings:
         use_stored: Read the models that a job needs from ``out_dir``, where they are stored,
             instead of deriving them anew. That is much cheaper, and as fresh as their last build.
         activation_tasks: How many billable tasks make a shop an activated one.
-        buckets: How many partitions a table gets that is updated by key. Only the partitions
-            that hold a changed key are rewritten, so raise it with the size of the tables.
-        period: The partitions of a table that a stream updates by time: 'day', 'week' or 'month'.
-            A batch rewrites only the periods that it touches; small feeds do better with long ones.
+        range_rows: How many rows a partition of an upserted table may hold before it is divided.
+            That is the most that one changed key makes a run rewrite.
+        period: The partitions of the stream of quick uninstalls: 'day', 'week' or 'month'. A batch
+            rewrites only the periods that it touches; small feeds do better with long ones.
         stream_interval: How often a streaming job looks for new files, such as '1 minute'.
             Without one, it works off what has arrived and ends.
         admin_url, recordings_url: Links shown per shop; ``{shop}`` stands for its subdomain.
@@ -81,7 +81,7 @@ class Settings:
     payout_dir: str | None = None
     use_stored: bool = False
     activation_tasks: int = 50
-    buckets: int = 8
+    range_rows: int = 250_000
     period: str = "day"
     stream_interval: str | None = None
     sibling_apps: tuple[str, ...] = SIBLING_APPS

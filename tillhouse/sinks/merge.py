@@ -1,4 +1,4 @@
-"""Upserts into a stored table, which shuffle the changed keys and not the table."""
+"""Upserts into a stored table, whose cost goes by the changed keys and not by the table."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.spreading import shuffle_partitions
+from tillhouse.sinks.ranges import RangedTable
 from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes, Table
 
@@ -18,29 +19,31 @@ ROWS_PER_FILE = 2_000_000
 
 
 def merge_into(
-    table: Table,
+    table: RangedTable,
     changes: DataFrame,
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
     notes: Notes | None = None,
 ) -> None:
-    """Fold ``changes`` into a partitioned table, rewriting only the partitions that they fall in.
+    """Fold ``changes`` into a table, rewriting only the ranges of keys that they fall in.
 
     ``combine`` reduces rows of the table's shape to one per key. It is applied to the changes
     alone and then to its own result together with the stored rows of the same keys, so it must not
-    matter how the rows are grouped into calls. All other rows pass straight from file to file.
+    matter how the rows are grouped into calls. The other rows of a range pass straight from file
+    to file, unless the range is divided or has come to have many files.
     """
     with cached(combine(changes)) as reduced:
         touched = dict(reduced.groupBy(table.partition_name()).count().collect())
-        fullest = max(touched.values(), default=0)
-        if not table.exists:
-            table.replace(arrange(table, reduced, keys, fullest), notes)
-            return
-        changed, unchanged = split_by(
-            table.read(touched), reduced.select(*keys), sum(touched.values())
-        )
-        merged = arrange(table, combine(reduced.unionByName(changed)), keys, fullest)
-        table.replace_partitions(touched, unchanged.unionByName(merged), notes)
+        with table.with_room_for(reduced, touched) as rebuilt:
+            if not table.exists:
+                table.replace(arrange(table, reduced, keys, table.range_rows), notes)
+                return
+            changed, unchanged = split_by(
+                table.read(touched.keys() - rebuilt), reduced.select(*keys), sum(touched.values())
+            )
+            merged = combine(reduced.unionByName(changed).unionByName(table.read(rebuilt)))
+            merged = arrange(table, merged, keys, table.range_rows)
+            table.replace_partitions(touched, unchanged.unionByName(merged), notes)
 
 
 def split_by(stored: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:

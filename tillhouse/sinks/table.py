@@ -40,15 +40,10 @@ def by_period(column: str, period: str) -> str:
     return day if period == "day" else f"trunc({day}, '{period}')"
 
 
-def by_bucket(column: str, buckets: int) -> str:
-    """Partition by a hash of a key column."""
-    return f"pmod(xxhash64({column}), {buckets})"
-
-
 class Table:
     """A stored table, which need not exist yet. Only one job may write it at a time.
 
-    ``partition_by`` comes from ``by_period`` or ``by_bucket``. It applies to a new table;
+    ``partition_by`` is an SQL expression, such as that of ``by_period``. It applies to a new table;
     after that, changes keep to the partitioning of the stored rows. The ``notes`` of a change take
     effect together with it, which is how jobs remember what they have already done.
     """

@@ -17,8 +17,9 @@ from tillhouse.operators.ordered import match_next_end
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import ROWS_PER_FILE, arrange, merge_into, split_by
+from tillhouse.sinks.ranges import RangedTable
 from tillhouse.sinks.scratch import cached
-from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
+from tillhouse.sinks.table import Notes, Table, by_period
 from tillhouse.sources.lookups import FUNNEL_STEPS
 from tillhouse.sources.tables import EVENTS
 from tillhouse.streaming.runner import follow, read_arrivals
@@ -34,7 +35,9 @@ def append_events(batch: DataFrame, table: Table, notes: Notes) -> None:
         table.append(batch.repartitionByRange(files, "ts", "id").sortWithinPartitions("ts"), notes)
 
 
-def fold_funnel(batch: DataFrame, table: Table, notes: Notes, *, funnel_steps: DataFrame) -> None:
+def fold_funnel(
+    batch: DataFrame, table: RangedTable, notes: Notes, *, funnel_steps: DataFrame
+) -> None:
     """Keep per shop its furthest step, when it first got there, and the set of its steps."""
     reached = project(
         match_funnel_steps(batch.where(F.isnotnull("user_id")), funnel_steps),
@@ -94,7 +97,7 @@ def stream_funnel_progress(
 ) -> DataFrame:
     """Keep every shop's furthest onboarding step current as events arrive."""
     run = Run(spark, data_dir, settings)
-    table = run.target("funnel_progress", by_bucket("shop_subdomain", settings.buckets))
+    table = run.keyed_target("funnel_progress", "shop_subdomain")
     fold = partial(fold_funnel, funnel_steps=run.read(FUNNEL_STEPS))
     progress = follow(run, read_arrivals(run, EVENTS, "received_at"), table, fold)
     return progress.withColumn("steps_reached", F.size("steps")).drop("steps")

@@ -10,12 +10,13 @@ from tillhouse.operators.columns import named, project
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import merge_into
-from tillhouse.sinks.table import Notes, Table, by_bucket
+from tillhouse.sinks.ranges import RangedTable
+from tillhouse.sinks.table import Notes
 from tillhouse.sources.tables import INSTALLS, LOADED_AT, live
 from tillhouse.streaming.runner import follow, read_arrivals
 
 
-def fold_installs(batch: DataFrame, table: Table, notes: Notes) -> None:
+def fold_installs(batch: DataFrame, table: RangedTable, notes: Notes) -> None:
     """Upsert by shop. An older install that comes late moves only the count and the first time."""
     installs = project(
         live(batch).where(F.isnotnull("uuid")),
@@ -35,7 +36,7 @@ def stream_shop_upsert(
 ) -> DataFrame:
     """Maintain one current row per shop as install records arrive."""
     run = Run(spark, data_dir, settings)
-    table = run.target("current_shops", by_bucket("shop_subdomain", settings.buckets))
+    table = run.keyed_target("current_shops", "shop_subdomain")
     return follow(run, read_arrivals(run, INSTALLS, LOADED_AT), table, fold_installs)
 
 

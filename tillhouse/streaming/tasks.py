@@ -15,8 +15,9 @@ from tillhouse.operators.picking import top_per_key
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import merge_into
+from tillhouse.sinks.ranges import RangedTable
 from tillhouse.sinks.scratch import cached
-from tillhouse.sinks.table import Notes, Table, by_bucket, by_period
+from tillhouse.sinks.table import Notes
 from tillhouse.sources.tables import LOADED_AT, TASKS, live
 from tillhouse.staging.tasks import with_metadata
 from tillhouse.streaming.runner import follow, read_arrivals
@@ -25,7 +26,7 @@ from tillhouse.usage import tasks
 _METERS = ("tasks", "failed_tasks", "billable_tasks", "execution_ms")
 
 
-def fold_usage(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str) -> None:
+def fold_usage(batch: DataFrame, table: RangedTable, notes: Notes, *, time_zone: str) -> None:
     """Add the batch to the totals per shop and local day."""
 
     def one_if(condition: Column) -> Column:
@@ -46,7 +47,7 @@ def fold_usage(batch: DataFrame, table: Table, notes: Notes, *, time_zone: str)
     merge_into(table, readings, ["uuid", "day_pt"], add_up, notes)
 
 
-def fold_activation(batch: DataFrame, table: Table, notes: Notes, *, needed: int) -> None:
+def fold_activation(batch: DataFrame, table: RangedTable, notes: Notes, *, needed: int) -> None:
     """Keep per shop its count of billable tasks and the ``needed`` earliest of them.
 
     Those are all that a late task can displace, so the state of even the busiest shop stays small.
@@ -81,7 +82,7 @@ def stream_daily_usage(
 ) -> DataFrame:
     """Meter each shop's tasks, failures, billable runs and execution time per local day."""
     run = Run(spark, data_dir, settings)
-    table = run.target("daily_usage", by_period("day_pt", settings.period))
+    table = run.keyed_target("daily_usage", "day_pt", "uuid")
     fold = partial(fold_usage, time_zone=settings.time_zone)
     return follow(run, read_arrivals(run, TASKS, LOADED_AT), table, fold)
 
@@ -91,7 +92,7 @@ def stream_activation(
 ) -> DataFrame:
     """Detect from arriving tasks when each shop activates, and correct that for late ones."""
     run = Run(spark, data_dir, settings)
-    table = run.target("activation_progress", by_bucket("uuid", settings.buckets))
+    table = run.keyed_target("activation_progress", "uuid")
     fold = partial(fold_activation, needed=settings.activation_tasks)
     progress = follow(run, read_arrivals(run, TASKS, LOADED_AT), table, fold)
     return progress.where(F.isnotnull("activated_at")).drop("earliest")
