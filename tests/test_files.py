@@ -2,12 +2,35 @@
 
 from __future__ import annotations
 
-from tests.support import configured, rows_of
+import gzip
+from dataclasses import replace
+from pathlib import Path
+
+from tests.made_up import csv_files
+from tests.support import assert_same_rows, configured, defined_rows, rows_of, rows_shuffled
 from tillhouse import Run
+from tillhouse.plans.file_load import load_files
 from tillhouse.sources.files import read_lines
 from tillhouse.sources.lookups import STAFF
 from tillhouse.sources.tables import LOOKUP_LINES
 
+PAYOUT = "p,{note},a.shops.example,,2025-06-15 10:00:00 UTC,,,{sale}"
+
+
+def write(folder: Path, files: dict[str, bytes]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
+def lines_by_file(lines) -> dict[str, list[str]]:
+    found = {}
+    for name, number, line in rows_of(lines, "file_name", "line_no", "line"):
+        found.setdefault(name, []).append(line)
+        assert number == len(found[name])
+    return found
+
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     files = {"may 1+2.csv": [f"line {n}" if n % 7 else "" for n in range(3000)], "june.csv": ["é"]}
@@ -24,3 +47,60 @@ def test_a_lookup_is_loaded_from_its_file(spark, tmp_path):
     (tmp_path / "staff_subdomains.csv").write_text("shop_subdomain\n ours \n\ntheirs\n")
     run = Run(spark, "unused", given={LOOKUP_LINES.name: read_lines(spark, str(tmp_path))})
     assert rows_of(run.read(STAFF), "line_no", "shop_subdomain") == [(2, "ours"), (4, "theirs")]
+
+
+def test_files_are_read_once_whatever_their_names_begin_with(spark, tmp_path):
+    names = ["a.csv", "_b.csv", ".c.csv", "_d=1.csv", ".e=2", "_metadata", "_é [1]%20*{a,b}$.csv"]
+    lines = [f"line {n}" for n in range(1000)]
+    content = "\n".join(lines).encode()
+    files = dict.fromkeys([*names, "_f.csv._COPYING_", "g.csv._COPYING_"], content)
+    folder = write(tmp_path, files | {"_h.csv.gz": gzip.compress(content), "_SUCCESS": b""})
+    write(tmp_path / "_temporary", {"part.csv": content})
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        found = lines_by_file(read_lines(spark, folder))
+    assert found == dict.fromkeys([*names, "_h.csv.gz"], lines)
+
+
+def test_the_first_line_tells_whether_carriage_returns_end_lines(spark, tmp_path):
+    files = {
+        "unix.csv": b'head\na\rb\n"c\r"\r\n\r\nlast',
+        "windows.csv": b"\xef\xbb\xbfhead\r\na\rb\r\nc\r\r\n\r\nbare\nlast",
+    }
+    assert lines_by_file(read_lines(spark, write(tmp_path, files))) == {
+        "unix.csv": ["head", "a\rb", '"c\r"\r', "\r", "last"],
+        "windows.csv": ["head", "a\rb", "c\r", "", "bare", "last"],
+    }
+
+
+def test_another_line_end_can_be_named(spark, tmp_path, settings):
+    folder = write(tmp_path / "lists", {"staff_subdomains.csv": b"shop_subdomain\rours\rtheirs"})
+    run = Run(spark, "unused", replace(settings, lookup_dir=folder, line_end="\r"))
+    assert rows_of(run.read(STAFF), "shop_subdomain") == [("ours",), ("theirs",)]
+
+
+def test_lines_are_numbered_without_shuffling_them(spark, tmp_path):
+    folder = write(tmp_path, {"large.csv": b"line\n" * 50_000})
+    assert rows_shuffled(spark, lambda: read_lines(spark, folder).toArrow()) < 10
+
+
+def test_a_folder_loads_like_the_table_of_its_lines(spark, tmp_path, tables, settings):
+    sales = [PAYOUT.format(note='"one\rtwo"', sale=1.5), "\r", PAYOUT.format(note="", sale="2\r")]
+    payouts = {"a": sales, "_b": sales[:1], ".c": sales[:1]}
+    lookups = {"funnel_steps": ['"Up\rdown", event, 1, flow\r'], "_unknown": ["x"]}
+    data_dir = tables(payout_lines=csv_files(**payouts), lookup_lines=csv_files(**lookups))
+
+    def as_folder(name: str, files: dict[str, list[str]]) -> str:
+        texts = {f"{file}.csv": "\n".join(["header", *lines, ""]) for file, lines in files.items()}
+        return write(tmp_path / name, {file: text.encode() for file, text in texts.items()})
+
+    folders = {"payout_dir": as_folder("sales", payouts), "lookup_dir": as_folder("lists", lookups)}
+    account = load_files(spark, "unused", replace(settings, **folders))
+    assert rows_of(account) == [
+        ("lookups", "funnel_steps.csv", 1, 4, 0, 1, None, None),
+        ("payouts", ".c.csv", 1, 3, 0, 1, None, 1.5),
+        ("payouts", "_b.csv", 1, 3, 0, 1, None, 1.5),
+        ("payouts", "a.csv", 1, 3, 1, 2, 4, 1.5),
+    ]
+    assert rows_of(spark.table("funnel_steps"), "step_name", "source") == [("Up\rdown", "flow")]
+    assert_same_rows(account, load_files(spark, data_dir))
+    assert_same_rows(account, defined_rows("load_files", data_dir))

@@ -151,7 +151,7 @@ class Run:
     def _derive(self, relation: Relation) -> DataFrame:
         if isinstance(relation, Source):
             if folder := relation.files_setting and getattr(self.settings, relation.files_setting):
-                return read_lines(self.spark, folder)
+                return read_lines(self.spark, folder, self.settings.line_end)
             reader = self.spark.read.schema(relation.schema(self.settings))
             return reader.parquet(self.path(relation))
         wanted = inspect.signature(relation.build).parameters

@@ -36,6 +36,12 @@ class Folder:
         names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in names if not name.startswith("." if markers else (".", "_")))
 
+    def files(self, pattern: str) -> dict[str, str]:
+        """The name and URI of each file that matches a glob pattern, be it hidden or not."""
+        matches = self._files.globStatus(self._child(pattern)) or ()
+        paths = (match.getPath() for match in matches if match.isFile())
+        return {path.getName(): path.toUri().toASCIIString() for path in paths}
+
     def last_name(self, pattern: str) -> str | None:
         """The highest name that matches a glob pattern, without fetching all the others."""
         matches = self._files.globStatus(self._child(pattern))

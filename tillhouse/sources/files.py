@@ -2,27 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.columns import project
-from tillhouse.operators.ordered import number_rows
+from tillhouse.operators.columns import named, project
+from tillhouse.sinks.folder import Folder
 from tillhouse.sinks.scratch import materialize
 
+_SUFFIX = re.compile(r"(\.[a-z0-9]+)?\Z")
+
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, line_end: str = "\n") -> DataFrame:
     """The files of a folder in the form of ``lookup_lines`` and ``payout_lines``.
 
-    A large file is read in blocks by many tasks. Ids rise within a block, and are stored at once
-    because a repeated task could deal them anew.
+    Every file is read, whatever its name begins with, except uploads that are still in progress.
+    Compressed files are unpacked. A large file is read in blocks by many tasks.
+
+    Only ``line_end`` ends a line, so a stray carriage return stays in its field. If a file's first
+    line ends in a carriage return and a line feed, that pair ends its other lines too.
     """
-    lines = project(
-        spark.read.text(folder),
-        line_id=F.monotonically_increasing_id(),
-        file_name=F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))),
-        block="_metadata.file_block_start",
-        line="value",
+    lines = _blocks(spark.read.text(folder, lineSep=line_end), _own_name())
+    if hidden := _hidden_files(spark, folder):
+        lines = lines.union(_read_under_other_names(spark, hidden, line_end))
+    # Ids are consecutive within a block, and stored at once as a repeated task could deal new ones.
+    lines = materialize(lines.withColumn("line_id", F.monotonically_increasing_id()))
+    return project(
+        lines.join(materialize(_describe_blocks(lines)), ["path", "block"]),
+        "line_id",
+        "file_name",
+        line_no=(F.col("line_id") - F.col("id_before_file")).cast("int"),
+        line=F.when(F.col("is_crlf"), F.regexp_replace("line", r"\r\z", "")).otherwise(lines.line),
     )
-    order = [F.col("block"), F.col("line_id")]
-    numbered = number_rows(materialize(lines), ["file_name"], order, "line_no")
-    return numbered.select("line_id", "file_name", F.col("line_no").cast("int"), "line")
+
+
+def _blocks(text: DataFrame, file_name: Column) -> DataFrame:
+    places = {"path": "_metadata.file_path", "block": "_metadata.file_block_start"}
+    return project(text, **places, file_name=file_name, line="value")
+
+
+def _own_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """What turns the ids of each block into line numbers, so that no line has to be sorted."""
+    totals = named(
+        lines=F.count("*"),
+        last_id=F.max("line_id"),
+        is_crlf=F.min_by(F.col("line").endswith("\r"), "line_id"),
+    )
+    so_far = Window.partitionBy("path").orderBy("block")
+    return project(
+        lines.groupBy("path", "block").agg(*totals),
+        "path",
+        "block",
+        id_before_file=F.col("last_id") - F.sum("lines").over(so_far),
+        is_crlf=F.first("is_crlf").over(so_far),
+    )
+
+
+def _hidden_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The names and locations of the files that Spark would take for markers and pass over."""
+    return {
+        name: uri
+        for name, uri in Folder(spark, folder).files("[._]*").items()
+        if (name.startswith(".") or "=" not in name) and not name.endswith("._COPYING_")
+    }
+
+
+def _read_under_other_names(spark: SparkSession, files: dict[str, str], line_end: str) -> DataFrame:
+    """Spark skips a hidden file even if it is asked for by name.
+
+    So Hadoop's view file system shows each under a plain name, for this one read. Nothing is copied
+    or renamed, and the suffix stays because it tells the compression.
+    """
+    view = uuid4().hex
+    aliases = {f"{number}{_SUFFIX.search(name)[0]}": name for number, name in enumerate(files)}
+    options = {f"fs.viewfs.mounttable.{view}.link./{a}": files[name] for a, name in aliases.items()}
+    reader = spark.read.options(**options).option("fs.viewfs.impl.disable.cache", True)
+    text = reader.text([f"viewfs://{view}/{alias}" for alias in aliases], lineSep=line_end)
+    names = F.map_from_arrays(F.lit(list(aliases)), F.lit(list(files)))
+    return _blocks(text, names[_own_name()])

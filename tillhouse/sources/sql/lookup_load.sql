@@ -7,7 +7,7 @@ WITH split AS (
         )
     ) AS f
     FROM lookup_lines
-    WHERE line_no <> 1 AND trim(line) <> ''
+    WHERE line_no <> 1 AND regexp_matches(line, '\S')
 )
 SELECT line_id, file_name, f[1] AS shop_subdomain
 FROM split WHERE file_name = 'staff_subdomains.csv'

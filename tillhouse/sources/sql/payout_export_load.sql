@@ -10,7 +10,7 @@ WITH split AS (
         )
     ) AS f
     FROM payout_lines
-    WHERE line_no <> 1 AND trim(line) <> ''
+    WHERE line_no <> 1 AND regexp_matches(line, '\S')
 ), checked AS (
     SELECT *, try_strptime(replace(f[5], ' UTC', ''), '%Y-%m-%d %H:%M:%S') AS charged,
         CASE
