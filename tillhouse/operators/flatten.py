@@ -1,7 +1,8 @@
 """JSON documents of unknown shape.
 
-Spark has no function that descends to any depth, so a short walk runs over Arrow batches. Counting,
-grouping and the wide projection are left to Spark. Neither depth nor width has a limit.
+Spark has no function that descends to any depth, so a short walk runs over Arrow batches. To find
+the paths, it visits only one document of each shape. Counting, grouping and storing are left to
+Spark. Neither depth nor width has a limit.
 """
 
 from __future__ import annotations
@@ -9,22 +10,32 @@ from __future__ import annotations
 import json
 import re
 import sys
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from functools import cached_property, partial
 from itertools import islice
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.operators.columns import quoted
-from tillhouse.sinks.scratch import materialize
+from tillhouse.operators.columns import project, quoted
+from tillhouse.operators.shapes import shapes_of
+from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
-# A table of more columns than this is made in groups, since planning slows down with width.
+# No table gets more columns than this, since planning and Parquet slow down with width.
 COLUMNS_PER_GROUP = 1000
 
+# A name with a dash, which no path can get.
+FURTHER_CELLS = "further-cells"
+
+_CELLS = pa.map_(pa.string(), pa.string())
 _KEYS_TO_NAME = str.maketrans("-.", "__", "'")
 _STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{}]')
 
@@ -51,51 +62,79 @@ def count_paths(rows: DataFrame, document: str) -> DataFrame:
 class Flattened:
     """A JSON column as text cells, with a column for each path that has a value anywhere.
 
-    Where several paths get the same name, the lowest one that has a value in the row wins. If a
-    path has the name of the key, wide tables call the key ``<key>-key``, which no path can be.
+    The columns are sorted by name, and every ``width`` of them make a group. Where several paths
+    get the same name, the lowest one that has a value in the row wins. If a path has the name of
+    the key, wide tables call the key ``<key>-key``, which no path can be.
     """
 
-    def __init__(self, rows: DataFrame, key: str, document: str) -> None:
-        cells = F.arrow_udf(_cells, "map<string,string>")(quoted(document))
-        self._key = key
-        self._maps = materialize(rows.select(F.col(key).alias("key"), cells.alias("cells")))
-        self._names = self._maps.select(F.explode(F.map_keys("cells")).alias("name")).distinct()
+    def __init__(
+        self, rows: DataFrame, key: str, document: str, width: int = COLUMNS_PER_GROUP
+    ) -> None:
+        self._rows = project(rows, key=quoted(key), document=quoted(document))
+        self._key, self._width = key, width
+        names = self._rows.select("document").mapInArrow(_name_batches, "name string").distinct()
+        self._names, found = materialize_and_measure(
+            names, has_key=F.max(F.col("name") == key.lower())
+        )
+        self._wide_key = f"{key}-key" if found["has_key"] else key
 
     def filled_cells(self) -> DataFrame:
         """The cells that are not null: the key, ``column_name`` and ``value``."""
-        return self._maps.select("key", F.explode("cells")).toDF(self._key, "column_name", "value")
+        cells = self._cells_by_group.select("key", F.explode("cells"))
+        return cells.toDF(self._key, "column_name", "value")
 
     def wide(self) -> DataFrame:
-        """One row per input row: its key and all columns."""
-        return next(self.column_groups(sys.maxsize))
-
-    def column_groups(self, size: int = COLUMNS_PER_GROUP) -> Iterator[DataFrame]:
-        """The wide table as one or more that have the key and up to ``size`` columns each."""
-        is_key = F.col("name") == self._key.lower()
-        names = (name for (name,) in self._names.orderBy(~is_key, "name").toLocalIterator())
-        group = list(islice(names, size))
-        key = f"{self._key}-key" if self._key.lower() in group else self._key
-        yield self._columns(key, group)
-        while group := list(islice(names, size)):
-            yield self._columns(key, group)
-
-    def _columns(self, key: str, names: Sequence[str]) -> DataFrame:
-        cells = F.col("cells")
-        return self._maps.select("key", *(cells[name] for name in names)).toDF(key, *names)
+        """One row per input row: its key and the first group of columns.
+
+        If there are more columns than that, their values follow in the map ``FURTHER_CELLS``.
+        """
+        names = [name for (name,) in self._names.orderBy("name").take(self._width + 1)]
+        cells = F.arrow_udf(_cell_maps, "map<string,string>")("document")
+        rows = project(self._rows, "key", cells=cells)
+        if len(names) > self._width:
+            first_beyond = names.pop()
+            further = F.map_filter("cells", lambda name, _: name >= first_beyond)
+            rows = rows.withColumn(FURTHER_CELLS, further)
+        return self._spread(rows, names)
+
+    def column_groups(self) -> Iterator[DataFrame]:
+        """The wide table as one per group, to be joined by their key. Each reads only its cells.
+
+        The first has every row, and the others those that have a value in them.
+        """
+        for number, names in enumerate(self._names_by_group()):
+            own = self._cells_by_group.where(F.col("group") == number).drop("group")
+            yield self._spread(own, names)
+
+    @cached_property
+    def _cells_by_group(self) -> DataFrame:
+        firsts = [names[0] for names in islice(self._names_by_group(), 1, None)]
+        columns = f"{self._rows.schema[:1].toDDL()}, cells map<string,string>, group int"
+        return materialize(self._rows.mapInArrow(partial(_group_batches, firsts), columns), "group")
+
+    def _names_by_group(self) -> Iterator[list[str]]:
+        names = (name for (name,) in self._names.orderBy("name").toLocalIterator())
+        yield list(islice(names, self._width))
+        while group := list(islice(names, self._width)):
+            yield group
+
+    def _spread(self, rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        """Put a column per name in the place of ``cells``, which is the second column."""
+        key, _, *rest = rows.schema
+        cells = [StructField(f"cell_{number}", StringType()) for number in range(len(names))]
+        spread = rows.mapInArrow(partial(_spread_batches, names), StructType([key, *cells, *rest]))
+        return spread.toDF(self._wide_key, *names, *(column.name for column in rest))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        shapes = Counter(
-            tuple([(path, value is None) for path, value in _leaves(root)])
-            for root in _decoded(batch.column(0))
-            if isinstance(root, dict)
-        )
+        shapes, counts = shapes_of(batch.column(0)).value_counts().flatten()
         present, filled = Counter(), Counter()
-        for shape, count in shapes.items():
-            leaves = [(_storable(path.lower()), is_null) for path, is_null in shape]
+        for root, count in zip(_decoded(shapes), counts.to_pylist(), strict=True):
+            leaves = _leaves(root) if isinstance(root, dict) else []
+            leaves = [(_storable(path.lower()), value) for path, value in leaves]
             present.update({path: count for path, _ in leaves})
-            filled.update({path: count for path, is_null in leaves if not is_null})
+            filled.update({path: count for path, value in leaves if value is not None})
         if present:
             yield pa.record_batch(
                 {
@@ -106,16 +145,58 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-def _cells(documents: pa.Array) -> pa.Array:
-    rows = []
+def _name_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = {name for cells in _cells(shapes_of(batch.column(0)).unique()) for name in cells}
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
+def _group_batches(
+    firsts: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Divide each row's cells at the ``firsts``, which are the names that begin further groups."""
+    for batch in batches:
+        owners, numbers, maps = [], [], []
+        for row, cells in enumerate(_cells(batch["document"])):
+            groups = {0: []}
+            for name, value in cells.items():
+                groups.setdefault(bisect_right(firsts, name), []).append((name, value))
+            owners += [row] * len(groups)
+            numbers += groups
+            maps += groups.values()
+        columns = [batch["key"].take(owners), pa.array(maps, _CELLS), pa.array(numbers, pa.int32())]
+        yield pa.record_batch(columns, ["key", "cells", "group"])
+
+
+def _spread_batches(
+    names: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Spark would search a row's map once per column. Here each cell finds its column by a hash."""
+    known = pa.array(names, pa.string())
+    for batch in batches:
+        key, cells, *rest = batch.columns
+        bounds = cells.offsets.to_numpy()
+        entries = np.arange(bounds[0], bounds[-1])
+        columns = pc.index_in(cells.keys, known).fill_null(len(names)).to_numpy()[entries]
+        picks = np.full((len(names) + 1, len(batch)), -1, np.int32)
+        picks[columns, np.repeat(np.arange(len(batch)), np.diff(bounds))] = entries
+        values = [cells.items.take(pa.array(pick, mask=pick < 0)) for pick in picks[:-1]]
+        labels = ["key", *(f"cell_{n}" for n in range(len(names))), *batch.schema.names[2:]]
+        yield pa.record_batch([key, *values, *rest], labels)
+
+
+def _cell_maps(documents: pa.Array) -> pa.Array:
+    return pa.array([list(cells.items()) for cells in _cells(documents)], _CELLS)
+
+
+def _cells(documents: pa.Array) -> Iterator[dict[str, str]]:
     for root in _decoded(documents):
         leaves = zip(_leaves(root), _leaves(root, position="_{}"), strict=True)
         filled = [(path, name, value) for (path, value), (name, _) in leaves if value is not None]
         cells = {}
         for _, name, value in sorted(filled):
             cells.setdefault(_storable(name.lower().translate(_KEYS_TO_NAME)), _storable(value))
-        rows.append(list(cells.items()))
-    return pa.array(rows, pa.map_(pa.string(), pa.string()))
+        yield cells
 
 
 def _decoded(documents: pa.Array) -> Iterator[dict | list]:

@@ -34,14 +34,15 @@ def new_scratch_folder(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/tillhouse-{context.applicationId}/{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and cut their lineage.
 
     Unlike an RDD checkpoint, the Parquet copy lets later steps prune columns and know its size.
+    A filter on the column ``partition_by`` reads only the files that it selects.
     """
     spark = rows.sparkSession
     path = new_scratch_folder(spark)
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
 
 
