@@ -31,7 +31,7 @@ def outline(text: str | None):
         return list(map(of, value)) if isinstance(value, list) else type(value)
 
     try:
-        root = json.loads(text or "")
+        root = json.loads(text or "", parse_int=float)
     except ValueError:
         return None
     return of(root) if isinstance(root, dict | list) else None
