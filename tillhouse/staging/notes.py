@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.binding import let
 from tillhouse.functions.times import parse_date
 from tillhouse.operators.columns import named
 from tillhouse.relations import Run
@@ -31,19 +32,40 @@ def merge_notes(installs: DataFrame) -> DataFrame:
     )
 
 
-def summarize_notes(installs: DataFrame) -> DataFrame:
-    """Per shop, the merged ``meta`` list, its latest launch date and whether it has other notes.
+def numbered_notes(meta: Column | str) -> Column:
+    """An install's notes, each with the number of its ``copy`` among the equal ones.
 
-    Only distinct notes reach the list, however many installs repeat them.
+    The set union of such lists is the multiset union of their notes.
     """
-    launch_date = F.when(F.col("name") == LAUNCH_SESSION, parse_date(F.col("value")))
-    copies = F.array_repeat(F.struct("name", "value"), F.col("copies"))
-    summary = named(
-        meta=F.sort_array(F.flatten(F.collect_list(copies))),
+
+    def number(notes: Column) -> Column:
+        def is_edge(at: Column) -> Column:
+            return ~F.get(notes, at).eqNullSafe(F.get(notes, at - 1))
+
+        def copies(start: Column, stop: Column) -> Column:
+            note, numbers = F.get(notes, start).alias("note"), F.sequence(F.lit(1), stop - start)
+            return F.transform(numbers, lambda copy: F.struct(note, copy.alias("copy")))
+
+        def between(edges: Column) -> Column:
+            return F.array_compact(F.zip_with(edges, F.slice(edges, 2, F.size(edges)), copies))
+
+        return F.flatten(let(F.filter(F.sequence(F.lit(0), F.array_size(notes)), is_edge), between))
+
+    return let(F.sort_array(F.array_compact(meta)), number)
+
+
+def note_totals(numbered: Column) -> list[Column]:
+    """Over a shop's ``numbered_notes``: its ``meta``, latest launch date and whether it has others.
+
+    Only distinct notes are gathered, however many installs repeat them.
+    """
+    note = numbered["note"]
+    launch_date = F.when(note["name"] == LAUNCH_SESSION, parse_date(note["value"]))
+    return named(
+        meta=F.when(F.count(note) > 0, F.sort_array(F.collect_set(numbered))["note"]),
         latest_launch_date=F.max(launch_date),
-        has_other_notes=F.max(launch_date.isNull()),
+        has_other_notes=F.count(note) > F.count(launch_date),
     )
-    return merge_notes(installs).groupBy("shop_subdomain").agg(*summary)
 
 
 def shop_meta_union(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -13,7 +13,7 @@ from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import CUSTOM_APPS, STAFF
 from tillhouse.sources.tables import INSTALLS, PROFILES, live
-from tillhouse.staging.notes import summarize_notes
+from tillhouse.staging.notes import note_totals, numbered_notes
 
 # Store plans of the platform's own staff. Such installs are ignored altogether.
 PLATFORM_STAFF_PLANS = ("staff", "staff_business", "shopify_alumni")
@@ -52,17 +52,14 @@ def stage_shops(
     its install times and notes. Uninstall times are in local time already, and come from the user
     profile or the end of a custom app; an older uninstall gives negative minutes.
     """
-    valid = _valid_installs(installs, settings)
-    # Records and notes share this shuffle, and so one parse. Its key keeps both from pruning it.
-    valid = valid.repartition(*valid.columns)
+    candidates = _candidates(installs, settings)
     uninstalls = profiles.groupBy(F.col("id").alias("shop_subdomain")).agg(
         F.max("apps_main_uninstalledat").alias("uninstalled_at")
     )
     shops = (
-        _collapse(valid, staff, custom_apps)
+        _collapse(_valid_installs(candidates), staff, custom_apps)
         .join(uninstalls, "shop_subdomain", "left")
-        .join(summarize_notes(valid), "shop_subdomain", "left")
-        .join(installs.select("_id", *DOCUMENTS), "_id", "left")
+        .join(candidates.select("_id", *DOCUMENTS), "_id", "left")
         .withColumn("trial_ends", documents.field(F.col("billing"), "plan.trial_ends"))
     )
     has_record = F.col("has_record")
@@ -84,7 +81,7 @@ def stage_shops(
         *DOCUMENTS,
         "meta",
         "latest_launch_date",
-        has_other_notes=or_false("has_other_notes"),
+        "has_other_notes",
         install_id="_id",
         install_status=F.when(has_record, F.col("status")).otherwise("custom app"),
         currency=F.when(has_record, F.col("currency")).otherwise("usd"),
@@ -132,29 +129,35 @@ def stg_shops(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS)
     )
 
 
-def _valid_installs(installs: DataFrame, settings: Settings) -> DataFrame:
-    """The valid installs without their documents. A null in a tested field is invalid."""
-    candidates = live(installs).where(
+def _candidates(installs: DataFrame, settings: Settings) -> DataFrame:
+    """The installs that are valid by their plain columns. A null in a tested one is invalid."""
+    return live(installs).where(
         F.isnotnull("uuid")
         & (F.col("_created_at") < times.timestamp(settings.as_of))
         & (F.col("provider") != "assistant")
         & (F.col("status") != "banned")
     )
+
+
+def _valid_installs(candidates: DataFrame) -> DataFrame:
+    """The valid installs without their documents, each once per ``note`` and at least once."""
     with_store = with_fields(candidates, "shopify", _STORE_FIELDS)
-    return with_store.where(~F.col("store_plan").isin(*PLATFORM_STAFF_PLANS)).select(
-        "uuid", "_created_at", "meta", *_RECORD
+    return project(
+        with_store.where(~F.col("store_plan").isin(*PLATFORM_STAFF_PLANS)),
+        "_created_at",
+        *_RECORD,
+        shop_subdomain="uuid",
+        note=F.explode_outer(numbered_notes("meta")),
     )
 
 
 def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) -> DataFrame:
-    """Installs and both lists meet in one grouping, which needs neither a window nor a join."""
-    mentions = stack(
-        [
-            installs.withColumnRenamed("uuid", "shop_subdomain"),
-            tagged(staff, is_staff=True),
-            tagged(custom_apps, is_custom_app=True),
-        ]
-    )
+    """Installs, their notes and both lists meet in one grouping, without a window or a join.
+
+    So the store documents are parsed once, and each task sends on only one row per shop.
+    """
+    lists = [tagged(staff, is_staff=True), tagged(custom_apps, is_custom_app=True)]
+    mentions = stack([installs, *lists]).where(F.isnotnull("shop_subdomain"))
     is_real = ~F.col("store_plan").isin(*DEVELOPMENT_PLANS)
     has_record = or_false(F.max(is_real)) & ~or_false(F.max("is_staff"))
     recency = F.when(is_real, F.struct("_created_at", "_id"))
@@ -167,5 +170,5 @@ def _collapse(installs: DataFrame, staff: DataFrame, custom_apps: DataFrame) ->
         custom_app_ended_on=F.max("last_dt"),
         record=F.when(has_record, F.max_by(F.struct(*_RECORD), recency)),
     )
-    shops = mentions.where(F.isnotnull("shop_subdomain")).groupBy("shop_subdomain").agg(*summary)
+    shops = mentions.groupBy("shop_subdomain").agg(*summary, *note_totals(F.col("note")))
     return shops.where(F.col("has_record") | F.col("is_custom_app")).select("*", "record.*")
