@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.odd_tables import OddTables
@@ -53,3 +54,24 @@ def test_stored_models_are_read_only_on_request(spark, tables, settings):
             spark, data_dir, replace(settings, use_stored=use_stored)
         )
         assert terms.first().shop_subdomain == shop
+
+
+@pytest.mark.parametrize("use_stored", [False, True])
+def test_the_task_views_keep_every_source_column(spark, tables, settings, use_stored):
+    metadata = '{"trigger":{"step_type":"input"},"automation":{"_id":"w"}}'
+    data_dir = tables(workflow_tasks=[{"status": "success", "metadata": metadata}])
+    path, settings = f"{data_dir}/{TASKS.name}.parquet", replace(settings, use_stored=use_stored)
+    raw = pq.read_table(path)
+    for name in ("Queue.Name", "step_type", "raw_size", "workflow_id"):
+        raw = raw.append_column(name, [[f"own {name}"]])
+    pq.write_table(raw, path)
+    if use_stored:
+        JOBS["stg_tasks"](spark, data_dir, settings)
+        tables()
+
+    (task,) = raw.to_pylist()
+    expected = task | {"workflow_id": "w", "raw_workflow_id": "own workflow_id"}
+    for job in ("task_billing_flags", "workflow_runs"):
+        JOBS[job](spark, data_dir, settings)
+        (published,) = pq.read_table(f"{settings.out_dir}/{job}").to_pylist()
+        assert published.items() >= expected.items()

@@ -40,7 +40,7 @@ class Source:
 class Model:
     """A table derived from others.
 
-    ``build`` gets one DataFrame per input, and ``spark`` or ``settings`` if it names them.
+    ``build`` gets a DataFrame per input, and ``spark``, ``settings`` or ``run`` if it names them.
     Each stored file holds one range of the columns ``cluster_by``, so filters skip the others.
     """
 
@@ -76,7 +76,8 @@ class Run:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
         self.settings = settings
-        self._frames = dict(given or {})
+        self._given = dict(given or {})
+        self._frames = dict(self._given)
         self._stored: set[str] = set()
         offer_output_folder(spark, settings.out_dir)
 
@@ -116,6 +117,8 @@ class Run:
 
     def read_all_columns(self, source: Source) -> DataFrame:
         """A raw table with every column its files have, declared or not."""
+        if source.name in self._given:
+            return self._given[source.name]
         return self.spark.read.option("mergeSchema", "true").parquet(self.path(source))
 
     def reuse(self, model: Model) -> None:
@@ -155,5 +158,6 @@ class Run:
             reader = self.spark.read.schema(relation.schema(self.settings))
             return reader.parquet(self.path(relation))
         wanted = inspect.signature(relation.build).parameters
-        context = {name: getattr(self, name) for name in ("spark", "settings") if name in wanted}
+        offered = {"spark": self.spark, "settings": self.settings, "run": self}
+        context = {name: value for name, value in offered.items() if name in wanted}
         return relation.build(*map(self.read, relation.inputs), **context)

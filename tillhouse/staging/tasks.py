@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.documents import may_mention
-from tillhouse.operators.columns import with_fields
+from tillhouse.operators.columns import project, quoted, with_fields
 from tillhouse.relations import Model, Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.tables import TASKS
@@ -34,36 +35,50 @@ METADATA_FIELDS = {
 # Numbers may come quoted, but flags do not: the text "true" is no flag.
 _FLAGS = ("is_test",)
 
+# Put before the name of a column that the loader has added since the log's schema was declared, so
+# that it cannot be taken for one that a job derives.
+UNDECLARED = "raw_"
+
 
 def with_metadata(tasks: DataFrame, *fields: str, keep_document: bool = False) -> DataFrame:
     """Tasks with at least the named ``METADATA_FIELDS``, usually in place of the document."""
-    if "metadata" not in tasks.columns:
-        return tasks
-    paths = {name: METADATA_FIELDS[name] for name in fields}
-    parsed = with_fields(tasks, "metadata", paths, _FLAGS)
-    return parsed if keep_document else parsed.drop("metadata")
+    if not _is_staged(tasks):
+        paths = {name: METADATA_FIELDS[name] for name in fields}
+        tasks = with_fields(tasks, "metadata", paths, _FLAGS)
+    return tasks if keep_document else tasks.drop("metadata")
 
 
 def worth_parsing(tasks: DataFrame, word: str) -> DataFrame:
     """At least those tasks whose metadata has the word as a key or as a value."""
-    if "metadata" not in tasks.columns:
-        return tasks
-    return tasks.where(may_mention(F.col("metadata"), word))
+    return tasks if _is_staged(tasks) else tasks.where(may_mention(F.col("metadata"), word))
 
 
 def blank_unless_mentioned(tasks: DataFrame, word: str) -> DataFrame:
     """All tasks, but without the metadata of those that ``worth_parsing`` would leave out."""
-    if "metadata" not in tasks.columns:
+    if _is_staged(tasks):
         return tasks
     return tasks.withColumn("metadata", F.when(may_mention(tasks.metadata, word), tasks.metadata))
 
 
+def _with_all_columns(run: Run) -> DataFrame:
+    """The declared columns in their declared types, followed by any others that a file has."""
+    tasks = run.read_all_columns(TASKS)
+    found = {name.lower(): F.col(quoted(name)) for name in tasks.columns}
+    declared = {
+        column.name: found.pop(column.name, F.lit(None)).cast(column.dataType)
+        for column in StructType.fromDDL(TASKS.columns)
+    }
+    others = {UNDECLARED + name: quoted(name) for name in tasks.columns if name.lower() in found}
+    return project(tasks, **declared, **others)
+
+
 def stage_tasks(tasks: DataFrame) -> DataFrame:
-    """Every task, with every field that a job reads."""
-    return with_metadata(tasks, *METADATA_FIELDS)
+    """Every task as it is, with every field that a job reads beside its document."""
+    return with_metadata(tasks, *METADATA_FIELDS, keep_document=True)
 
 
-STG_TASKS = Model("stg_tasks", stage_tasks, (TASKS,))
+WHOLE_TASKS = Model("whole_tasks", _with_all_columns)
+STG_TASKS = Model("stg_tasks", stage_tasks, (WHOLE_TASKS,))
 
 
 def task_log(run: Run) -> DataFrame:
@@ -71,6 +86,26 @@ def task_log(run: Run) -> DataFrame:
     return run.read(STG_TASKS if run.has_stored(STG_TASKS) else TASKS)
 
 
+def whole_task_log(run: Run) -> DataFrame:
+    """Like ``task_log``, but certain to have the documents and the ``UNDECLARED`` columns."""
+    is_whole = run.has_stored(STG_TASKS) and "metadata" in run.read(STG_TASKS).columns
+    return run.read(STG_TASKS if is_whole else WHOLE_TASKS)
+
+
+def source_columns(tasks: DataFrame) -> dict[str, str]:
+    """Each column of the raw log by its name there, and what ``whole_task_log`` calls it."""
+    undeclared = [name for name in tasks.columns if name.startswith(UNDECLARED)]
+    names = [*StructType.fromDDL(TASKS.columns).names, *undeclared]
+    return {name.removeprefix(UNDECLARED): name for name in names}
+
+
 def stg_tasks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Store the task log with its metadata parsed, for the jobs that use stored models."""
-    return Run(spark, data_dir, settings).build(STG_TASKS)
+    """Store the task log with its metadata parsed, for the jobs that use stored models.
+
+    The table also keeps the documents. A job that does not need them never reads that column.
+    """
+    return Run(spark, data_dir, settings).build(STG_TASKS).drop("metadata")
+
+
+def _is_staged(tasks: DataFrame) -> bool:
+    return METADATA_FIELDS.keys() <= set(tasks.columns)

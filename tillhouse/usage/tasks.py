@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import to_local
-from tillhouse.operators.columns import project
+from tillhouse.operators.columns import project, quoted
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.picking import nth_per_key
 from tillhouse.relations import Run
 from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sources.lookups import STAFF, without_staff
-from tillhouse.sources.tables import DELETED, EVENTS, INSTALLS, LOADED_AT, live
+from tillhouse.sources.tables import EVENTS, INSTALLS, live
 from tillhouse.staging.installs import newest_installs
-from tillhouse.staging.tasks import task_log, with_metadata, worth_parsing
+from tillhouse.staging.tasks import (
+    source_columns,
+    task_log,
+    whole_task_log,
+    with_metadata,
+    worth_parsing,
+)
 
 # The fields that ``is_billable`` reads.
 BILLING_FIELDS = ("step_type", "unbillable_reason")
@@ -73,7 +79,7 @@ def task_billing_flags(
 ) -> DataFrame:
     """Flag each live task as billable or not, with its automation, workflow and install."""
     run = Run(spark, data_dir, settings)
-    tasks = without_staff(live(task_log(run)), run.read(STAFF))
+    tasks = without_staff(live(whole_task_log(run)), run.read(STAFF))
     fields = (*BILLING_FIELDS, "first_parent_id", "workflow_id", "child_fails")
     tasks = with_metadata(tasks, *fields, keep_document=True)
     return _publish_with_source_columns(
@@ -94,7 +100,7 @@ def task_billing_flags(
 def workflow_runs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the runs of workflows, tests and replays included, and say which were executed."""
     run = Run(spark, data_dir, settings)
-    tasks = without_staff(task_log(run), run.read(STAFF))
+    tasks = without_staff(whole_task_log(run), run.read(STAFF))
     return _publish_with_source_columns(
         run,
         "workflow_runs",
@@ -134,9 +140,11 @@ def _publish_with_source_columns(
 ) -> DataFrame:
     """Publish the columns followed by the rest of the raw task, and return just the former.
 
-    The staged log has no documents, so a view made from it lacks ``metadata``.
+    A column that the loader has added under one of their names keeps its prefix ``raw_``.
     """
-    raw = ("_id", "uuid", "_created_at", "status", "metadata", DELETED, LOADED_AT)
-    rest = [column for column in raw if column in tasks.columns]
-    view = project(tasks, **(columns | {column: column for column in rest}))
+    rest = {
+        kept if own.lower() in columns else own: quoted(kept)
+        for own, kept in source_columns(tasks).items()
+    }
+    view = project(tasks, **(columns | rest))
     return run.publish(name, view).select(*columns)
