@@ -42,8 +42,7 @@ class OddTables:
         views = [{"id": f"{n:04d}", **self.view()} for n in range(150)]
         charges = [self.charge() for _ in range(300)]
         events = [self.event() for _ in range(400)]
-        return write_tables(
-            folder,
+        tables = dict(
             shop_installs=[self.install() for _ in range(150)],
             workflows=[self.workflow() for _ in range(80)],
             workflow_steps=[self.step() for _ in range(600)],
@@ -70,7 +69,11 @@ class OddTables:
                 funnel_steps=[*FUNNEL_FILE, "Again,draft,5,workflow", "Unordered,rename,soon,flow"],
                 unrelated=["ignored"],
             ),
+            task_transfers=[self.transfer() for _ in range(600)],
         )
+        for install in tables["shop_installs"][:16:2]:
+            install["billing"] = self.trial()
+        return write_tables(folder, **tables)
 
     def one_of(self, *values):
         return self.random.choice(values)
@@ -185,6 +188,12 @@ class OddTables:
             plan=plan,
         )
 
+    def trial(self):
+        day = datetime.fromisoformat(self.one_of("2025-02-24", "2025-02-27", "2025-05-31"))
+        ends = (day - datetime(1970, 1, 1)) // timedelta(milliseconds=1) - self.one_of(0, 1)
+        plan = self.some(trial_ends=ends, trial_days=self.one_of(7, "7.0", 14, 1.5))
+        return self.document(plan_name="basic", plan_price=self.number(), plan=plan)
+
     def workflow(self) -> dict:
         automatic = "shopify/order/send_order_report_card_email"
         return self.loaded() | {
@@ -246,6 +255,13 @@ class OddTables:
             ),
         }
 
+    def transfer(self) -> dict:
+        return {
+            "task_id": self.mostly(self.one_of(self.id_below(30), self.id_below(1100)), None),
+            "records": self.one_of(1, 1, 250, 0, -1, None),
+            "sent_at": self.one_of("2025-06-01 00:00", "2025-06-01 00:01", None),
+        }
+
     def charge(self) -> dict:
         return self.loaded() | {
             "merchant_id": self.mostly(self.one_of(self.id_below(8), self.id_below(150)), None),

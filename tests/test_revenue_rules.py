@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -189,3 +189,26 @@ def test_retention_counts_successful_tasks_by_local_month(job):
     )
     months = [(0, 2, 1, 1, 0.5), (1, 2, 0, 0, 0.0), (2, 2, 1, 2, 0.5)]
     assert rows_of(found) == [(date(2025, 4, 1), *month) for month in months]
+
+
+def test_a_trial_converts_by_a_payment_in_the_thirty_days_after_it(job):
+    def trial(ends: str, days=14, uuid: str = "shop") -> dict:
+        millis = int(datetime.fromisoformat(f"{ends}Z").timestamp() * 1000)
+        return {"uuid": uuid, "billing": {"plan": {"trial_ends": millis, "trial_days": days}}}
+
+    installs = [trial("2025-03-02T23:59"), trial("2025-02-28T00:00", "14.0")]
+    installs += [trial("2025-03-03T00:00", 1.5), trial("2025-03-02T00:00", uuid="ours"), {}]
+    not_covered = [trial("2025-02-27T23:59"), trial("2025-03-04T00:00")]
+    days = {"2025-03-02": 100, "2025-03-03": 1, "2025-04-01": 2, "2025-04-02": 100}
+    ledger = [booking("0001", day, amount) for day, amount in days.items()]
+    ledger += [booking("0002", "2025-03-01", amount) for amount in (-5, 100)]
+    found = job(
+        "trial_conversion",
+        shop_installs=installs + not_covered,
+        revenue_ledger=ledger,
+        lookup_lines=STAFF,
+    )
+    assert rows_of(found) == [
+        (date(2025, 2, 24), 14, 2, 1, 0.5, 3.0),
+        (date(2025, 3, 3), None, 1, 0, 0.0, 0.0),
+    ]

@@ -10,11 +10,14 @@ import pytest
 from tests.made_up import csv_files
 from tests.support import assert_same_rows, at, executed_plan, rows_of
 from tillhouse import Run
+from tillhouse.cli import main
 from tillhouse.facts.weekly import weekly_funnel_snapshot
-from tillhouse.plans import incremental
+from tillhouse.plans import closing, incremental
 from tillhouse.revenue import audits, booking
 from tillhouse.sources.tables import DELETED, LOADED_AT, WORKFLOWS
 
+ON_MONDAY = ("--as-of", "2025-06-30")
+
 
 def ledger_row(user: str, day: int, amount: float = 1.0) -> dict:
     amounts = {"daily_plan_revenue": amount, "daily_usage_revenue": 0.0, "inc_amount": amount}
@@ -86,6 +89,40 @@ def test_weekly_snapshots_keep_earlier_weeks_and_one_row_a_day(spark, tables, se
     ]
 
 
+def test_a_close_that_is_run_again_after_a_stop_books_nothing_twice(
+    spark, tables, settings, stored, monkeypatch
+):
+    data_dir = tables(
+        shop_installs=[{"billing": {"plan_name": "basic", "plan_price": 60}}],
+        revenue_ledger=[ledger_row("0001", 29), ledger_row("0001", 29), ledger_row("gone", 30)],
+        lookup_lines=csv_files(custom_apps=["c, 5, 2025-01-01,"]),
+    )
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(closing, "merchant_facts", stop)
+        closing.daily_close(spark, data_dir, settings)
+    totals = closing.daily_close(spark, data_dir, settings).toArrow()
+    assert_same_rows(closing.daily_close(spark, data_dir, settings), totals)
+
+    found = {column: figures for _, column, *figures in rows_of(totals)}
+    assert len(found) == 24
+    assert found["inc_amount"] == [4, 4, 1 + 1 + 2 + 5] and found["ltv_all_time"] == [1, 1, 4]
+    assert found["arr"] == [1, 1, 24.33] and found["days_to_first_task"] == [1, 0, None]
+    assert len(set(rows_of(stored("revenue_ledger").read(), "id"))) == 4
+
+
+def test_a_close_takes_the_snapshot_on_mondays_or_when_told(spark, tables, settings, stored):
+    data_dir, sunday = tables(), replace(settings, as_of=at("2025-06-29"))
+    assert closing.daily_close(spark, data_dir, sunday).count() == 15
+    closing.daily_close(spark, data_dir, sunday, closes_week=True)
+    assert main(["close", "--data-dir", data_dir, "--out-dir", settings.out_dir, *ON_MONDAY]) == 0
+    days = rows_of(stored("weekly_funnel_snapshot").read(), "dt")
+    assert days == [(date(2025, 6, 29),), (date(2025, 6, 30),)]
+
+
 def test_an_old_task_that_is_loaded_late_is_appended(spark, tables, settings, stored):
     tasks = [{LOADED_AT: 10}, {LOADED_AT: 20, "_created_at": "2020-01-01"}]
     incremental.load_new_tasks(spark, tables(), settings)

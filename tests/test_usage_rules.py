@@ -207,3 +207,23 @@ def test_a_late_event_moves_the_time_of_a_step_but_never_lowers_it(job):
         lookup_lines=lines,
     )
     assert rows_of(found) == [("shop", 3, at("2025-01-03"), 2)]
+
+
+def test_a_run_moves_what_its_successful_tasks_send(job):
+    def step_of(run: str, status: str = "success") -> dict:
+        return task(status, "output", parents=[{"task_id": run}])
+
+    runs = [task("fail") | created("2025-05-31 00:01"), task() | created("2025-05-31"), task()]
+    steps = [step_of("0001"), step_of("0003", "fail"), step_of("0003") | {DELETED: True}]
+    batches = [("0001", 100), ("0004", 5), ("0004", 5), ("0004", 2), ("0002", 1), ("0003", 0)]
+    batches += [("0003", None), ("0005", 9), ("0006", 9), ("0007", 9), (None, 9), ("purged", 9)]
+    found = job(
+        "workflow_data_moved",
+        workflows=[{"_id": "w"}, {"_id": "idle"}],
+        workflow_tasks=[*runs, *steps, task(is_test=True)],
+        task_transfers=[{"task_id": sender, "records": records} for sender, records in batches],
+    )
+    assert rows_of(found) == [
+        ("idle", 0, 0, 0, 0, 0, 0, None, None),
+        ("w", 3, 2, 8, 1, 1, 7, 2 / 3, 1.0),
+    ]

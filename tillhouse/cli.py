@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException, DateTimeException
 
 from tillhouse.jobs import JOBS, JOBS_BY_SUBJECT
 from tillhouse.plans import warehouse
+from tillhouse.plans.closing import daily_close
 from tillhouse.quality.freshness import source_freshness
 from tillhouse.relations import Run
 from tillhouse.session import start_session
@@ -52,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     common.add_argument("--lookup-dir", help="folder of the hand-kept lists, as CSV files")
     common.add_argument("--payout-dir", help="folder of the payout exports, as CSV files")
+    common.add_argument("--landing-dir", help="folder of the raw tables that streams follow")
     common.add_argument("--time-zone", help="zone of the local times")
     common.add_argument("--settings", type=Path, help="TOML file of further settings")
     common.add_argument("--range-rows", type=int, help="rows per partition of an upserted table")
@@ -76,6 +78,12 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument(
         "--skip-after-failure", action="store_true", help="build nothing on top of a failed test"
     )
+    close = add("close", _close, common)
+    close.add_argument(
+        "--closes-week",
+        action=argparse.BooleanOptionalAction,
+        help="take the weekly snapshot too (default: on Mondays)",
+    )
     add("test", _test, common)
     add("freshness", _freshness, common)
     run = add("run", _run_job, common)
@@ -122,6 +130,13 @@ def _build(run: Run, options: argparse.Namespace) -> int:
     return _verdict(run)
 
 
+def _close(run: Run, options: argparse.Namespace) -> int:
+    """Book the day's revenue and bring the facts and the weekly snapshots up to date."""
+    totals = daily_close(run.spark, run.data_dir, run.settings, closes_week=options.closes_week)
+    totals.show(100, truncate=False)
+    return 0
+
+
 def _test(run: Run, _: argparse.Namespace) -> int:
     """Run the data tests against the stored warehouse."""
     if not any(run.table(model.name).exists for model in warehouse.MODELS):

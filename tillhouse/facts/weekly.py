@@ -22,6 +22,8 @@ from tillhouse.staging.tasks import task_log
 from tillhouse.staging.workflows import AUTOMATIC_TEMPLATE
 from tillhouse.usage.tasks import billable_tasks
 
+SNAPSHOTS = "weekly_funnel_snapshot"
+
 FIGURES = (
     "activated",
     "heavy_users",
@@ -35,33 +37,49 @@ FIGURES = (
 )
 
 
-def weekly_figures(run: Run) -> DataFrame:
-    """One row for the run's day. Each subject is reduced to one row, and those are folded up."""
-    subjects = [_activity(run), _revenue(current_ledger(run), run.settings), _churn(run)]
+def weekly_figures(run: Run, facts: DataFrame | None = None) -> DataFrame:
+    """One row for the run's day. Each subject is reduced to one row, and those are folded up.
+
+    Given the merchant ``facts`` of that day, the task log is not read.
+    """
+    subjects = [_activity(run, facts), _revenue(current_ledger(run), run.settings), _churn(run)]
     figures = {name: F.max(name) for name in FIGURES}
     return stack(subjects).agg(*named(dt=F.lit(run.settings.day), **figures))
 
 
+def add_snapshot(run: Run, facts: DataFrame | None = None) -> DataFrame:
+    """Store the ``weekly_figures`` beside those of other days, and return them."""
+    table = run.target(SNAPSHOTS, by_period("dt", "day"))
+    table.replace_partitions([run.settings.day], weekly_figures(run, facts))
+    return table.read([run.settings.day])
+
+
 def weekly_funnel_snapshot(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Add the day's figures to the stored snapshots, in place of any it has, and return them."""
-    run = Run(spark, data_dir, settings)
-    table = run.target("weekly_funnel_snapshot", by_period("dt", "day"))
-    table.replace_partitions([settings.day], weekly_figures(run))
-    return table.read([settings.day])
+    return add_snapshot(Run(spark, data_dir, settings))
+
+
+def _usage(run: Run, facts: DataFrame | None) -> DataFrame:
+    """Automations of the shops whose newest install is a merchant's. Idle ones may be missing."""
+    if facts is not None:
+        return facts.where("automations_all_time > 0 OR workflows_enabled > 0")
+    installs = run.read(INSTALLS)
+    customers = merchants(installs, run.read(STAFF))
+    owners = newest_installs(installs).join(customers, "merchant_id", "left_semi")
+    counts = automation_counts(billable_tasks(task_log(run), "first_parent_id"), run.settings)
+    return owners.join(counts, "uuid", "left")
 
 
-def _activity(run: Run) -> DataFrame:
+def _activity(run: Run, facts: DataFrame | None) -> DataFrame:
     """Figures on the shops that have the main app now.
 
     As in the merchant facts, a shop's usage counts only if its newest install is a merchant's.
     A heavy user has run in 30 days what activation takes in all.
     """
-    staff, installs, enough = run.read(STAFF), run.read(INSTALLS), run.settings.activation_tasks
-    current = without_staff(run.read(PROFILES).where("apps_main_isactive"), staff)
-    owners = newest_installs(installs).join(merchants(installs, staff), "merchant_id", "left_semi")
-    billable = billable_tasks(task_log(run), "first_parent_id")
+    enough = run.settings.activation_tasks
+    current = without_staff(run.read(PROFILES).where("apps_main_isactive"), run.read(STAFF))
     is_own = ~F.col("template").eqNullSafe(AUTOMATIC_TEMPLATE)
     enabled = live(run.read(WORKFLOWS)).where("enabled")
     builders = enabled.groupBy("uuid").agg(F.count_if(is_own).alias("own_workflows"))
@@ -76,8 +94,7 @@ def _activity(run: Run) -> DataFrame:
     return (
         current.select("uuid")
         .distinct()
-        .join(owners, "uuid", "left")
-        .join(automation_counts(billable, run.settings), "uuid", "left")
+        .join(_usage(run, facts), "uuid", "left")
         .join(builders, "uuid", "left")
         .agg(*figures)
     )

@@ -14,10 +14,10 @@ from tillhouse.learning import scores, segments
 from tillhouse.marts import charges, shop_onboarding, shop_store, shop_workflows
 from tillhouse.marts import shops as shop_mart
 from tillhouse.marts import workflows as workflow_marts
-from tillhouse.plans import file_load, incremental, reports, warehouse
+from tillhouse.plans import closing, file_load, incremental, reports, warehouse
 from tillhouse.quality import audits, freshness
 from tillhouse.revenue import audits as ledger_audits
-from tillhouse.revenue import booking, trends
+from tillhouse.revenue import booking, trends, trials
 from tillhouse.revenue import payouts as payout_values
 from tillhouse.sources import lookups, payouts
 from tillhouse.staging import billing, installs, notes, rates, shops, steps, suite_users, workflows
@@ -25,13 +25,22 @@ from tillhouse.staging import tasks as staged_tasks
 from tillhouse.streaming import events as event_streams
 from tillhouse.streaming import installs as install_streams
 from tillhouse.streaming import tasks as task_streams
-from tillhouse.usage import estimates, lineage, metadata, tasks, templates, workflow_stats
+from tillhouse.usage import (
+    estimates,
+    lineage,
+    metadata,
+    tasks,
+    templates,
+    transfers,
+    workflow_stats,
+)
 
 JOBS_BY_SUBJECT = {
     "Warehouse": (
         warehouse.warehouse_build,
         warehouse.warehouse_data_tests,
         reports.publish_reports,
+        closing.daily_close,
         file_load.load_files,
         incremental.load_new_tasks,
         incremental.load_changed_workflows,
@@ -97,6 +106,7 @@ JOBS_BY_SUBJECT = {
         workflow_stats.step_run_stats,
         workflow_stats.workflow_engagement,
         workflow_stats.workflow_activity,
+        transfers.workflow_data_moved,
         templates.top_app_chains,
         lineage.task_run_trees,
         lineage.task_replay_chains,
@@ -112,6 +122,7 @@ JOBS_BY_SUBJECT = {
         ledger_audits.duplicate_charges,
         trends.daily_arr_series,
         trends.monthly_revenue_movements,
+        trials.trial_conversion,
         payout_values.payout_ltv,
     ),
     "Growth": (

@@ -63,6 +63,8 @@ class Settings:
         lookup_dir, payout_dir: Folders of the hand-kept lists and of the payout exports, as CSV
             files. Without them, jobs read the tables of lines that a loader has made of the files.
         line_end: What ends a line in those files. A line feed serves Windows files too.
+        landing_dir: The folder of the raw tables that streams follow, if it is not that of the
+            others.
         use_stored: Read the models that a job needs from ``out_dir``, where they are stored,
             instead of deriving them anew. That is much cheaper, and as fresh as their last build.
         activation_tasks: How many billable tasks make a shop an activated one.
@@ -81,6 +83,7 @@ class Settings:
     lookup_dir: str | None = None
     payout_dir: str | None = None
     line_end: str = "\n"
+    landing_dir: str | None = None
     use_stored: bool = False
     activation_tasks: int = 50
     range_rows: int = 250_000

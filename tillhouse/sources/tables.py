@@ -48,6 +48,10 @@ TASKS = Source(
     {_LOADER_COLUMNS}""",
 )
 
+TRANSFERS = Source(
+    "task_transfers", "transfer_id bigint, task_id string, records bigint, sent_at timestamp_ntz"
+)
+
 CHARGES = Source(
     "usage_charges",
     f"""_id string, uuid string, merchant_id string, subscription_id string, billed_count bigint,
