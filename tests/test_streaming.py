@@ -83,27 +83,32 @@ def test_a_batch_counts_once_wherever_the_stream_stops(spark, settings, land, st
     run = Run(spark, data_dir, settings)
     table = run.keyed_target("current_shops", "shop_subdomain")
     with pytest.raises(Exception, match="stopped"):
-        runner.follow(run, runner.read_arrivals(run, INSTALLS, "_id"), table, stopping_fold)
+        runner.follow(run, runner.read_arrivals(run, INSTALLS), table, stopping_fold)
     shops = JOBS["stream_shop_upsert"](spark, data_dir, settings)
     assert rows_of(shops, "install_id", "install_count") == [("2", 3)]
 
 
 @pytest.mark.parametrize("in_folder", [False, True])
-def test_a_single_file_streams_in_several_batches_once_and_may_not_change(
-    spark, tables, settings, land, in_folder
-):
+def test_a_single_file_streams_once_and_may_not_change(spark, tables, settings, land, in_folder):
     installs = [{"uuid": f"shop-{n % 7}"} for n in range(200)]
     data_dir = land(INSTALLS, installs) if in_folder else tables(shop_installs=installs)
     first = JOBS["stream_shop_upsert"](spark, data_dir, settings).toArrow()
     assert sum(first["install_count"].to_pylist()) == 200
     assert_same_rows(JOBS["stream_shop_upsert"](spark, data_dir, settings), first)
-    assert Run(spark, data_dir, settings).table("current_shops").notes["batch"] == 2
+    assert Run(spark, data_dir, settings).table("current_shops").notes["batch"] == 0
 
     Path(data_dir, "shop_installs.parquet", "0.parquet" if in_folder else "").touch()
     with pytest.raises(ValueError, match="has changed"):
         JOBS["stream_shop_upsert"](spark, data_dir, settings)
 
 
+def test_a_backlog_in_the_landing_folder_is_taken_in_several_batches(spark, settings, land):
+    for number in range(7):
+        settings = replace(settings, landing_dir=land(INSTALLS, [{"_id": str(number)}]))
+    assert rows_of(JOBS["stream_shop_upsert"](spark, "unused", settings), "install_count") == [(7,)]
+    assert Run(spark, "unused", settings).table("current_shops").notes["batch"] == 2
+
+
 def test_landed_events_are_recognised_after_a_stop_between_table_and_checkpoint(
     spark, settings, land, monkeypatch
 ):
@@ -168,7 +173,7 @@ def test_the_folder_that_a_delivery_lands_in_does_not_matter(spark, tmp_path, se
 def test_a_running_stream_takes_all_new_files_at_once(spark, settings, land):
     settings = replace(settings, stream_interval="100 milliseconds")
     run = Run(spark, land(INSTALLS, []), settings)
-    stream = runner.read_arrivals(run, INSTALLS, "_id")
+    stream = runner.read_arrivals(run, INSTALLS)
     for install in "abc":
         land(INSTALLS, [{"_id": install}])
     table = run.keyed_target("shops", "shop_subdomain")

@@ -87,7 +87,7 @@ def stream_event_ingest(
     stored table is never searched.
     """
     run = Run(spark, data_dir, settings)
-    events = read_arrivals(run, EVENTS, "received_at").drop("received_at").dropDuplicates()
+    events = read_arrivals(run, EVENTS).drop("received_at").dropDuplicates()
     events = events.withColumn("event_date_pt", F.to_date(to_local("ts", settings.time_zone)))
     return follow(run, events, run.target("events"), append_events)
 
@@ -99,7 +99,7 @@ def stream_funnel_progress(
     run = Run(spark, data_dir, settings)
     table = run.keyed_target("funnel_progress", "shop_subdomain")
     fold = partial(fold_funnel, funnel_steps=run.read(FUNNEL_STEPS))
-    progress = follow(run, read_arrivals(run, EVENTS, "received_at"), table, fold)
+    progress = follow(run, read_arrivals(run, EVENTS), table, fold)
     return progress.withColumn("steps_reached", F.size("steps")).drop("steps")
 
 
@@ -109,7 +109,7 @@ def stream_quick_uninstalls(
     """Flag the installs that are undone within a day, as lifecycle events arrive."""
     run = Run(spark, data_dir, settings)
     table = run.target("install_matches", by_period("ts", settings.period))
-    matches = follow(run, read_arrivals(run, EVENTS, "received_at"), table, fold_lifecycle)
+    matches = follow(run, read_arrivals(run, EVENTS), table, fold_lifecycle)
     return project(
         matches.where(F.isnotnull("next_end")),
         "user_id",

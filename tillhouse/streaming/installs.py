@@ -12,7 +12,7 @@ from tillhouse.settings import DEFAULTS, Settings
 from tillhouse.sinks.merge import merge_into
 from tillhouse.sinks.ranges import RangedTable
 from tillhouse.sinks.table import Notes
-from tillhouse.sources.tables import INSTALLS, LOADED_AT, live
+from tillhouse.sources.tables import INSTALLS, live
 from tillhouse.streaming.runner import follow, read_arrivals
 
 
@@ -37,7 +37,7 @@ def stream_shop_upsert(
     """Maintain one current row per shop as install records arrive."""
     run = Run(spark, data_dir, settings)
     table = run.keyed_target("current_shops", "shop_subdomain")
-    return follow(run, read_arrivals(run, INSTALLS, LOADED_AT), table, fold_installs)
+    return follow(run, read_arrivals(run, INSTALLS), table, fold_installs)
 
 
 def _one_row_per_shop(shops: DataFrame) -> DataFrame:

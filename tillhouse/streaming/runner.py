@@ -11,12 +11,12 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.spreading import count_files
 from tillhouse.relations import Run, Source
 from tillhouse.sinks.folder import file_version
+from tillhouse.sinks.journal import Journal
 from tillhouse.sinks.table import Notes, Table
 
 # Folds one batch into the table, in a single change that carries the notes.
@@ -28,17 +28,21 @@ BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
 
-def read_arrivals(run: Run, source: Source, arrival: str) -> DataFrame:
-    """A raw table, be it a file or a folder, as a stream with its declared schema.
-
-    Files are followed as they land. Spark puts a file into one batch whole, so a history of too few
-    files for several batches is replayed from pieces, cut once by the column ``arrival``.
-    """
-    replay = _cut_history(run, source, arrival)
+def read_arrivals(run: Run, source: Source) -> DataFrame:
+    """A raw table, be it a file or a folder, as a stream of its files with its declared schema."""
+    folder = str(run.settings.landing_dir or run.data_dir).rstrip("/")
     # As a pattern, the path may name a file as well as a folder.
-    landing = _follow_files(run, source, run.path(source).removesuffix("t") + "[t]")
-    later = landing.where(~F.col("_metadata.file_path").isin(list(replay.notes["files"])))
-    return _follow_files(run, source, replay.path).union(later)
+    path = f"{folder}/{source.name}.parque[t]"
+    # Subfolders such as 'arrived=2025-06-30' must not add a column that tells deliveries apart.
+    schema, options = source.schema(run.settings), {"recursiveFileLookup": True}
+    landed = run.spark.read.schema(schema).parquet(path, **options)
+    _refuse_if_rewritten(Journal(run.spark, f"{run.out_dir}/_followed/{source.name}"), landed)
+    files_per_batch = MAX_FILES_PER_BATCH
+    if run.settings.stream_interval is None:
+        share = max(1, math.ceil(count_files(landed) / BACKLOG_BATCHES))
+        files_per_batch = min(share, files_per_batch)
+    reader = run.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path, **options)
 
 
 def start(stream: DataFrame, table: Table, fold: Fold, every: str | None = None) -> StreamingQuery:
@@ -73,30 +77,14 @@ def follow(run: Run, stream: DataFrame, table: Table, fold: Fold) -> DataFrame:
     return table.read()
 
 
-def _follow_files(run: Run, source: Source, path: str) -> DataFrame:
-    # Subfolders such as 'arrived=2025-06-30' must not add a column that tells deliveries apart.
-    schema, options = source.schema(run.settings), {"recursiveFileLookup": True}
-    files_per_batch = MAX_FILES_PER_BATCH
-    if run.settings.stream_interval is None:
-        backlog = count_files(run.spark.read.schema(schema).parquet(path, **options))
-        files_per_batch = min(max(1, math.ceil(backlog / BACKLOG_BATCHES)), files_per_batch)
-    reader = run.spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path, **options)
+def _refuse_if_rewritten(journal: Journal, landed: DataFrame) -> None:
+    """Spark never reads a file twice, and would silently miss a table that is rewritten in place.
 
-
-def _cut_history(run: Run, source: Source, arrival: str) -> Table:
-    """The pieces to replay, if any. The notes name the ``files`` that they stand for."""
-    replay = run.target(f"{source.name}_replay")
-    if not replay.exists:
-        rows = run.read(source)
-        rows = rows.where(F.lit(count_files(rows) < BACKLOG_BATCHES))
-        files = [path for (path,) in rows.select("_metadata.file_path").distinct().collect()]
-        versions = {path: file_version(run.spark, path) for path in files}
-        pieces = BACKLOG_BATCHES * math.ceil(run.spark.sparkContext.defaultParallelism / 2)
-        replay.replace(
-            rows.repartitionByRange(pieces, arrival, rows.columns[0]), {"files": versions}
-        )
-    for path, version in replay.notes["files"].items():
-        if file_version(run.spark, path) not in (version, None):
-            raise ValueError(f"{path} has changed; a stream can only follow new files")
-    return replay
+    To notice that, one of the files is remembered when the table is first followed.
+    """
+    spark = landed.sparkSession
+    if not journal.latest:
+        for (path,) in landed.select("_metadata.file_path").take(1):
+            journal.add({"path": path, "version": file_version(spark, path)})
+    elif file_version(spark, journal.latest["path"]) not in (journal.latest["version"], None):
+        raise ValueError(f"{journal.latest['path']} has changed; a stream only follows new files")

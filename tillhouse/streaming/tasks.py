@@ -18,7 +18,7 @@ from tillhouse.sinks.merge import merge_into
 from tillhouse.sinks.ranges import RangedTable
 from tillhouse.sinks.scratch import cached
 from tillhouse.sinks.table import Notes
-from tillhouse.sources.tables import LOADED_AT, TASKS, live
+from tillhouse.sources.tables import TASKS, live
 from tillhouse.staging.tasks import with_metadata
 from tillhouse.streaming.runner import follow, read_arrivals
 from tillhouse.usage import tasks
@@ -84,7 +84,7 @@ def stream_daily_usage(
     run = Run(spark, data_dir, settings)
     table = run.keyed_target("daily_usage", "day_pt", "uuid")
     fold = partial(fold_usage, time_zone=settings.time_zone)
-    return follow(run, read_arrivals(run, TASKS, LOADED_AT), table, fold)
+    return follow(run, read_arrivals(run, TASKS), table, fold)
 
 
 def stream_activation(
@@ -94,7 +94,7 @@ def stream_activation(
     run = Run(spark, data_dir, settings)
     table = run.keyed_target("activation_progress", "uuid")
     fold = partial(fold_activation, needed=settings.activation_tasks)
-    progress = follow(run, read_arrivals(run, TASKS, LOADED_AT), table, fold)
+    progress = follow(run, read_arrivals(run, TASKS), table, fold)
     return progress.where(F.isnotnull("activated_at")).drop("earliest")
 
 
