@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -178,6 +179,22 @@ def test_document_fields(check):
     check(lambda doc: documents.field(doc, "a.b[0].c"), found | dict.fromkeys(absent + invalid))
 
 
+def test_a_document_is_read_exactly_if_a_strict_parser_takes_it(check):
+    # Made up for the test: a document that is cut, or has a character put in or lost, at any place.
+    sound = '{"n":[1,{"m":null}],"a":{"t":true,"b":[{"c":"é"},false]},"z":{"y":"}"}}'
+    texts = [sound[:at] for at in range(len(sound))]
+    texts += [sound[:at] + sound[at + 1 :] for at in range(len(sound))]
+    texts += [sound[:at] + put + sound[at:] for at in range(len(sound) + 1) for put in '}]",x\\ \n']
+
+    def strictly(text: str) -> str | None:
+        try:
+            return json.loads(text)["a"]["b"][0]["c"]
+        except (ValueError, LookupError):
+            return None
+
+    check(lambda doc: documents.field(doc, "a.b[0].c"), {text: strictly(text) for text in texts})
+
+
 def test_a_field_of_the_wrong_shape_does_not_spoil_the_others(check):
     check(
         lambda doc: documents.parse(doc, ["plan.id", "name"])["name"],

@@ -145,7 +145,7 @@ def test_jobs_that_write_scan_large_tables_few_times(spark, samples, job, expect
 def test_shops_are_picked_without_their_documents_from_one_parse(spark, samples):
     with plans_run(spark) as plans:
         Run(spark, samples / "sf0.001").read(STG_SHOPS).toArrow()
-    assert len(re.findall(r"concat\(\[, shopify#", "".join(plans))) == 1
+    assert len(re.findall(r"EndsWith\(shopify#", "".join(plans))) == 1
     assert not re.search(r"Aggregate.*(billing|wizard)#", "".join(plans))
     keys = re.findall(r"Exchange hashpartitioning\((.*)#\d+, \d+\)", "".join(plans))
     assert sorted(keys) == ["id", "shop_subdomain"]

@@ -25,22 +25,34 @@ def parse(document: Column, paths: Iterable[str], booleans: Collection[str] = ()
     """A struct of just those paths, for ``at``. The parser skips over everything else.
 
     The paths in ``booleans`` are null unless they hold a JSON ``true`` or ``false``.
-
-    Left alone, the parser would stop at the closing brace and accept whatever follows. So the
-    document is put into a list before an end marker, and counts only if that marker comes next.
     """
+    return let(parse_with_end(document, paths, booleans), if_whole)
+
 
-    def if_whole(listed: Column) -> Column:
-        return F.when((F.size(listed) == 2) & F.get(listed, 1)[_END], F.get(listed, 0))
+def parse_with_end(document: Column, paths: Iterable[str], booleans: Collection[str]) -> Column:
+    """The first half of ``parse``. Kept as a column for ``if_whole``, it runs as compiled code.
 
+    Left alone, the parser would stop at the closing brace and accept whatever follows. So a marker
+    goes before the last brace of the text, where it is found only if all of that is one object.
+    """
     leaves = {(_END,): "boolean"}
     for path in paths:
         keys, index, _ = path.partition("[")
         leaf = "boolean" if path in booleans else "string"
         # Elements stay text, or one of another shape would spoil the whole list.
         leaves[tuple(keys.split("."))] = "array<string>" if index else leaf
-    marked = F.concat(F.lit("["), document, F.lit(f',{{"{_END}":true}}]'))
-    return let(F.from_json(marked, f"array<{_type_holding(leaves)}>", _STRICT_JSON), if_whole)
+    # Counted in bytes, the usual ending comes off without a walk through the text.
+    but_last = F.substr(document.cast("binary"), F.lit(1), F.octet_length(document) - 1)
+    left_open = F.when(document.endswith("}"), but_last.cast("string")).otherwise(
+        F.regexp_extract(document, r"(?s)^(.*)\}[ \t\r\n]++\z", 1)
+    )
+    marked = F.concat(left_open, F.lit(f',"{_END}":true}}'))
+    return F.from_json(marked, _type_holding(leaves), _STRICT_JSON)
+
+
+def if_whole(marked: Column) -> Column:
+    """The document in the result of ``parse_with_end``, or null if anything came after it."""
+    return F.when(marked[_END], marked)
 
 
 def at(parsed: Column, path: str) -> Column:
@@ -50,7 +62,7 @@ def at(parsed: Column, path: str) -> Column:
         parsed = parsed[key]
     if position:
         parsed = F.get(parsed, int(position))
-    return F.get_json_object(parsed, f"${rest}") if rest else parsed
+    return _in_element(parsed, rest) if rest else parsed
 
 
 def field(document: Column, path: str) -> Column:
@@ -76,6 +88,15 @@ def with_numbers_quoted(document: Column) -> Column:
     return F.when(document.rlike(r":\s*+(?:-?\d++[.eE]|-0)"), quoted)
 
 
+def _in_element(element: Column, path: str) -> Column:
+    """An element that is just that field with a plain string needs no second parser."""
+    parsed = F.get_json_object(element, f"${path}")
+    if not (key := path[1:]).isidentifier():
+        return parsed
+    value = F.substring_index(F.substring_index(element, '"', 4), '"', -1)
+    return F.when(element.rlike(rf'^\{{"{key}":"[^"\\]*"\}}\z'), value).otherwise(parsed)
+
+
 def _type_holding(leaves: Mapping[tuple[str, ...], str]) -> str:
     """The nested struct that has a leaf of the given type under each sequence of keys."""
     if () in leaves:

@@ -46,9 +46,10 @@ def with_fields(
 
     The columns are text, except for the paths in ``booleans``.
     """
-    parsed = documents.parse(F.col(document), paths.values(), booleans)
-    fields = {name: documents.at(F.col(_PARSED), path) for name, path in paths.items()}
-    return with_costly(rows, _PARSED, parsed).withColumns(fields).drop(_PARSED)
+    marked = documents.parse_with_end(F.col(document), paths.values(), booleans)
+    parsed = documents.if_whole(F.col(_PARSED))
+    fields = {name: documents.at(parsed, path) for name, path in paths.items()}
+    return with_costly(rows, _PARSED, marked).withColumns(fields).drop(_PARSED)
 
 
 def groom(rows: DataFrame, skip: Iterable[str] = (), prefixes: Iterable[str] = ()) -> DataFrame:
