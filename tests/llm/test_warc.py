@@ -6,6 +6,8 @@ import base64
 import gzip
 import hashlib
 import random
+import re
+import time
 from datetime import datetime
 
 import pytest
@@ -51,6 +53,28 @@ def test_records_inside_payloads_are_rejected_at_any_split(spark, archive, split
     assert [row[1:] for row in rows] == [(block, "folded line") for block in blocks]
 
 
+def read_in_sequence(content: bytes) -> list[tuple[int, bytes]]:
+    """The offset and block of each record, as a reader that starts at the top finds them."""
+    offset, found = 0, []
+    while offset < len(content):
+        start = content.index(b"\r\n\r\n", offset) + 4
+        stop = start + int(re.search(rb"(?i)content-length: (\d+)", content[offset:start])[1])
+        found.append((offset, content[start:stop]))
+        offset = stop + 4
+    return found
+
+
+def test_a_megabyte_of_forged_headers_is_read_as_in_sequence_and_in_seconds(spark, archive):
+    endless = b"".join(b"f%d: WARC/1.1\r\n" % n for n in range(60_000))
+    folded = b"a: WARC/1.1\r\n" + b" WARC/1.1\r\n" * 60_000
+    # With this ending, every forged header is whole and points at the true record after it.
+    blocks = [endless, *(lines + b"Content-Length: 0\r\n\r\n" for lines in (endless, folded))]
+    content, start = b"".join(map(record, [*blocks, b"last"])), time.monotonic()
+    found = read_warc(spark, archive(content), split_bytes=700_000)
+    assert rows_of(found, "offset", "payload") == read_in_sequence(content)
+    assert time.monotonic() - start < 120
+
+
 @pytest.mark.parametrize(("before", "sound"), [(record(b"a") + record(b"b")[:-3], 1), (b"junk", 0)])
 def test_damage_is_reported_or_read_up_to(spark, archive, before, sound):
     folder = archive(before + record(b"c"))

@@ -18,6 +18,7 @@ import math
 import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -57,6 +58,19 @@ class DamagedArchive(ValueError):
     """The chain of an archive's records does not end where the file ends."""
 
 
+@dataclass(frozen=True)
+class _Header:
+    """The lines from ``start`` to the ``end`` of the next blank one, which is None if they are bad.
+
+    They are taken from the last to the first. ``folded`` ones still wait for the field above them.
+    """
+
+    start: int
+    end: int | None = None
+    fields: dict[str, str] = field(default_factory=dict)
+    folded: list[str] = field(default_factory=list)
+
+
 def read_warc(
     spark: SparkSession, path: str, *, split_bytes: int = 8 << 20, strict: bool = True
 ) -> DataFrame:
@@ -167,34 +181,54 @@ def _open(path: str) -> BinaryIO:
     return io.BufferedReader(files.open_input_file(inner), 1 << 16)
 
 
-def _read_fields(file: BinaryIO, offset: int) -> dict[str, str]:
-    """The header of the candidate at an offset, or nothing if it is malformed."""
+def _read_header(file: BinaryIO, offset: int, following: _Header | None = None) -> _Header:
+    """The header of the candidate at an offset.
+
+    A candidate inside a payload may run on into the header of the ``following`` one. It then takes
+    over what was read there, so that no line is read twice however many candidates share it.
+    """
+    start, lines = offset + _MAGIC_BYTES, []
     file.seek(offset)
     if not _MAGIC.match(file.read(_MAGIC_BYTES)):
-        return {}
-    fields, name = {}, None
-    while (line := file.readline()) != b"\r\n":
-        text = line.decode(errors="replace")
-        if not text.endswith("\r\n"):
-            return {}
-        if name and text[0] in " \t":
-            fields[name] += " " + text.strip(" \t\r\n")
+        return _Header(start)
+    while following is None or file.tell() != following.start:
+        if (line := file.readline()) == b"\r\n":
+            following = _Header(file.tell(), file.tell())
+        elif line.endswith(b"\r\n") and (b":" in line or line[0] in b" \t"):
+            lines.append(line.decode(errors="replace"))
+        else:
+            return _Header(start)
+
+    fields, folded = following.fields, following.folded
+    for text in reversed(lines):
+        if text[0] in " \t":
+            folded.append(text)
             continue
-        name, colon, value = text.partition(":")
-        name = name.lower()
+        name, _, value = text.partition(":")
         # The standard lets only one field repeat.
-        if not colon or (name in fields and name != "warc-concurrent-to"):
-            return {}
-        fields[name] = value.strip(" \t\r\n")
-    return fields
+        if (name := name.lower()) in fields and name != "warc-concurrent-to":
+            return _Header(start)
+        fields.setdefault(name, " ".join(part.strip(" \t\r\n") for part in [value, *folded[::-1]]))
+        folded = []
+    return _Header(start, following.end, fields, folded)
+
 
+def _successors(file: BinaryIO, offsets: list[int], file_length: int) -> list[int]:
+    """Where the record after each candidate begins; -1 if the candidate is no whole record."""
+    successors, header = [], None
+    for offset in reversed(offsets):
+        header = _read_header(file, offset, header)
+        successors.append(_end_of_record(file, header, file_length))
+    return successors[::-1]
 
-def _successor(file: BinaryIO, offset: int, file_length: int) -> int:
-    """Where the record after a candidate begins; -1 if the candidate is no whole record."""
-    length = _read_fields(file, offset).get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length) or file.tell() + int(length) > file_length:
+
+def _end_of_record(file: BinaryIO, header: _Header, file_length: int) -> int:
+    length = header.fields.get("content-length", "")
+    if header.end is None or header.folded or not re.fullmatch("[0-9]{1,18}", length):
+        return -1
+    if header.end + int(length) > file_length:
         return -1
-    file.seek(int(length), io.SEEK_CUR)
+    file.seek(header.end + int(length))
     return file.tell() if file.read(len(_BLANK_LINE)) == _BLANK_LINE else -1
 
 
@@ -216,7 +250,8 @@ def _gzip_successor(file: BinaryIO, offset: int) -> int:
         while not inflater.eof and (chunk := file.read(io.DEFAULT_BUFFER_SIZE)):
             size += len(inflater.decompress(chunk))
         end = file.tell() - len(inflater.unused_data)
-        return end if inflater.eof and _successor(_inflated(file, offset), 0, size) == size else -1
+        is_whole = inflater.eof and _successors(_inflated(file, offset), [0], size) == [size]
+        return end if is_whole else -1
     except (zlib.error, gzip.BadGzipFile, EOFError):
         return -1
 
@@ -229,10 +264,10 @@ def _scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             content = file.read(split["size"] + _MAGIC_BYTES)
             magics = (_GZIP_MAGIC if is_gzipped else _MAGIC).finditer(content)
             found = [split["start"] + at.start() for at in magics if at.start() < split["size"]]
-            ends = [
-                _gzip_successor(file, at) if is_gzipped else _successor(file, at, split["length"])
-                for at in found
-            ]
+            if is_gzipped:
+                ends = [_gzip_successor(file, at) for at in found]
+            else:
+                ends = _successors(file, found, split["length"])
         links = np.array([found, ends], np.int64)
         offsets, successors = links[:, links[1] >= 0]
         exits, _ = _jump(offsets, successors)
@@ -258,7 +293,7 @@ def _read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _read_record(file: BinaryIO, offset: int, is_gzipped: bool) -> dict:
     file, start = (_inflated(file, offset), 0) if is_gzipped else (file, offset)
-    fields = _read_fields(file, start)
+    fields = dict(reversed(_read_header(file, start).fields.items()))
     http_head, payload = None, file.read(int(fields["content-length"]))
     if fields.get("content-type", "").lower().startswith("application/http"):
         http_head, _, payload = payload.partition(_BLANK_LINE)
