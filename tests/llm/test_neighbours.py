@@ -93,6 +93,13 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     ]
 
 
+def test_vectors_of_each_length_find_their_own_kind(spark):
+    vectors = [[1.0, 0.0], [2.0, 1.0], [3.0, 1.0], [1.0, 1.0, 1.0], [0.0, 2.0, 3.0]]
+    rows = frame(spark, enumerate(vectors), VECTORS)
+    found = nearest_neighbours(rows, rows.where("vec_id in (0, 3)"), 5).rows
+    assert rows_of(found) == [(0, 1, 2, 3), (0, 2, 1, 2), (3, 1, 4, 5)]
+
+
 @pytest.mark.parametrize("count", [0, 1])
 def test_tables_without_a_neighbour(spark, count):
     rows = frame(spark, [(1, [1.0])] * count, VECTORS)

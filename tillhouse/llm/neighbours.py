@@ -24,8 +24,9 @@ from tillhouse.llm.arrays import expand
 from tillhouse.llm.frames import join_side, uniform
 from tillhouse.llm.kmeans_tree import KMeansTree, fit_tree
 from tillhouse.llm.tasks import shared
+from tillhouse.operators.columns import stack
 from tillhouse.operators.joins import not_in, only_in
-from tillhouse.sinks.scratch import materialize, materialize_and_measure
+from tillhouse.sinks.scratch import materialize
 
 _FOUND = "query_id long, id long, score double, leaf int"
 _RESULT = "query_id long, rank int, vec_id long, score double"
@@ -78,27 +79,36 @@ def nearest_neighbours(
     1), ``vec_id`` and ``score``, summed in double precision in the order of the components. Ties
     go to the smaller id, and a query never finds its own id.
 
-    Rows take no part if the id is null, if the vector is null, zero or has a null or non-finite
-    component, or if its length is not the candidates' most common one. Repeated candidates are each
-    found; a repeated query id is asked once, with its least vector. Other columns are ignored.
+    Rows take no part if the id is null, or if the vector is null, zero or has a null or non-finite
+    component. Vectors of each length are searched among themselves, with a tree of their own; the
+    most visits and the lowest recall are then reported. Repeated candidates are each found; a
+    repeated query id is asked once, with its least vector. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    spark = candidates.sparkSession
     rows, asked = _usable(candidates, vec_id, vector), _usable(queries, vec_id, vector)
-    lengths = rows.groupBy(F.size("vector").alias("length")).count()
-    length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    rows, asked = (side.where(F.size("vector") == length) for side in (rows, asked))
-    asked, found = materialize_and_measure(
-        asked.groupBy("id").agg(F.min("vector").alias("vector")), n=F.count("*")
-    )
-    if not found["n"]:
-        return Neighbours(spark.createDataFrame([], _RESULT), 0, 1.0)
-
+    asked = materialize(asked.groupBy("id").agg(F.min("vector").alias("vector")))
+    length = F.size("vector")
+    n_rows, n_asked = (dict(side.groupBy(length).count().collect()) for side in (rows, asked))
+    found = [
+        _among(rows.where(length == n), n_rows[n], asked.where(length == n), n_asked[n], k, search)
+        for n in sorted(n_rows.keys() & n_asked.keys())
+    ]
+    if not found:
+        return Neighbours(candidates.sparkSession.createDataFrame([], _RESULT), 0, 1.0)
+    visits, recall = max(own.visits for own in found), min(own.recall for own in found)
+    return Neighbours(stack(own.rows for own in found), visits, recall)
+
+
+def _among(
+    rows: DataFrame, n_rows: int, asked: DataFrame, n_asked: int, k: int, search: TreeSearch
+) -> Neighbours:
+    """The search for vectors of one length."""
     sample = _matrix(_sample(rows, n_rows, search.sample_rows, search.seed))
     leaf_size = max(search.leaf_rows * len(sample) / n_rows, _SAMPLED_PER_LEAF)
     tree = fit_tree(sample, search.branching, leaf_size, search.seed)
     index = _build_index(_findable(rows, k), tree)
 
-    probes = _sample(asked, found["n"], search.calibration_queries, search.seed + 1)
+    probes = _sample(asked, n_asked, search.calibration_queries, search.seed + 1)
     visits, recall = _calibrate(tree, probes, _brute_force(index, probes, k), search.recall)
     best = _top(_search(index, asked, tree, visits, k, search), k)
     result = best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
