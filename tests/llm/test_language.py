@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -80,6 +81,15 @@ def test_odd_texts_have_defined_results(spark, model):
     assert set(rows_of(found, "row", "a.b", "guess")) == {("row", "a.b", "guess")}
 
 
+def test_unknown_languages_and_random_letters_can_be_rejected(spark, model):
+    own, draw = Prose(1, SYLLABLES["aa"], 300), random.Random(0)
+    relative = Prose(5, "ka lo ti na sul".split()).text(12)
+    noise = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz    ", k=80)) for _ in range(20)]
+    texts = [own.text(12), own.edited(own.text(40), 12), "kalokalokalokalo", relative, *noise]
+    found = identify_language(frame(spark, enumerate(texts)), model, reject_foreign=True)
+    assert [row[2] for row in rows_of(found)] == ["aa"] * 3 + ["und"] * 21
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     text = Prose(1, SYLLABLES["aa"], 300).text(100_000) + " " + Prose(1, SYLLABLES["cc"], 300).text(
         300_000

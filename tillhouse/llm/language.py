@@ -31,6 +31,9 @@ UNDETERMINED = "und"
 _WORD = 0
 # A language that lacks a feature is scored as if it had it this many times below the cut-off.
 _PENALTY = 10.0
+# A text is foreign to a language if it has under this share of the familiar words that the
+# language's own texts have, and is at least so many standard deviations short of them.
+_FOREIGN_SHARE, _FOREIGN_DEVIATIONS = 0.5, 5.0
 
 
 @dataclass(frozen=True)
@@ -56,28 +59,45 @@ class Frequencies:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, largest first, and their frequencies of words (at 0) and n-grams (at n)."""
+    """The languages, largest first, and their frequencies of words (at 0) and n-grams (at n).
+
+    A word is familiar to a language from its ``familiar_gains`` on, that is, if it was seen there
+    twice. The ``coverages`` are the shares of such words in each language's own texts.
+    """
 
     languages: list[str]
     tables: list[Frequencies]
+    familiar_gains: np.ndarray
+    coverages: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The best language of each text, and its share of the likelihood of an average word."""
+        """The best language of each text, and its share of the likelihood of an average word.
+
+        That only compares the known languages, so ``is_foreign`` tells if even the best fits badly.
+        """
         words = split_words(texts, digits=False)
         kinds, examples, hashes = _distinct(words)
         text_of_word = np.repeat(np.arange(len(texts)), words.counts)
-        by_language = self._word_gains(words, examples, hashes).T
+        shape = len(hashes), len(self.languages)
+        whole = self.tables[_WORD].mean_gains(hashes, np.arange(len(hashes)), shape)
+        is_familiar = whole >= self.familiar_gains
+        by_language = self._backed_off(whole, words, examples).T
         sums = [np.bincount(text_of_word, gains[kinds], len(texts)) for gains in by_language]
         means = np.stack(sums) / np.maximum(words.counts, 1)
         best = means.max(axis=0)
         scores = np.where(best > 0, 1 / np.exp(means - best).sum(axis=0), 0.0)
-        names = pa.array(self.languages).take(means.argmax(axis=0))
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["language", "score"])
+        chosen = means.argmax(axis=0)
+
+        familiar = np.bincount(text_of_word, is_familiar[kinds, chosen[text_of_word]], len(texts))
+        usual = words.counts * self.coverages[chosen]
+        by_chance = _FOREIGN_DEVIATIONS * np.sqrt(usual * (1 - self.coverages[chosen]))
+        is_foreign = familiar < np.minimum(_FOREIGN_SHARE * usual, usual - by_chance - 1)
+        fields = pa.array(self.languages).take(chosen), pa.array(scores), pa.array(is_foreign)
+        return pa.StructArray.from_arrays(fields, ["language", "score", "is_foreign"])
 
-    def _word_gains(self, words: Words, examples: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-        """Score each word by the longest kind of feature of which any is known."""
+    def _backed_off(self, gains: np.ndarray, words: Words, examples: np.ndarray) -> np.ndarray:
+        """Score each unknown word by the longest kind of n-gram of which any is known."""
         width = len(self.languages)
-        gains = self.tables[_WORD].mean_gains(hashes, np.arange(len(hashes)), (len(hashes), width))
         for length in range(len(self.tables) - 1, 0, -1):
             unseen = np.flatnonzero(~gains.any(axis=1))
             if not len(unseen):
@@ -130,23 +150,36 @@ def fit_languages(
     entries = (
         look_up(counts, totals, ["language", "length"], "inner")
         .where(frequency >= cutoff)
-        .select("language", "length", "feature", gain.alias("gain"))
+        .select("language", "length", "feature", "n", gain.alias("gain"))
         .toArrow()
     )
     tables = [_frequencies(entries, length, languages) for length in range(longest_gram + 1)]
-    return LanguageModel(languages, tables)
-
-
-def identify_language(rows: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:
+    n_words = np.array(sorted((row.total for row in sizes), reverse=True) or [1])
+    repeated = entries.filter((pc.field("length") == _WORD) & (pc.field("n") > 1))
+    numbers = pc.index_in(repeated["language"], pa.array(languages)).to_numpy()
+    coverages = np.bincount(numbers, repeated["n"].to_numpy(), len(languages)) / n_words
+    # The threshold lies between the frequencies of one use and two, or below all that are kept.
+    familiar_gains = np.log(np.maximum(1.5 / n_words, cutoff / 2) * _PENALTY / cutoff)
+    return LanguageModel(languages, tables, familiar_gains, coverages)
+
+
+def identify_language(
+    rows: DataFrame, model: LanguageModel, *, text: str = "text", reject_foreign: bool = False
+) -> DataFrame:
     """Add ``lang_pred`` and its ``score`` from 0 to 1, judged on the whole text and nothing else.
 
     A null text, or one without a letter, is ``und`` with score 0. A tie goes to the language with
     more training words, then to the first by name; so does, with score 0, a text of which not one
-    letter is known. Every row is returned, and columns of those two names are replaced.
+    letter is known. Every row is returned, so an empty table stays empty, and columns of those two
+    names are replaced.
+
+    With ``reject_foreign``, a text is also ``und`` if far fewer of its words are familiar to its
+    best language than is usual there. That takes a few words, so the shortest texts never are.
     """
-    guess = per_text(rows, text, model.predict, "language string, score double")
+    guess = per_text(rows, text, model.predict, "language string, score double, is_foreign boolean")
     guessed = packed(rows, guess=guess, has_letter=F.col(text).rlike(r"\p{L}"))
-    verdict = F.when(F.col("has_letter"), F.col("guess"))
+    is_rejected = F.col("guess.is_foreign") & F.lit(reject_foreign)
+    verdict = F.when(F.col("has_letter") & ~is_rejected, F.col("guess"))
     return unpacked(
         guessed,
         lang_pred=F.coalesce(verdict["language"], F.lit(UNDETERMINED)),
