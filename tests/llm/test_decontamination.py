@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from tests.llm.prose import Prose
 from tests.llm.support import frame, with_clashes
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, plans_run, rows_of
 from tillhouse.llm import queries
 from tillhouse.llm.decontamination import LeakRules, decontaminate, find_leaks
 from tillhouse.llm.latent import cut_passages, fit_index
 from tillhouse.llm.words import split_words
+from tillhouse.sinks.scratch import materialize
 
 ITEMS = "item_id long, text string, answer string"
 
@@ -91,6 +94,50 @@ def test_long_items_of_few_words_are_matched_and_short_ones_counted(spark, caplo
     assert "2 benchmark items are too short" in caplog.text
 
 
+def test_the_shortest_items_are_mentions_and_the_caller_decides_what_those_do(spark):
+    items = frame(spark, [(1, "Who wrote Moby Dick?", None), (2, "Mars", ""), (3, "?", "")], ITEMS)
+    texts = ["So: who wrote MOBY-DICK, who wrote Moby Dick?", "Dick who wrote Moby", "marsh", None]
+    documents, rules = frame(spark, enumerate([*texts, "to Mars"])), LeakRules(mentions=True)
+    found = find_leaks(documents, items, rules).selectExpr("doc_id", "inline(leaks)")
+    assert [row[:4] for row in rows_of(found)] == [(0, 1, "mention", 1), (4, 2, "mention", 1)]
+    assert decontaminate(documents, items).count() == 5
+    assert rows_of(decontaminate(documents, items, rules), "doc_id") == [(1,), (2,), (3,)]
+
+
+def test_an_instruction_that_all_items_share_is_evidence_for_one(spark):
+    prose = Prose(6, vocabulary=20_000)
+    instruction, questions = prose.text(16), [prose.text(20) for _ in range(1000)]
+    questions[:2] = f"a {questions[0]}", "zero why"
+    items = [(n, f"{instruction} {question}", None) for n, question in enumerate(questions)]
+    texts = [f"{instruction} end", questions[500], items[7][1], items[1][1], questions[1]]
+    found = find_leaks(frame(spark, enumerate(texts)), frame(spark, items, ITEMS))
+    pairs = [row[:2] for row in verdicts(found)]
+    assert pairs == [(0, 0), (1, 500), (2, 0), (2, 7), (3, 0), (3, 1)]
+
+
+def longest_common_subsequence(one: list[str], other: list[str]) -> int:
+    row = [0] * (len(other) + 1)
+    for word in one:
+        above, row = row, [0]
+        for at, theirs in enumerate(other):
+            row.append(above[at] + 1 if word == theirs else max(above[at + 1], row[at]))
+    return row[-1]
+
+
+def test_a_large_benchmark_takes_no_more_passes_and_finds_what_a_full_comparison_does(spark):
+    prose = Prose(7, vocabulary=20_000)
+    items = [(n, prose.text(30), None) for n in range(12_000)]
+    documents = [(n, prose.edited(items[n][1], 6 + n % 16)) for n in range(160)]
+    corpus = materialize(frame(spark, documents).withColumnRenamed("text", "body"))
+    with plans_run(spark) as plans:
+        found = verdicts(find_leaks(corpus, frame(spark, items, ITEMS), text="body"))
+    assert len(re.findall(r"FileScan parquet \[[^]]*body#", "".join(plans))) <= 3
+    common = (longest_common_subsequence(own.split(), items[n][1].split()) for n, own in documents)
+    expected = {(n, n) for n, words in enumerate(common) if words >= 15}
+    pairs = {row[:2] for row in found}
+    assert pairs <= expected and len(pairs) >= 0.95 * len(expected) > 0
+
+
 def test_the_distributed_svd_equals_a_dense_one(spark):
     prose = Prose(1, vocabulary=150)
     texts = [prose.text(16) for _ in range(400)]

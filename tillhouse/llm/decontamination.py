@@ -12,16 +12,19 @@ import math
 import unicodedata
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import cache
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillhouse.llm.arrays import bounds_of, scramble
+from tillhouse.llm.arrays import bounds_of, expand, scramble
 from tillhouse.llm.frames import packed, unpacked
 from tillhouse.llm.latent import LatentIndex, fit_index
 from tillhouse.llm.quotes import QuoteIndex
@@ -32,7 +35,7 @@ from tillhouse.sinks.scratch import materialize_and_measure
 log = logging.getLogger(__name__)
 
 # The verdicts, from the weakest to the strongest.
-EXCERPT, PARAPHRASE, COPY = _VERDICTS = ("excerpt", "paraphrase", "copy")
+MENTION, EXCERPT, PARAPHRASE, COPY = _VERDICTS = ("mention", "excerpt", "paraphrase", "copy")
 
 
 @dataclass(frozen=True)
@@ -51,12 +54,17 @@ class LeakRules:
 
     Items of fewer than ``min_item_words`` words are found only as a ``copy`` of all their letters
     and digits, with any spacing. They need ``min_item_letters`` of those, where a Chinese, Japanese
-    or Korean one counts as three. Shorter items cannot be told from ordinary text. They are not
-    looked for, and their number is logged.
+    or Korean one counts as three. Shorter items may be ordinary text. With ``mentions``, one whose
+    words stand in a row is reported as a ``mention``; without, their number is logged.
+
+    A run of ``excerpt_words`` words that more than ``template_items`` items share, such as a common
+    instruction, is evidence only for the first of them. The others are judged by their own words,
+    or, if those are too few, found as a ``copy`` of all their letters.
 
     The search compares passages of ``passage_words`` words in ``rank`` dimensions, found in
     ``iterations`` passes. It proposes all that reach ``cosine_share`` of a verbatim copy's cosine.
-    A benchmark is indexed and broadcast in parts of about ``index_bytes``, one after the other.
+    A benchmark of up to ``index_bytes`` has one latent space, which is broadcast. A larger one is
+    cut into parts of that size, each with a space, and so with passes, of its own.
     """
 
     copy_share: float = 0.7
@@ -69,11 +77,13 @@ class LeakRules:
     rank: int = 128
     iterations: int = 1
     cosine_share: float = 0.3
-    index_bytes: int = 1 << 20
+    index_bytes: int = 8 << 20
     seed: int = 0
     chance_share: float = 0.25
     chance_margin: float = 1.25
     min_item_letters: int = 30
+    mentions: bool = False
+    template_items: int = 8
 
 
 def find_leaks(
@@ -95,7 +105,8 @@ def find_leaks(
 
     Every row is returned, whatever its id, and a column ``leaks`` is replaced. A null or empty text
     has no leaks, and neither has any text if the benchmark is empty. Repeated items count once, a
-    null item id is reported as it is, and a null or empty answer is no answer.
+    null item id is reported as it is, and a null or empty answer is no answer. An empty table of
+    documents stays empty.
     """
     given = F.lit(None) if answer is None else F.col(answer)
     items, found = materialize_and_measure(
@@ -210,7 +221,8 @@ class _Detector:
     index: LatentIndex
     quotes: QuoteIndex
     ids: list
-    items: list[_Item]
+    item_words: list[np.ndarray]
+    answers: list[np.ndarray]
     rules: LeakRules
     result_type: pa.DataType
 
@@ -221,15 +233,43 @@ class _Detector:
         hits += [(*hit, None) for hit in self.quotes.search(hashes, words.bounds)]
         hits.sort(key=lambda hit: hit[:3])
         found: list[list[tuple]] = [[] for _ in range(len(texts))]
+        prepared = cache(self._prepared)
         for (text, item), group in groupby(hits, lambda hit: hit[:2]):
             _, _, windows, cosines = zip(*group, strict=True)
             own_words = hashes[words.bounds[text] : words.bounds[text + 1]]
-            if best := self.items[item].best_finding(own_words, windows):
+            if best := prepared(item).best_finding(own_words, windows):
                 where = self.ids[item], _VERDICTS[best.strength], -best.minus_first_word
                 cosine = max((own for own in cosines if own is not None), default=None)
                 found[text].append((*where, best.common_share, best.has_answer, cosine))
         return pa.array(found, self.result_type)
 
+    def _prepared(self, item: int) -> _Item:
+        return _Item(self.item_words[item].tolist(), self.answers[item].tolist(), self.rules)
+
+
+class _MentionDetector:
+    """Finds the first place at which the few words of each item stand in a row."""
+
+    def __init__(self, items: pa.Table, result_type: pa.DataType) -> None:
+        self.result_type, self.ids = result_type, items["id"].to_pylist()
+        lists, self.by_length = _word_lists(items["text"].combine_chunks()), []
+        for length in {len(words) for words in lists} - {0}:
+            numbers = np.flatnonzero([len(words) == length for words in lists])
+            words = np.stack([lists[number] for number in numbers])
+            index = QuoteIndex(words.ravel(), np.arange(len(words) + 1) * length, length)
+            self.by_length.append((numbers, words, index))
+
+    def leaks(self, texts: pa.Array) -> pa.Array:
+        own = split_words(texts)
+        hashes, found = own.hashes(), [{} for _ in range(len(texts))]
+        for numbers, words, index in self.by_length:
+            hits = np.array(index.search(hashes, own.bounds), np.int64).reshape(-1, 3)
+            runs = (own.bounds[hits[:, 0]] + hits[:, 2])[:, None] + np.arange(index.length)
+            for text, item, place in hits[(hashes[runs] == words[hits[:, 1]]).all(axis=1)].tolist():
+                entry = self.ids[numbers[item]], MENTION, place, 1.0, None, None
+                found[text].setdefault(numbers[item], entry)
+        return pa.array([list(entries.values()) for entries in found], self.result_type)
+
 
 class _LetterDetector:
     """Finds items by their letters, since in a script without spaces they may begin mid-word."""
@@ -288,9 +328,27 @@ def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
 
 
-def _word_lists(texts: pa.Array) -> list[list[int]]:
+def _word_lists(texts: pa.Array) -> list[np.ndarray]:
     words = split_words(texts)
-    return [part.tolist() for part in np.split(words.hashes(), words.bounds[1:-1])]
+    return np.split(words.hashes(), words.bounds[1:-1])
+
+
+def _without_templates(texts: pa.Array, rules: LeakRules) -> pa.Array:
+    """The words of each item, less the runs that many share and that an earlier one has."""
+    words, length = split_words(texts), rules.excerpt_words
+    hashes = words.hashes()
+    items, places = expand(np.maximum(words.counts - length + 1, 0))
+    starts, runs = words.bounds[items] + places, np.zeros(len(items), np.uint64)
+    for place in range(length):
+        runs = scramble(runs + hashes[starts + place])
+    holders = pd.Series(items).groupby(runs)
+    is_shared = holders.transform("nunique").to_numpy() > rules.template_items
+    borrowed = starts[is_shared & (holders.transform("min").to_numpy() < items)]
+    is_own = np.ones(len(hashes), bool)
+    is_own[borrowed[:, None] + np.arange(length)] = False
+    own = np.flatnonzero(is_own)
+    lists = pa.ListArray.from_arrays(np.searchsorted(own, words.bounds), words.spelled(own))
+    return pc.binary_join(lists, " ")
 
 
 def _leaks_of(documents: DataFrame, text: str, items: pa.Table, rules: LeakRules) -> Column:
@@ -304,9 +362,12 @@ def _leaks_of(documents: DataFrame, text: str, items: pa.Table, rules: LeakRules
         "cosine": pa.float64(),
     }
     result_type = pa.list_(pa.struct(entry))
-    has_words = split_words(items["text"].combine_chunks()).counts >= rules.min_item_words
+    items = items.sort_by([("text", "ascending"), ("id", "ascending")])
+    own = _without_templates(items["text"].combine_chunks(), rules)
+    has_words = split_words(own).counts >= rules.min_item_words
+    worded = items.drop_columns("text").append_column("text", own).filter(has_words)
     return F.concat(
-        _leaks_by_words(documents, text, items.filter(has_words), rules, result_type),
+        _leaks_by_words(documents, text, worded, rules, result_type),
         _leaks_by_letters(documents, text, items.filter(~has_words), rules, result_type),
     )
 
@@ -315,14 +376,16 @@ def _leaks_by_letters(
     documents: DataFrame, text: str, items: pa.Table, rules: LeakRules, result_type: pa.DataType
 ) -> Column:
     counts = np.array([_letter_count(own) for own in _letter_lists(items["text"].combine_chunks())])
-    items = items.filter(counts >= max(rules.min_item_letters, 1))
-    if skipped := len(counts) - len(items):
-        log.warning("%d benchmark items are too short to be looked for", skipped)
-    if not len(items):
-        return F.array().cast(from_arrow_type(result_type))
-
-    detector = _LetterDetector(items, rules, result_type)
-    return per_text(documents, text, detector.leaks, from_arrow_type(result_type).simpleString())
+    is_long = counts >= max(rules.min_item_letters, 1)
+    long, short = items.filter(is_long), items.filter(~is_long)
+    detectors = [_LetterDetector(long, rules, result_type)] if len(long) else []
+    if len(short) and rules.mentions:
+        detectors.append(_MentionDetector(short, result_type))
+    elif len(short):
+        log.warning("%d benchmark items are too short to count as leaks", len(short))
+    spark_type = from_arrow_type(result_type)
+    found = (per_text(documents, text, own.leaks, spark_type.simpleString()) for own in detectors)
+    return F.concat(F.array().cast(spark_type), *found)
 
 
 def _leaks_by_words(
@@ -331,7 +394,6 @@ def _leaks_by_words(
     if not len(items):
         return F.array().cast(from_arrow_type(result_type))
 
-    items = items.sort_by([("text", "ascending"), ("id", "ascending")])
     texts, answers = items["text"].combine_chunks(), items["answer"].combine_chunks()
     index = fit_index(
         documents,
@@ -342,9 +404,8 @@ def _leaks_by_words(
         iterations=rules.iterations,
         seed=rules.seed,
     )
-    pairs = zip(_word_lists(texts), _word_lists(answers), strict=True)
-    prepared = [_Item(words, answer, rules) for words, answer in pairs]
     item_words = split_words(texts)
     quotes = QuoteIndex(item_words.hashes(), item_words.bounds, rules.excerpt_words)
-    detector = _Detector(index, quotes, items["id"].to_pylist(), prepared, rules, result_type)
+    listed = items["id"].to_pylist(), _word_lists(texts), _word_lists(answers)
+    detector = _Detector(index, quotes, *listed, rules, result_type)
     return per_text(documents, text, detector.leaks, from_arrow_type(result_type).simpleString())

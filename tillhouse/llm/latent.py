@@ -10,7 +10,7 @@ no other word can be part of a leak; the others still count in a passage's lengt
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +29,8 @@ _OVERSAMPLING = 16
 # Dense rows gathered, and cosines computed, at a time.
 _GATHERED_ROWS = 1024
 _COSINES = 1 << 19
+# With fewer windows at a time, the product would only wait for a large benchmark to be fetched.
+_FEWEST_WINDOWS = 128
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,11 @@ class SparseRows:
     columns: np.ndarray
     values: np.ndarray
 
+    @cached_property
+    def cells(self) -> np.ndarray:
+        """One rising number for the row and column of each entry."""
+        return expand(self.lengths)[0] * _TERMS + self.columns
+
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """Rows of equal length are multiplied together, as a stack of small dense products."""
         product = np.zeros((len(self.lengths), dense.shape[1]), dense.dtype)
@@ -61,7 +68,7 @@ class SparseRows:
 
     def dots(self, rows: np.ndarray, other: SparseRows, other_rows: np.ndarray) -> np.ndarray:
         """The inner products of some rows with rows of another matrix, pair by pair."""
-        known = expand(other.lengths)[0] * _TERMS + other.columns
+        known = other.cells
         pair, place = expand(self.lengths[rows])
         at = bounds_of(self.lengths)[rows][pair] + place
         wanted = other_rows[pair] * _TERMS + self.columns[at]
@@ -156,7 +163,7 @@ class LatentIndex:
         windows = cut_passages(hashes, bounds, self.passage_words, self.passage_words // 2)
         vectors, _ = self.weighting.vectors(windows)
         latent, needed = vectors @ self.basis, share * self.captured * self.reach
-        hits, step = [], _COSINES // len(self.items) + 1
+        hits, step = [], max(_COSINES // len(self.items), _FEWEST_WINDOWS)
         for first in range(0, len(latent), step):
             cosines = latent[first : first + step] @ self.directions.T
             cells = np.flatnonzero(cosines >= needed)

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import mixing
-from tillhouse.llm.decontamination import find_leaks
+from tillhouse.llm import chat, mixing
+from tillhouse.llm.decontamination import MENTION, LeakRules, find_leaks
 from tillhouse.llm.divergence import audit_sources
 from tillhouse.llm.duplicates import duplicate_classes
 from tillhouse.llm.fingerprints import with_fingerprints
@@ -67,20 +67,28 @@ def draw_mix(described: DataFrame) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, whether it holds a benchmark item, and the evidence for the closest one."""
+    """Per document, whether it holds a benchmark item, and the evidence for the closest one.
+
+    Items so short that they may be ordinary text are counted apart, and do not contaminate.
+    """
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     benchmark = read_table(spark, data_dir, "benchmark")
-    shares = F.col("leaks.common_share")
+    rules, answer = LeakRules(mentions=True), answer_column(benchmark)
+    shares = F.transform(
+        "leaks", lambda leak: F.when(leak["verdict"] != MENTION, leak["common_share"]).otherwise(0)
+    )
     closest = F.get("leaks", F.array_position(shares, F.array_max(shares)).cast("int") - 1)
-    return find_leaks(documents, benchmark, answer=answer_column(benchmark)).select(
+    n_items = F.size(F.array_remove("leaks.verdict", MENTION))
+    return find_leaks(documents, benchmark, rules, answer=answer).select(
         "doc_id",
-        (F.size("leaks") > 0).alias("contaminated"),
-        F.size("leaks").alias("n_items"),
+        (n_items > 0).alias("contaminated"),
+        n_items.alias("n_items"),
         *(
             closest[name].alias(name)
             for name in ("item_id", "verdict", "common_share", "has_answer")
         ),
         F.round(closest["cosine"], 3).alias("cosine"),
+        (F.size("leaks") - n_items).alias("n_mentions"),
     )
 
 
