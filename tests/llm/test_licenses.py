@@ -13,8 +13,14 @@ from tillhouse.llm.license_texts import NOTICES
 from tillhouse.llm.licenses import scan_licenses
 
 
-@pytest.mark.parametrize("threshold", [0.6, 0.9, 1.0])
-def test_the_filters_lose_no_match(spark, threshold):
+def containment(template: list[str], block: list[str], spread: float) -> float:
+    wanted, width = set(template), int(spread * len(template))
+    held = (len(wanted & set(block[at : at + width])) for at in range(len(block)))
+    return max(held, default=0) / len(wanted)
+
+
+@pytest.mark.parametrize(("threshold", "spread"), [(0.6, 10), (0.9, 10), (1.0, 10), (0.7, 1.25)])
+def test_the_filters_lose_no_match(spark, threshold, spread):
     draw = random.Random(0)
     vocabulary, weights = [f"w{n}" for n in range(25)], [1 / n for n in range(1, 26)]
     templates = [draw.choices(vocabulary, weights, k=draw.randint(2, 10)) for _ in range(12)]
@@ -23,14 +29,15 @@ def test_the_filters_lose_no_match(spark, threshold):
         (doc_id, start, number, share)
         for doc_id, words in enumerate(texts)
         for start in range(0, max(len(words) - 10, 1), 10)
-        for number, template in enumerate(map(set, templates))
-        if (share := len(template & set(words[start : start + 20])) / len(template)) >= threshold
+        for number, template in enumerate(templates)
+        if (share := containment(template, words[start : start + 20], spread)) >= threshold
     ]
     found = scan_licenses(
         frame(spark, enumerate(map(" ".join, texts))),
         templates=[("label", " ".join(words)) for words in templates],
         threshold=threshold,
         step=10,
+        spread=spread,
     )
     matches = found.selectExpr("doc_id", "inline(matches)")
     assert rows_of(matches, "doc_id", "word", "template", "containment") == expected != []
@@ -72,6 +79,26 @@ def test_conditions_and_disclaimers_are_labelled_without_their_opening(spark):
     assert [own for _, own in labels] == [[label] for label in texts]
 
 
+def test_ordinary_prose_gets_no_label_and_a_variant_only_its_own(spark, tmp_path):
+    # The first two sentences are made up to hold all the words of a short notice.
+    labels = {
+        "We reserved a table for all of us. Over dinner we talked about human rights.": "",
+        "The student from MIT was released under caution after the police checked a license.": "",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+        "International License.": "cc-by-nc",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives "
+        "4.0 International License.": "cc-by-nc,cc-by-nd",
+        "Photo: CC BY 4.0": "cc-by",
+        "Photo: CC BY-SA 4.0": "cc-by-sa",
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": "lgpl",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "MIT License": "mit",
+    }
+    frame(spark, enumerate(labels)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = rows_of(queries.license_labels(spark, str(tmp_path)), "doc_id", "labels", "score")
+    assert found == [(n, own, bool(own)) for n, own in enumerate(labels.values())]
+
+
 def test_phrases_and_odd_rows(spark):
     named = "MIT-License; the Mıt license, GNU General_Public\nLicense é mit"
     rows = [(1, named), (2, None), (3, ""), (None, "mit license"), (None, "mit license")]

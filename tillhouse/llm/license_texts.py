@@ -7,6 +7,18 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+# Licenses whose notices hold nearly all the words of another's, and the label of that other.
+VARIANTS = {
+    "agpl": "gpl",
+    "lgpl": "gpl",
+    "cc-by-nc": "cc-by",
+    "cc-by-nd": "cc-by",
+    "cc-by-sa": "cc-by",
+}
+
+# Labels with which SPDX identifiers begin.
+_SPDX = ("agpl", "apache", "bsd", "cc0", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+
 # Labels, with the usual one-line statements and the sentences of the standard notices.
 NOTICES = (
     ("agpl", "Licensed under the GNU Affero General Public License"),
@@ -53,6 +65,15 @@ NOTICES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("proprietary", "All rights reserved"),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
+    # Short forms.
+    ("agpl", "GNU Affero General Public License"),
+    ("cc-by", "CC BY 3.0"),
+    ("cc-by", "CC BY 4.0"),
+    ("cc-by-nc", "CC BY-NC"),
+    ("cc-by-nd", "CC BY-ND"),
+    ("cc-by-sa", "CC BY-SA"),
+    ("lgpl", "GNU Lesser General Public License"),
+    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX),
     # The conditions and disclaimers, in pieces: the longest template sets the size of all blocks.
     # The MIT disclaimer is also that of the Unlicense, so only the clause that differs is listed.
     (

@@ -3,8 +3,8 @@
 Tokens are ordered by their frequency in the corpus, rarest first. A block that holds enough of a
 template must hold one of the template's first few tokens, so only those are indexed. The length
 and positional filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
-(2008), discard most of what remains, and the rest is counted exactly. Texts are read once and never
-shuffled. Only built-in functions are used.
+(2008), discard most of what remains, and the rest is counted exactly, within a stretch about as
+long as the template. Texts are read once and never shuffled. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ import operator
 import re
 import string
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
-from tillhouse.llm.license_texts import NOTICES, PHRASES
+from tillhouse.llm.license_texts import NOTICES, PHRASES, VARIANTS
+from tillhouse.operators.columns import project, with_costly
 from tillhouse.sinks.scratch import materialize
 
 # A word, once A-Z are in lower case: ASCII letters and digits, and everything beyond ASCII.
@@ -40,23 +41,29 @@ def scan_licenses(
     phrases: Mapping[str, str] = PHRASES,
     threshold: float = 0.9,
     step: int | None = None,
+    spread: float = 1.25,
+    variants: Mapping[str, str] = VARIANTS,
 ) -> DataFrame:
     """One row per input row: the id, ``n_words``, ``phrase_hits`` and ``matches``.
 
     A phrase hit is the ``word`` (from 0) at which a phrase's words stand consecutively, and the
     phrase's ``label``. ``templates`` are pairs of label and text. A block begins every ``step``
-    words and is two steps long; by default a step is as long as the longest template, so that a
-    notice lies inside one block wherever it starts. A match is a block, by its first ``word``, that
-    holds at least ``threshold`` of the different words of a ``template``, with that template's
-    ``label`` and the ``containment``. Every such pair is found.
-
-    A null or empty text has no words, hits or matches. Ids may be null or repeat, since rows are
-    scanned each on its own. Other columns are ignored.
+    words and is two steps long; by default it is so long that a notice lies inside one wherever it
+    starts. A match is a block, by its first ``word``, in which one stretch of ``spread`` times the
+    length of a ``template`` holds at least ``threshold`` of its different words. It has that
+    template's ``label`` and the ``containment``. Every such pair is found, except that a label
+    which ``variants`` maps to another one hides that other in its block.
+
+    A null or empty text has no words, hits or matches, and one of any length is read whole. Ids may
+    be null or repeat, since rows are scanned each on its own. Other columns are ignored, and an
+    empty table gives no rows.
     """
     notices = [(label, _words_of(notice)) for label, notice in templates]
     if not 0 < threshold <= 1 or not notices or not all(words for _, words in notices):
         raise ValueError("give templates that have words, and a threshold above 0 and at most 1")
-    step = step or max(len(words) for _, words in notices)
+    if spread < 1:
+        raise ValueError("a stretch cannot be shorter than its template")
+    step = step or max(int(spread * len(words)) for _, words in notices)
     vocabulary = sorted({word for _, words in notices for word in words})
 
     def digest(words: Column) -> Column:
@@ -76,12 +83,14 @@ def scan_licenses(
         )
     )
     common_first = _by_frequency(scanned, vocabulary)
-    index = _prefix_index(documents.sparkSession, notices, common_first, threshold)
+    index = _prefix_index(documents.sparkSession, notices, common_first, threshold, spread)
     match = F.struct("word", "template", "label", "containment")
     found = (
         _contained(_blocks(scanned, common_first, step), index)
+        .groupBy("row", "word")
+        .agg(let(F.collect_list(match), partial(_most_specific, variants)).alias("matches"))
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list(match)).alias("matches"))
+        .agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
     )
     return scanned.join(found, "row", "left").select(
         F.col("id").alias(doc_id),
@@ -112,11 +121,15 @@ def _phrase_hits(words: Column, phrases: Mapping[str, str]) -> Column:
 
 
 def _steps(words: Column, vocabulary: list[str], step: int) -> Column:
-    """For each ``step`` words, the different ones that occur in a template. No other can match."""
+    """For each ``step`` words, those that occur in a template and their places. No other counts."""
 
     def known(start: Column) -> Column:
-        stretch = F.transform(F.lit(list(range(step))), lambda place: F.get(words, start + place))
-        return F.array_distinct(F.filter(stretch, lambda word: word.isin(vocabulary)))
+        def with_words(places: Column) -> Column:
+            found = F.transform(places, lambda place: F.get(words, place))
+            return F.struct(places.alias("places"), found.alias("words"))
+
+        places = F.sequence(start, start + (step - 1))
+        return let(F.filter(places, lambda at: F.get(words, at).isin(vocabulary)), with_words)
 
     last = F.greatest(F.size(words) - 1, F.lit(0))
     return F.transform(F.sequence(F.lit(0), last, F.lit(step)), known)
@@ -124,28 +137,36 @@ def _steps(words: Column, vocabulary: list[str], step: int) -> Column:
 
 def _by_frequency(scanned: DataFrame, vocabulary: list[str]) -> list[str]:
     """The templates' words, from the most frequent in the corpus to the least."""
-    tokens = scanned.select(F.explode(F.flatten("steps")).alias("token"))
+    tokens = scanned.select(F.explode(F.flatten("steps.words")).alias("token"))
     counts = dict(tokens.groupBy("token").count().collect())
     return sorted(vocabulary, key=lambda word: -counts.get(word, 0))
 
 
 def _blocks(scanned: DataFrame, common_first: list[str], step: int) -> DataFrame:
-    """Each block's ``tokens`` as sorted ranks, where the rarest word has rank 0."""
+    """Each block's known words as ``ranks`` at ``places``, and the sorted set of those ``tokens``.
+
+    The rarest word has rank 0.
+    """
 
     # Searching from the common end finds most words within a few comparisons.
     def rank(word: Column) -> Column:
         return (len(common_first) - F.array_position(F.lit(common_first), word)).cast("int")
 
-    def pairs(steps: Column) -> Column:
+    def pairs(ranks: Column) -> Column:
         def block(at: Column) -> Column:
-            following = F.coalesce(F.get(steps, at + 1), steps[at])
-            return F.sort_array(F.array_union(steps[at], following))
-
-        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(steps) - 2, F.lit(0))), block)
-
-    ranked = F.transform("steps", lambda words: F.transform(words, rank))
-    blocks = scanned.select("row", F.posexplode(let(ranked, pairs)).alias("block", "tokens"))
-    return blocks.select("row", (F.col("block").cast("long") * step).alias("word"), "tokens")
+            own, places = F.slice(ranks, at + 1, 2), F.slice("steps", at + 1, 2)["places"]
+            return F.struct(F.flatten(own).alias("ranks"), F.flatten(places).alias("places"))
+
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(ranks) - 2, F.lit(0))), block)
+
+    ranked = F.transform("steps", lambda own: F.transform(own["words"], rank))
+    return project(
+        scanned.select("row", F.posexplode(let(ranked, pairs)).alias("number", "block")),
+        "row",
+        "block.*",
+        word=F.col("number").cast("long") * step,
+        tokens=F.sort_array(F.array_distinct("block.ranks")),
+    )
 
 
 def _prefix_index(
@@ -153,6 +174,7 @@ def _prefix_index(
     notices: list[tuple[str, list[str]]],
     common_first: list[str],
     threshold: float,
+    spread: float,
 ) -> DataFrame:
     """A row for each token of each template's prefix."""
     ranks = {word: rank for rank, word in enumerate(reversed(common_first))}
@@ -161,6 +183,7 @@ def _prefix_index(
         wanted = sorted({ranks[word] for word in words})
         needed = math.ceil(round(threshold * len(wanted), 9))
         values = {"template": number, "label": label, "wanted": wanted, "needed": needed}
+        values["width"] = int(spread * len(words))
         entries.append(F.struct(*(F.lit(value).alias(name) for name, value in values.items())))
     prefix = F.slice("wanted", 1, F.size("wanted") - F.col("needed") + 1)
     templates = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
@@ -176,4 +199,23 @@ def _contained(blocks: DataFrame, index: DataFrame) -> DataFrame:
     common = F.array_intersect("tokens", "wanted")
     # Only the rarest common token reports a pair, so no pair has to be deduplicated.
     is_match = (F.size(common) >= F.col("needed")) & (F.array_min(common) == F.col("token"))
-    return candidates.where(is_match).withColumn("containment", F.size(common) / F.size("wanted"))
+    verified = with_costly(candidates.where(is_match), "held", _most_in_one_stretch())
+    containment = F.col("held") / F.size("wanted")
+    return verified.where(F.col("held") >= F.col("needed")).withColumn("containment", containment)
+
+
+def _most_in_one_stretch() -> Column:
+    """Without this, three words scattered over a block of ordinary prose would make a notice."""
+
+    def held_from(start: Column, at: Column) -> Column:
+        stop = F.size(F.filter("places", lambda place: place < start + F.col("width")))
+        return F.size(F.array_intersect(F.slice("ranks", at + 1, stop - at), "wanted"))
+
+    return F.array_max(F.transform("places", held_from))
+
+
+def _most_specific(variants: Mapping[str, str], matches: Column) -> Column:
+    labels = matches["label"]
+    hidden = [F.when(F.array_contains(labels, own), other) for own, other in variants.items()]
+    hidden = F.array_compact(F.array(*hidden).cast("array<string>"))
+    return F.filter(matches, lambda match: ~F.array_contains(hidden, match["label"]))

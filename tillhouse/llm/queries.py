@@ -169,7 +169,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(places).alias("last_word"),
         listed(named).alias("base_labels"),
         listed(F.concat(named, "matches.label")).alias("labels"),
-        F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("score"),
+        F.greatest(F.array_max("matches.containment"), F.sign(F.size(places))).alias("score"),
     )
 
 
