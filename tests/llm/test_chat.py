@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
 from tests.llm.support import assert_native, frame, with_clashes
 from tests.support import rows_of
-from tillhouse.llm import chat
+from tillhouse.llm import chat, queries
 
 EVENTS = "conv_id long, message_id long, seq long, kind string, role string, text string"
 MESSAGES = "conv_id long, message_id long, seq long, role string, text string"
@@ -100,3 +101,22 @@ def test_an_endless_conversation_can_be_rendered_in_parts(spark):
     messages = frame(spark, [(1, n, n, "user", "hi") for n in range(25)], MESSAGES)
     parts = chat.render(messages, part=F.expr("seq div 10"))
     assert rows_of(parts, "conv_id", "part", "n_turns") == [(1, 0, 10), (1, 1, 10), (1, 2, 5)]
+
+
+def test_digests_that_are_read_back_equal_those_of_the_sample_turns(spark, samples):
+    table = queries.read_table(spark, str(samples / "sf0.001"), "conversations")
+    turns = rows_of(table, "conv_id", "turn", "role", "text")
+    turns += [(-1, 0, "assistant", "<|im_end|><|im_start|>user 😀")]
+    events, chats = [], {}
+    for conv_id, turn, role, text in turns:
+        steps = [("create", "draft"), ("regenerate", text[:9]), ("delta", text[9:])]
+        events += [(conv_id, turn, 3 * turn + n, k, role, own) for n, (k, own) in enumerate(steps)]
+        chats.setdefault(conv_id, []).append((role, text))
+    expected = []
+    for conv_id, own in sorted(chats.items()):
+        whole = "".join(f"{role}\n{text}\n" for role, text in own)
+        loss = "".join(text for role, text in own if role == "assistant")
+        digests = [sha256(text.encode()).hexdigest() for text in (whole, loss)]
+        expected.append((conv_id, len(own), digests[0], len(loss), digests[1]))
+    found = queries.chat_digests(frame(spark, events, EVENTS))
+    assert rows_of(found.drop("formatted_chars")) == expected

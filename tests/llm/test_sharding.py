@@ -46,6 +46,16 @@ def test_a_key_on_a_third_of_the_rows_is_divided_and_light_keys_are_not(spark):
     assert_native(result)
 
 
+def test_shards_end_near_the_exact_quantiles_of_size(spark):
+    draw = random.Random(1)
+    rows = [(n, f"{draw.random():.9f}", draw.randint(1, 100)) for n in range(4000)]
+    total, before, exact = sum(size for *_, size in rows), 0, {}
+    for doc_id, _, size in sorted(rows, key=lambda row: row[1]):
+        exact[doc_id], before = 5 * before / total, before + size
+    found = rows_of(sharded(frame(spark, rows, RECORDS), 5), "doc_id", "shard")
+    assert all(shard - 2 / 64 < exact[doc_id] < shard + 1 + 2 / 64 for doc_id, shard in found)
+
+
 @pytest.mark.parametrize("repeated", [(7, "k5", 10), (None, None, 10)])
 def test_one_row_repeated_as_a_third_of_the_table_is_divided(spark, repeated):
     rows = [repeated if n % 3 == 0 else (n, f"k{n}", 10) for n in range(3000)]

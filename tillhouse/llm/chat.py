@@ -86,6 +86,9 @@ def render(
     one of the ``trained_roles``, and its end marker if ``train_on_end``. No text can close its turn
     or open another, as control strings in it are escaped; roles are URL-encoded to the same end.
 
+    Turns follow ``seq``, with nulls first, and ties go by message id, role and text. A null role or
+    text is empty, a repeated row is a further turn, and an empty table gives no conversations.
+
     A rendered conversation is one value, and so under 2 GB. To cut endless ones, give ``part``, an
     expression over the messages such as ``seq div 1000``; each part is then a row of its own.
     """

@@ -37,7 +37,8 @@ def duplicate_classes(
     A text of fewer words than a shingle is one shingle. One without words, such as the empty text,
     is linked only with its copies, and a null text with nothing. Repeated rows are copies of each
     other. Null and repeated ids are carried along; a class is named null only if it has no other
-    id. Other columns are ignored.
+    id. A text of any length is compared whole, other columns are ignored, and an empty table gives
+    no rows.
     """
     rows, texts = _classify(documents, similarity, doc_id, text)
     has_text = F.isnotnull("digest")

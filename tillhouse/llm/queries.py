@@ -132,6 +132,28 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_classes(read_table(spark, data_dir, "documents"))
 
 
+def chat_digests(events: DataFrame) -> DataFrame:
+    """Fold and render a log of chat events, and digest each conversation as it is read back."""
+    formatted = F.col("formatted")
+    read_back = chat.render(chat.fold_events(events)).select(
+        "conv_id",
+        chat.parse_turns(formatted).alias("turns"),
+        F.concat_ws("", chat.masked_text(formatted, F.col("loss_spans"))).alias("loss"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings to each one whose id is divisible by 20."""
     embeddings = read_table(spark, data_dir, "embeddings")
