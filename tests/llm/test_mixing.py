@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_native, frame, with_clashes
 from tests.support import rows_of
-from tillhouse.llm import mixing
+from tillhouse.llm import mixing, queries
 from tillhouse.llm.mixing import Tempered, count_tokens, draw, marginals, rake, topic_of
 
 ROWS = "doc_id long, source string, lang string, topic string, tokens long"
@@ -68,7 +68,7 @@ def test_the_fit_is_the_textbook_one_and_the_draw_meets_it(
         assert got == pytest.approx(wanted, rel=0.06)
 
 
-def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_left_out(spark):
+def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_left_out(spark, caplog):
     rows = frame(spark, [("big", 900), ("rare", 50), ("other", 50)], "source string, tokens long")
     targets = {"source": {"big": 1, "rare": 1, "absent": 5}}
     cells = rake(rows, targets, tokens=F.col("tokens"), keep_share=0.4)
@@ -77,6 +77,38 @@ def test_a_scarce_value_is_taken_whole_and_an_unlisted_one_left_out(spark):
         ("other", 0, 0),
         ("rare", 200, pytest.approx(50)),
     ]
+    assert "misses a target by 75%" in caplog.text
+
+
+def test_a_fit_that_converges_slowly_goes_on_until_it_meets_its_targets(spark, caplog):
+    sizes = [("a", "x", 50_000), ("a", "y", 1000), ("b", "x", 1000), ("b", "y", 50_000)]
+    rows = frame(spark, sizes, "source string, lang string, tokens long")
+    targets = {"source": {"a": 0.52, "b": 0.48}, "lang": {"x": 0.5, "y": 0.5}}
+    cells = rake(rows, targets, tokens=F.col("tokens"), keep_share=0.1)
+    for wanted, expected in rows_of(marginals(cells, list(targets)), "wanted", "expected"):
+        assert expected == pytest.approx(wanted, rel=1e-5)
+    assert "misses" not in caplog.text
+
+
+def test_conflicting_targets_end_the_fit_with_a_warning(spark, caplog):
+    rows = frame(spark, [("a", "x", 100), ("b", "y", 100)], "source string, lang string, n long")
+    targets = {"source": {"a": 0.8, "b": 0.2}, "lang": {"x": 0.5, "y": 0.5}}
+    cells = rake(rows, targets, tokens=F.col("n"), keep_share=0.25)
+    assert rows_of(cells, "probability") == [(pytest.approx(0.25),)] * 2
+    assert "misses a target by 150%" in caplog.text
+
+
+def test_the_sample_corpus_is_mixed_to_tempered_shares_of_its_own_topics(spark, samples, tmp_path):
+    documents = queries.read_table(spark, str(samples / "sf0.01"), "documents")
+    documents = documents.withColumn("topic", F.expr("if(doc_id % 7 = 0, 'law', 'art')"))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    mix = queries.calibrated_mix(spark, str(tmp_path)).toPandas()
+    assert set(mix["topic"]) == {"law", "art"} and len(mix) == documents.count()
+    for dimension, target in queries.MIX_TARGETS.items():
+        weights = mix.groupby(dimension)["tokens"].sum() ** target.exponent
+        wanted = weights / weights.sum() * queries.MIX_SHARE * mix["tokens"].sum()
+        expected = (mix["tokens"] * mix["probability"]).groupby(mix[dimension]).sum()
+        assert expected.to_dict() == pytest.approx(wanted.to_dict(), rel=1e-4)
 
 
 def test_tempering_odd_rows_and_clashing_columns(spark):

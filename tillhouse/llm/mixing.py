@@ -8,9 +8,10 @@ are drawn. Only built-in functions are used, and only cells are iterated over.
 
 from __future__ import annotations
 
+import logging
 import math
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +23,8 @@ from tillhouse.llm.frames import join_side, packed, uniform, unpacked
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 # Lower-case strings that give away the topic of a text, for corpora without topic labels.
 TOPIC_CUES = {
     "legal": ("license", "copyright", "rights reserved", "terms of use"),
@@ -32,6 +35,8 @@ GENERAL_TOPIC = "general"
 
 _CELLS_PER_TASK = 1_000_000
 _SWEEPS_PER_JOB = 4
+# A job that leaves more than this share of the largest miss has made no headway.
+_NO_HEADWAY = 0.99
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,6 @@ def rake(
     tokens: Column,
     keep_share: float,
     tolerance: float = 1e-5,
-    max_sweeps: int = 48,
 ) -> DataFrame:
     """Calibrate a ``probability`` for each ``cell``, given with its ``documents`` and ``tokens``.
 
@@ -79,8 +83,9 @@ def rake(
     Null is a value like any other, and null or negative tokens count as 0.
 
     No document is drawn twice, so probabilities stop at 1 and other cells make up for that where
-    they can. If targets cannot be met, the fit ends when it stops moving, or after ``max_sweeps``,
-    closest to the last dimension's; ``marginals`` shows by how much. An empty table has no cells.
+    they can. The fit goes on until every value is within ``tolerance`` of its target or is taken
+    whole. If the targets conflict, it ends when it stops moving, closest to the last dimension's.
+    Targets that are missed are logged, and ``marginals`` shows them. An empty table has no cells.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("give at least one dimension, and a share above 0 and at most 1")
@@ -98,13 +103,7 @@ def rake(
         fit = fit.drop("value", "goal")
 
     tasks = max(1, math.ceil(found["n"] / _CELLS_PER_TASK))
-    for _ in range(math.ceil(max_sweeps / _SWEEPS_PER_JOB)):
-        fit = fit.coalesce(tasks)
-        for _ in range(_SWEEPS_PER_JOB):
-            fit = reduce(_scale_to, range(len(targets)), fit.withColumn("before", _probability()))
-        fit, last = materialize_and_measure(fit, move=F.max(F.abs(_probability() - fit["before"])))
-        if (last["move"] or 0) <= tolerance:
-            break
+    fit = _sweep_until_settled(fit, range(len(targets)), tasks, tolerance)
     return fit.select("cell", "documents", "tokens", "wanted", _probability().alias("probability"))
 
 
@@ -165,10 +164,45 @@ def _wanted_tokens(cells: DataFrame, dimension: int, target: Target, budget: flo
     return weighted.select("value", goal.alias("goal"))
 
 
-def _scale_to(fit: DataFrame, dimension: int) -> DataFrame:
-    """One step of the fit. A value all of whose cells are taken whole is not scaled up further."""
+def _sweep_until_settled(
+    fit: DataFrame, dimensions: range, tasks: int, tolerance: float
+) -> DataFrame:
+    def largest_miss(goal: Callable[[int], Column]) -> Column:
+        misses = (F.abs(F.try_divide(_expected(n), goal(n)) - 1) for n in dimensions)
+        return F.greatest(F.lit(0.0), *misses)
+
+    measures = {
+        "move": F.abs(_probability() - F.col("before")),
+        "miss": largest_miss(_reachable),
+        "shortfall": largest_miss(lambda dimension: F.col("wanted")[dimension]),
+    }
+    largest = {name: F.coalesce(F.max(name), F.lit(0.0)) for name in measures}
+    miss = math.inf
+    while miss > tolerance:
+        fit = fit.coalesce(tasks)
+        for _ in range(_SWEEPS_PER_JOB):
+            fit = reduce(_scale_to, dimensions, fit.withColumn("before", _probability()))
+        fit, now = materialize_and_measure(fit.withColumns(measures), **largest)
+        if now["move"] <= tolerance and now["miss"] > _NO_HEADWAY * miss:
+            break
+        miss = now["miss"]
+    if now["shortfall"] > tolerance:
+        log.warning("the mix misses a target by %.3g%%", 100 * now["shortfall"])
+    return fit
+
+
+def _expected(dimension: int) -> Column:
+    same_value = Window.partitionBy(F.col("cell")[dimension])
+    return F.sum(F.col("tokens") * _probability()).over(same_value)
+
+
+def _reachable(dimension: int) -> Column:
+    """A value all of whose cells are taken whole can get no more."""
     same_value = Window.partitionBy(F.col("cell")[dimension])
-    expected = F.sum(F.col("tokens") * _probability()).over(same_value)
-    reachable = F.least(F.col("wanted")[dimension], F.sum("tokens").over(same_value))
-    factor = F.coalesce(F.try_divide(reachable, expected), F.lit(0.0))
+    return F.least(F.col("wanted")[dimension], F.sum("tokens").over(same_value))
+
+
+def _scale_to(fit: DataFrame, dimension: int) -> DataFrame:
+    """One step of the fit."""
+    factor = F.coalesce(F.try_divide(_reachable(dimension), _expected(dimension)), F.lit(0.0))
     return fit.withColumn("scale", F.col("scale") * factor)

@@ -23,6 +23,7 @@ from tillhouse.llm.neighbours import nearest_neighbours
 from tillhouse.llm.sharding import assign_shards
 from tillhouse.llm.warc_reader import index_pages, read_warc
 from tillhouse.llm.warc_writer import write_warc
+from tillhouse.operators.columns import project
 from tillhouse.settings import Settings
 from tillhouse.sinks.scratch import materialize, new_scratch_folder
 
@@ -49,12 +50,12 @@ def record_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
 
 
-def mix_columns() -> dict[str, Column]:
-    """What the mix needs to know about a document."""
+def mix_columns(documents: DataFrame) -> dict[str, Column]:
+    """What the mix needs to know about a document. Without a column ``topic``, cues stand in."""
     return {
         "source": F.col("source"),
         "lang": F.col("lang"),
-        "topic": mixing.topic_of(F.col("text")),
+        "topic": F.col("topic") if "topic" in documents.columns else mixing.topic_of(F.col("text")),
         "tokens": mixing.count_tokens(F.col("text")),
         "identity": F.xxhash64("doc_id", "text"),
     }
@@ -113,8 +114,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calibrated_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's calibrated probability of being in the mix, and whether it was drawn."""
-    named = (column.alias(name) for name, column in mix_columns().items())
-    described = read_table(spark, data_dir, "documents").select("doc_id", *named)
+    documents = read_table(spark, data_dir, "documents")
+    described = project(documents, "doc_id", **mix_columns(documents))
     return draw_mix(materialize(described)).drop("identity")
 
 
