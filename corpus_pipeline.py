@@ -1,8 +1,8 @@
 """From raw documents to the shards of a training mix, in five stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-corpus tables. All but the last return the columns that they were given, whatever their names, and
-every stage turns an empty table into an empty one.
+corpus tables. All but the last return the columns that they were given, whatever their names.
+Every stage reads texts whole, however long, and turns an empty table into an empty one.
 
     spark-submit corpus_pipeline.py --data-dir CORPUS --out-dir SHARDS
 """
@@ -35,32 +35,52 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the labelled languages, or in no single one.
 
-    Null and empty texts, and those without a letter, go. A null ``lang`` is filled in with the
-    prediction. If no document has a label, no language is known and none stays.
+    Null and empty texts, those without a letter and those on which languages tie, go. Repeated rows
+    share their fate. A null ``lang`` is filled in with the prediction. If no document has a label,
+    no language can be judged, so every text with a letter stays as ``und``, with a warning.
     """
-    judged = identify_language(packed(docs, text=F.col("text")), fit_languages(docs))
+    rows, model = packed(docs, text=F.col("text")), fit_languages(docs)
+    if model.languages == [UNDETERMINED]:
+        log.warning("no document has a text and a language, so none is judged by its language")
+        return unpacked(rows.where(F.col("text").rlike(r"\p{L}")), lang=F.lit(UNDETERMINED))
+    judged = identify_language(rows, model, reject_foreign=True)
     is_identified = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") > MIN_LANGUAGE_SCORE)
     return unpacked(judged.where(is_identified), lang=F.coalesce("row.lang", "lang_pred"))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of copies, repeated rows and near copies, keep the row with the lowest id."""
+    """Of each class of copies, repeated rows and near copies, keep the row with the lowest id.
+
+    On a tie the text's digest decides. Empty texts are copies of each other; null ones all stay.
+    """
     return drop_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item. Null and empty texts hold none."""
+    """Drop the documents that hold a benchmark item. Null and empty texts hold none.
+
+    Each row is judged by its text alone, so repeated rows share their fate and ties do not arise.
+    The mere mention of an item of a few words drops nothing.
+    """
     benchmark = queries.read_table(spark, sf_dir, "benchmark")
     return decontaminate(docs, benchmark, answer=queries.answer_column(benchmark))
 
 
 def keep_drawn(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mix. A null source or language is one of its own, and a null text has no tokens."""
-    return unpacked(queries.draw_mix(packed(docs, **queries.mix_columns())).where("selected"))
+    """Draw the mix. A null source, language or topic is one of its own.
+
+    Null and empty texts have no tokens, and are drawn like the others of their cell. The draw is a
+    hash of id and text, so repeated rows share their fate and ties do not arise.
+    """
+    return unpacked(queries.draw_mix(packed(docs, **queries.mix_columns(docs))).where("selected"))
 
 
 def into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add or replace ``shard`` and ``slot``. The order is that of a hash, and so is shuffled."""
+    """Add or replace ``shard`` and ``slot``. The order is that of a hash, and so is shuffled.
+
+    Every row stays. Equal texts, null and empty ones too, follow each other by id, and repeated
+    rows take consecutive slots. A text larger than a shard leaves others empty.
+    """
     return assign_shards(docs, queries.SHARDS, key=F.xxhash64("text"), size=queries.record_size())
 
 
