@@ -61,6 +61,38 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark, corpus):
     assert len(set(rows_of(docs, "shard", "slot"))) == len(kept["mixing"])
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [None, 4, 4, 5]),
+        ("near_duplicates", [None, 0, 1, 2, 4, 5]),
+        ("decontamination", [None, 0, 1, 2, 3, 4, 4, 5]),
+        ("mixing", None),
+        ("sharding", [None, 0, 1, 2, 3, 4, 4, 5]),
+    ],
+)
+def test_each_stage_alone_takes_odd_rows(spark, corpus, name, expected):
+    prose = Prose(9)
+    texts = [*enumerate([None, None, "", ""]), *[(4, prose.text(40))] * 2]
+    texts += [(5, prose.text(150_000)), (None, prose.text(9))]
+    rows = [(n, text, "aa" if n else None, "web" if n else None, None) for n, text in texts]
+    result = dict(corpus_pipeline.STAGES)[name](spark, frame(spark, rows, COLUMNS), corpus[0])
+    kept = [doc_id for (doc_id,) in rows_of(result, "doc_id")]
+    assert kept == expected if expected else kept.count(4) in (0, 2)
+
+
+def test_a_mislabelled_foreign_text_goes_but_a_corpus_without_labels_stays(spark, corpus, caplog):
+    folder, docs = corpus
+    italian = "Domani andiamo al mare con la nonna e poi torniamo a casa per la cena"
+    docs = docs.where("doc_id < 300").select("doc_id", "text", "lang")
+    more = docs.union(frame(spark, [(-1, italian, "aa")], "doc_id long, text string, lang string"))
+    assert corpus_pipeline.keep_identified(spark, more, folder).where("doc_id < 1").count() == 1
+    unlabelled = docs.selectExpr("doc_id", "text", "string(null) as lang")
+    kept = corpus_pipeline.keep_identified(spark, unlabelled, folder)
+    assert rows_of(kept.groupBy("lang").count()) == [("und", CLEAN + 1)]
+    assert "none is judged" in caplog.text
+
+
 def test_the_command_refuses_a_used_folder_before_it_reads_anything(spark, tmp_path, capsys):
     with pytest.raises(SystemExit):
         corpus_pipeline.main(["--data-dir", str(tmp_path / "absent"), "--out-dir", str(tmp_path)])
