@@ -10,8 +10,8 @@ import pytest
 
 from tests.llm.prose import Prose
 from tests.llm.support import assert_native, frame, with_clashes
-from tests.support import rows_of
-from tillhouse.llm import queries
+from tests.support import configured, executed_plan, rows_of
+from tillhouse.llm import frames, queries
 from tillhouse.llm.lines import delete_repeated_runs
 
 
@@ -147,8 +147,13 @@ def test_a_very_long_text_is_not_quadratic(spark):
     assert rows_of(found, "doc_id", "text") == [(1, text), (2, "own\nend")]
 
 
-def test_the_sample_corpus_equals_brute_force(spark, samples):
+@pytest.mark.parametrize("broadcast_rows", [frames.BROADCAST_ROWS, 0])
+def test_the_sample_corpus_equals_brute_force(spark, samples, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", broadcast_rows)
     folder = str(samples / "sf0.01")
     documents = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
-    found = rows_of(queries.deduplicated_lines(spark, folder), "doc_id", "text")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = queries.deduplicated_lines(spark, folder)
+        assert ("Broadcast" in executed_plan(result)) == (broadcast_rows > 0)
+        found = rows_of(result, "doc_id", "text")
     assert found == brute_force(documents, 3) != documents

@@ -16,14 +16,14 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
-def join_side(keys: DataFrame) -> DataFrame:
+def join_side(keys: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Store narrow rows for a join against whole texts, and broadcast them if they are few.
 
     Adaptive execution would only find that out after shuffling the texts. Beyond
-    ``BROADCAST_ROWS`` the join is an ordinary shuffled one.
+    ``BROADCAST_ROWS`` the join is an ordinary shuffled one. A row counts as ``weight`` of those.
     """
-    stored, found = materialize_and_measure(keys, n=F.count("*"))
-    return F.broadcast(stored) if found["n"] <= BROADCAST_ROWS else stored
+    stored, found = materialize_and_measure(keys, n=F.sum(F.lit(weight)))
+    return F.broadcast(stored) if (found["n"] or 0) <= BROADCAST_ROWS else stored
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:

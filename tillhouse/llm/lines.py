@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
+from tillhouse.functions.flags import any_of
 from tillhouse.llm.frames import packed, unpacked
 from tillhouse.llm.passages import later_passages, lines_without, with_places
 from tillhouse.operators.joins import look_up, only_in
 from tillhouse.sinks.scratch import materialize
 
+_PADDING = " \t\r"
+
 
 def delete_repeated_runs(
     documents: DataFrame,
@@ -45,6 +48,7 @@ def delete_repeated_runs(
     ``deleted_passages`` (``first_word`` and ``last_word``, from 0). They replace columns of those
     names. A null text stays null and has no lines. A null id comes first, and texts that share an
     id are ordered by their hash. Rows equal in id and text are one document and are treated alike.
+    A text of any length is searched whole, in linear time, and an empty table stays empty.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")
@@ -69,8 +73,8 @@ def delete_repeated_runs(
     shared = places.groupBy("fingerprint").count().where("count > 1")
     matches = _extended(only_in(places, shared, "fingerprint"), min_lines)
     texts = rows.select("document", F.col("row")[text].alias("text"))
-    marked = with_places(rows, _later_lines(matches), "deleted")
-    marked = with_places(marked, later_passages(texts, passage_words), "passages")
+    later = _later_lines(matches).join(later_passages(texts, passage_words), "document", "full")
+    marked = with_places(rows, later)
 
     cut = F.when(F.isnotnull("passages"), lines_without(F.col("row")[text], F.col("passages")))
     covered = F.array_compact(F.transform("cut", lambda line, at: F.when(F.isnull(line), at)))
@@ -101,8 +105,12 @@ def _hashed(lines: Column) -> Column:
     def describe(line: Column, number: Column) -> Column:
         return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
 
-    trimmed = F.transform(lines, lambda line: F.btrim(line, F.lit(" \t\r")))
-    return F.array_compact(F.transform(trimmed, describe))
+    def trimmed(line: Column) -> Column:
+        # Trimming by a set of characters decodes the whole line, so its ends are looked at first.
+        is_padded = any_of(line.startswith(space) | line.endswith(space) for space in _PADDING)
+        return F.when(is_padded, F.btrim(line, F.lit(_PADDING))).otherwise(line)
+
+    return F.array_compact(F.transform(F.transform(lines, trimmed), describe))
 
 
 def _fingerprints(hashed: Column, min_lines: int, gram_lines: int) -> Column:

@@ -1,24 +1,39 @@
 """Finding later copies of passages of words, wherever in a line they start or end.
 
-Every window of words is winnowed to one fingerprint: the few words that begin at its least word
-hash. Equal windows have equal fingerprints. Consecutive windows that choose the same word form a
-stretch. A stretch that stands earlier as a whole is settled in one step, and only the others that
-share a fingerprint are compared window by window. Only built-in functions are used.
+Every window of words is winnowed to one fingerprint: the hash of the few words that begin at its
+least word. Equal windows have equal fingerprints. Consecutive windows that choose the same word lie
+in one stretch. A stretch that stands earlier as a whole is settled in one step. The others that
+share a fingerprint are cut into pieces of a few windows, whose fingerprint is extended to all the
+words that those windows have in common. Pieces are settled in the same way, and only those that
+remain, at the very ends of repeats, are compared window by window.
+
+Only built-in functions are used. What is done for every word is a filter on generated rows, since
+Spark compiles that, but would interpret the lambda of an array function. Those rows are never
+stored or shuffled.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
-from tillhouse.llm.frames import BROADCAST_ROWS
+from tillhouse.functions.flags import or_false
+from tillhouse.llm.frames import join_side
+from tillhouse.operators.columns import named, project, stack
 from tillhouse.operators.joins import look_up, only_in
-from tillhouse.sinks.scratch import materialize, materialize_and_measure
+from tillhouse.sinks.scratch import materialize
 
 # What \s matches.
 _WHITE_SPACE = " \t\n\x0b\f\r"
 
+_WINDOWS_PER_PIECE = 6
+
 
 def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """Per ``document`` with any, the ``passages`` of its ``text`` that stand at an earlier place.
@@ -26,32 +41,28 @@ def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
     They cover every ``min_words`` consecutive words that begin after their earliest copy has ended.
     Each has a ``first_word`` and a ``last_word``, from 0. They are sorted and do not touch.
     """
-    words = _words(F.col("text"))
-    found = let(words, lambda own: _stretches(own, min_words))
-    stretches = materialize(texts.select("document", F.inline(found)))
-    stretches = materialize(_marked(_sharing_a_fingerprint(stretches)))
-
-    span = F.struct("first_word", "last_word")
-    unsettled = _sharing_a_fingerprint(stretches.where(~F.col("is_later")))
-    unsettled = unsettled.groupBy("document").agg(F.collect_set(span).alias("spans"))
-    found = let(words, lambda own: _windows(own, F.col("spans"), min_words))
-    windows = with_places(texts, unsettled, "spans", "inner").select("document", F.inline(found))
-
-    return (
-        _marked(materialize(windows))
-        .unionByName(stretches.drop("fingerprint"))
-        .where("is_later")
-        .groupBy("document")
-        .agg(let(F.sort_array(F.collect_set(span)), _merged).alias("passages"))
+    later_stretches, stretches = _settle(_stretches(texts, min_words))
+    listed = F.collect_set(F.struct("first_word", "last_word", "least")).alias("stretches")
+    unsettled = with_places(texts, stretches.groupBy("document").agg(listed), "inner")
+    size = min(_WINDOWS_PER_PIECE, min_words)
+    later_pieces, pieces = _settle(_pieces(unsettled, min_words, size))
+    later_windows = _marked(_windows(pieces, min_words, size)).where("is_later")
+
+    # A stretch is shorter than two windows, so its first and its last one cover it.
+    starts = F.array_distinct(F.array("first_word", F.col("last_word") - min_words + 1))
+    later = stack(
+        project(spans, "document", start=F.explode(starts))
+        for spans in (later_stretches, later_pieces, later_windows)
     )
+    passages = let(F.sort_array(F.collect_set("start")), lambda own: _merged(own, min_words))
+    return later.groupBy("document").agg(passages.alias("passages"))
 
 
-def with_places(texts: DataFrame, places: DataFrame, name: str, how: str = "left") -> DataFrame:
-    """Join each document's array ``name`` to its text, which is not shuffled if they are few."""
+def with_places(texts: DataFrame, places: DataFrame, how: str = "left") -> DataFrame:
+    """Join each document's arrays of places to its text, which is not shuffled if they are few."""
+    sizes = (F.greatest(F.array_size(name), F.lit(0)) for name in places.columns[1:])
     # Ten places take about as many bytes as a row.
-    stored, found = materialize_and_measure(places, size=F.sum(1 + F.size(name) / 10))
-    is_small = (found["size"] or 0) <= BROADCAST_ROWS
-    return look_up(texts, F.broadcast(stored) if is_small else stored, "document", how)
+    return look_up(texts, join_side(places, 1 + sum(sizes) / 10), "document", how)
 
 
 def lines_without(text: Column, passages: Column) -> Column:
@@ -89,10 +100,9 @@ def lines_without(text: Column, passages: Column) -> Column:
     )
 
 
-def _words(text: Column) -> Column:
-    """The words between white space; null if there are none."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    return F.when(trimmed != "", F.split(trimmed, r"\s+"))
+def _words(text: str) -> Column:
+    """The words between white space. Splitting is fastest at one plain character."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
 
 
 def _line_bounds(text: Column) -> Column:
@@ -110,75 +120,104 @@ def _span(words: Column, first: Column, count: Column | int) -> list[Column]:
     ]
 
 
-def _stretches(words: Column, min_words: int) -> Column:
-    """The stretches of a text. Each window of ``min_words`` words belongs to exactly one."""
-    # The least hash is sought in a window's first blocks, which leaves room for the fingerprint.
-    block, blocks = max(min_words // 6, 1), min(min_words, 5)
-    reach = block * blocks
-    n_windows = F.size(words) - min_words + 1
-
-    def winnow(keys: Column) -> Column:
-        def describe(first: Column, stop: Column) -> Column:
-            least = F.array_min(F.slice(keys, first + 1, reach)).bitwiseAND(0x7FFFFFFF).cast("int")
-            gram = F.slice(words, least + 1, min_words - reach + 1)
-            count = F.coalesce(stop, n_windows) - first + min_words - 1
-            return F.struct(F.xxhash64(gram).alias("fingerprint"), *_span(words, first, count))
+def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
+    """The stretches of the texts. Every window of ``min_words`` lies in one of its fingerprint."""
+    # The least word is sought among a window's first ones, which leaves room for the fingerprint.
+    reach = max(1, 4 * min_words // 5)
+    words, first, least, rival = map(F.col, ("words", "first", "least", "rival"))
+    last_start = F.size(words) - min_words
+    chosen = (
+        project(texts, "document", words=_words("text"))
+        .withColumn("first", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
+        .where(_chooses_anew(words, first, reach))
+        .withColumn("least", _place_of_least(words, first, reach))
+        .withColumn("rival", _place_of_least(words, first + reach, least - first))
+    )
+    # At the latest, a stretch ends when its word leaves or when a lesser rival comes within reach.
+    last = F.when(F.get(words, rival) < F.get(words, least), rival - reach).otherwise(least)
+    return chosen.select(
+        "document",
+        "least",
+        F.xxhash64(F.slice(words, least + 1, min_words - reach + 1)).alias("fingerprint"),
+        *_span(words, first, F.least(last, last_start) - first + min_words),
+    )
 
-        changes = F.filter(_changes_of_least(keys, block, blocks), lambda at: at < n_windows)
-        return let(
-            changes, lambda stops: F.zip_with(F.concat(F.array(F.lit(0)), stops), stops, describe)
-        )
 
-    # A key is a word's hash above its place, so the least key also tells where it stands.
-    keys = F.transform(words, lambda word, at: F.shiftleft(F.xxhash64(word), 32).bitwiseOR(at))
-    return F.when(n_windows > 0, let(keys, winnow))
+def _place_of_least(words: Column, first: Column, count: Column | int) -> Column:
+    """Where the least of some words stands; the leftmost of equal ones."""
+    within = F.slice(words, first + 1, count)
+    return first + F.array_position(within, F.array_min(within)).cast("int") - 1
 
 
-def _changes_of_least(keys: Column, block: int, blocks: int) -> Column:
-    """The starts at which the least of ``block * blocks`` keys differs from the one before.
+def _chooses_anew(words: Column, first: Column, reach: int) -> Column:
+    """Whether the least word of the window before has just left, or a lesser one has come.
 
-    While a window slides across one block, the blocks in its middle stay inside it. Mostly they
-    hold the least key, and then the single steps need not be looked at.
+    Most words lose against one of their next neighbours, so the others are rarely looked at.
     """
+    shared = reach - 1
 
-    def slide(minima: Column) -> Column:
-        def across(leaving: Column, number: Column, middle: Column) -> Column:
-            start = number * block
-
-            def least_by_step(ends: Column) -> Column:
-                return F.transform(
-                    F.lit(list(range(1, block + 2))),
-                    lambda step: F.least(middle, F.array_min(F.slice(ends, step, block))),
-                )
+    def wins(word: Column, compare: Callable[[Column, Column], Column]) -> Column:
+        rivals = [F.get(words, first + place) for place in range(min(2, shared))]
+        stops = sorted({min(stop, shared) for stop in (2, 10, shared)})
+        rivals += [F.array_min(F.slice(words, first + (a + 1), b - a)) for a, b in pairwise(stops)]
+        return reduce(operator.and_, (compare(word, rival) for rival in rivals), F.lit(True))
 
-            def changes(least: Column) -> Column:
-                steps = F.lit(list(range(1, block + 1)))
-                changed = F.filter(steps, lambda step: least[step] != least[step - 1])
-                return F.transform(changed, lambda step: start + step)
+    leaving, entering = F.get(words, first - 1), F.get(words, first + shared)
+    return (first == 0) | wins(leaving, operator.le) | wins(entering, operator.lt)
 
-            ends = F.concat(*(F.slice(keys, start + at + 1, block) for at in (0, block * blocks)))
-            is_steady = middle < F.least(leaving, F.get(minima, number + blocks))
-            none = F.array().cast("array<int>")
-            return F.when(is_steady, none).otherwise(let(let(ends, least_by_step), changes))
 
-        def of_block(leaving: Column, number: Column) -> Column:
-            middle = F.array_min(F.slice(minima, number + 2, blocks - 1))
-            return let(middle, lambda least: across(leaving, number, least))
+def _pieces(texts: DataFrame, min_words: int, size: int) -> DataFrame:
+    """Cut the ``stretches`` of texts every ``size`` windows from their least word, as copies are.
 
-        return F.flatten(F.transform(F.slice(minima, 1, F.size(minima) - blocks), of_block))
-
-    starts = F.sequence(F.lit(1), F.size(keys), F.lit(block))
-    return let(F.transform(starts, lambda start: F.array_min(F.slice(keys, start, block))), slide)
-
-
-def _windows(words: Column, spans: Column, min_words: int) -> Column:
-    """Every window of ``min_words`` words inside the spans."""
+    The words that a piece's windows have in common begin at its ``core``. The others, on both sides
+    of those, are its ``fringe``.
+    """
+    words, first, last, core = map(F.col, ("words", "first", "last", "core"))
+    common = min_words - size + 1
+
+    def cut(stretch: Column) -> Column:
+        low, high = stretch["first_word"], stretch["last_word"] - (min_words - 1)
+
+        def piece(at: Column) -> Column:
+            starts = {"first": F.greatest(low, at - (size - 1)), "last": F.least(high, at)}
+            return F.struct(*named(core=at, **starts))
+
+        highest = high + (stretch["least"] - high) % size
+        return F.transform(F.sequence(highest, low, F.lit(-size)), piece)
+
+    listed = F.flatten(F.transform("stretches", cut))
+    before = F.slice(words, first + 1, core - first)
+    after = F.slice(words, core + (common + 1), last - core + (size - 1))
+    each = project(texts, "document", words=_words("text"), pieces=listed)
+    return project(
+        each.select("document", "words", F.inline_outer("pieces")),
+        "document",
+        "core",
+        fingerprint=F.xxhash64(F.slice(words, core + 1, common)),
+        fringe=F.concat_ws(" ", before, after),
+        first_word=first,
+        last_word=last + (min_words - 1),
+    ).withColumn("digest", F.xxhash64("fingerprint", core - F.col("first_word"), "fringe"))
+
+
+def _windows(pieces: DataFrame, min_words: int, size: int) -> DataFrame:
+    """A window is the core of its piece and a run of the fringe."""
+    start, first = F.col("start"), F.col("first_word")
+    fringe = F.slice(F.split("fringe", " "), start - first + 1, size - 1)
+    starts = F.sequence(first, F.col("last_word") - (min_words - 1))
+    return project(
+        pieces.withColumn("start", F.explode(starts)),
+        "document",
+        digest=F.xxhash64("fingerprint", F.col("core") - start, fringe),
+        first_word=start,
+        last_word=start + (min_words - 1),
+    )
 
-    def starts(span: Column) -> Column:
-        return F.sequence(span["first_word"], span["last_word"] - min_words + 1)
 
-    firsts = F.flatten(F.transform(spans, starts))
-    return F.transform(firsts, lambda first: F.struct(*_span(words, first, min_words)))
+def _settle(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans that stand earlier as a whole, and the others that may do so in part."""
+    marked = materialize(_marked(_sharing_a_fingerprint(materialize(spans))))
+    return marked.where("is_later"), _sharing_a_fingerprint(marked.where(~F.col("is_later")))
 
 
 def _sharing_a_fingerprint(stretches: DataFrame) -> DataFrame:
@@ -190,20 +229,19 @@ def _marked(spans: DataFrame) -> DataFrame:
     """Add ``is_later``: whether a span begins after the earliest one of its digest has ended."""
     end = F.struct("document", F.col("last_word").alias("word"))
     start = F.struct("document", F.col("first_word").alias("word"))
-    earliest = spans.groupBy("digest").agg(F.min(end).alias("original_end"))
-    marked = look_up(spans, earliest, "digest", "inner")
-    return marked.select(*spans.columns, (start > F.col("original_end")).alias("is_later"))
+    copies = spans.groupBy("digest").agg(F.min(end).alias("original_end"), F.count("*").alias("n"))
+    marked = look_up(spans, copies.where("n > 1"), "digest")
+    return project(marked, *spans.columns, is_later=or_false(start > F.col("original_end")))
 
 
-def _merged(spans: Column) -> Column:
-    """Join the sorted spans that overlap or touch. None of them lies inside another."""
+def _merged(starts: Column, min_words: int) -> Column:
+    """Join the windows at the sorted ``starts`` that overlap or touch."""
 
     def is_gap_before(at: Column) -> Column:
-        is_apart = F.get(spans, at - 1)["last_word"] + 1 < F.get(spans, at)["first_word"]
-        return F.coalesce(is_apart, F.lit(True))
+        return F.coalesce(F.get(starts, at - 1) + min_words < F.get(starts, at), F.lit(True))
 
-    def joined(a: Column, b: Column) -> Column:
-        return F.struct(a["first_word"].alias("first_word"), b["last_word"].alias("last_word"))
+    def joined(first: Column, last: Column) -> Column:
+        return F.struct(first.alias("first_word"), (last + min_words - 1).alias("last_word"))
 
-    firsts = F.filter(spans, lambda _, at: is_gap_before(at))
-    return F.zip_with(firsts, F.filter(spans, lambda _, at: is_gap_before(at + 1)), joined)
+    firsts = F.filter(starts, lambda _, at: is_gap_before(at))
+    return F.zip_with(firsts, F.filter(starts, lambda _, at: is_gap_before(at + 1)), joined)
