@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import frame, with_clashes
 from tests.support import assert_scales, executed_plan, rows_of, rows_shuffled
-from tillhouse.llm import queries
+from tillhouse.llm import neighbours, queries
 from tillhouse.llm.neighbours import TreeSearch, nearest_neighbours
 from tillhouse.sinks.scratch import materialize
 
@@ -49,6 +49,20 @@ def test_clustered_vectors_of_unequal_length_need_few_leaves(spark):
     assert_scales(executed_plan(found.rows))
 
 
+def test_leaves_stay_small_on_a_table_far_larger_than_the_sample(spark, monkeypatch):
+    vectors, grow, sizes = np.random.default_rng(2).normal(size=(8000, 6)), neighbours._grow, []
+
+    def measuring(*arguments):
+        sizes.extend((grown := grow(*arguments))[2])
+        return grown
+
+    monkeypatch.setattr(neighbours, "_grow", measuring)
+    found = search(spark, vectors, TreeSearch(leaf_rows=40, sample_rows=60, task_rows=500))
+    assert sum(sizes) == len(vectors) and max(sizes) <= 2 * 40
+    assert found.recall >= 0.95 and found.visits * 40 < len(vectors) / 4
+    assert recall(rows_of(found.rows), brute_force(vectors, 10, 10)) >= 0.95
+
+
 def test_full_recall_over_many_tiles_is_brute_force_with_its_ties(spark):
     random = np.random.default_rng(1)
     vectors = random.normal(size=(900, 5))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,6 +37,23 @@ class KMeansTree:
                 pending += [(child, members[nearest == n]) for n, child in enumerate(children)]
         return leaves
 
+    def grafted(self, subtrees: Mapping[int, KMeansTree]) -> KMeansTree:
+        """This tree with others in the place of some of its leaves."""
+        sizes = np.ones(len(self.children), int)
+        sizes[list(subtrees)] = [len(subtree.children) for subtree in subtrees.values()]
+        moved = np.cumsum(sizes) - sizes
+        centres, spreads, children = self.centres.repeat(sizes, 0), self.spreads.repeat(sizes), []
+        for node, start in enumerate(moved.tolist()):
+            if (subtree := subtrees.get(node)) is None:
+                children.append(moved[self.children[node]].tolist())
+                continue
+            # The leaf keeps its centre, or rows would find their way to other leaves.
+            below = slice(start + 1, start + sizes[node])
+            centres[below], spreads[below] = subtree.centres[1:], subtree.spreads[1:]
+            spreads[start] = subtree.spreads[0]
+            children += [[start + child for child in own] for own in subtree.children]
+        return KMeansTree(centres, spreads, children)
+
     def best_bins(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, always opening the branch that promises the largest inner product next."""
         bonus = _OPTIMISM * np.linalg.norm(query)

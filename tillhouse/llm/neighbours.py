@@ -1,17 +1,18 @@
 """Approximate nearest neighbours by inner product, through a hierarchical k-means tree.
 
-The tree is fitted on a bounded sample and broadcast, and every row is filed under one of its
-leaves. A few queries are answered by brute force, and the number of leaves to visit is widened
-until they reach the target recall. Then each query walks the tree, best bin first, and is sent to
-the shards of the index that hold its leaves. A task sees a bounded number of rows and of queries,
-however popular a leaf is.
+The top of the tree is fitted on a bounded sample and broadcast, and every row is filed under one of
+its leaves. Leaves that turn out too full are divided further by the executors. A few queries are
+answered by brute force, and the number of leaves to visit is widened until they reach the target
+recall. Then each query walks the tree, best bin first, and is sent to the shards of the index that
+hold its leaves. A task sees a bounded number of rows and of queries, however popular a leaf is.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from itertools import groupby
 
 import numpy as np
@@ -30,7 +31,7 @@ from tillhouse.sinks.scratch import materialize
 
 _FOUND = "query_id long, id long, score double, leaf int"
 _RESULT = "query_id long, rank int, vec_id long, score double"
-# A leaf is fitted from at least so many vectors, which bounds the tree by the sample.
+# A leaf is fitted from at least so many vectors.
 _SAMPLED_PER_LEAF = 16
 _QUERIES_AT_ONCE = 256
 
@@ -39,10 +40,11 @@ _QUERIES_AT_ONCE = 256
 class TreeSearch:
     """How the index is built and searched.
 
-    The tree is fitted on at most ``sample_rows`` rows, with up to ``branching`` children per node,
-    for leaves of up to about ``leaf_rows`` rows of the whole table. Visits are widened until at
-    most ``calibration_queries`` queries show, with two standard errors to spare, the ``recall``.
-    A task compares about ``task_rows`` rows with about ``task_queries`` queries.
+    The tree is begun on at most ``sample_rows`` rows, with up to ``branching`` children per node.
+    It grows until its leaves have up to about ``leaf_rows`` rows of the whole table, or more if it
+    would exceed ``tree_bytes`` otherwise. Visits are widened until at most ``calibration_queries``
+    queries show, with two standard errors to spare, the ``recall``. A task compares about
+    ``task_rows`` rows with about ``task_queries`` queries.
     """
 
     recall: float = 0.95
@@ -53,6 +55,7 @@ class TreeSearch:
     task_rows: int = 8192
     task_queries: int = 8192
     seed: int = 0
+    tree_bytes: int = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -104,13 +107,14 @@ def _among(
 ) -> Neighbours:
     """The search for vectors of one length."""
     sample = _matrix(_sample(rows, n_rows, search.sample_rows, search.seed))
-    leaf_size = max(search.leaf_rows * len(sample) / n_rows, _SAMPLED_PER_LEAF)
-    tree = fit_tree(sample, search.branching, leaf_size, search.seed)
-    index = _build_index(_findable(rows, k), tree)
+    # There are at most about four nodes for the rows of one full leaf.
+    least_rows = math.ceil(4 * n_rows * sample[0].nbytes / search.tree_bytes)
+    search = replace(search, leaf_rows=max(search.leaf_rows, least_rows))
+    tree, index, sizes = _grow(_fit(sample, n_rows, search), _findable(rows, k), search)
 
     probes = _sample(asked, n_asked, search.calibration_queries, search.seed + 1)
     visits, recall = _calibrate(tree, probes, _brute_force(index, probes, k), search.recall)
-    best = _top(_search(index, asked, tree, visits, k, search), k)
+    best = _top(_search(index, asked, tree, sizes, visits, k, search), k)
     result = best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
     return Neighbours(result, visits, recall)
 
@@ -162,6 +166,40 @@ def _findable(rows: DataFrame, k: int) -> DataFrame:
     return not_in(hashed, frequent, "digest").union(leading.select(hashed.columns)).drop("digest")
 
 
+def _fit(sample: np.ndarray, n_rows: int, search: TreeSearch) -> KMeansTree:
+    """A tree for ``n_rows`` rows, as deep as a sample of them allows."""
+    leaf_size = max(search.leaf_rows * len(sample) / n_rows, _SAMPLED_PER_LEAF)
+    return fit_tree(sample, search.branching, leaf_size, search.seed)
+
+
+def _grow(
+    tree: KMeansTree, rows: DataFrame, search: TreeSearch
+) -> tuple[KMeansTree, DataFrame, np.ndarray]:
+    """The tree once no leaf is twice too full, the rows filed under it, and each node's rows.
+
+    Every such leaf gets a subtree from a bounded sample of its own rows, in a task of its own.
+    """
+
+    def fit_subtree(sample: pa.Table) -> pa.Table:
+        subtree = astuple(_fit(_matrix(sample), sample["count"][0].as_py(), search))
+        return sample.select(["leaf"])[:1].append_column("subtree", [[pickle.dumps(subtree)]])
+
+    while True:
+        rows = _build_index(rows, tree)
+        sizes, counts = np.zeros(len(tree.children), int), rows.groupBy("leaf").count().toArrow()
+        sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
+        overfull = counts.filter(pc.field("count") > 2 * search.leaf_rows)
+        if not len(overfull):
+            return tree, rows, sizes
+        crowded = rows.join(F.broadcast(rows.sparkSession.createDataFrame(overfull)), "leaf")
+        is_drawn = uniform("leaf", "id", "vector") * F.col("count") < search.task_rows
+        samples = crowded.where(is_drawn).groupBy("leaf")
+        subtrees = samples.applyInArrow(fit_subtree, "leaf int, subtree binary").collect()
+        tree = tree.grafted({leaf: KMeansTree(*pickle.loads(own)) for leaf, own in subtrees})
+        if len(tree.children) == len(sizes):
+            return tree, rows, sizes
+
+
 def _build_index(rows: DataFrame, tree: KMeansTree) -> DataFrame:
     """File the rows under their leaves."""
     fetch = shared(rows.sparkSession, tree)
@@ -204,20 +242,23 @@ def _calibrate(tree: KMeansTree, probes: pa.Table, truth: list, target: float) -
 
 
 def _search(
-    index: DataFrame, asked: DataFrame, tree: KMeansTree, visits: int, k: int, search: TreeSearch
+    index: DataFrame,
+    asked: DataFrame,
+    tree: KMeansTree,
+    sizes: np.ndarray,
+    visits: int,
+    k: int,
+    search: TreeSearch,
 ) -> DataFrame:
     """Each query's best rows in every tile that it visits.
 
     Consecutive leaves make a shard. A shard's rows are cut into blocks and its visitors into lanes,
     and a tile is one block with one lane.
     """
-    sizes = np.zeros(len(tree.children), np.int64)
-    for leaf, count in index.groupBy("leaf").count().collect():
-        sizes[leaf] = count
     shard_of = _pack(sizes, search.task_rows)
     routed = materialize(_route(asked, tree, sizes, shard_of, visits, k))
 
-    # The layout has one row per leaf, and so is bounded by the sample.
+    # The layout has one row per leaf, and so is bounded by the size of the tree.
     leaves = pa.table({"leaf": np.arange(len(sizes)), "shard": shard_of, "size": sizes})
     leaves = index.sparkSession.createDataFrame(leaves.filter(sizes > 0))
     blocks = leaves.groupBy("shard").agg(F.ceil(F.sum("size") / search.task_rows).alias("blocks"))
