@@ -24,7 +24,7 @@ from tillhouse.llm.language import UNDETERMINED, fit_languages, identify_languag
 from tillhouse.llm.sharding import assign_shards, write_shards
 from tillhouse.session import start_session
 from tillhouse.sinks.folder import Folder
-from tillhouse.sinks.scratch import materialize_and_measure
+from tillhouse.sinks.scratch import new_scratch_folder
 
 log = logging.getLogger("tillhouse.corpus_pipeline")
 
@@ -94,11 +94,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``. Each result is stored as Parquet and read again.
+
+    It is removed once the next one is stored, so there are at most two copies of the corpus.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs, kept = materialize_and_measure(stage(spark, docs, sf_dir), n=F.count("*"))
-        log.info("%s kept %d documents", name, kept["n"])
+        folder = Folder(spark, new_scratch_folder(spark))
+        stage(spark, docs, sf_dir).write.parquet(folder.path)
+        if previous:
+            previous.delete()
+        docs, previous = spark.read.parquet(folder.path), folder
+        log.info("%s kept %d documents", name, docs.count())
     return docs
 
 
