@@ -7,12 +7,16 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose
 from tests.llm.support import frame, with_clashes
-from tests.support import rows_of, rows_shuffled
+from tests.support import configured, rows_of, rows_shuffled
+from tests.test_scaling import LARGE_TABLES
 from tillhouse.llm import chosen_path, exact_links, frames, queries
 from tillhouse.llm.duplicates import Similarity, drop_duplicates, duplicate_classes
+from tillhouse.operators import graphs
+from tillhouse.operators.spreading import sized_for
 
 
 def shingles(text: str) -> set[tuple[str, ...]]:
@@ -83,6 +87,25 @@ def test_a_crowd_of_near_copies_costs_linear_work(spark):
     assert rows_shuffled(spark, classify) < 2000 * 150
 
 
+def test_rows_are_spread_evenly_before_their_partitions_are_merged(spark, monkeypatch):
+    prose, largest_shares = Prose(4), []
+    original = prose.text(100)
+    texts = [prose.text(20) if n % 3 else prose.edited(original, 1) for n in range(4500)]
+    many = {"shuffle.partitions": "211", "adaptive.coalescePartitions.enabled": "false"}
+    many = {f"spark.sql.{name}": value for name, value in many.items()}
+
+    def measuring(rows, count):
+        with configured(spark, LARGE_TABLES | many):
+            sizes = [n for (n,) in rows_of(rows.groupBy(F.spark_partition_id()).count(), "count")]
+        largest_shares.append(max(sizes) / sum(sizes))
+        return sized_for(rows, count)
+
+    for module in (chosen_path, graphs):
+        monkeypatch.setattr(module, "sized_for", measuring)
+    duplicate_classes(frame(spark, enumerate(texts)))
+    assert len(largest_shares) > 1 and max(largest_shares) < 0.1
+
+
 def test_a_long_chain_of_revisions_costs_linear_work(spark, monkeypatch):
     words = Prose(3).words(4140)
     texts = [" ".join(words[at : at + 150]) for at in range(0, 4000, 10)]
