@@ -7,11 +7,12 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose
 from tests.llm.support import assert_native, frame, with_clashes
 from tests.support import configured, executed_plan, rows_of
-from tillhouse.llm import frames, queries
+from tillhouse.llm import frames, passages, queries
 from tillhouse.llm.lines import delete_repeated_runs
 
 
@@ -99,8 +100,8 @@ def test_fifty_words_go_across_lines_and_inside_them(spark):
         (3, f"  e f\r\ng {short} h", 0),
         (4, "i\r\nj", 0),
     ]
-    passages = rows_of(found.selectExpr("doc_id", "inline(deleted_passages)"))
-    assert passages == [(2, 1, 50), (3, 1, 50), (4, 1, 50)]
+    deleted = rows_of(found.selectExpr("doc_id", "inline(deleted_passages)"))
+    assert deleted == [(2, 1, 50), (3, 1, 50), (4, 1, 50)]
 
 
 @pytest.mark.parametrize("passage_words", [1, 13, 50])
@@ -118,6 +119,32 @@ def test_passages_at_any_offset_equal_brute_force(spark, passage_words):
     assert rows_of(found, "doc_id", "text") == brute_force(documents, 3, 50, passage_words)
 
 
+@pytest.mark.parametrize("spans_per_lane", [1, 16])
+def test_a_passage_that_is_dealt_over_many_lanes_stays_only_once(spark, monkeypatch, spans_per_lane):
+    monkeypatch.setattr(passages, "_SAMPLE_ONE_IN", 3)
+    monkeypatch.setattr(passages, "_SPANS_PER_LANE", spans_per_lane)
+    prose = Prose(4)
+    footer = prose.words(90)
+    documents = [
+        (n, " ".join([*prose.words(n % 4), *footer[n % 7 :], *["ha"] * (n % 5 * 40)]))
+        for n in range(150)
+    ]
+    found = delete_repeated_runs(frame(spark, documents))
+    assert rows_of(found, "doc_id", "text") == brute_force(documents, 3)
+
+
+def test_a_fingerprint_of_a_third_of_all_spans_fills_no_partition(spark):
+    spans = spark.range(60_000).selectExpr(
+        "id AS document", "0 AS first_word", "if(id % 3 = 0, -1, id) AS fingerprint"
+    )
+    sample = spans.where(F.col("document") % passages._SAMPLE_ONE_IN == 0)
+    options = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, options):
+        dealt = passages._in_lanes(spans, sample)
+        sizes = rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(sizes) == 64 and max(sizes) < (3 * 60_000 / 64,)
+
+
 def test_a_run_is_found_although_its_fingerprints_first_occur_elsewhere(spark):
     documents = [(1, "a\nb\nx"), (2, "y\nb\nc"), (3, "a\nb\nc"), (4, "p\na\n\nb\nc\nq\na\nb\nx")]
     last = delete_repeated_runs(frame(spark, documents)).where("n_deleted > 0").collect()

@@ -7,6 +7,9 @@ share a fingerprint are cut into pieces of a few windows, whose fingerprint is e
 words that those windows have in common. Pieces are settled in the same way, and only those that
 remain, at the very ends of repeats, are compared window by window.
 
+Settling takes one shuffle, by fingerprint. A frequent fingerprint is dealt over many lanes, and the
+first copy in each lane goes on to the next step, so the lanes change the work but not the result.
+
 Only built-in functions are used. What is done for every word is a filter on generated rows, since
 Spark compiles that, but would interpret the lambda of an array function. Those rows are never
 stored or shuffled.
@@ -16,24 +19,29 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
-from tillhouse.functions.flags import or_false
+from tillhouse.functions.flags import any_of, or_false
 from tillhouse.llm.frames import join_side
 from tillhouse.operators.columns import named, project, stack
-from tillhouse.operators.joins import look_up, only_in
+from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize
 
 # What \s matches.
 _WHITE_SPACE = " \t\n\x0b\f\r"
+_RARE_SPACE = "\t\x0b\f\r"
 
 _WINDOWS_PER_PIECE = 6
 
+# Frequent fingerprints are counted in one of this many documents.
+_SAMPLE_ONE_IN = 32
+_SPANS_PER_LANE = 256
+
 
 def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
     """Per ``document`` with any, the ``passages`` of its ``text`` that stand at an earlier place.
@@ -41,21 +49,23 @@ def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
     They cover every ``min_words`` consecutive words that begin after their earliest copy has ended.
     Each has a ``first_word`` and a ``last_word``, from 0. They are sorted and do not touch.
     """
-    later_stretches, stretches = _settle(_stretches(texts, min_words))
+    later_stretches, stretches = _settle(texts, partial(_stretches, min_words=min_words), "least")
     listed = F.collect_set(F.struct("first_word", "last_word", "least")).alias("stretches")
     unsettled = with_places(texts, stretches.groupBy("document").agg(listed), "inner")
     size = min(_WINDOWS_PER_PIECE, min_words)
-    later_pieces, pieces = _settle(_pieces(unsettled, min_words, size))
+    cut = partial(_pieces, min_words=min_words, size=size)
+    later_pieces, pieces = _settle(unsettled, cut, "fingerprint", "core", "fringe")
     later_windows = _marked(_windows(pieces, min_words, size)).where("is_later")
 
-    # A stretch is shorter than two windows, so its first and its last one cover it.
-    starts = F.array_distinct(F.array("first_word", F.col("last_word") - min_words + 1))
     later = stack(
-        project(spans, "document", start=F.explode(starts))
+        spans.select("document", "first_word", "last_word")
         for spans in (later_stretches, later_pieces, later_windows)
     )
-    passages = let(F.sort_array(F.collect_set("start")), lambda own: _merged(own, min_words))
-    return later.groupBy("document").agg(passages.alias("passages"))
+    ends = later.groupBy("document").agg(
+        F.sort_array(F.collect_list("first_word")).alias("firsts"),
+        F.sort_array(F.collect_list("last_word")).alias("lasts"),
+    )
+    return project(ends, "document", passages=_merged(F.col("firsts"), F.col("lasts")))
 
 
 def with_places(texts: DataFrame, places: DataFrame, how: str = "left") -> DataFrame:
@@ -100,14 +110,20 @@ def lines_without(text: Column, passages: Column) -> Column:
     )
 
 
-def _words(text: str) -> Column:
-    """The words between white space. Splitting is fastest at one plain character."""
-    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+def _words(text: Column, line_break: str = " ") -> Column:
+    """The words between white space, after ``line_break`` has been put for each line feed.
+
+    Splitting at one plain character needs no regular expression, and most texts need no other.
+    """
+    has_rare_space = any_of(text.contains(space) for space in _RARE_SPACE)
+    plain = F.when(has_rare_space, F.regexp_replace(text, f"[{_RARE_SPACE}]", " ")).otherwise(text)
+    return F.array_remove(F.split(F.concat_ws(line_break, F.split(plain, "\n")), " "), "")
 
 
 def _line_bounds(text: Column) -> Column:
     """The number of words before each line, and at the end that of all words."""
-    tokens = F.regexp_extract_all(F.concat(F.lit("\n"), text, F.lit("\n")), F.lit(r"\n|\S+"), 0)
+    edge = F.array(F.lit("\n"))
+    tokens = F.concat(edge, _words(text, " \n "), edge)
     breaks = F.array_compact(F.transform(tokens, lambda token, at: F.when(token == "\n", at)))
     return F.transform(breaks, lambda at, earlier: at - earlier)
 
@@ -127,7 +143,7 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     words, first, least, rival = map(F.col, ("words", "first", "least", "rival"))
     last_start = F.size(words) - min_words
     chosen = (
-        project(texts, "document", words=_words("text"))
+        project(texts, "document", words=_words(F.col("text")))
         .withColumn("first", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
         .where(_chooses_anew(words, first, reach))
         .withColumn("least", _place_of_least(words, first, reach))
@@ -174,23 +190,20 @@ def _pieces(texts: DataFrame, min_words: int, size: int) -> DataFrame:
     """
     words, first, last, core = map(F.col, ("words", "first", "last", "core"))
     common = min_words - size + 1
-
-    def cut(stretch: Column) -> Column:
-        low, high = stretch["first_word"], stretch["last_word"] - (min_words - 1)
-
-        def piece(at: Column) -> Column:
-            starts = {"first": F.greatest(low, at - (size - 1)), "last": F.least(high, at)}
-            return F.struct(*named(core=at, **starts))
-
-        highest = high + (stretch["least"] - high) % size
-        return F.transform(F.sequence(highest, low, F.lit(-size)), piece)
-
-    listed = F.flatten(F.transform("stretches", cut))
+    low, high = F.col("first_word"), F.col("last_word") - (min_words - 1)
+    cores = F.sequence(high + (F.col("least") - high) % size, low, F.lit(-size))
+    # Compiled code would split the text anew for each piece, unless the generator needs its words.
+    stretches = F.when(F.size(words) > 0, F.col("stretches"))
+    each = (
+        project(texts, "document", "stretches", words=_words(F.col("text")))
+        .select("document", "words", F.inline(stretches))
+        .withColumn("core", F.explode(cores))
+        .withColumns({"first": F.greatest(low, core - (size - 1)), "last": F.least(high, core)})
+    )
     before = F.slice(words, first + 1, core - first)
     after = F.slice(words, core + (common + 1), last - core + (size - 1))
-    each = project(texts, "document", words=_words("text"), pieces=listed)
     return project(
-        each.select("document", "words", F.inline_outer("pieces")),
+        each,
         "document",
         "core",
         fingerprint=F.xxhash64(F.slice(words, core + 1, common)),
@@ -214,15 +227,38 @@ def _windows(pieces: DataFrame, min_words: int, size: int) -> DataFrame:
     )
 
 
-def _settle(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The spans that stand earlier as a whole, and the others that may do so in part."""
-    marked = materialize(_marked(_sharing_a_fingerprint(materialize(spans))))
-    return marked.where("is_later"), _sharing_a_fingerprint(marked.where(~F.col("is_later")))
+def _settle(
+    texts: DataFrame, spans_of: Callable[[DataFrame], DataFrame], *details: str
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that stand earlier as a whole, and with ``details`` those that may do so in part.
 
+    An earliest copy is never among the former. So a span can be left out if, without them, it has
+    its fingerprint to itself.
+    """
+    sample = spans_of(texts.where(F.pmod(F.xxhash64("document"), _SAMPLE_ONE_IN) == 0))
+    lane = Window.partitionBy("fingerprint", "lane")
+    copies = Window.partitionBy("fingerprint", "lane", "digest").orderBy("document", "first_word")
+    so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    document, end = (F.nth_value(name, 1).over(so_far) for name in ("document", "last_word"))
+    is_later = F.col("is_later")
+    shared = (
+        _in_lanes(spans_of(texts), sample)
+        .withColumn("is_later", (F.col("document") != document) | (F.col("first_word") > end))
+        .withColumn("originals", F.count_if(~is_later).over(lane))
+        .where(is_later | (F.col("originals") > 1) | F.isnotnull("lane"))
+    )
+    needed = {name: F.when(~is_later, F.col(name)) for name in details}
+    kept = materialize(project(shared, "document", "first_word", "last_word", "is_later", **needed))
+    return kept.where(is_later), kept.where(~is_later)
 
-def _sharing_a_fingerprint(stretches: DataFrame) -> DataFrame:
-    shared = stretches.groupBy("fingerprint").count().where("count > 1")
-    return only_in(stretches, shared, "fingerprint")
+
+def _in_lanes(spans: DataFrame, sample: DataFrame) -> DataFrame:
+    """Partition spans by fingerprint and ``lane``, which is null unless the sample has it often."""
+    lanes = F.floor(F.count("*") * _SAMPLE_ONE_IN / _SPANS_PER_LANE).alias("lanes")
+    frequent = join_side(sample.groupBy("fingerprint").agg(lanes).where("lanes > 1"))
+    lane = F.pmod(F.xxhash64("document", "first_word"), F.col("lanes"))
+    dealt = look_up(spans, frequent, "fingerprint").withColumn("lane", lane).drop("lanes")
+    return dealt.repartition("fingerprint", "lane")
 
 
 def _marked(spans: DataFrame) -> DataFrame:
@@ -234,14 +270,20 @@ def _marked(spans: DataFrame) -> DataFrame:
     return project(marked, *spans.columns, is_later=or_false(start > F.col("original_end")))
 
 
-def _merged(starts: Column, min_words: int) -> Column:
-    """Join the windows at the sorted ``starts`` that overlap or touch."""
+def _merged(firsts: Column, lasts: Column) -> Column:
+    """Join the spans that overlap or touch, from their first and their last words, each sorted.
+
+    There is a gap wherever as many spans have ended as have begun.
+    """
 
-    def is_gap_before(at: Column) -> Column:
-        return F.coalesce(F.get(starts, at - 1) + min_words < F.get(starts, at), F.lit(True))
+    def merge(firsts: Column, lasts: Column) -> Column:
+        def is_gap_before(at: Column) -> Column:
+            return F.coalesce(F.get(lasts, at - 1) + 1 < F.get(firsts, at), F.lit(True))
 
-    def joined(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first_word"), (last + min_words - 1).alias("last_word"))
+        return F.zip_with(
+            F.filter(firsts, lambda _, at: is_gap_before(at)),
+            F.filter(lasts, lambda _, at: is_gap_before(at + 1)),
+            lambda first, last: F.struct(*named(first_word=first, last_word=last)),
+        )
 
-    firsts = F.filter(starts, lambda _, at: is_gap_before(at))
-    return F.zip_with(firsts, F.filter(starts, lambda _, at: is_gap_before(at + 1)), joined)
+    return let(firsts, lambda begun: let(lasts, lambda ended: merge(begun, ended)))
