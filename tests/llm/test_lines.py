@@ -120,7 +120,7 @@ def test_passages_at_any_offset_equal_brute_force(spark, passage_words):
 
 
 @pytest.mark.parametrize("spans_per_lane", [1, 16])
-def test_a_passage_that_is_dealt_over_many_lanes_stays_only_once(spark, monkeypatch, spans_per_lane):
+def test_a_passage_in_many_lanes_stays_only_once(spark, monkeypatch, spans_per_lane):
     monkeypatch.setattr(passages, "_SAMPLE_ONE_IN", 3)
     monkeypatch.setattr(passages, "_SPANS_PER_LANE", spans_per_lane)
     prose = Prose(4)
@@ -134,7 +134,7 @@ def test_a_passage_that_is_dealt_over_many_lanes_stays_only_once(spark, monkeypa
 
 
 def test_a_fingerprint_of_a_third_of_all_spans_fills_no_partition(spark):
-    spans = spark.range(60_000).selectExpr(
+    spans = spark.range(240_000).selectExpr(
         "id AS document", "0 AS first_word", "if(id % 3 = 0, -1, id) AS fingerprint"
     )
     sample = spans.where(F.col("document") % passages._SAMPLE_ONE_IN == 0)
@@ -142,7 +142,7 @@ def test_a_fingerprint_of_a_third_of_all_spans_fills_no_partition(spark):
     with configured(spark, options):
         dealt = passages._in_lanes(spans, sample)
         sizes = rows_of(dealt.groupBy(F.spark_partition_id()).count(), "count")
-    assert len(sizes) == 64 and max(sizes) < (3 * 60_000 / 64,)
+    assert len(sizes) == 64 and max(sizes) < (3 * 240_000 / 64,)
 
 
 def test_a_run_is_found_although_its_fingerprints_first_occur_elsewhere(spark):

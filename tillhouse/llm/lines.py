@@ -48,7 +48,7 @@ def delete_repeated_runs(
     ``deleted_passages`` (``first_word`` and ``last_word``, from 0). They replace columns of those
     names. A null text stays null and has no lines. A null id comes first, and texts that share an
     id are ordered by their hash. Rows equal in id and text are one document and are treated alike.
-    A text of any length is searched whole, in linear time, and an empty table stays empty.
+    A text of any length is searched whole, in nearly linear time, and an empty table stays empty.
     """
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must be from 1 to min_lines")

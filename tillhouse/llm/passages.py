@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,8 +39,8 @@ _RARE_SPACE = "\t\x0b\f\r"
 _WINDOWS_PER_PIECE = 6
 
 # Frequent fingerprints are counted in one of this many documents.
-_SAMPLE_ONE_IN = 32
-_SPANS_PER_LANE = 256
+_SAMPLE_ONE_IN = 128
+_SPANS_PER_LANE = 512
 
 
 def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
@@ -49,12 +49,22 @@ def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
     They cover every ``min_words`` consecutive words that begin after their earliest copy has ended.
     Each has a ``first_word`` and a ``last_word``, from 0. They are sorted and do not touch.
     """
-    later_stretches, stretches = _settle(texts, partial(_stretches, min_words=min_words), "least")
-    listed = F.collect_set(F.struct("first_word", "last_word", "least")).alias("stretches")
-    unsettled = with_places(texts, stretches.groupBy("document").agg(listed), "inner")
     size = min(_WINDOWS_PER_PIECE, min_words)
-    cut = partial(_pieces, min_words=min_words, size=size)
-    later_pieces, pieces = _settle(unsettled, cut, "fingerprint", "core", "fringe")
+    is_sampled = F.pmod(F.xxhash64("document"), _SAMPLE_ONE_IN) == 0
+    sample = materialize(texts.where(is_sampled))
+    later_stretches, stretches = _settle(
+        _stretches(texts, min_words), _stretches(sample, min_words), "least"
+    )
+
+    def cut(some_texts: DataFrame, unsettled: DataFrame) -> DataFrame:
+        listed = F.collect_set(F.struct("first_word", "last_word", "least")).alias("stretches")
+        places = unsettled.groupBy("document").agg(listed)
+        return _pieces(with_places(some_texts, places, "inner"), min_words, size)
+
+    sampled_pieces = cut(sample, stretches.where(is_sampled))
+    later_pieces, pieces = _settle(
+        cut(texts, stretches), sampled_pieces, "fingerprint", "core", "fringe"
+    )
     later_windows = _marked(_windows(pieces, min_words, size)).where("is_later")
 
     later = stack(
@@ -83,49 +93,64 @@ def lines_without(text: Column, passages: Column) -> Column:
     space = F.lit(_WHITE_SPACE)
 
     def numbered(passage: Column, number: Column) -> Column:
+        """Each word of a passage has its number, and those of the gap before it a negative one."""
         first, last = passage["first_word"], passage["last_word"]
         gap = first - F.coalesce(F.get(passages, number - 1)["last_word"] + 1, F.lit(0))
-        outside = F.array_repeat(F.lit(None).cast("int"), gap)
-        return F.concat(outside, F.array_repeat(number, last - first + 1))
+        return F.array(F.array_repeat(-1 - number, gap), F.array_repeat(number, last - first + 1))
 
     def cut_lines(owners: Column, bounds: Column) -> Column:
         def cut(line: Column, number: Column) -> Column:
             first, stop = bounds[number], bounds[number + 1]
             words = F.regexp_extract_all(line, F.lit(r"\S+\s*"), 0)
-            kept = F.filter(words, lambda _, at: F.isnull(F.get(owners, first + at)))
+            kept = F.filter(words, lambda _, at: ~or_false(F.get(owners, first + at) >= 0))
             rest = F.concat(
                 F.regexp_extract(line, r"^\s*", 0),
                 F.rtrim(F.array_join(kept, ""), space),
                 F.substr(line, F.length(F.rtrim(line, space)) + 1),
             )
-            is_inside = F.get(owners, first) == F.get(owners, stop - 1)
-            is_outside = F.isnull(F.array_max(F.slice(owners, first + 1, stop - first)))
+            owner, last_owner = F.get(owners, first), F.get(owners, stop - 1)
+            is_inside = (owner == last_owner) & (owner >= 0)
+            is_outside = (first == stop) | owner.eqNullSafe(last_owner)
             return F.when(is_inside, None).when(is_outside, line).otherwise(rest)
 
         return F.transform(F.split(text, "\n"), cut)
 
     return let(
-        F.flatten(F.transform(passages, numbered)),
+        F.flatten(F.flatten(F.transform(passages, numbered))),
         lambda owners: let(_line_bounds(text), lambda bounds: cut_lines(owners, bounds)),
     )
 
 
-def _words(text: Column, line_break: str = " ") -> Column:
-    """The words between white space, after ``line_break`` has been put for each line feed.
-
-    Splitting at one plain character needs no regular expression, and most texts need no other.
-    """
+def _plain_lines(text: Column) -> Column:
+    """The lines, with blanks for their white space. Most texts need no regular expression."""
     has_rare_space = any_of(text.contains(space) for space in _RARE_SPACE)
     plain = F.when(has_rare_space, F.regexp_replace(text, f"[{_RARE_SPACE}]", " ")).otherwise(text)
-    return F.array_remove(F.split(F.concat_ws(line_break, F.split(plain, "\n")), " "), "")
+    return F.split(plain, "\n")
+
+
+def _between_blanks(line: Column) -> Column:
+    return F.array_remove(F.split(line, " "), "")
+
+
+def _words(text: Column) -> Column:
+    """The words between white space. Splitting is fastest at one plain character."""
+    return _between_blanks(F.concat_ws(" ", _plain_lines(text)))
 
 
 def _line_bounds(text: Column) -> Column:
     """The number of words before each line, and at the end that of all words."""
-    edge = F.array(F.lit("\n"))
-    tokens = F.concat(edge, _words(text, " \n "), edge)
-    breaks = F.array_compact(F.transform(tokens, lambda token, at: F.when(token == "\n", at)))
-    return F.transform(breaks, lambda at, earlier: at - earlier)
+    counts = F.transform(_plain_lines(text), lambda line: F.size(_between_blanks(line)))
+    return let(F.array_prepend(counts, 0), _running_sums)
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Each pass doubles how far back the sums reach. Appending them one by one is quadratic."""
+
+    def doubled(sums: Column, reach: Column) -> Column:
+        return F.transform(sums, lambda n, at: n + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+
+    reaches = F.filter(F.lit([2**bit for bit in range(31)]), lambda n: n < F.size(numbers))
+    return F.aggregate(reaches, numbers.cast("array<int>"), doubled)
 
 
 def _span(words: Column, first: Column, count: Column | int) -> list[Column]:
@@ -173,8 +198,8 @@ def _chooses_anew(words: Column, first: Column, reach: int) -> Column:
     shared = reach - 1
 
     def wins(word: Column, compare: Callable[[Column, Column], Column]) -> Column:
-        rivals = [F.get(words, first + place) for place in range(min(2, shared))]
-        stops = sorted({min(stop, shared) for stop in (2, 10, shared)})
+        rivals = [F.get(words, first + place) for place in range(min(5, shared))]
+        stops = sorted({min(stop, shared) for stop in (5, 14, shared)})
         rivals += [F.array_min(F.slice(words, first + (a + 1), b - a)) for a, b in pairwise(stops)]
         return reduce(operator.and_, (compare(word, rival) for rival in rivals), F.lit(True))
 
@@ -192,11 +217,9 @@ def _pieces(texts: DataFrame, min_words: int, size: int) -> DataFrame:
     common = min_words - size + 1
     low, high = F.col("first_word"), F.col("last_word") - (min_words - 1)
     cores = F.sequence(high + (F.col("least") - high) % size, low, F.lit(-size))
-    # Compiled code would split the text anew for each piece, unless the generator needs its words.
-    stretches = F.when(F.size(words) > 0, F.col("stretches"))
     each = (
         project(texts, "document", "stretches", words=_words(F.col("text")))
-        .select("document", "words", F.inline(stretches))
+        .select("document", "words", F.inline(_after(words, F.col("stretches"))))
         .withColumn("core", F.explode(cores))
         .withColumns({"first": F.greatest(low, core - (size - 1)), "last": F.least(high, core)})
     )
@@ -216,10 +239,11 @@ def _pieces(texts: DataFrame, min_words: int, size: int) -> DataFrame:
 def _windows(pieces: DataFrame, min_words: int, size: int) -> DataFrame:
     """A window is the core of its piece and a run of the fringe."""
     start, first = F.col("start"), F.col("first_word")
-    fringe = F.slice(F.split("fringe", " "), start - first + 1, size - 1)
+    fringe = F.slice("fringe", start - first + 1, size - 1)
     starts = F.sequence(first, F.col("last_word") - (min_words - 1))
+    split = pieces.withColumn("fringe", F.split("fringe", " "))
     return project(
-        pieces.withColumn("start", F.explode(starts)),
+        split.withColumn("start", F.explode(_after(F.col("fringe"), starts))),
         "document",
         digest=F.xxhash64("fingerprint", F.col("core") - start, fringe),
         first_word=start,
@@ -227,22 +251,24 @@ def _windows(pieces: DataFrame, min_words: int, size: int) -> DataFrame:
     )
 
 
-def _settle(
-    texts: DataFrame, spans_of: Callable[[DataFrame], DataFrame], *details: str
-) -> tuple[DataFrame, DataFrame]:
+def _after(words: Column, items: Column) -> Column:
+    """The items of a generator. Unless it needs the words, they are split anew for every item."""
+    return F.when(F.size(words) > 0, items)
+
+
+def _settle(spans: DataFrame, sample: DataFrame, *details: str) -> tuple[DataFrame, DataFrame]:
     """The spans that stand earlier as a whole, and with ``details`` those that may do so in part.
 
     An earliest copy is never among the former. So a span can be left out if, without them, it has
     its fingerprint to itself.
     """
-    sample = spans_of(texts.where(F.pmod(F.xxhash64("document"), _SAMPLE_ONE_IN) == 0))
     lane = Window.partitionBy("fingerprint", "lane")
     copies = Window.partitionBy("fingerprint", "lane", "digest").orderBy("document", "first_word")
     so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     document, end = (F.nth_value(name, 1).over(so_far) for name in ("document", "last_word"))
     is_later = F.col("is_later")
     shared = (
-        _in_lanes(spans_of(texts), sample)
+        _in_lanes(spans, sample)
         .withColumn("is_later", (F.col("document") != document) | (F.col("first_word") > end))
         .withColumn("originals", F.count_if(~is_later).over(lane))
         .where(is_later | (F.col("originals") > 1) | F.isnotnull("lane"))
