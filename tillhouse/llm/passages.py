@@ -137,6 +137,12 @@ def _words(text: Column) -> Column:
     return _between_blanks(F.concat_ws(" ", _plain_lines(text)))
 
 
+def _word_hashes(text: Column) -> Column:
+    """A hash for each of the ``_words``. Arrays of numbers are far cheaper to slice and compare."""
+    between = F.split(F.concat_ws(" ", _plain_lines(text)), " ")
+    return F.array_remove(F.transform(between, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
+
+
 def _line_bounds(text: Column) -> Column:
     """The number of words before each line, and at the end that of all words."""
     counts = F.transform(_plain_lines(text), lambda line: F.size(_between_blanks(line)))
@@ -168,7 +174,7 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     words, first, least, rival = map(F.col, ("words", "first", "least", "rival"))
     last_start = F.size(words) - min_words
     chosen = (
-        project(texts, "document", words=_words(F.col("text")))
+        project(texts, "document", words=_word_hashes(F.col("text")))
         .withColumn("first", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
         .where(_chooses_anew(words, first, reach))
         .withColumn("least", _place_of_least(words, first, reach))
