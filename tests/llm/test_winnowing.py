@@ -1,0 +1,39 @@
+"""Stretches cover every window once, and their hashes depend on their words alone."""
+
+from __future__ import annotations
+
+import pyarrow as pa
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from tillhouse.llm.winnowing import stretches
+
+PARTS = ["a ", "a\0 ", "A\n", "b\t\r", "é ", "a-rather-long-word\f", "\v", " "]
+TEXTS = st.none() | st.lists(st.sampled_from(PARTS), max_size=60).map("".join)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=6), st.integers(1, 12))
+def test_equal_windows_have_equal_fingerprints_wherever_they_stand(texts, window):
+    texts = [*texts, f"shifted {texts[0]}"]
+    words = [tuple((text or "").encode().split()) for text in texts]
+    owners, columns = stretches(pa.array(texts, pa.string()), window)
+
+    covered, choices, digests = [], {}, {}
+    for owner, least, fingerprint, digest, first, last in zip(
+        owners, *columns.values(), strict=True
+    ):
+        assert digests.setdefault(words[owner][first : last + 1], digest) == digest
+        for start in range(first, last - window + 2):
+            covered.append((owner, start))
+            choice = (least - start, fingerprint)
+            assert choices.setdefault(words[owner][start : start + window], choice) == choice
+
+    windows = [(n, start) for n, own in enumerate(words) for start in range(len(own) - window + 1)]
+    assert covered == windows
+    assert len(set(digests.values())) == len(digests)
+
+
+def test_texts_without_words_have_no_stretches():
+    owners, columns = stretches(pa.array([None, "", " \n"]), 3)
+    assert not len(owners) and not any(map(len, columns.values()))

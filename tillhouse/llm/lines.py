@@ -3,8 +3,8 @@
 Winnowing (Schleimer et al., 2003) keeps the least hash of every window as a fingerprint, so two
 texts that share ``min_lines`` lines are certain to share a fingerprint. The places of a shared
 fingerprint are not compared in pairs. Each is extended to the left and right, and equal extensions
-are reduced to their earliest place, so a footer on a third of all pages costs linear work. Only
-built-in functions are used. Repeats that ignore line breaks are found by ``passages``.
+are reduced to their earliest place, so a footer on a third of all pages costs linear work. That
+takes built-in functions only. Repeats that ignore line breaks are found by ``passages``.
 """
 
 from __future__ import annotations

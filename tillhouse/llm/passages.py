@@ -10,24 +10,25 @@ remain, at the very ends of repeats, are compared window by window.
 Settling takes one shuffle, by fingerprint. A frequent fingerprint is dealt over many lanes, and the
 first copy in each lane goes on to the next step, so the lanes change the work but not the result.
 
-Only built-in functions are used. What is done for every word is a filter on generated rows, since
-Spark compiles that, but would interpret the lambda of an array function. Those rows are never
-stored or shuffled.
+The stretches of a text are found in numpy, by the task that reads it: built-in functions take about
+a microsecond a word for that. All the rest uses built-in functions only.
 """
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-from functools import reduce
-from itertools import pairwise
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.binding import let
 from tillhouse.functions.flags import any_of, or_false
+from tillhouse.llm import winnowing
 from tillhouse.llm.frames import join_side
+from tillhouse.llm.tasks import limit_batches
+from tillhouse.llm.words import pieces as text_batches
 from tillhouse.operators.columns import named, project, stack
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize
@@ -137,12 +138,6 @@ def _words(text: Column) -> Column:
     return _between_blanks(F.concat_ws(" ", _plain_lines(text)))
 
 
-def _word_hashes(text: Column) -> Column:
-    """A hash for each of the ``_words``. Arrays of numbers are far cheaper to slice and compare."""
-    between = F.split(F.concat_ws(" ", _plain_lines(text)), " ")
-    return F.array_remove(F.transform(between, lambda word: F.xxhash64(word)), F.xxhash64(F.lit("")))
-
-
 def _line_bounds(text: Column) -> Column:
     """The number of words before each line, and at the end that of all words."""
     counts = F.transform(_plain_lines(text), lambda line: F.size(_between_blanks(line)))
@@ -159,58 +154,20 @@ def _running_sums(numbers: Column) -> Column:
     return F.aggregate(reaches, numbers.cast("array<int>"), doubled)
 
 
-def _span(words: Column, first: Column, count: Column | int) -> list[Column]:
-    return [
-        F.xxhash64(F.slice(words, first + 1, count)).alias("digest"),
-        first.alias("first_word"),
-        (first + count - 1).alias("last_word"),
-    ]
-
-
 def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """The stretches of the texts. Every window of ``min_words`` lies in one of its fingerprint."""
-    # The least word is sought among a window's first ones, which leaves room for the fingerprint.
-    reach = max(1, 4 * min_words // 5)
-    words, first, least, rival = map(F.col, ("words", "first", "least", "rival"))
-    last_start = F.size(words) - min_words
-    chosen = (
-        project(texts, "document", words=_word_hashes(F.col("text")))
-        .withColumn("first", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .where(_chooses_anew(words, first, reach))
-        .withColumn("least", _place_of_least(words, first, reach))
-        .withColumn("rival", _place_of_least(words, first + reach, least - first))
-    )
-    # At the latest, a stretch ends when its word leaves or when a lesser rival comes within reach.
-    last = F.when(F.get(words, rival) < F.get(words, least), rival - reach).otherwise(least)
-    return chosen.select(
-        "document",
-        "least",
-        F.xxhash64(F.slice(words, least + 1, min_words - reach + 1)).alias("fingerprint"),
-        *_span(words, first, F.least(last, last_start) - first + min_words),
-    )
-
-
-def _place_of_least(words: Column, first: Column, count: Column | int) -> Column:
-    """Where the least of some words stands; the leftmost of equal ones."""
-    within = F.slice(words, first + 1, count)
-    return first + F.array_position(within, F.array_min(within)).cast("int") - 1
-
-
-def _chooses_anew(words: Column, first: Column, reach: int) -> Column:
-    """Whether the least word of the window before has just left, or a lesser one has come.
-
-    Most words lose against one of their next neighbours, so the others are rarely looked at.
-    """
-    shared = reach - 1
-
-    def wins(word: Column, compare: Callable[[Column, Column], Column]) -> Column:
-        rivals = [F.get(words, first + place) for place in range(min(5, shared))]
-        stops = sorted({min(stop, shared) for stop in (5, 14, shared)})
-        rivals += [F.array_min(F.slice(words, first + (a + 1), b - a)) for a, b in pairwise(stops)]
-        return reduce(operator.and_, (compare(word, rival) for rival in rivals), F.lit(True))
 
-    leaving, entering = F.get(words, first - 1), F.get(words, first + shared)
-    return (first == 0) | wins(leaving, operator.le) | wins(entering, operator.lt)
+    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for some in text_batches(batch["text"]):
+                owners, columns = winnowing.stretches(some, min_words)
+                yield pa.record_batch({"document": batch["document"].take(owners + done)} | columns)
+                done += len(some)
+
+    limit_batches(texts.sparkSession)
+    schema = StructType([texts.schema["document"], *StructType.fromDDL(winnowing.STRETCH_COLUMNS)])
+    return project(texts, "document", text=F.col("text").cast("binary")).mapInArrow(winnow, schema)
 
 
 def _pieces(texts: DataFrame, min_words: int, size: int) -> DataFrame:

@@ -1,0 +1,74 @@
+"""Winnowing the words of a batch of texts (Schleimer et al., 2003).
+
+Every window of words chooses the one with the least hash, so equal windows choose alike wherever
+they stand. Consecutive windows that choose the same word make a stretch.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+
+from tillhouse.llm.arrays import expand
+from tillhouse.llm.words import split_at_white_space
+
+STRETCH_COLUMNS = "least int, fingerprint bigint, digest bigint, first_word int, last_word int"
+
+_PLACE = np.uint64(2**32 - 1)
+_NO_WINDOW = np.uint64(2**64 - 1)
+# Odd, so that it has an inverse modulo 2^64.
+_BASE = 0x9E3779B97F4A7C15
+
+
+def stretches(texts: pa.Array, window: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The text of each stretch, and its ``STRETCH_COLUMNS``. Every window lies in one stretch.
+
+    ``least`` is the chosen word. The ``fingerprint`` is a hash of the few words that begin there,
+    and the ``digest`` one of the whole stretch. Words count from 0 in their text. A text with
+    fewer than ``window`` words has no stretches.
+    """
+    # The least word is sought among a window's first ones, which leaves room for the fingerprint.
+    reach = max(1, 4 * window // 5)
+    words = split_at_white_space(texts)
+    # Such words may end in zero bytes, which only their length tells apart.
+    hashes = words.hashes() + (words.ends - words.starts).view(np.uint64)
+
+    chosen = _running_minima(hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64), reach)
+    text, from_end = expand(np.minimum(words.counts, window - 1))
+    chosen[words.bounds[text + 1] - 1 - from_end] = _NO_WINDOW
+    edges = np.flatnonzero(np.diff(chosen, prepend=_NO_WINDOW, append=_NO_WINDOW) != 0)
+    is_stretch = chosen[edges[:-1]] != _NO_WINDOW
+    firsts, stops = edges[:-1][is_stretch], edges[1:][is_stretch] + window - 1
+
+    least = (chosen[firsts] & _PLACE).view(np.int64)
+    owners = np.searchsorted(words.bounds, firsts, side="right") - 1
+    before, hash_of = words.bounds[owners], _span_hashes(hashes)
+    return owners, {
+        "least": (least - before).astype(np.int32),
+        "fingerprint": hash_of(least, least + window - reach + 1),
+        "digest": hash_of(firsts, stops),
+        "first_word": (firsts - before).astype(np.int32),
+        "last_word": (stops - 1 - before).astype(np.int32),
+    }
+
+
+def _running_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Replace each value by the least of the ``width`` from there on, by doubling the width."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values[:-step] = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
+def _span_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and stops to the polynomial hashes of the words between them."""
+    powers, inverses = (
+        np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
+    )
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * powers, out=sums[1:])
+    return lambda starts, stops: ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)

@@ -64,19 +64,16 @@ def pieces(texts: pa.Array) -> Iterator[pa.Array]:
 def split_words(texts: pa.Array, digits: bool = True) -> Words:
     """Find the words of every text."""
     kinds = "LMN" if digits else "LM"
-    lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
-    _, offsets, content = pc.binary_join_element_wise("", lowered, "", " ").buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
-
+    lowered = pc.utf8_lower(texts.cast(pa.string()))
     table = bytes(b if b > 127 or _is_of(b, kinds) else _SPACE for b in range(256))
-    # The padding lets ``hash_spans`` load eight bytes at any position.
-    data = np.frombuffer(bytearray(content[: offsets[-1]]).translate(table) + b" " * 8, np.uint8)
+    data, offsets = _translated(lowered, table)
     _blank_wide_separators(data, kinds)
+    return _between_spaces(data, offsets)
 
-    inside = data != _SPACE
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, ends = edges[0::2].copy(), edges[1::2].copy()
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+
+def split_at_white_space(texts: pa.Array) -> Words:
+    """Take as words whatever stands between ASCII white space, just as it is spelled."""
+    return _between_spaces(*_translated(texts, bytes.maketrans(b"\t\n\v\f\r", b" " * 5)))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -95,6 +92,23 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
+def _translated(texts: pa.Array, table: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts by the table, with spaces around each text, and where each begins."""
+    filled = texts.cast(pa.binary()).fill_null(b"")
+    _, offsets, content = pc.binary_join_element_wise(b"", filled, b"", b" ").buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1)
+    # The padding lets ``hash_spans`` load eight bytes at any position.
+    padded = bytearray(content[: offsets[-1]]).translate(table) + b" " * 8
+    return np.frombuffer(padded, np.uint8), offsets
+
+
+def _between_spaces(data: np.ndarray, offsets: np.ndarray) -> Words:
+    inside = data != _SPACE
+    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
+    starts, ends = edges[0::2].copy(), edges[1::2].copy()
+    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+
+
 def _is_of(code_point: int, kinds: str) -> bool:
     return unicodedata.category(chr(code_point))[0] in kinds
 
