@@ -1,4 +1,4 @@
-"""Stretches cover every window once, and their hashes depend on their words alone."""
+"""Stretches and pieces cover every window once, and their hashes depend on their words alone."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tillhouse.llm.winnowing import stretches
+from tillhouse.llm.winnowing import pieces, stretches
 
 PARTS = ["a ", "a\0 ", "A\n", "b\t\r", "é ", "a-rather-long-word\f", "\v", " "]
-TEXTS = st.none() | st.lists(st.sampled_from(PARTS), max_size=60).map("".join)
+SHORT, LONG = (st.lists(st.sampled_from(PARTS), min_size=n).map("".join) for n in (0, 40))
+TEXTS = st.none() | SHORT | LONG
 
 
 @settings(max_examples=300, deadline=None)
@@ -20,20 +21,57 @@ def test_equal_windows_have_equal_fingerprints_wherever_they_stand(texts, window
     owners, columns = stretches(pa.array(texts, pa.string()), window)
 
     covered, choices, digests = [], {}, {}
-    for owner, least, fingerprint, digest, first, last in zip(
-        owners, *columns.values(), strict=True
-    ):
-        assert digests.setdefault(words[owner][first : last + 1], digest) == digest
+    for owner, *stretch in zip(owners, *columns.values(), strict=True):
+        is_later, least, fingerprint, digest, first, last = stretch
+        own = words[owner]
+        assert digests.setdefault(own[first : last + 1], digest) == digest
         for start in range(first, last - window + 2):
             covered.append((owner, start))
-            choice = (least - start, fingerprint)
-            assert choices.setdefault(words[owner][start : start + window], choice) == choice
+            seen, choice = own[start : start + window], (least - start, fingerprint)
+            if is_later:
+                assert seen in {own[at : at + window] for at in range(start - window + 1)}
+            else:
+                assert choices.setdefault(seen, choice) == choice
 
     windows = [(n, start) for n, own in enumerate(words) for start in range(len(own) - window + 1)]
     assert covered == windows
     assert len(set(digests.values())) == len(digests)
 
 
+@settings(max_examples=300, deadline=None)
+@given(st.lists(TEXTS, min_size=1, max_size=6), st.integers(1, 20))
+def test_equal_windows_lie_in_pieces_of_one_fingerprint(texts, window):
+    texts = pa.array([*texts, f"shifted {texts[0]}"], pa.string())
+    words = [tuple((text or "").encode().split()) for text in texts.to_pylist()]
+    owners, columns = stretches(texts, window)
+    found = pa.record_batch(columns).filter(~columns["is_later"]).to_struct_array()
+    bounds = owners[~columns["is_later"]].searchsorted(range(len(texts) + 1))
+    wanted = pa.ListArray.from_arrays(bounds, found)
+    owners, columns = pieces(texts, wanted, window)
+
+    covered, hashes = [], {}
+    for owner, piece in zip(owners, pa.table(columns).to_pylist(), strict=True):
+        assert piece["last_word"] - piece["first_word"] == len(piece["windows"]) + window - 2
+        for start, digest in enumerate(piece["windows"], piece["first_word"]):
+            covered.append((owner, start))
+            both = (piece["fingerprint"], digest)
+            assert hashes.setdefault(words[owner][start : start + window], both) == both
+
+    assert covered == [
+        (owner, start)
+        for owner, own in enumerate(wanted.to_pylist())
+        for stretch in own
+        for start in range(stretch["first_word"], stretch["last_word"] - window + 2)
+    ]
+    assert len({digest for _, digest in hashes.values()}) == len(hashes)
+
+
+def test_a_text_that_repeats_itself_gives_few_stretches():
+    _, columns = stretches(pa.array(["ha " * 100_000]), 50)
+    assert columns["is_later"].tolist() == [False] * 50 + [True]
+    assert (columns["first_word"][-1], columns["last_word"][-1]) == (50, 99_999)
+
+
 def test_texts_without_words_have_no_stretches():
     owners, columns = stretches(pa.array([None, "", " \n"]), 3)
     assert not len(owners) and not any(map(len, columns.values()))

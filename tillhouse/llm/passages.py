@@ -1,7 +1,7 @@
 """Finding later copies of passages of words, wherever in a line they start or end.
 
-Every window of words is winnowed to one fingerprint: the hash of the few words that begin at its
-least word. Equal windows have equal fingerprints. Consecutive windows that choose the same word lie
+Every window of words is winnowed to one fingerprint: the least of the hashes of its grams of a few
+words. So equal windows have equal fingerprints. Consecutive windows that choose the same gram lie
 in one stretch. A stretch that stands earlier as a whole is settled in one step. The others that
 share a fingerprint are cut into pieces of a few windows, whose fingerprint is extended to all the
 words that those windows have in common. Pieces are settled in the same way, and only those that
@@ -10,13 +10,14 @@ remain, at the very ends of repeats, are compared window by window.
 Settling takes one shuffle, by fingerprint. A frequent fingerprint is dealt over many lanes, and the
 first copy in each lane goes on to the next step, so the lanes change the work but not the result.
 
-The stretches of a text are found in numpy, by the task that reads it: built-in functions take about
-a microsecond a word for that. All the rest uses built-in functions only.
+The task that reads a text hashes its stretches and pieces in numpy (see ``winnowing``), as built-in
+functions take about a microsecond a word for that. Matching and deleting use built-in ones only.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -25,10 +26,9 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.binding import let
 from tillhouse.functions.flags import any_of, or_false
-from tillhouse.llm import winnowing
+from tillhouse.llm import winnowing, words
 from tillhouse.llm.frames import join_side
 from tillhouse.llm.tasks import limit_batches
-from tillhouse.llm.words import pieces as text_batches
 from tillhouse.operators.columns import named, project, stack
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize
@@ -37,8 +37,6 @@ from tillhouse.sinks.scratch import materialize
 _WHITE_SPACE = " \t\n\x0b\f\r"
 _RARE_SPACE = "\t\x0b\f\r"
 
-_WINDOWS_PER_PIECE = 6
-
 # Frequent fingerprints are counted in one of this many documents.
 _SAMPLE_ONE_IN = 128
 _SPANS_PER_LANE = 512
@@ -50,23 +48,14 @@ def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
     They cover every ``min_words`` consecutive words that begin after their earliest copy has ended.
     Each has a ``first_word`` and a ``last_word``, from 0. They are sorted and do not touch.
     """
-    size = min(_WINDOWS_PER_PIECE, min_words)
     is_sampled = F.pmod(F.xxhash64("document"), _SAMPLE_ONE_IN) == 0
     sample = materialize(texts.where(is_sampled))
     later_stretches, stretches = _settle(
         _stretches(texts, min_words), _stretches(sample, min_words), "least"
     )
-
-    def cut(some_texts: DataFrame, unsettled: DataFrame) -> DataFrame:
-        listed = F.collect_set(F.struct("first_word", "last_word", "least")).alias("stretches")
-        places = unsettled.groupBy("document").agg(listed)
-        return _pieces(with_places(some_texts, places, "inner"), min_words, size)
-
-    sampled_pieces = cut(sample, stretches.where(is_sampled))
-    later_pieces, pieces = _settle(
-        cut(texts, stretches), sampled_pieces, "fingerprint", "core", "fringe"
-    )
-    later_windows = _marked(_windows(pieces, min_words, size)).where("is_later")
+    sampled_pieces = _pieces(sample, stretches.where(is_sampled), min_words)
+    later_pieces, pieces = _settle(_pieces(texts, stretches, min_words), sampled_pieces, "windows")
+    later_windows = _marked(_windows(pieces, min_words)).where("is_later")
 
     later = stack(
         spans.select("document", "first_word", "last_word")
@@ -133,11 +122,6 @@ def _between_blanks(line: Column) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
-def _words(text: Column) -> Column:
-    """The words between white space. Splitting is fastest at one plain character."""
-    return _between_blanks(F.concat_ws(" ", _plain_lines(text)))
-
-
 def _line_bounds(text: Column) -> Column:
     """The number of words before each line, and at the end that of all words."""
     counts = F.transform(_plain_lines(text), lambda line: F.size(_between_blanks(line)))
@@ -155,68 +139,39 @@ def _running_sums(numbers: Column) -> Column:
 
 
 def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
-    """The stretches of the texts. Every window of ``min_words`` lies in one of its fingerprint."""
+    find = partial(winnowing.stretches, window=min_words)
+    return _spans(texts, find, winnowing.STRETCH_COLUMNS)
 
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for some in text_batches(batch["text"]):
-                owners, columns = winnowing.stretches(some, min_words)
-                yield pa.record_batch({"document": batch["document"].take(owners + done)} | columns)
-                done += len(some)
 
-    limit_batches(texts.sparkSession)
-    schema = StructType([texts.schema["document"], *StructType.fromDDL(winnowing.STRETCH_COLUMNS)])
-    return project(texts, "document", text=F.col("text").cast("binary")).mapInArrow(winnow, schema)
+def _pieces(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
+    listed = F.collect_set(F.struct("first_word", "last_word", "least")).alias("stretches")
+    wanted = with_places(texts, stretches.groupBy("document").agg(listed), "inner")
+    cut = partial(winnowing.pieces, window=min_words)
+    return _spans(wanted, cut, winnowing.PIECE_COLUMNS, "stretches")
 
 
-def _pieces(texts: DataFrame, min_words: int, size: int) -> DataFrame:
-    """Cut the ``stretches`` of texts every ``size`` windows from their least word, as copies are.
+def _spans(
+    texts: DataFrame, find: Callable[..., winnowing.Spans], columns: str, *details: str
+) -> DataFrame:
+    """The ``document`` and ``columns`` of the spans that are found in texts and their details."""
 
-    The words that a piece's windows have in common begin at its ``core``. The others, on both sides
-    of those, are its ``fringe``.
-    """
-    words, first, last, core = map(F.col, ("words", "first", "last", "core"))
-    common = min_words - size + 1
-    low, high = F.col("first_word"), F.col("last_word") - (min_words - 1)
-    cores = F.sequence(high + (F.col("least") - high) % size, low, F.lit(-size))
-    each = (
-        project(texts, "document", "stretches", words=_words(F.col("text")))
-        .select("document", "words", F.inline(_after(words, F.col("stretches"))))
-        .withColumn("core", F.explode(cores))
-        .withColumns({"first": F.greatest(low, core - (size - 1)), "last": F.least(high, core)})
-    )
-    before = F.slice(words, first + 1, core - first)
-    after = F.slice(words, core + (common + 1), last - core + (size - 1))
-    return project(
-        each,
-        "document",
-        "core",
-        fingerprint=F.xxhash64(F.slice(words, core + 1, common)),
-        fringe=F.concat_ws(" ", before, after),
-        first_word=first,
-        last_word=last + (min_words - 1),
-    ).withColumn("digest", F.xxhash64("fingerprint", core - F.col("first_word"), "fringe"))
-
-
-def _windows(pieces: DataFrame, min_words: int, size: int) -> DataFrame:
-    """A window is the core of its piece and a run of the fringe."""
-    start, first = F.col("start"), F.col("first_word")
-    fringe = F.slice("fringe", start - first + 1, size - 1)
-    starts = F.sequence(first, F.col("last_word") - (min_words - 1))
-    split = pieces.withColumn("fringe", F.split("fringe", " "))
-    return project(
-        split.withColumn("start", F.explode(_after(F.col("fringe"), starts))),
-        "document",
-        digest=F.xxhash64("fingerprint", F.col("core") - start, fringe),
-        first_word=start,
-        last_word=start + (min_words - 1),
-    )
+    def find_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some_texts in words.pieces(batch["text"]):
+                rows, batch = batch[: len(some_texts)], batch[len(some_texts) :]
+                owners, found = find(*rows.columns[1:])
+                yield pa.record_batch({"document": rows["document"].take(owners)} | found)
+
+    limit_batches(texts.sparkSession)
+    schema = StructType([texts.schema["document"], *StructType.fromDDL(columns)])
+    given = texts.select("document", F.col("text").cast("binary"), *details)
+    return given.mapInArrow(find_all, schema)
 
 
-def _after(words: Column, items: Column) -> Column:
-    """The items of a generator. Unless it needs the words, they are split anew for every item."""
-    return F.when(F.size(words) > 0, items)
+def _windows(pieces: DataFrame, min_words: int) -> DataFrame:
+    each = pieces.select("document", "first_word", F.posexplode("windows").alias("shift", "digest"))
+    start = F.col("first_word") + F.col("shift")
+    return project(each, "document", "digest", first_word=start, last_word=start + (min_words - 1))
 
 
 def _settle(spans: DataFrame, sample: DataFrame, *details: str) -> tuple[DataFrame, DataFrame]:
@@ -230,9 +185,10 @@ def _settle(spans: DataFrame, sample: DataFrame, *details: str) -> tuple[DataFra
     so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     document, end = (F.nth_value(name, 1).over(so_far) for name in ("document", "last_word"))
     is_later = F.col("is_later")
+    follows_a_copy = (F.col("document") != document) | (F.col("first_word") > end)
     shared = (
         _in_lanes(spans, sample)
-        .withColumn("is_later", (F.col("document") != document) | (F.col("first_word") > end))
+        .withColumn("is_later", is_later | follows_a_copy)
         .withColumn("originals", F.count_if(~is_later).over(lane))
         .where(is_later | (F.col("originals") > 1) | F.isnotnull("lane"))
     )

@@ -1,20 +1,26 @@
 """Winnowing the words of a batch of texts (Schleimer et al., 2003).
 
-Every window of words chooses the one with the least hash, so equal windows choose alike wherever
-they stand. Consecutive windows that choose the same word make a stretch.
+Every window of words chooses its gram with the least hash, so equal windows choose alike wherever
+they stand. Consecutive windows that choose the same gram make a stretch, and a stretch can be cut
+into pieces of a few windows. Words stand between white space and count from 0 in their text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import expand
+from tillhouse.llm.arrays import bounds_of, expand, scramble
 from tillhouse.llm.words import split_at_white_space
 
-STRETCH_COLUMNS = "least int, fingerprint bigint, digest bigint, first_word int, last_word int"
+_SPAN_COLUMNS = "fingerprint bigint, digest bigint, first_word int, last_word int"
+STRETCH_COLUMNS = f"is_later boolean, least int, {_SPAN_COLUMNS}"
+PIECE_COLUMNS = f"is_later boolean, windows array<bigint>, {_SPAN_COLUMNS}"
+
+# The text that each span lies in, and the spans' columns.
+Spans = tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]
+
+_WINDOWS_PER_PIECE = 6
 
 _PLACE = np.uint64(2**32 - 1)
 _NO_WINDOW = np.uint64(2**64 - 1)
@@ -22,53 +28,112 @@ _NO_WINDOW = np.uint64(2**64 - 1)
 _BASE = 0x9E3779B97F4A7C15
 
 
-def stretches(texts: pa.Array, window: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """The text of each stretch, and its ``STRETCH_COLUMNS``. Every window lies in one stretch.
+def stretches(texts: pa.Array, window: int) -> Spans:
+    """The stretches of the texts, with the ``STRETCH_COLUMNS``. Every window lies in one.
 
-    ``least`` is the chosen word. The ``fingerprint`` is a hash of the few words that begin there,
-    and the ``digest`` one of the whole stretch. Words count from 0 in their text. A text with
-    fewer than ``window`` words has no stretches.
+    The chosen gram begins at the word ``least``, and its hash is the ``fingerprint``. The
+    ``digest`` is that of the whole stretch. A text of fewer than ``window`` words has no stretches.
+
+    Stretches that stand earlier in their own text need no search. They are marked ``is_later``, and
+    consecutive ones are joined, so a text that repeats one word gives few rows however long it is.
     """
-    # The least word is sought among a window's first ones, which leaves room for the fingerprint.
-    reach = max(1, 4 * window // 5)
-    words = split_at_white_space(texts)
-    # Such words may end in zero bytes, which only their length tells apart.
-    hashes = words.hashes() + (words.ends - words.starts).view(np.uint64)
-
-    chosen = _running_minima(hashes & ~_PLACE | np.arange(len(hashes), dtype=np.uint64), reach)
-    text, from_end = expand(np.minimum(words.counts, window - 1))
+    words, grams = _HashedWords(texts), max(1, 4 * window // 5)
+    gram_hashes = words.gram_hashes(window - grams + 1)
+
+    # A gram's place lies below its hash, so a minimum tells both, and ties go to the leftmost.
+    chosen = np.arange(words.bounds[-1], dtype=np.uint64)
+    chosen[: len(gram_hashes)] |= gram_hashes.view(np.uint64) & ~_PLACE
+    _take_running_minima(chosen, grams)
+    text, from_end = expand(np.minimum(np.diff(words.bounds), window - 1))
     chosen[words.bounds[text + 1] - 1 - from_end] = _NO_WINDOW
+
     edges = np.flatnonzero(np.diff(chosen, prepend=_NO_WINDOW, append=_NO_WINDOW) != 0)
     is_stretch = chosen[edges[:-1]] != _NO_WINDOW
     firsts, stops = edges[:-1][is_stretch], edges[1:][is_stretch] + window - 1
+    owners = np.searchsorted(words.bounds, firsts, side="right") - 1
+
+    in_own_text = words.span_hashes(firsts, stops) ^ scramble(owners.view(np.uint64)).view(np.int64)
+    _, earliest, same = np.unique(in_own_text, return_index=True, return_inverse=True)
+    is_later = firsts >= stops[earliest[same]]
+    begins = ~(is_later & np.roll(is_later, 1))
+    owners, firsts, stops = owners[begins], firsts[begins], stops[np.roll(begins, -1)]
 
     least = (chosen[firsts] & _PLACE).view(np.int64)
-    owners = np.searchsorted(words.bounds, firsts, side="right") - 1
-    before, hash_of = words.bounds[owners], _span_hashes(hashes)
     return owners, {
-        "least": (least - before).astype(np.int32),
-        "fingerprint": hash_of(least, least + window - reach + 1),
-        "digest": hash_of(firsts, stops),
-        "first_word": (firsts - before).astype(np.int32),
-        "last_word": (stops - 1 - before).astype(np.int32),
+        "is_later": is_later[begins],
+        "least": words.in_text(owners, least),
+        "fingerprint": gram_hashes[least],
+        **words.describe(owners, firsts, stops),
+    }
+
+
+def pieces(texts: pa.Array, wanted: pa.ListArray, window: int) -> Spans:
+    """Cut the ``wanted`` stretches of each text into pieces, with the ``PIECE_COLUMNS``.
+
+    A stretch is given by ``first_word``, ``last_word`` and ``least``. The cuts are counted from the
+    latter, so copies are cut alike. The ``fingerprint`` of a piece is the hash of the words that
+    all its windows have in common, and ``windows`` holds the digest of each of those.
+    """
+    words, size = _HashedWords(texts), min(_WINDOWS_PER_PIECE, window)
+    owners, _ = expand(wanted.value_lengths().to_numpy())
+    low, end, least = (
+        wanted.flatten().field(name).to_numpy() + words.bounds[owners]
+        for name in ("first_word", "last_word", "least")
+    )
+    high, first_core = end - (window - 1), low + (least - low) % size
+
+    stretch, number = expand((high + size - 1 - first_core) // size + 1)
+    cores = first_core[stretch] + size * number
+    firsts, lasts = np.maximum(low[stretch], cores - size + 1), np.minimum(high[stretch], cores)
+    piece, shift = expand(lasts - firsts + 1)
+    digests = words.span_hashes(firsts[piece] + shift, firsts[piece] + shift + window)
+    return owners[stretch], {
+        "is_later": np.zeros(len(cores), bool),
+        "windows": pa.ListArray.from_arrays(bounds_of(lasts - firsts + 1), digests),
+        "fingerprint": words.span_hashes(cores, cores + window - size + 1),
+        **words.describe(owners[stretch], firsts, lasts + window),
     }
 
 
-def _running_minima(values: np.ndarray, width: int) -> np.ndarray:
+class _HashedWords:
+    """The words of all texts end to end, as running sums that give any span's polynomial hash."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        words = split_at_white_space(texts)
+        # Such words may end in zero bytes, which only their length tells apart.
+        hashes = words.hashes() + (words.ends - words.starts).view(np.uint64)
+        powers, self._inverses = (
+            np.cumprod(np.full(len(hashes), pow(_BASE, sign, 2**64), np.uint64)) for sign in (1, -1)
+        )
+        self._sums = np.zeros(len(hashes) + 1, np.uint64)
+        np.cumsum(hashes * powers, out=self._sums[1:])
+        self.bounds = words.bounds
+
+    def span_hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        return ((self._sums[stops] - self._sums[starts]) * self._inverses[starts]).view(np.int64)
+
+    def gram_hashes(self, length: int) -> np.ndarray:
+        """The ``span_hashes`` of all spans of one length."""
+        sums = self._sums[length:] - self._sums[:-length]
+        return (sums * self._inverses[: len(sums)]).view(np.int64)
+
+    def in_text(self, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return (places - self.bounds[owners]).astype(np.int32)
+
+    def describe(
+        self, owners: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> dict[str, np.ndarray]:
+        return {
+            "digest": self.span_hashes(starts, stops),
+            "first_word": self.in_text(owners, starts),
+            "last_word": self.in_text(owners, stops - 1),
+        }
+
+
+def _take_running_minima(values: np.ndarray, width: int) -> None:
     """Replace each value by the least of the ``width`` from there on, by doubling the width."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)
         values[:-step] = np.minimum(values[:-step], values[step:])
         covered += step
-    return values
-
-
-def _span_hashes(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function from starts and stops to the polynomial hashes of the words between them."""
-    powers, inverses = (
-        np.cumprod(np.full(len(hashes), base, np.uint64)) for base in (_BASE, pow(_BASE, -1, 2**64))
-    )
-    sums = np.zeros(len(hashes) + 1, np.uint64)
-    np.cumsum(hashes * powers, out=sums[1:])
-    return lambda starts, stops: ((sums[stops] - sums[starts]) * inverses[starts]).view(np.int64)
