@@ -10,9 +10,9 @@ remain, at the very ends of repeats, are compared window by window.
 Settling takes one shuffle, by fingerprint. A frequent fingerprint is dealt over many lanes, and the
 first copy in each lane goes on to the next step, so the lanes change the work but not the result.
 
-Only built-in functions are used. What is done for every word is a filter on generated rows, since
-Spark compiles that, but would interpret the lambda of an array function. Those rows are never
-stored or shuffled.
+Only built-in functions are used. Words are hashed once and ranked by their hashes. All else that is
+done for every word is a filter on generated rows, since Spark compiles that, but would interpret
+the lambda of an array function. Those rows are never stored or shuffled.
 """
 
 from __future__ import annotations
@@ -137,6 +137,13 @@ def _words(text: Column) -> Column:
     return _between_blanks(F.concat_ws(" ", _plain_lines(text)))
 
 
+def _word_hashes(text: Column) -> Column:
+    """A hash for each of the ``_words``. Numbers are cheaper to slice, compare and hash again."""
+    between = F.split(F.concat_ws(" ", _plain_lines(text)), " ")
+    hashes = F.transform(between, lambda word: F.xxhash64(word))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
+
+
 def _line_bounds(text: Column) -> Column:
     """The number of words before each line, and at the end that of all words."""
     counts = F.transform(_plain_lines(text), lambda line: F.size(_between_blanks(line)))
@@ -168,7 +175,7 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     words, first, least, rival = map(F.col, ("words", "first", "least", "rival"))
     last_start = F.size(words) - min_words
     chosen = (
-        project(texts, "document", words=_words(F.col("text")))
+        project(texts, "document", words=_word_hashes(F.col("text")))
         .withColumn("first", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
         .where(_chooses_anew(words, first, reach))
         .withColumn("least", _place_of_least(words, first, reach))
