@@ -7,7 +7,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.prose import Prose
 from tests.llm.support import frame, with_clashes
-from tests.support import rows_of
+from tests.support import plans_run, rows_of
+from tillhouse.llm import frames
 from tillhouse.sinks.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -104,3 +105,14 @@ def test_an_empty_corpus_gives_no_shards(spark, corpus):
     docs.limit(0).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
     assert result.isEmpty() and result.columns == [*docs.columns, "shard", "slot"]
+
+
+def test_dropping_copies_broadcasts_nothing_beyond_the_limit(spark, monkeypatch):
+    prose = Prose(2)
+    texts = [prose.text(150) for _ in range(20)]
+    docs = frame(spark, enumerate([*texts, *(prose.edited(text, 1) for text in texts), texts[0]]))
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 10)
+    with plans_run(spark) as plans:
+        kept = rows_of(corpus_pipeline.keep_one_per_class(spark, docs, ""), "doc_id")
+    assert kept == [(n,) for n in range(20)]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)

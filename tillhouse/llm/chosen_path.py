@@ -25,7 +25,7 @@ from tillhouse.llm.arrays import components, expand
 from tillhouse.llm.frames import uniform
 from tillhouse.llm.shingles import SKETCH_SIZE, sketch_matrix
 from tillhouse.operators.columns import stack
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, shuffled
 from tillhouse.operators.spreading import sized_for
 from tillhouse.sinks.scratch import materialize_and_measure
 
@@ -71,7 +71,7 @@ def candidate_links(
 
     stars = (
         stack(leaves.small)
-        .join(sketches, "node")
+        .join(shuffled(sketches), "node")
         .groupBy("bucket")
         .agg(F.sort_array(F.collect_list(F.struct("node", "sketch"))).alias("members"))
         .mapInArrow(
@@ -128,14 +128,15 @@ def _recurse(
         members = paths.select("bucket", "node")
         sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
         members, found = materialize_and_measure(
-            look_up(members, sizes, "bucket", "inner"), large=F.count_if(is_large)
+            look_up(members, shuffled(sizes), "bucket", "inner"), large=F.count_if(is_large)
         )
         leaves.small.append(members.where(~is_large).drop("size"))
         if not found["large"]:
             return
 
-        large = members.where(is_large).join(sketches, "node")
-        large = sized_for(look_up(large, _densities(large, threshold), "bucket"), found["large"])
+        large = members.where(is_large).join(shuffled(sketches), "node")
+        densities = shuffled(_densities(large, threshold))
+        large = sized_for(look_up(large, densities, "bucket"), found["large"])
         large, found = materialize_and_measure(large, sparse=F.count_if(~F.col("dense")))
         leaves.dense.append(large.where("dense").select("node", "anchor"))
         if not found["sparse"]:

@@ -18,7 +18,7 @@ from tillhouse.llm.frames import join_side, packed, unpacked
 from tillhouse.llm.shingles import Similarity, sketch
 from tillhouse.llm.tasks import per_text
 from tillhouse.operators.graphs import connected_components
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, shuffled
 from tillhouse.sinks.scratch import materialize
 
 
@@ -104,22 +104,24 @@ def _classify(
     texts = texts.drop("sketch")
     connected = connected_components(candidates)
     lowest = connected.select(F.col("component").alias("node"), "component").distinct()
-    members = texts.join(connected.union(lowest), "node")
+    members = texts.join(shuffled(connected.union(lowest)), "node")
     links = materialize(exact_links(rows, members, candidates, similarity))
     return sketched.select("id", "digest"), _classes(texts, links)
 
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
+    connected = connected_components(links.select("node", "anchor"))
+    counted = links.groupBy("node").agg(F.sum("links").alias("links"))
     labelled = (
-        texts.join(connected_components(links.select("node", "anchor")), "node", "left")
-        .join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+        texts.join(shuffled(connected), "node", "left")
+        .join(shuffled(counted), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     classes = labelled.groupBy("component").agg(
         F.min(F.struct(F.isnull("id"), "id", "digest")).alias("first"),
         F.sum("copies").alias("class_size"),
     )
-    return look_up(labelled, classes, "component").select(
+    return look_up(labelled, shuffled(classes), "component").select(
         "digest",
         "id",
         F.col("first.id").alias("class_id"),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import components
 from tillhouse.llm.frames import join_side
 from tillhouse.llm.shingles import Similarity, distinct_shingles, jaccard, shingles_of
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, shuffled
 from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
 _MEMBER = ["component", "node", "copies", "text"]
@@ -36,7 +36,9 @@ def exact_links(
     ``candidates`` are the stars of ``candidate_links``, from which the components were made.
     """
     sizes = members.groupBy("component").agg(_blocks(F.col("bytes"), similarity).alias("blocks"))
-    wanted = join_side(look_up(members, sizes, "component").withColumnRenamed("id", "first_id"))
+    sized = look_up(members, shuffled(sizes), "component").drop("bytes")
+    # These rows are twice as wide as an id with its digest.
+    wanted = join_side(sized.withColumnRenamed("id", "first_id"), 2)
     fetched, found = materialize_and_measure(
         look_up(rows, wanted, "digest", "inner")
         .where(F.col("id").eqNullSafe(F.col("first_id")))
@@ -144,15 +146,15 @@ def _to_all_blocks(members: DataFrame) -> DataFrame:
 def _to_candidates(members: DataFrame, candidates: DataFrame) -> DataFrame:
     """Those rows of ``_to_all_blocks`` whose text shares a star with one of the other block."""
     stars = candidates.select("anchor", F.explode(F.array("node", "anchor")).alias("node"))
-    seats = stars.distinct().join(members.select("node", "is_core", _own_block()), "node")
+    seats = shuffled(stars.distinct()).join(members.select("node", "is_core", _own_block()), "node")
     seats, is_core = materialize(seats), F.col("is_core")
     reached = seats.groupBy("anchor").agg(
         F.collect_set("block").alias("anywhere"),
         F.collect_set(F.when(~is_core, F.col("block"))).alias("on_rim"),
     )
     other = F.explode(F.when(is_core, F.col("on_rim")).otherwise(F.col("anywhere")))
-    wanted = look_up(seats, reached, "anchor").select("node", other.alias("other")).distinct()
-    return members.join(wanted, "node").select(*_MEMBER, _own_block(), "other")
+    wanted = look_up(seats, shuffled(reached), "anchor").select("node", other.alias("other"))
+    return members.join(shuffled(wanted.distinct()), "node").select(*_MEMBER, _own_block(), "other")
 
 
 def _compare_tiles(visits: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import shuffled
 from tillhouse.sinks.scratch import materialize_and_measure
 
 # Rows of ids and digests are under 100 bytes, so this keeps a broadcast under 50 MB.
@@ -23,7 +24,7 @@ def join_side(keys: DataFrame, weight: Column | int = 1) -> DataFrame:
     ``BROADCAST_ROWS`` the join is an ordinary shuffled one. A row counts as ``weight`` of those.
     """
     stored, found = materialize_and_measure(keys, n=F.sum(F.lit(weight)))
-    return F.broadcast(stored) if (found["n"] or 0) <= BROADCAST_ROWS else stored
+    return F.broadcast(stored) if (found["n"] or 0) <= BROADCAST_ROWS else shuffled(stored)
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.columns import stack
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, shuffled
 from tillhouse.operators.spreading import sized_for
 from tillhouse.sinks.scratch import materialize, materialize_and_measure
 
@@ -131,7 +131,7 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to that end's own lowest neighbour."""
     lowest = edges.groupBy(F.col("high").alias("end")).agg(F.min("low").alias("lowest"))
-    moved = look_up(edges.withColumnRenamed("low", "end"), lowest, "end")
+    moved = look_up(edges.withColumnRenamed("low", "end"), shuffled(lowest), "end")
     return moved.select("high", F.coalesce("lowest", "end").alias("low"))
 
 
@@ -139,4 +139,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach the lower neighbours of each node to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     end = F.when(F.col("low") != F.col("lowest"), F.col("low")).otherwise(F.col("high"))
-    return look_up(edges, lowest, "high").select(end, "lowest").toDF("high", "low").distinct()
+    attached = look_up(edges, shuffled(lowest), "high")
+    return attached.select(end, "lowest").toDF("high", "low").distinct()
