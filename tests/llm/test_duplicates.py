@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.prose import Prose
 from tests.llm.support import frame, with_clashes
-from tests.support import configured, rows_of, rows_shuffled
+from tests.support import configured, plans_run, rows_of, rows_shuffled
 from tests.test_scaling import LARGE_TABLES
 from tillhouse.llm import chosen_path, exact_links, frames, queries
 from tillhouse.llm.duplicates import Similarity, drop_duplicates, duplicate_classes
@@ -122,6 +122,20 @@ def test_a_long_chain_of_revisions_costs_linear_work(spark, monkeypatch):
     assert sum(visits) <= 29 * len(texts)
 
 
+def test_rows_that_grow_with_the_corpus_are_never_broadcast_uncounted(spark, monkeypatch):
+    prose = Prose(5)
+    original, words = prose.text(150), prose.words(300)
+    texts = [prose.edited(original, 1) for _ in range(30)]
+    texts += [" ".join(words[at : at + 150]) for at in range(0, 150, 10)]
+    small = Similarity(bucket_size=20, block_texts=2, full_blocks=1)
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    with plans_run(spark) as plans:
+        found = rows_of(duplicate_classes(frame(spark, enumerate(texts)), small))
+    assert found == brute_force(texts)
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
 @pytest.fixture(scope="module")
 def odd(spark):
     long = Prose(1).text(200_000)

@@ -43,7 +43,7 @@ def duplicate_classes(
     rows, texts = _classify(documents, similarity, doc_id, text)
     has_text = F.isnotnull("digest")
     # Texts that are null would all meet in one partition of the join.
-    classed = look_up(rows.where(has_text), texts.drop("id"), "digest")
+    classed = look_up(rows.where(has_text), shuffled(texts.drop("id")), "digest")
     alone = rows.where(~has_text).withColumns(
         {"class_id": F.col("id"), "class_size": F.lit(1), "n_links": F.lit(0)}
     )
