@@ -27,6 +27,7 @@ from tillhouse.operators.ordered import number_rows
 from tillhouse.operators.picking import nth_per_key
 from tillhouse.operators.slices import SLICE, slice_hot_groups
 from tillhouse.plans.warehouse import MODELS
+from tillhouse.relations import Model
 from tillhouse.staging.shops import STG_SHOPS
 
 ROWS = 90_000
@@ -95,6 +96,21 @@ def test_the_plan_of_a_row_number_does_not_grow_with_the_partitions(spark):
     assert sizes[1] < 1.02 * sizes[0]
 
 
+def test_a_clustered_model_is_computed_once(spark, settings):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("id", "id % 7 AS day")
+    model = Model("days", lambda: rows.mapInArrow(counting, rows.schema), cluster_by=("day", "id"))
+    stored = Run(spark, "", settings).build(model)
+    assert computed.value == 1000
+    assert_same_rows(stored, rows)
+
+
 def test_leading_rows_are_picked_before_the_shuffle(skewed):
     plan = executed_plan(nth_per_key(skewed, ["key"], ["value"], 50))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*50, Partial", plan)

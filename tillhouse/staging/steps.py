@@ -53,6 +53,8 @@ def label_steps(steps: DataFrame, settings: Settings) -> DataFrame:
     app = F.col("app")
     operation = F.coalesce("operation_id", F.nullif(pair("entity", "action_name", "_"), F.lit("_")))
     is_about_orders = operation.startswith("order") & (operation != "order")
+    may_be_described = documents.may_mention(F.col("metadata"), "description")
+    description = F.when(may_be_described, documents.field(F.col("metadata"), "description"))
 
     def plural(text: Column) -> Column:
         respelt = F.replace(text, F.lit("order_"), F.lit("orders_"))
@@ -75,7 +77,7 @@ def label_steps(steps: DataFrame, settings: Settings) -> DataFrame:
         step_name=plural(pair(app, F.coalesce(operation, app))),
         step_key=marked("trigger_key"),
         step_custom_name=remove(marked("trigger_name"), "In: ", "Out: "),
-        description=empty_to_null(documents.field(F.col("metadata"), "description")),
+        description=empty_to_null(description),
         is_pro_app=app.isin(*settings.pro_apps),
     )
 
