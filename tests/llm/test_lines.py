@@ -133,6 +133,27 @@ def test_a_passage_in_many_lanes_stays_only_once(spark, monkeypatch, spans_per_l
     assert rows_of(found, "doc_id", "text") == brute_force(documents, 3)
 
 
+def test_a_text_that_loops_has_no_more_stretches_than_prose(spark):
+    # These loops are made up for the test.
+    loops = [(period, " ".join(f"w{n % period}" for n in range(2000))) for period in (1, 2, 3, 7)]
+    stretches = passages._stretches(frame(spark, loops, "document long, text string"), 50)
+    assert max(rows_of(stretches.groupBy("document").count(), "count")) < (2000 / 10,)
+
+
+@pytest.mark.parametrize("passage_words", [3, 8, 50])
+def test_loops_of_any_length_equal_brute_force(spark, passage_words):
+    # These loops, and the stray words that break them, are made up for the test.
+    draw, documents = random.Random(passage_words), []
+    for n in range(300):
+        turn = [f"t{n // 2}w{draw.randrange(8)}" for _ in range(1 + n % 23)]
+        words = (turn * 300)[: draw.randrange(300)]
+        for stray in range(n % 3):
+            words.insert(draw.randint(0, len(words)), f"s{n}x{stray}")
+        documents.append((n, " ".join(words)))
+    found = delete_repeated_runs(frame(spark, documents), passage_words=passage_words)
+    assert rows_of(found, "doc_id", "text") == brute_force(documents, 3, 50, passage_words)
+
+
 def test_a_fingerprint_of_a_third_of_all_spans_fills_no_partition(spark):
     spans = spark.range(240_000).selectExpr(
         "id AS document", "0 AS first_word", "if(id % 3 = 0, -1, id) AS fingerprint"

@@ -119,8 +119,11 @@ def _fingerprints(hashed: Column, min_lines: int, gram_lines: int) -> Column:
 
     def winnow(grams: Column) -> Column:
         def least_of(start: Column) -> Column:
-            backwards = F.reverse(F.slice(grams, start + 1, window))
-            return start + window - F.array_position(backwards, F.array_min(backwards)).cast("int")
+            ranked = [
+                F.struct(grams[start + place].alias("gram"), F.lit(-place).alias("back"))
+                for place in range(window)
+            ]
+            return start - F.array_min(F.array(*ranked))["back"]
 
         def describe(at: Column) -> Column:
             first = F.greatest(at - window + 1, F.lit(0))

@@ -17,18 +17,13 @@ the lambda of an array function. Those rows are never stored or shuffled.
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Callable
-from functools import reduce
-from itertools import pairwise
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.binding import let
 from tillhouse.functions.flags import any_of, or_false
 from tillhouse.llm.frames import join_side
-from tillhouse.operators.columns import named, project, stack
+from tillhouse.operators.columns import named, project, stack, with_costly
 from tillhouse.operators.joins import look_up
 from tillhouse.sinks.scratch import materialize
 
@@ -58,7 +53,7 @@ def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
 
     def cut(some_texts: DataFrame, unsettled: DataFrame) -> DataFrame:
         listed = F.collect_set(F.struct("first_word", "last_word", "least")).alias("stretches")
-        places = unsettled.groupBy("document").agg(listed)
+        places = _per_document(unsettled, listed)
         return _pieces(with_places(some_texts, places, "inner"), min_words, size)
 
     sampled_pieces = cut(sample, stretches.where(is_sampled))
@@ -71,7 +66,8 @@ def later_passages(texts: DataFrame, min_words: int) -> DataFrame:
         spans.select("document", "first_word", "last_word")
         for spans in (later_stretches, later_pieces, later_windows)
     )
-    ends = later.groupBy("document").agg(
+    ends = _per_document(
+        later,
         F.sort_array(F.collect_list("first_word")).alias("firsts"),
         F.sort_array(F.collect_list("last_word")).alias("lasts"),
     )
@@ -90,7 +86,6 @@ def lines_without(text: Column, passages: Column) -> Column:
 
     A line that is cut keeps the white space at its ends, and that after each remaining word.
     """
-    space = F.lit(_WHITE_SPACE)
 
     def numbered(passage: Column, number: Column) -> Column:
         """Each word of a passage has its number, and those of the gap before it a negative one."""
@@ -103,10 +98,11 @@ def lines_without(text: Column, passages: Column) -> Column:
             first, stop = bounds[number], bounds[number + 1]
             words = F.regexp_extract_all(line, F.lit(r"\S+\s*"), 0)
             kept = F.filter(words, lambda _, at: ~or_false(F.get(owners, first + at) >= 0))
+            ending = F.substr(line.cast("binary"), F.octet_length(_trimmed_right(line)) + 1)
             rest = F.concat(
                 F.regexp_extract(line, r"^\s*", 0),
-                F.rtrim(F.array_join(kept, ""), space),
-                F.substr(line, F.length(F.rtrim(line, space)) + 1),
+                _trimmed_right(F.array_join(kept, "")),
+                ending.cast("string"),
             )
             owner, last_owner = F.get(owners, first), F.get(owners, stop - 1)
             is_inside = (owner == last_owner) & (owner >= 0)
@@ -121,9 +117,25 @@ def lines_without(text: Column, passages: Column) -> Column:
     )
 
 
+def _per_document(spans: DataFrame, *lists: Column) -> DataFrame:
+    """Gather lists. Spark sorts the spans for that, which is much faster if a number leads."""
+    return spans.groupBy(F.xxhash64("document").alias("lead"), "document").agg(*lists).drop("lead")
+
+
+def _trimmed_right(line: Column) -> Column:
+    """Trimming by a set of characters decodes the whole line, so blanks alone are tried first."""
+
+    def finish(rest: Column) -> Column:
+        is_padded = any_of(rest.endswith(space) for space in _RARE_SPACE)
+        return F.when(is_padded, F.rtrim(rest, F.lit(_WHITE_SPACE))).otherwise(rest)
+
+    return let(F.rtrim(line), finish)
+
+
 def _plain_lines(text: Column) -> Column:
     """The lines, with blanks for their white space. Most texts need no regular expression."""
-    has_rare_space = any_of(text.contains(space) for space in _RARE_SPACE)
+    # Bytes are searched faster than strings.
+    has_rare_space = any_of(text.cast("binary").contains(space.encode()) for space in _RARE_SPACE)
     plain = F.when(has_rare_space, F.regexp_replace(text, f"[{_RARE_SPACE}]", " ")).otherwise(text)
     return F.split(plain, "\n")
 
@@ -146,7 +158,14 @@ def _word_hashes(text: Column) -> Column:
 
 def _line_bounds(text: Column) -> Column:
     """The number of words before each line, and at the end that of all words."""
-    counts = F.transform(_plain_lines(text), lambda line: F.size(_between_blanks(line)))
+
+    def count(line: Column) -> Column:
+        blanks = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        is_uneven = (line == "") | line.contains("  ")
+        return F.when(is_uneven, F.size(_between_blanks(line))).otherwise(blanks + 1)
+
+    lines = F.transform(_plain_lines(text), lambda line: F.trim(line))
+    counts = F.transform(lines, count)
     return let(F.array_prepend(counts, 0), _running_sums)
 
 
@@ -176,9 +195,7 @@ def _stretches(texts: DataFrame, min_words: int) -> DataFrame:
     last_start = F.size(words) - min_words
     chosen = (
         project(texts, "document", words=_word_hashes(F.col("text")))
-        .withColumn("first", F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start))))
-        .where(_chooses_anew(words, first, reach))
-        .withColumn("least", _place_of_least(words, first, reach))
+        .transform(_new_choices, min_words, reach)
         .withColumn("rival", _place_of_least(words, first + reach, least - first))
     )
     # At the latest, a stretch ends when its word leaves or when a lesser rival comes within reach.
@@ -197,21 +214,53 @@ def _place_of_least(words: Column, first: Column, count: Column | int) -> Column
     return first + F.array_position(within, F.array_min(within)).cast("int") - 1
 
 
-def _chooses_anew(words: Column, first: Column, reach: int) -> Column:
-    """Whether the least word of the window before has just left, or a lesser one has come.
+def _new_choices(hashed: DataFrame, min_words: int, reach: int) -> DataFrame:
+    """The ``first`` and ``least`` word of each window whose choice is not that of the one before.
+
+    The windows of a block have half their reach in common. Few words can compete with the least of
+    those, so the others are rarely looked at.
 
-    Most words lose against one of their next neighbours, so the others are rarely looked at.
+    A text that goes round in a short loop would choose anew at every turn. So a block that echoes
+    earlier words gives only its last window. That and the window before the block are later copies
+    that cover all its words, and none of the windows between them is an earliest copy.
     """
-    shared = reach - 1
+    words, block, first = map(F.col, ("words", "block", "first"))
+    last_start, shared, size = F.size(words) - min_words, reach - 1, max(1, reach // 2)
+    blocks = F.explode(F.when(last_start >= 0, F.sequence(F.lit(0), last_start, F.lit(size))))
+    least = _place_of_least(words, first, reach)
+    if not shared:
+        return hashed.withColumn("first", blocks).withColumn("least", least)
+
+    end, echoes, common = block + (size - 1), F.col("echoes"), F.col("common")
+    starts = F.sequence(F.when(echoes, end).otherwise(block), F.least(end, last_start))
+    leaving, entering = F.get(words, first - 1), F.get(words, first + shared)
+    is_new = (leaving <= F.get(words, "least")) | (F.col("least") == first + shared)
+    return (
+        hashed.withColumn("block", blocks)
+        .transform(_with_echoes, min_words, size)
+        .transform(with_costly, "common", F.array_min(F.slice(words, end + 1, reach - size)))
+        .withColumn("first", F.explode(starts))
+        .where(echoes | (first == 0) | (leaving <= common) | (entering < common))
+        .transform(with_costly, "least", least)
+        .where(echoes | (first == 0) | is_new)
+    )
 
-    def wins(word: Column, compare: Callable[[Column, Column], Column]) -> Column:
-        rivals = [F.get(words, first + place) for place in range(min(5, shared))]
-        stops = sorted({min(stop, shared) for stop in (5, 14, shared)})
-        rivals += [F.array_min(F.slice(words, first + (a + 1), b - a)) for a, b in pairwise(stops)]
-        return reduce(operator.and_, (compare(word, rival) for rival in rivals), F.lit(True))
 
-    leaving, entering = F.get(words, first - 1), F.get(words, first + shared)
-    return (first == 0) | wins(leaving, operator.le) | wins(entering, operator.lt)
+def _with_echoes(blocks: DataFrame, min_words: int, size: int) -> DataFrame:
+    """Add ``echoes``: true if a block's windows and the one before are seen a whole window earlier.
+
+    Only one distance is tried, that of an earlier place of their first word.
+    """
+    words, start, source = F.col("words"), F.col("block") - 1, F.col("source")
+    furthest, count = start - (min_words + size - 1), size + min_words
+    found = F.array_position(F.slice(words, furthest + 1, size), F.get(words, start)).cast("int")
+    is_same = (
+        (source >= furthest)
+        & (F.get(words, source + 1) == F.get(words, start + 1))
+        & (F.slice(words, source + 1, count) == F.slice(words, start + 1, count))
+    )
+    sources = blocks.withColumn("source", F.when(furthest >= 0, furthest + found - 1).otherwise(-1))
+    return sources.withColumn("echoes", or_false(F.when(source >= 0, is_same)))
 
 
 def _pieces(texts: DataFrame, min_words: int, size: int) -> DataFrame:
@@ -274,8 +323,10 @@ def _settle(spans: DataFrame, sample: DataFrame, *details: str) -> tuple[DataFra
     so_far = copies.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     document, end = (F.nth_value(name, 1).over(so_far) for name in ("document", "last_word"))
     is_later = F.col("is_later")
+    # Spark sorts by one number without comparing, and the windows then find little out of order.
     shared = (
         _in_lanes(spans, sample)
+        .sortWithinPartitions("fingerprint")
         .withColumn("is_later", (F.col("document") != document) | (F.col("first_word") > end))
         .withColumn("originals", F.count_if(~is_later).over(lane))
         .where(is_later | (F.col("originals") > 1) | F.isnotnull("lane"))
